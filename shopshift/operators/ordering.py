@@ -16,10 +16,13 @@ from pyspark.sql import functions as F
 from shopshift.operators.broadcast import bounded_broadcast
 
 
-def with_position(df: DataFrame, key: str, buckets: int = 256, name: str = "position") -> DataFrame:
-    """Add the exact 1-based position of each row in ascending ``key`` order.
+def with_position(df: DataFrame, key: str, buckets: int = 256, name: str = "position",
+                  tiebreak: list[str] | None = None) -> DataFrame:
+    """Add the exact 1-based position of each row in ascending ``key`` order
+    (then ``tiebreak`` columns).
 
-    ``key`` must be a non-null numeric column whose values are distinct.
+    ``key`` is a non-null numeric column.  Rows with equal keys share a
+    bucket, so keys should repeat only a bounded number of times.
     """
     probs = [i / buckets for i in range(1, buckets)]
     cuts = sorted(set(df.stat.approxQuantile(key, probs, 0.001))) if buckets > 1 else []
@@ -27,7 +30,7 @@ def with_position(df: DataFrame, key: str, buckets: int = 256, name: str = "posi
     k = F.col(key).cast("double")
     bucketed = df.withColumn("_bucket", F.size(F.filter(cut_arr, lambda c: c < k)))
     local = bucketed.withColumn(
-        "_local", F.row_number().over(Window.partitionBy("_bucket").orderBy(F.col(key))))
+        "_local", F.row_number().over(Window.partitionBy("_bucket").orderBy(F.col(key), *(tiebreak or []))))
     counts = bucketed.groupBy("_bucket").agg(F.count(F.lit(1)).alias("_n"))
     # The count table has at most ``buckets`` rows, so one ordered window over
     # it is cheap.
