@@ -118,14 +118,15 @@ def html_to_lines(c: Column) -> Column:
     return F.when(c.isNotNull(), F.array_join(kept, "\n"))
 
 
-def html_to_flat_text(c: Column) -> Column:
+def html_to_flat_text(c: Column, dropped: list[str] | None = None) -> Column:
     """HTML to one line of text.
 
-    Script, style, head, title and meta elements go with their content, all
-    other tags are removed, entities decoded, white space squeezed to single
-    spaces and trimmed.  Null stays null.
+    The ``dropped`` elements (by default script, style, head, title and meta)
+    go with their content, all other tags are removed, entities decoded,
+    white space squeezed to single spaces and trimmed.  Null stays null.
     """
-    t = _drop_elements(F.regexp_replace(c, _COMMENTS, ""), ["script", "style", "head", "title", "meta"])
+    names = ["script", "style", "head", "title", "meta"] if dropped is None else dropped
+    t = _drop_elements(F.regexp_replace(c, _COMMENTS, ""), names)
     t = html_unescape(F.regexp_replace(t, _TAG, ""))
     return squeeze_ws(t)
 

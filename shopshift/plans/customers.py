@@ -97,7 +97,7 @@ def boolean_flags(spark: SparkSession, base: str) -> DataFrame:
     c = _customers(spark, base, ["custom_attributes"])
     flags = F.filter(F.col("custom_attributes"), lambda a: a["attribute_code"] == "newsletter")
     return (c.select(F.col("id").alias("source_id"), flags.alias("f")).filter(F.size("f") > 0)
-            .select("source_id", to_boolean(F.element_at("f", -1)["value"]).alias("value")))
+            .select("source_id", to_boolean(F.try_element_at(F.col("f"), F.lit(-1))["value"]).alias("value")))
 
 
 BOOLEAN_FLAGS_SQL = f"""
