@@ -388,7 +388,9 @@ def street_lines(street: Column) -> Column:
 
 
 def map_addresses(a: DataFrame) -> DataFrame:
-    flag = lambda name: F.coalesce(F.col(f"a.{name}"), F.lit(False))
+    def flag(name: str) -> Column:
+        return F.coalesce(F.col(f"a.{name}"), F.lit(False))
+
     shipping = flag("is_default_shipping") | flag("default_shipping")
     billing = flag("is_default_billing") | flag("default_billing")
     primary = flag("is_default_shipping") | flag("is_default_billing") | flag("default_shipping") | flag("default_billing")
@@ -501,7 +503,10 @@ def address_plan(spark: SparkSession, base: str) -> DataFrame:
                         F.col("ta.id").alias("t_addr"))
               .filter(F.col("src_key").isNotNull())
               .groupBy("t_cust", "src_key").agg(F.min("t_addr").alias("by_src")))
-    norm = lambda c: F.lower(strip(c))
+
+    def norm(c: Column) -> Column:
+        return F.lower(strip(c))
+
     by_key = (ta.select("t_cust", norm(F.col("ta.address_1")).alias("k1"), norm(F.col("ta.city")).alias("k2"),
                         norm(F.col("ta.postal_code")).alias("k3"), norm(F.col("ta.country_code")).alias("k4"),
                         F.col("ta.id").alias("t_addr"))

@@ -131,8 +131,11 @@ def metadata_entries(attrs: Column, prefix: str) -> Column:
     last = F.filter(kept, lambda a, i: ~F.exists(
         F.slice(kept, i + 2, F.greatest(F.size(kept) - i - 1, F.lit(0))),
         lambda b: b["attribute_code"] == a["attribute_code"]))
-    key = lambda a: F.when(a["attribute_code"].isin(*OPTION_CODES), a["attribute_code"]).otherwise(
-        F.concat(F.lit(prefix), a["attribute_code"]))
+
+    def key(a: Column) -> Column:
+        return F.when(a["attribute_code"].isin(*OPTION_CODES), a["attribute_code"]).otherwise(
+            F.concat(F.lit(prefix), a["attribute_code"]))
+
     return F.transform(last, lambda a: F.struct(key(a).alias("meta_key"), a["value"].alias("value")))
 
 
@@ -294,8 +297,11 @@ def image_list(entries: Column) -> Column:
         F.coalesce(e["position"], F.lit(0)).alias("position"), i.alias("i"), e["file"].alias("file"),
         e["label"].alias("label")))
     kept = F.array_sort(F.filter(tagged, lambda e: e["file"].isNotNull() & (e["file"] != "")))
-    url = lambda f: F.when(f.startswith("http://") | f.startswith("https://") | f.startswith("/"), f).otherwise(
-        F.concat(F.lit(MEDIA_PREFIX), f))
+
+    def url(f: Column) -> Column:
+        return F.when(f.startswith("http://") | f.startswith("https://") | f.startswith("/"), f).otherwise(
+            F.concat(F.lit(MEDIA_PREFIX), f))
+
     return F.transform(kept, lambda e, i: F.struct(
         (i + 1).alias("rank"), url(e["file"]).alias("url"), F.coalesce(e["label"], F.lit("")).alias("alt"),
         e["position"].alias("position")))
