@@ -69,21 +69,31 @@ FROM p LEFT JOIN ch ON ch.parent = p.id
 """
 
 
-def descendants(edges: DataFrame, roots: DataFrame, max_steps: int = 10_000) -> DataFrame:
+def descendants(edges: DataFrame, roots: DataFrame) -> DataFrame:
     """Nodes reachable from ``roots`` (``id``) along ``edges`` (``id``,
-    ``parent_id``), each once at its smallest depth (roots at depth 0)."""
-    edges = edges.select("id", "parent_id").cache()
-    seen = roots.select("id", F.lit(0).alias("depth")).distinct().cache()
-    frontier = seen
-    for step in range(1, max_steps + 1):
-        nxt = (frontier.select(F.col("id").alias("parent_id")).join(edges, "parent_id")
-               .select("id").distinct().join(seen, "id", "left_anti")
-               .withColumn("depth", F.lit(step))).cache()
-        if nxt.isEmpty():
-            break
-        seen = seen.unionByName(nxt).cache()
-        frontier = nxt
-    return seen
+    ``parent_id``, one parent per id), each once at its smallest depth
+    (roots at depth 0).
+
+    Runs as one recursive CTE, so the whole walk is a single plan (a
+    ``UnionLoop``) instead of one driver-side job per level.  Edges leading
+    into a root are dropped first: with one parent per node, a cycle that a
+    root can reach must pass through that root, so the walk ends by itself
+    on any input, without a depth cap.  A tree deeper than
+    ``spark.sql.cteRecursionLevelLimit`` fails loudly instead of being cut.
+    """
+    start = roots.select("id").distinct()
+    walk = edges.select("id", "parent_id").join(start, "id", "left_anti")
+    reached = edges.sparkSession.sql(
+        """
+        WITH RECURSIVE r(id, depth) AS (
+          SELECT id, 0 FROM {start}
+          UNION ALL
+          SELECT e.id, r.depth + 1 FROM r JOIN {walk} e ON e.parent_id = r.id
+        )
+        SELECT id, min(depth) AS depth FROM r GROUP BY id
+        """,
+        start=start, walk=walk)
+    return reached
 
 
 def category_descendants(spark: SparkSession, base: str, root: int = DEFAULT_ROOT) -> DataFrame:

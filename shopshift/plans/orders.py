@@ -363,9 +363,13 @@ FROM latest_orders WHERE payment IS NOT NULL
 
 def delta_filter(since) -> Column:
     """``updated_at >= since`` (inclusive) and state not canceled / holded
-    (a null state is kept)."""
+    (a null state is kept).  ``since=None`` selects every order, as a run
+    from the earliest change does."""
     state = F.col("state")
-    return (F.col("updated_at") >= _ts(since)) & (state.isNull() | ~state.isin(*EXCLUDED_STATES))
+    admitted = state.isNull() | ~state.isin(*EXCLUDED_STATES)
+    if since is None:
+        return admitted
+    return (F.col("updated_at") >= _ts(since)) & admitted
 
 
 def order_delta_select(spark: SparkSession, base: str, since=DEFAULT_SINCE) -> DataFrame:
@@ -687,11 +691,14 @@ def order_sync(spark: SparkSession, base: str, since=DEFAULT_SINCE) -> DataFrame
     return order_plan(spark, base, since).select("entity_id", "increment_id", "target_status", "action")
 
 
-ORDER_SYNC_SQL = f"""
+def order_sync_sql(since: str | None = DEFAULT_SINCE) -> str:
+    """Reference SQL of the order plan from ``since`` on (``None``: all orders)."""
+    bound = "" if since is None else f"updated_at >= TIMESTAMPTZ '{since}+00' AND "
+    return f"""
 WITH {LATEST_ORDERS_SQL},
 sel AS (
   SELECT * FROM latest_orders
-  WHERE updated_at >= TIMESTAMPTZ '{DEFAULT_SINCE}+00' AND (state IS NULL OR state NOT IN ('canceled', 'holded'))
+  WHERE {bound}(state IS NULL OR state NOT IN ('canceled', 'holded'))
 ),
 inc AS (SELECT DISTINCT metadata['source_increment_id'] AS k FROM dest_orders WHERE metadata['source_increment_id'] IS NOT NULL),
 fb AS (
@@ -710,3 +717,6 @@ SELECT entity_id, increment_id, {_status_case_sql('status')} AS target_status,
   END AS action
 FROM sel
 """
+
+
+ORDER_SYNC_SQL = order_sync_sql(DEFAULT_SINCE)

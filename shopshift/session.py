@@ -7,6 +7,10 @@ results to be right (UTC session time zone) and what keeps plans adaptive
 
 from __future__ import annotations
 
+import datetime as dt
+import tempfile
+import uuid
+
 from pyspark.sql import SparkSession
 
 # Settings that keep results exact and plans adaptive at any scale.
@@ -43,3 +47,24 @@ def checkpoint_dir(spark: SparkSession) -> str | None:
     if value:
         return value
     return spark.sparkContext.getCheckpointDir()
+
+
+def run_folder(spark: SparkSession, name: str) -> str:
+    """A new, empty folder for the outputs of one run, under the shared
+    checkpoint folder the cluster names in ``spark.checkpoint.dir``.
+
+    Only a local-mode session without that setting (a test or a laptop run)
+    gets its own temporary checkpoint folder, which is then recorded on the
+    session; on a cluster the setting must be present, because executors and
+    a restarted driver must all see the same files.
+    """
+    root = checkpoint_dir(spark)
+    if not root:
+        master = spark.sparkContext.master
+        if not master.startswith("local"):
+            raise ValueError("spark.checkpoint.dir must name a shared folder for run outputs")
+        root = tempfile.mkdtemp(prefix="shopshift-")
+        spark.conf.set("spark.checkpoint.dir", root)
+        spark.sparkContext.setCheckpointDir(root)
+    stamp = dt.datetime.now(dt.timezone.utc).strftime("%Y%m%dT%H%M%S")
+    return f"{root.rstrip('/')}/shopshift-runs/{name}-{stamp}-{uuid.uuid4().hex[:8]}"
