@@ -1,11 +1,15 @@
 """Global positions without a single-partition window.
 
 ``row_number()`` over an unpartitioned window moves every row into one task.
-``with_position`` instead cuts the key range into buckets at approximate
-quantiles (a small array computed by a distributed sketch), numbers rows
-inside each bucket with a partitioned window, and adds each bucket's offset
-from a per-bucket count table whose size is bounded by the bucket count.
-The result is the exact 1-based position in key order.
+``with_position`` instead range-partitions the rows on the sort key (Spark
+samples the key to balance the ranges, so partitions stay even at any
+size), sorts each range, and tags every row with its partition and its
+index inside the partition.  The tagged rows are checkpointed to the shared
+checkpoint folder, so the tags cannot change if a task is recomputed after
+an executor is lost.  Each partition's offset comes from a per-partition
+count table with one row per partition, and the exact 1-based position is
+offset + index.  Work per task is bounded by the partition size; nothing but
+the count table (one row per partition) is broadcast.
 """
 
 from __future__ import annotations
@@ -14,30 +18,32 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from shopshift.operators.broadcast import bounded_broadcast
+from shopshift.session import ensure_checkpoint_dir
 
+# ``monotonically_increasing_id`` keeps the row index in the low 33 bits.
+_INDEX_BITS = 33
 
-def with_position(df: DataFrame, key: str, buckets: int = 256, name: str = "position",
-                  tiebreak: list[str] | None = None) -> DataFrame:
-    """Add the exact 1-based position of each row in ascending ``key`` order
-    (then ``tiebreak`` columns).
 
-    ``key`` is a non-null numeric column.  Rows with equal keys share a
-    bucket, so keys should repeat only a bounded number of times.
-    """
-    probs = [i / buckets for i in range(1, buckets)]
-    cuts = sorted(set(df.stat.approxQuantile(key, probs, 0.001))) if buckets > 1 else []
-    cut_arr = F.array(*[F.lit(float(c)) for c in cuts]) if cuts else F.array().cast("array<double>")
-    k = F.col(key).cast("double")
-    bucketed = df.withColumn("_bucket", F.size(F.filter(cut_arr, lambda c: c < k)))
-    local = bucketed.withColumn(
-        "_local", F.row_number().over(Window.partitionBy("_bucket").orderBy(F.col(key), *(tiebreak or []))))
-    counts = bucketed.groupBy("_bucket").agg(F.count(F.lit(1)).alias("_n"))
-    # The count table has at most ``buckets`` rows, so one ordered window over
-    # it is cheap.
+def with_position(df: DataFrame, key: str, name: str = "position", tiebreak: list[str] | None = None,
+                  partitions: int | None = None) -> DataFrame:
+    """Add the exact 1-based position of each row in ascending ``key`` order
+    (then ``tiebreak`` columns).  ``partitions`` defaults to the session's
+    shuffle partition count."""
+    spark = df.sparkSession
+    ensure_checkpoint_dir(spark)
+    order = [key, *(tiebreak or [])]
+    n = partitions or int(spark.conf.get("spark.sql.shuffle.partitions"))
+    tagged = (df.repartitionByRange(n, *order).sortWithinPartitions(*order)
+              .withColumn("_part", F.spark_partition_id())
+              .withColumn("_index", F.monotonically_increasing_id()
+                          - F.shiftleft(F.spark_partition_id().cast("bigint"), _INDEX_BITS))
+              .checkpoint(eager=True))
+    counts = tagged.groupBy("_part").agg(F.count(F.lit(1)).alias("_n"))
+    # One row per partition, so one ordered window over it is cheap.
     offsets = counts.select(
-        "_bucket",
-        (F.sum("_n").over(Window.orderBy("_bucket").rowsBetween(Window.unboundedPreceding, -1)))
-        .alias("_offset"))
-    joined = local.join(bounded_broadcast(offsets, buckets), "_bucket")
-    return (joined.withColumn(name, F.coalesce(F.col("_offset"), F.lit(0)) + F.col("_local"))
-            .drop("_bucket", "_local", "_offset"))
+        "_part",
+        F.coalesce(F.sum("_n").over(Window.orderBy("_part").rowsBetween(Window.unboundedPreceding, -1)),
+                   F.lit(0)).alias("_offset"))
+    joined = tagged.join(bounded_broadcast(offsets, n), "_part")
+    return (joined.withColumn(name, F.col("_offset") + F.col("_index") + 1)
+            .drop("_part", "_index", "_offset"))

@@ -49,22 +49,29 @@ def checkpoint_dir(spark: SparkSession) -> str | None:
     return spark.sparkContext.getCheckpointDir()
 
 
-def run_folder(spark: SparkSession, name: str) -> str:
-    """A new, empty folder for the outputs of one run, under the shared
-    checkpoint folder the cluster names in ``spark.checkpoint.dir``.
+def ensure_checkpoint_dir(spark: SparkSession) -> str:
+    """The shared checkpoint folder, also registered with the SparkContext
+    so that ``DataFrame.checkpoint`` writes there.
 
-    Only a local-mode session without that setting (a test or a laptop run)
-    gets its own temporary checkpoint folder, which is then recorded on the
+    Only a local-mode session without ``spark.checkpoint.dir`` (a test or a
+    laptop run) gets its own temporary folder, which is then recorded on the
     session; on a cluster the setting must be present, because executors and
     a restarted driver must all see the same files.
     """
     root = checkpoint_dir(spark)
     if not root:
-        master = spark.sparkContext.master
-        if not master.startswith("local"):
-            raise ValueError("spark.checkpoint.dir must name a shared folder for run outputs")
+        if not spark.sparkContext.master.startswith("local"):
+            raise ValueError("spark.checkpoint.dir must name a shared folder")
         root = tempfile.mkdtemp(prefix="shopshift-")
         spark.conf.set("spark.checkpoint.dir", root)
+    if not spark.sparkContext.getCheckpointDir():
         spark.sparkContext.setCheckpointDir(root)
+    return root
+
+
+def run_folder(spark: SparkSession, name: str) -> str:
+    """A new, empty folder for the outputs of one run, under the shared
+    checkpoint folder."""
+    root = ensure_checkpoint_dir(spark)
     stamp = dt.datetime.now(dt.timezone.utc).strftime("%Y%m%dT%H%M%S")
     return f"{root.rstrip('/')}/shopshift-runs/{name}-{stamp}-{uuid.uuid4().hex[:8]}"

@@ -61,7 +61,7 @@ def test_descendants_on_cycles_and_self_parents(spark):
 
 def test_with_position_is_exact(spark):
     df = spark.range(0, 5000).select(((F.col("id") * 7919) % 1009).alias("k"), F.col("id").alias("t"))
-    got = with_position(df, "k", buckets=16, tiebreak=["t"])
+    got = with_position(df, "k", tiebreak=["t"], partitions=16)
     want = df.withColumn("want", F.row_number().over(Window.orderBy("k", "t")))
     bad = got.join(want, ["k", "t"]).filter(F.col("position") != F.col("want")).count()
     assert bad == 0
