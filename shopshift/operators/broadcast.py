@@ -1,4 +1,12 @@
-"""Broadcast hints only where a size bound holds."""
+"""Broadcast hints only where a size bound holds.
+
+Lookups built from dimension tables (categories, attribute options) carry no
+hint: the planner broadcasts a side whose estimated size is below
+``spark.sql.autoBroadcastJoinThreshold``, and adaptive execution converts a
+join to a broadcast at run time when the materialised side turns out small,
+so the size check is Spark's own and costs no extra job.  An explicit hint
+is used only for sides bounded by construction.
+"""
 
 from __future__ import annotations
 
@@ -13,15 +21,3 @@ def bounded_broadcast(df: DataFrame, max_rows: int) -> DataFrame:
     if max_rows > 1_000_000:
         raise ValueError("bounded_broadcast is meant for sides of at most a million rows")
     return F.broadcast(df)
-
-
-def checked_broadcast(df: DataFrame, max_rows: int) -> DataFrame:
-    """Broadcast a dimension table when its actual size is at most
-    ``max_rows`` rows; otherwise leave the join strategy to the planner.
-
-    Counts at most ``max_rows + 1`` rows of the side; used for dimension
-    tables such as categories and attribute options.
-    """
-    if df.limit(max_rows + 1).count() <= max_rows:
-        return F.broadcast(df)
-    return df

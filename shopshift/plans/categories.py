@@ -14,7 +14,6 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from shopshift.functions.text import html_to_flat_text, is_blank, slugify, strip, truncate_words
-from shopshift.operators.broadcast import checked_broadcast
 from shopshift.operators.match import as_text, unique_lookup
 from shopshift.plans.orders import strip_sql
 from shopshift.sources import tables
@@ -28,8 +27,6 @@ DEFAULT_ROOT = 2
 UNNAMED = "Unnamed Category"
 # Longest meta description.
 META_MAX = 160
-# Category tables larger than this are not broadcast.
-CATEGORY_BROADCAST_ROWS = 200_000
 
 
 def _categories(spark: SparkSession, base: str, cols: list[str]) -> DataFrame:
@@ -44,7 +41,7 @@ def category_tree(spark: SparkSession, base: str) -> DataFrame:
     """Nodes with their parent, cleaned name and sorted child list; missing
     and self parents make a node a root."""
     c = _categories(spark, base, ["parent_id", "name", "position"])
-    known = checked_broadcast(c.select(F.col("id").alias("pid")), CATEGORY_BROADCAST_ROWS)
+    known = c.select(F.col("id").alias("pid"))
     with_parent = c.join(known, (c.parent_id == known.pid) & (c.parent_id != c.id), "left").select(
         "id", "name", "position", F.col("pid").alias("parent"))
     kids = (with_parent.filter(F.col("parent").isNotNull())
@@ -125,8 +122,7 @@ def target_category_map(spark: SparkSession, base: str) -> DataFrame:
 
 
 def _parent_target(c: DataFrame, tmap: DataFrame) -> DataFrame:
-    pm = checked_broadcast(tmap.select(F.col("source_key").alias("pkey"), F.col("target_id").alias("parent_target_id")),
-                           CATEGORY_BROADCAST_ROWS)
+    pm = tmap.select(F.col("source_key").alias("pkey"), F.col("target_id").alias("parent_target_id"))
     j = c.join(pm, as_text(c.parent_id) == pm.pkey, "left").drop("pkey")
     return j.withColumn("parent_target_id", F.when(
         F.col("parent_id").isNotNull() & ~F.col("parent_id").isin(*ROOT_IDS), F.col("parent_target_id")))
@@ -240,12 +236,10 @@ def category_plan(spark: SparkSession, base: str) -> DataFrame:
         "handle", slugify(handle_source(F.col("url_key"), F.col("name"))))
 
     t = tables.target(spark, base, "dest_categories", ["id", "name", "handle", "parent_category_id", "metadata"])
-    by_id = checked_broadcast(tmap.withColumnRenamed("target_id", "m1"), CATEGORY_BROADCAST_ROWS)
-    by_name_parent = checked_broadcast(
-        t.groupBy(F.col("name").alias("n2"), F.col("parent_category_id").alias("p2")).agg(F.min("id").alias("m2")),
-        CATEGORY_BROADCAST_ROWS)
-    by_name = checked_broadcast(unique_lookup(t, "name", "id", "n3", "m3"), CATEGORY_BROADCAST_ROWS)
-    by_handle = checked_broadcast(unique_lookup(t, "handle", "id", "h4", "m4"), CATEGORY_BROADCAST_ROWS)
+    by_id = tmap.withColumnRenamed("target_id", "m1")
+    by_name_parent = t.groupBy(F.col("name").alias("n2"), F.col("parent_category_id").alias("p2")).agg(F.min("id").alias("m2"))
+    by_name = unique_lookup(t, "name", "id", "n3", "m3")
+    by_handle = unique_lookup(t, "handle", "id", "h4", "m4")
     j = (src.join(by_id, as_text(src.id) == by_id.source_key, "left")
          .join(by_name_parent, (src.name == by_name_parent.n2)
                & src.parent_target_id.eqNullSafe(by_name_parent.p2), "left")

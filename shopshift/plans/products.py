@@ -16,7 +16,6 @@ from pyspark.sql import functions as F
 from shopshift.functions import money
 from shopshift.functions.text import (capitalize, clean_sku, html_to_flat_text, html_to_lines, is_blank,
                                       remove_sales_phrases, slugify, strip)
-from shopshift.operators.broadcast import checked_broadcast
 from shopshift.operators.match import as_text, unique_lookup
 from shopshift.plans.categories import target_category_map
 from shopshift.plans.orders import strip_sql
@@ -40,8 +39,6 @@ PRICE_MIN, PRICE_MAX = 0, 1_000_000
 SKU_MAX_LEN, NAME_MAX_LEN = 64, 255
 # SKUs whose holders the delete plan targets by default.
 DEFAULT_DELETE_SKUS = ("GC-0050", "DUS-TOTE-00000002", "NO-SUCH-SKU")
-# Option tables larger than this are not broadcast.
-OPTION_BROADCAST_ROWS = 1_000_000
 
 LATEST_PRODUCTS_SQL = """
 lp AS (SELECT * FROM catalog_products QUALIFY row_number() OVER (PARTITION BY id ORDER BY updated_at DESC) = 1)"""
@@ -211,7 +208,7 @@ def attribute_labels(spark: SparkSession, base: str) -> DataFrame:
     used = (p.select(F.explode("custom_attributes").alias("a"))
             .select(F.col("a.attribute_code").alias("attribute_code"), F.col("a.value").alias("value"))
             .filter(F.col("attribute_code").isin(*LABELLED_CODES) & F.col("value").isNotNull()).distinct())
-    labels = checked_broadcast(option_labels(spark, base), OPTION_BROADCAST_ROWS)
+    labels = option_labels(spark, base)
     j = used.join(labels, (F.lower(used.attribute_code) == labels.o_code) & (used.value == labels.o_value), "left")
     return j.select("attribute_code", "value",
                     resolve_label(F.col("value"), F.col("o_label"), F.col("o_code").isNotNull()).alias("label"))
@@ -250,7 +247,7 @@ def variants(spark: SparkSession, base: str, p: DataFrame | None = None) -> Data
                          F.explode_outer("codes").alias("code"), "attrs")
     picked = picked.withColumn("value", F.try_element_at(F.filter(
         "attrs", lambda a: F.lower(a["attribute_code"]) == F.lower(F.col("code"))), F.lit(-1))["value"])
-    labels = checked_broadcast(option_labels(spark, base), OPTION_BROADCAST_ROWS)
+    labels = option_labels(spark, base)
     lab = picked.join(labels, (F.lower(picked.code) == labels.o_code) & (picked.value == labels.o_value), "left")
     lab = lab.withColumn("label", resolve_label(F.col("value"), F.col("o_label"), F.col("o_code").isNotNull()))
     grouped = lab.groupBy("parent_id", "child_id", "child_sku", "n_codes").agg(
@@ -385,7 +382,7 @@ def source_category_ids() -> Column:
 
 def product_category_ids(spark: SparkSession, base: str, p: DataFrame) -> DataFrame:
     """``product_id, target_category_id`` for mapped category references."""
-    tmap = checked_broadcast(target_category_map(spark, base), 200_000)
+    tmap = target_category_map(spark, base)
     refs = p.select(F.col("id").alias("product_id"), F.explode(source_category_ids()).alias("cid"))
     return (refs.join(tmap, as_text(refs.cid) == tmap.source_key)
             .select("product_id", F.col("target_id").alias("target_category_id")).distinct())
