@@ -13,9 +13,10 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from shopshift.functions.text import html_to_flat_text, is_blank, slugify, strip, truncate_words
+from shopshift.functions.text import html_to_flat_text, is_blank, slugify, squeeze_ws, strip, truncate_words
 from shopshift.operators.match import as_text, unique_lookup
-from shopshift.plans.orders import strip_sql
+from shopshift.operators.ordering import with_position
+from shopshift.plans.orders import _WS_SQL, strip_sql
 from shopshift.sources import tables
 
 # The source tree's technical roots: 1 (no parent) and 2 (the catalog root).
@@ -98,10 +99,15 @@ def category_descendants(spark: SparkSession, base: str, root: int = DEFAULT_ROO
     delete order."""
     c = _categories(spark, base, ["parent_id"])
     start = c.filter(F.col("id") == root).select("id")
-    reached = descendants(c, start)
-    order = Window.orderBy(F.col("depth").desc(), F.col("id"))  # bounded by the category table
-    return reached.select(F.col("id").alias("category_id"), F.col("depth").cast("int"),
-                          F.row_number().over(order).cast("bigint").alias("delete_rank"))
+    return delete_order(descendants(c, start).withColumnRenamed("id", "category_id"))
+
+
+def delete_order(nodes: DataFrame) -> DataFrame:
+    """``category_id, depth, delete_rank``: deepest first, then by id, so
+    children are always deleted before their parents."""
+    ranked = with_position(nodes.withColumn("_height", -F.col("depth")), "_height", "delete_rank",
+                           tiebreak=["category_id"])
+    return ranked.select("category_id", F.col("depth").cast("int"), F.col("delete_rank").cast("bigint"))
 
 
 CATEGORY_DESCENDANTS_SQL = f"""
@@ -286,3 +292,92 @@ SELECT s.id AS source_id, CAST(s.depth AS INTEGER) AS depth, s.handle,
   CASE WHEN s.name IS NULL OR {strip_sql('s.name')} = '' THEN NULL ELSE m.tid END AS target_id
 FROM s JOIN m ON m.id = s.id
 """
+
+
+# ---------------------------------------------------------------- target tree deletes
+
+
+# Target category names deleted by default by the cascade delete plan.
+DEFAULT_DELETE_NAMES = ("Office", "Clearance", "No Such Category")
+
+
+def target_depths(t: DataFrame) -> DataFrame:
+    """``id, depth`` of every target category reachable from a root (no
+    parent, or a parent that is not in the table)."""
+    edges = t.select("id", F.col("parent_category_id").alias("parent_id"))
+    known = t.select(F.col("id").alias("known"))
+    roots = (edges.join(known, edges.parent_id == known.known, "left")
+             .filter(F.col("parent_id").isNull() | F.col("known").isNull()).select("id"))
+    return descendants(edges, roots)
+
+
+def target_category_delete(spark: SparkSession, base: str, names=DEFAULT_DELETE_NAMES) -> DataFrame:
+    """Cascade delete plan on the target tree: every target category whose
+    name is one of ``names``, with all its descendants, deepest first by
+    depth in the whole target tree (a category caught in a parent cycle
+    counts as depth 0)."""
+    t = tables.target(spark, base, "dest_categories", ["id", "name", "parent_category_id"])
+    start = t.filter(F.col("name").isin(*names)).select("id")
+    caught = descendants(t.select("id", F.col("parent_category_id").alias("parent_id")), start).select("id")
+    depth = target_depths(t).withColumnRenamed("depth", "tree_depth")
+    nodes = (caught.join(depth, "id", "left").join(t.select("id", "name"), "id")
+             .select(F.col("id").alias("category_id"), "name",
+                     F.coalesce(F.col("tree_depth"), F.lit(0)).alias("depth")))
+    ranked = delete_order(nodes).join(nodes.select("category_id", "name"), "category_id")
+    return ranked.select("category_id", "name", "depth", "delete_rank", F.lit("delete").alias("action"))
+
+
+TARGET_CATEGORY_DELETE_SQL = f"""
+WITH RECURSIVE t AS (SELECT id, name, parent_category_id AS p FROM dest_categories),
+roots AS (SELECT id FROM t WHERE p IS NULL OR p NOT IN (SELECT id FROM t)),
+lv(id, depth) AS (
+  SELECT id, 0 FROM roots
+  UNION ALL SELECT t.id, lv.depth + 1 FROM lv JOIN t ON t.p = lv.id WHERE t.id NOT IN (SELECT id FROM roots)
+),
+st AS (SELECT id FROM t WHERE name IN ({", ".join(repr(n) for n in DEFAULT_DELETE_NAMES)})),
+del(id) AS (
+  SELECT id FROM st
+  UNION SELECT t.id FROM del JOIN t ON t.p = del.id WHERE t.id NOT IN (SELECT id FROM st)
+),
+n AS (
+  SELECT d.id, t.name, CAST(COALESCE((SELECT min(depth) FROM lv WHERE lv.id = d.id), 0) AS INTEGER) AS depth
+  FROM (SELECT DISTINCT id FROM del) d JOIN t ON t.id = d.id
+)
+SELECT id AS category_id, name, depth, row_number() OVER (ORDER BY depth DESC, id) AS delete_rank, 'delete' AS action
+FROM n
+"""
+
+
+# ---------------------------------------------------------------- name conflicts
+
+_WS_RUN_SQL = _WS_SQL + "+"
+
+
+def name_key(name: Column) -> Column:
+    """Name compared up to case and white space: lower-cased, runs of white
+    space squeezed to one space, trimmed."""
+    return F.lower(squeeze_ws(name))
+
+
+def category_name_conflicts(spark: SparkSession, base: str) -> DataFrame:
+    """Sibling source categories (same parent) whose names are equal up to
+    case and white space: one row per clash with the count and the ids.
+    Such siblings would be created with the same handle under one parent."""
+    c = _categories(spark, base, ["parent_id", "name"]).filter(~is_blank(F.col("name")))
+    keyed = c.select("id", "parent_id", name_key(F.col("name")).alias("name_key"))
+    return (keyed.groupBy("parent_id", "name_key")
+            .agg(F.count(F.lit(1)).alias("categories"),
+                 F.array_join(F.array_sort(F.collect_list(F.col("id").cast("string"))), ",").alias("ids"))
+            .filter(F.col("categories") > 1))
+
+
+CATEGORY_NAME_CONFLICTS_SQL = f"""
+WITH c AS (SELECT DISTINCT ON (id) id, parent_id, name FROM catalog_categories),
+k AS (
+  SELECT id, parent_id,
+    lower({strip_sql(f"regexp_replace(name, '{_WS_RUN_SQL}', ' ', 'g')")}) AS name_key
+  FROM c WHERE name IS NOT NULL AND {strip_sql('name')} <> ''
+)
+SELECT parent_id, name_key, count(*) AS categories, string_agg(CAST(id AS VARCHAR), ',' ORDER BY CAST(id AS VARCHAR)) AS ids
+FROM k GROUP BY parent_id, name_key HAVING count(*) > 1
+"""
