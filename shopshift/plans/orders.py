@@ -668,14 +668,14 @@ def plan_orders(orders_df: DataFrame, target: DataFrame, since) -> DataFrame:
         action.alias("action"),
         F.col("match_id").alias("target_id"),
         "grand_total", "customer_id", "customer_email", "created_at", "updated_at", "items", "payment",
-        "status", "order_currency_code", "billing_address", "tax_amount", "shipping_amount", "discount_amount",
-        "subtotal", "discrepancy",
+        "status", "order_currency_code", "billing_address", "shipping_address", "tax_amount", "shipping_amount",
+        "discount_amount", "subtotal", "discrepancy",
     )
 
 
 ORDER_PLAN_COLUMNS = ["increment_id", "status", "state", "customer_id", "customer_email", "order_currency_code",
                       "grand_total", "subtotal", "tax_amount", "shipping_amount", "discount_amount", "created_at",
-                      "updated_at", "billing_address", "payment", "items"]
+                      "updated_at", "billing_address", "shipping_address", "payment", "items"]
 
 
 def order_plan(spark: SparkSession, base: str, since=DEFAULT_SINCE) -> DataFrame:

@@ -6,10 +6,11 @@ from __future__ import annotations
 
 import inspect
 
-from shopshift.plans import billing, categories, customers, deadletters, incremental, orders, products, quality, run
+from shopshift.plans import (billing, categories, customers, deadletters, incremental, order_documents, orders, products,
+                             quality, run)
 from shopshift.streaming import orders as order_streams
 
-JOB_MODULES = (categories, products, customers, orders, billing, deadletters, run, quality, incremental,
+JOB_MODULES = (categories, products, customers, orders, order_documents, billing, deadletters, run, quality, incremental,
                order_streams)
 
 

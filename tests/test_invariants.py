@@ -173,3 +173,19 @@ def test_record_id_reads_only_objects(spark):
     df = spark.createDataFrame([('{"id": 7, "sku": "A"}',), ('{"id": 8, "sku', ), (None,), ("[1, 2]",)],
                                "source_data string")
     assert [r[0] for r in df.select(record_id(F.col("source_data"))).collect()] == ["7", None, None, None]
+
+
+def test_order_documents_carry_the_mapped_lines(spark, sf001):
+    from shopshift.plans import order_documents, orders
+
+    docs = order_documents.order_documents(spark, sf001)
+    plan = orders.order_sync(spark, sf001)
+    assert docs.count() == plan.filter("action = 'create'").count() == docs.select("id").distinct().count()
+    doc_lines = docs.select("entity_id", F.explode("items").alias("l")).select(
+        "entity_id", "l.variant_id", "l.quantity", "l.unit_price", "l.total")
+    created = plan.filter("action = 'create'").select("entity_id")
+    want = orders.order_items_mapping(spark, sf001).join(created, "entity_id").select(
+        "entity_id", "variant_id", "quantity", "unit_price", "total")
+    assert not diff(rows_of_spark(doc_lines), rows_of_spark(want))
+    bad = docs.filter(F.col("metadata")["source_order_id"] != F.col("entity_id").cast("string")).count()
+    assert bad == 0
