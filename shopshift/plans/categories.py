@@ -13,7 +13,9 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from shopshift.functions.text import html_to_flat_text, is_blank, slugify, squeeze_ws, strip, truncate_words
+from shopshift.functions.text import (html_to_flat_text, html_to_lines, is_blank, slugify, squeeze_ws, strip,
+                                     truncate_words)
+from shopshift.operators import ids
 from shopshift.operators.match import as_text, unique_lookup
 from shopshift.operators.ordering import with_position
 from shopshift.plans.orders import _WS_SQL, strip_sql
@@ -381,3 +383,49 @@ k AS (
 SELECT parent_id, name_key, count(*) AS categories, string_agg(CAST(id AS VARCHAR), ',' ORDER BY CAST(id AS VARCHAR)) AS ids
 FROM k GROUP BY parent_id, name_key HAVING count(*) > 1
 """
+
+
+# ---------------------------------------------------------------- documents
+
+# Source system recorded on target rows.
+SOURCE_SYSTEM = "legacy"
+# Name and description lengths the target accepts.
+NAME_MAX_LEN, DESCRIPTION_MAX_LEN = 100, 1000
+
+
+def category_documents(spark: SparkSession, base: str) -> DataFrame:
+    """Target category documents for the categories the plan creates or
+    updates: trimmed name, handle, plain-text description, active flag
+    (default true), internal flag (not shown in the menu), resolved parent
+    and metadata (position, SEO fields, source id and system).  Created
+    rows get their deterministic id, updated rows keep the matched one; one
+    document per target id."""
+    plan = category_plan(spark, base).filter(F.col("action").isin("create", "update"))
+    c = _categories(spark, base, ["meta_title", "meta_description", "meta_keywords"])
+    j = plan.join(c, plan.source_id == c.id).drop("id")
+    entries = F.array(
+        F.struct(F.lit("position").alias("k"), F.col("position").cast("string").alias("v")),
+        F.struct(F.lit("meta_title").alias("k"), F.col("meta_title").alias("v")),
+        F.struct(F.lit("meta_description").alias("k"), F.col("meta_description").alias("v")),
+        F.struct(F.lit("keywords").alias("k"), F.col("meta_keywords").alias("v")),
+        F.struct(F.lit("source_id").alias("k"), F.col("source_id").cast("string").alias("v")),
+        F.struct(F.lit("source_system").alias("k"), F.lit(SOURCE_SYSTEM).alias("v")),
+    )
+    meta = F.map_from_entries(F.filter(entries, lambda e: e["v"].isNotNull()))
+    docs = j.select(
+        F.coalesce(F.col("target_id"), ids.target_id("category", F.col("source_id"))).alias("id"),
+        "source_id", "action",
+        strip(F.col("name")).alias("name"),
+        "handle",
+        html_to_lines(F.col("description")).alias("description"),
+        F.coalesce(F.col("is_active"), F.lit(True)).alias("is_active"),
+        (~F.coalesce(F.col("include_in_menu"), F.lit(False))).alias("is_internal"),
+        F.col("parent_target_id").alias("parent_category_id"),
+        "depth",
+        meta.alias("metadata"),
+    )
+    # Several source categories can match one target category (same name or
+    # handle); the target row then takes the one with the largest source id.
+    cols = [c for c in docs.columns if c != "id"]
+    return (docs.groupBy("id").agg(F.max_by(F.struct(*cols), "source_id").alias("d"))
+            .select("id", *[F.col(f"d.{c}").alias(c) for c in cols]))

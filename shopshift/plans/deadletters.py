@@ -188,3 +188,29 @@ SELECT entity_type, count(*) AS items, count(*) FILTER (WHERE final_failure) AS
   count(*) FILTER (WHERE NOT final_failure) AS retryable, max(dlq_timestamp) AS latest
 FROM dead_letters GROUP BY ROLLUP (entity_type)
 """
+
+
+def quarantine_records(dl: DataFrame, entity_type: str | None = None) -> DataFrame:
+    """Dead-letter rows as export records: run fields, errors, and the
+    stored record parsed to a map (null when it does not parse)."""
+    if entity_type is not None:
+        dl = dl.filter(F.col("entity_type") == entity_type)
+    return dl.select(
+        "entity_type", "operation", "batch_id", "attempts", "dlq_timestamp", "final_failure",
+        F.coalesce("errors", F.array().cast("array<struct<type:string,field:string,message:string>>"))
+        .alias("errors"),
+        record_id(F.col("source_data")).alias("record_id"),
+        record_map(F.col("source_data")).alias("record"),
+        "source_data",
+    )
+
+
+def quarantine_json_export(spark: SparkSession, base: str, entity_type: str | None = None) -> DataFrame:
+    """Every dead-letter row (or those of one entity type) as an export
+    record; ``write_quarantine_json`` writes them as JSON per entity type."""
+    return quarantine_records(_dead_letters(spark, base), entity_type)
+
+
+def write_quarantine_json(records: DataFrame, path: str) -> None:
+    records.write.mode("errorifexists").partitionBy("entity_type").json(path)
+

@@ -20,11 +20,10 @@ from shopshift.functions import contact, enums, money
 from shopshift.operators import ids
 from shopshift.operators.match import as_text, unique_lookup
 from shopshift.plans import orders
+from shopshift.plans.categories import SOURCE_SYSTEM
 from shopshift.plans.customers import street_lines
 from shopshift.sources import tables
 
-# Value of the ``source_system`` metadata entry on target rows.
-SOURCE_SYSTEM = "legacy"
 
 LINE_TYPE = ("struct<variant_id:string,title:string,quantity:bigint,unit_price:decimal(18,2),"
              "total:decimal(18,2),metadata:map<string,string>>")

@@ -158,6 +158,15 @@ def run_recommendations(spark: SparkSession, base: str) -> DataFrame:
     return recommendations(dry_run(spark, base))
 
 
+def mapped_count(spark: SparkSession, base: str, since=None) -> DataFrame:
+    """Number of source ids a full run maps to a target id, per entity
+    (created, updated and skipped-as-existing rows; nothing is written)."""
+    plans = entity_plans(spark, base, since)
+    maps = [ids.id_map(plans[e].withColumn("source_id", F.col(SOURCE_ID[e]).cast("string")), e)
+            for e in ENTITY_ORDER]
+    return union_all(maps).groupBy("entity").agg(F.count(F.lit(1)).alias("mapped"))
+
+
 # ---------------------------------------------------------------- orders, invoices, payments
 
 
@@ -325,3 +334,9 @@ UNION ALL
 SELECT * FROM (SELECT * FROM i UNION ALL SELECT * FROM y)
 WHERE EXISTS (SELECT 1 FROM oplan WHERE action IN ('create', 'skip'))
 """
+
+
+MAPPED_COUNT_SQL = "\nUNION ALL\n".join(
+    f"SELECT '{e}' AS entity, count(*) AS mapped FROM ({_PLAN_SQL[e]}) p WHERE action IN ('create', 'update', 'skip') "
+    f"HAVING count(*) > 0"
+    for e in ENTITY_ORDER)

@@ -189,3 +189,31 @@ def test_order_documents_carry_the_mapped_lines(spark, sf001):
     assert not diff(rows_of_spark(doc_lines), rows_of_spark(want))
     bad = docs.filter(F.col("metadata")["source_order_id"] != F.col("entity_id").cast("string")).count()
     assert bad == 0
+
+
+def test_category_documents_follow_the_plan(spark, sf001):
+    docs = categories.category_documents(spark, sf001)
+    plan = categories.category_sync(spark, sf001)
+    landed = plan.filter(F.col("action").isin("create", "update"))
+    targets = landed.select(F.coalesce("target_id", F.concat(F.lit("new:"), F.col("source_id"))).alias("t"))
+    assert docs.count() == docs.select("id").distinct().count() == targets.distinct().count()
+    kept = docs.join(landed.select("source_id", F.col("target_id").alias("t")), "source_id")
+    assert kept.filter(F.col("t").isNotNull() & (F.col("t") != F.col("id"))).count() == 0
+    winners = landed.filter(F.col("target_id").isNotNull()).groupBy("target_id").agg(F.max("source_id").alias("w"))
+    got = docs.filter("action = 'update'").select(F.col("id").alias("target_id"), F.col("source_id").alias("w"))
+    assert not diff(rows_of_spark(got), rows_of_spark(winners))
+    assert docs.filter(F.col("metadata")["source_id"] != F.col("source_id").cast("string")).count() == 0
+    assert docs.filter((F.col("depth") == 1) & F.col("parent_category_id").isNotNull()).count() == 0
+
+
+def test_quarantine_export_parses_records(spark, sf001):
+    from shopshift.plans import deadletters
+
+    got = deadletters.quarantine_json_export(spark, sf001).select(
+        "entity_type", "batch_id", "attempts", F.size("errors").alias("n"), "record_id")
+    want = rows_of_sql(duck(sf001), """
+        SELECT entity_type, batch_id, attempts, COALESCE(len(errors), 0),
+          CASE WHEN ltrim(source_data) LIKE '{%' AND json_valid(source_data)
+               THEN json_extract_string(source_data, '$.id') END
+        FROM dead_letters""")
+    assert not diff(rows_of_spark(got), want)
