@@ -537,6 +537,17 @@ def product_stats(spark: SparkSession, base: str) -> DataFrame:
     return j.groupBy("kind").agg(F.count(F.lit(1)).alias("products"), F.sum(v).cast("bigint").alias("variants"))
 
 
+PRODUCT_STATS_SQL = f"""
+WITH {_KINDS_SQL},
+v AS (SELECT parent_id, count(*) AS n FROM ({PRODUCT_VARIANTS_SQL}) GROUP BY parent_id)
+SELECT kind, count(*) AS products,
+  CAST(sum(CASE WHEN kind = 'configurable' THEN COALESCE(v.n, 0) WHEN kind = 'child' THEN 0 ELSE 1 END) AS BIGINT)
+    AS variants
+FROM kinds LEFT JOIN v ON v.parent_id = kinds.id
+GROUP BY kind
+"""
+
+
 def delete_by_sku(spark: SparkSession, base: str, skus=DEFAULT_DELETE_SKUS) -> DataFrame:
     """Delete plan for target products holding any of the given SKUs."""
     t = tables.target(spark, base, "dest_products", ["id", "variants"])
