@@ -122,7 +122,10 @@ def build_documents(plan: DataFrame, product_map: DataFrame, customer_map: DataF
 def order_documents(spark: SparkSession, base: str, since=orders.DEFAULT_SINCE, batch_id: str = "") -> DataFrame:
     """Target order documents of the orders the order plan creates."""
     plan = orders.order_plan(spark, base, since)
+    return build_documents(plan, orders.migrated_products(spark, base), target_customer_map(spark, base), batch_id)
+
+
+def target_customer_map(spark: SparkSession, base: str) -> DataFrame:
+    """``cust_key`` (source customer id as text) -> ``target_customer_id``."""
     customers = tables.target(spark, base, "dest_customers", ["id", "metadata"])
-    customer_map = unique_lookup(customers, F.col("metadata").getItem("source_id"), "id",
-                                 "cust_key", "target_customer_id")
-    return build_documents(plan, orders.migrated_products(spark, base), customer_map, batch_id)
+    return unique_lookup(customers, F.col("metadata").getItem("source_id"), "id", "cust_key", "target_customer_id")

@@ -13,6 +13,7 @@ from __future__ import annotations
 
 import datetime as dt
 import uuid
+from decimal import Decimal
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -20,9 +21,9 @@ from pyspark.sql import functions as F
 from shopshift.functions import money
 from shopshift.operators import ids
 from shopshift.operators.broadcast import bounded_broadcast
-from shopshift.operators.quarantine import to_quarantine
+from shopshift.operators.quarantine import error, to_quarantine
 from shopshift.operators.stats import action_counts, union_all
-from shopshift.plans import billing, categories, customers, orders, products
+from shopshift.plans import billing, categories, customers, deadletters, order_documents, orders, products
 from shopshift.session import run_folder
 from shopshift.sources import sinks, tables
 
@@ -80,15 +81,61 @@ def run_id() -> str:
     return dt.datetime.now(dt.timezone.utc).strftime("%Y%m%dT%H%M%S") + "-" + uuid.uuid4().hex[:8]
 
 
-def write_run(plans: dict[str, DataFrame], out: str, batch_id: str) -> dict[str, DataFrame]:
-    """Write every plan (in entity order) and return the written plans."""
+def write_run(spark: SparkSession, base: str, plans: dict[str, DataFrame], out: str,
+              batch_id: str) -> dict[str, DataFrame]:
+    """Write every plan (in entity order) and return the written plans; the
+    order plan comes with its documents, bundles and failure reasons."""
     written = {}
     for entity in ENTITY_ORDER:
-        if entity in plans:
+        if entity == "order" and entity in plans:
+            written[entity] = write_order_outputs(spark, base, plans[entity], out, batch_id)
+        elif entity in plans:
             written[entity] = sinks.write_parquet(plans[entity], f"{out}/plans/{entity}", ["action"])
     return written
 
 
+def order_failure_errors() -> Column:
+    """Why an order plan row failed, one error per reason."""
+    cent = F.lit(Decimal("0.01"))
+    return F.array_compact(F.array(
+        F.when(F.col("billing_address").isNull(), error("validation", "billing_address", "billing address is missing")),
+        F.when(F.size("items") == 0, error("validation", "items", "order has no lines")),
+        F.when(F.col("discrepancy") > cent, error(
+            "checksum", "grand_total",
+            F.concat(F.lit("lines, tax, shipping and discount differ from the total by "),
+                     F.col("discrepancy").cast("string")))),
+    ))
+
+
+def write_order_outputs(spark: SparkSession, base: str, plan: DataFrame, out: str, batch_id: str) -> DataFrame:
+    """Write the order plan, the target documents of created orders, their
+    derived payments and invoices with a bundle row per order, and the
+    failed orders to the quarantine with their reasons; return the written
+    plan."""
+    written = sinks.write_parquet(plan, f"{out}/plans/order", ["action"])
+    docs = order_documents.build_documents(written, orders.migrated_products(spark, base),
+                                           order_documents.target_customer_map(spark, base), batch_id)
+    sinks.write_parquet(docs, f"{out}/orders/documents")
+    bundle, pay, inv = order_bundles(written)
+    sinks.write_parquet(pay, f"{out}/orders/payments")
+    sinks.write_parquet(inv, f"{out}/orders/invoices")
+    sinks.write_parquet(bundle, f"{out}/orders/bundles")
+    failed = written.filter(F.col("action") == "failed")
+    record = [c for c in failed.columns if c != "action"]
+    sinks.append_parquet(to_quarantine(failed, "order", order_failure_errors(), batch_id, operation="create",
+                                       record_cols=record), f"{out}/quarantine", ["entity_type"])
+    return written
+
+
+def write_retry_schedule(spark: SparkSession, out: str, batch_id: str) -> DataFrame:
+    """When each dead-letter row of this run is retried (or marked final)."""
+    q = spark.read.parquet(f"{out}/quarantine").filter(F.col("batch_id") == batch_id)
+    return sinks.write_parquet(
+        deadletters.schedule(q).select("entity_type", "batch_id", "attempts", "decision", "new_attempts", "retry_at",
+                                       "source_data"),
+        f"{out}/retry_schedule")
+
+
 def write_id_maps(written: dict[str, DataFrame], out: str) -> DataFrame:
     """``entity, source_id, target_id`` for every planned row that ends on
     the target (created rows get their deterministic id)."""
@@ -98,10 +145,13 @@ def write_id_maps(written: dict[str, DataFrame], out: str) -> DataFrame:
 
 
 def write_failed(written: dict[str, DataFrame], out: str, batch_id: str) -> None:
-    """Failed rows of every plan, with their record and reason, to the
-    quarantine folder (appended, partitioned by entity type)."""
+    """Failed rows of every plan but the order plan (whose failures carry
+    their own reasons), with their record, to the quarantine folder
+    (appended, partitioned by entity type)."""
     frames = []
     for e, plan in written.items():
+        if e == "order":
+            continue
         failed = plan.filter(F.col("action") == "failed")
         record = [c for c in failed.columns if c != "action"]
         err = F.array(F.struct(F.lit("validation").alias("type"), F.lit("action").alias("field"),
@@ -120,9 +170,10 @@ def migrate_all(spark: SparkSession, base: str, out: str | None = None, since=No
     """
     out = out or run_folder(spark, "migrate-all")
     batch = run_id()
-    written = write_run(entity_plans(spark, base, since), out, batch)
+    written = write_run(spark, base, entity_plans(spark, base, since), out, batch)
     write_id_maps(written, out)
     write_failed(written, out, batch)
+    write_retry_schedule(spark, out, batch)
     counts = plan_counts(written)
     amount = (written["order"].filter(F.col("action") == "create")
               .agg(F.coalesce(F.sum(money.or_zero(F.col("grand_total"))), F.lit(0)).cast("decimal(38,2)")
@@ -196,13 +247,16 @@ def full_order_migration(spark: SparkSession, base: str, since=orders.DEFAULT_SI
     order rows."""
     out = out or run_folder(spark, "order-migration")
     batch = run_id()
-    order_plan = sinks.write_parquet(orders.order_plan(spark, base, since), f"{out}/plans/order", ["action"])
+    order_plan = write_order_outputs(spark, base, orders.order_plan(spark, base, since), out, batch)
     target = tables.target(spark, base, "dest_orders", ["id", "metadata"])
     omap = order_map_with_created(order_plan, target)
     inv = sinks.write_parquet(billing.invoice_plan(spark, base, omap), f"{out}/plans/invoice", ["action"])
     pay = sinks.write_parquet(billing.payment_plan(spark, base, omap), f"{out}/plans/payment", ["action"])
-    write_failed({"order": order_plan, "invoice": inv.withColumnRenamed("target_invoice_id", "target_id")},
-                 out, batch)
+    written = {"order": order_plan, "invoice": inv.withColumnRenamed("target_invoice_id", "target_id"),
+               "payment": pay.withColumnRenamed("target_payment_id", "target_id")}
+    write_id_maps(written, out)
+    write_failed(written, out, batch)
+    write_retry_schedule(spark, out, batch)
     sinks.write_parquet(billing.migration_validation(spark, base), f"{out}/validation")
 
     order_rows = _entity_action_totals(order_plan, "order", F.col("grand_total"))

@@ -146,6 +146,13 @@ def test_migrate_all_writes_what_it_reports(spark, sf0001, tmp_path):
     stored = {r[0] for r in q.filter("entity_type = 'customer'")
               .select(F.from_json("source_data", "source_id string")["source_id"]).collect()}
     assert stored == failed_customers
+    # Created orders have documents; failed orders carry their reasons; every
+    # quarantined row has a retry decision.
+    docs = spark.read.parquet(f"{out}/orders/documents")
+    assert docs.count() == report["order"]["created"]
+    orders_q = q.filter("entity_type = 'order'")
+    assert orders_q.filter(F.size("errors") == 0).count() == 0
+    assert spark.read.parquet(f"{out}/retry_schedule").count() == q.count()
 
 
 def test_dry_run_writes_nothing(spark, sf0001):
