@@ -400,9 +400,15 @@ def category_documents(spark: SparkSession, base: str) -> DataFrame:
     and metadata (position, SEO fields, source id and system).  Created
     rows get their deterministic id, updated rows keep the matched one; one
     document per target id."""
-    plan = category_plan(spark, base).filter(F.col("action").isin("create", "update"))
     c = _categories(spark, base, ["meta_title", "meta_description", "meta_keywords"])
-    j = plan.join(c, plan.source_id == c.id).drop("id")
+    return build_category_documents(category_plan(spark, base), c)
+
+
+def build_category_documents(plan: DataFrame, seo: DataFrame) -> DataFrame:
+    """Documents for the create / update rows of a category plan; ``seo``
+    holds ``id, meta_title, meta_description, meta_keywords``."""
+    plan = plan.filter(F.col("action").isin("create", "update"))
+    j = plan.join(seo, plan.source_id == seo.id).drop("id")
     entries = F.array(
         F.struct(F.lit("position").alias("k"), F.col("position").cast("string").alias("v")),
         F.struct(F.lit("meta_title").alias("k"), F.col("meta_title").alias("v")),

@@ -567,8 +567,12 @@ SELECT address_id, owner_id, action, CASE WHEN action = 'update' THEN match END
 
 def address_stats(spark: SparkSession, base: str) -> DataFrame:
     """Planned address actions per owner plus a total row (owner null)."""
-    p = address_sync(spark, base)
-    return p.rollup("owner_id").agg(
+    return address_counts(address_sync(spark, base))
+
+
+def address_counts(plan: DataFrame) -> DataFrame:
+    """Address plan actions per owner, and a total row (owner null)."""
+    return plan.rollup("owner_id").agg(
         F.count(F.lit(1)).alias("total"),
         F.count_if(F.col("action") == "create").alias("created"),
         F.count_if(F.col("action") == "update").alias("updated"),

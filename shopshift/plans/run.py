@@ -21,7 +21,7 @@ from pyspark.sql import functions as F
 from shopshift.functions import money
 from shopshift.operators import ids
 from shopshift.operators.broadcast import bounded_broadcast
-from shopshift.operators.quarantine import error, to_quarantine
+from shopshift.operators.quarantine import error, errors_from_checks, to_quarantine
 from shopshift.operators.stats import action_counts, union_all
 from shopshift.plans import billing, categories, customers, deadletters, order_documents, orders, products
 from shopshift.session import run_folder
@@ -144,22 +144,72 @@ def write_id_maps(written: dict[str, DataFrame], out: str) -> DataFrame:
     return sinks.write_parquet(union_all(maps), f"{out}/id_maps", ["entity"])
 
 
-def write_failed(written: dict[str, DataFrame], out: str, batch_id: str) -> None:
+# Reason of a failed row for entities whose failure has a single cause.
+SINGLE_REASON = {
+    "category": ("name", "category name is missing"),
+    "invoice": ("grand_total", "invoice total is missing"),
+    "payment": ("action", "payment failed"),
+    "product": ("sku", "SKU is empty after cleaning"),
+    "customer": ("email", "customer failed validation"),
+    "address": ("address", "address failed validation"),
+}
+
+
+def failure_checks(spark: SparkSession, base: str) -> dict[str, DataFrame]:
+    """Per entity with a validation job: ``_key`` (source id as text) ->
+    ``_checks``, the sorted names of the checks the row fails (at most a
+    handful per row)."""
+    def grouped(df: DataFrame, key: str) -> DataFrame:
+        return df.groupBy(F.col(key).cast("string").alias("_key")).agg(
+            F.array_sort(F.collect_set("check")).alias("_checks"))
+
+    return {
+        "customer": grouped(customers.customer_validation(spark, base), "source_id"),
+        "address": grouped(customers.address_validation(spark, base), "address_id"),
+        "product": grouped(products.product_validation(spark, base), "product_id"),
+    }
+
+
+def write_failed(written: dict[str, DataFrame], out: str, batch_id: str,
+                 checks: dict[str, DataFrame] | None = None) -> None:
     """Failed rows of every plan but the order plan (whose failures carry
-    their own reasons), with their record, to the quarantine folder
-    (appended, partitioned by entity type)."""
+    their own reasons), with their record and the failed checks where a
+    validation job names them, to the quarantine folder (appended,
+    partitioned by entity type)."""
     frames = []
     for e, plan in written.items():
         if e == "order":
             continue
         failed = plan.filter(F.col("action") == "failed")
         record = [c for c in failed.columns if c != "action"]
-        err = F.array(F.struct(F.lit("validation").alias("type"), F.lit("action").alias("field"),
-                               F.lit(f"{e} failed validation").alias("message")))
+        field, message = SINGLE_REASON[e]
+        generic = F.array(error("validation", field, message))
+        if checks and e in checks:
+            failed = failed.join(checks[e], F.col(SOURCE_ID[e]).cast("string") == F.col("_key"), "left")
+            err = F.coalesce(F.when(F.size("_checks") > 0, errors_from_checks(F.col("_checks"))), generic)
+        else:
+            err = generic
         frames.append(to_quarantine(failed, e, err, batch_id, operation="create", record_cols=record))
     sinks.append_parquet(union_all(frames), f"{out}/quarantine", ["entity_type"])
 
 
+def write_run_extras(spark: SparkSession, base: str, written: dict[str, DataFrame], out: str) -> None:
+    """Target documents of created and updated categories and products,
+    address counts per customer, product counts by kind, and compact
+    payment metadata per order."""
+    seo = tables.categories(spark, base, ["meta_title", "meta_description", "meta_keywords"])
+    sinks.write_parquet(categories.build_category_documents(written["category"], seo),
+                        f"{out}/categories/documents")
+    landed = (written["product"].filter(F.col("action").isin("create", "update"))
+              .select(F.col("source_id").alias("_landed"), F.col("target_id").alias("_target")))
+    docs = products.product_documents(spark, base).join(landed, F.col("source_id") == F.col("_landed"))
+    docs = docs.withColumn("id", F.coalesce("_target", ids.target_id("product", F.col("source_id"))))
+    sinks.write_parquet(docs.drop("_landed", "_target"), f"{out}/products/documents")
+    sinks.write_parquet(customers.address_counts(written["address"]), f"{out}/reports/address_stats")
+    sinks.write_parquet(products.product_stats(spark, base), f"{out}/reports/product_stats")
+    sinks.write_parquet(billing.payment_metadata(written["payment"]), f"{out}/orders/payment_metadata")
+
+
 def migrate_all(spark: SparkSession, base: str, out: str | None = None, since=None) -> DataFrame:
     """Plan every entity in dependency order, write plans, id maps,
     quarantine rows and the run report, and return the report's counts.
@@ -172,8 +222,9 @@ def migrate_all(spark: SparkSession, base: str, out: str | None = None, since=No
     batch = run_id()
     written = write_run(spark, base, entity_plans(spark, base, since), out, batch)
     write_id_maps(written, out)
-    write_failed(written, out, batch)
+    write_failed(written, out, batch, failure_checks(spark, base))
     write_retry_schedule(spark, out, batch)
+    write_run_extras(spark, base, written, out)
     counts = plan_counts(written)
     amount = (written["order"].filter(F.col("action") == "create")
               .agg(F.coalesce(F.sum(money.or_zero(F.col("grand_total"))), F.lit(0)).cast("decimal(38,2)")
@@ -257,6 +308,7 @@ def full_order_migration(spark: SparkSession, base: str, since=orders.DEFAULT_SI
     write_id_maps(written, out)
     write_failed(written, out, batch)
     write_retry_schedule(spark, out, batch)
+    sinks.write_parquet(billing.payment_metadata(pay), f"{out}/orders/payment_metadata")
     sinks.write_parquet(billing.migration_validation(spark, base), f"{out}/validation")
 
     order_rows = _entity_action_totals(order_plan, "order", F.col("grand_total"))

@@ -153,6 +153,15 @@ def test_migrate_all_writes_what_it_reports(spark, sf0001, tmp_path):
     orders_q = q.filter("entity_type = 'order'")
     assert orders_q.filter(F.size("errors") == 0).count() == 0
     assert spark.read.parquet(f"{out}/retry_schedule").count() == q.count()
+    checks = {r[0] for r in q.filter("entity_type = 'customer'").select(F.explode("errors.field")).collect()}
+    assert checks and checks <= {"missing_email", "missing_firstname", "missing_lastname", "invalid_email",
+                                 "invalid_phone", "business_rule", "email"}
+    cat_docs = spark.read.parquet(f"{out}/categories/documents")
+    assert cat_docs.count() == cat_docs.select("id").distinct().count() > 0
+    prod_docs = spark.read.parquet(f"{out}/products/documents")
+    assert prod_docs.count() == report["product"]["created"] + report["product"]["updated"]
+    assert spark.read.parquet(f"{out}/reports/address_stats").filter("owner_id IS NULL").first()["total"] \
+        == report["address"]["processed"]
 
 
 def test_dry_run_writes_nothing(spark, sf0001):
