@@ -16,9 +16,10 @@ from shopshift.functions import contact
 from shopshift.functions.text import is_blank, strip, title_case, to_boolean
 from shopshift.operators import ids
 from shopshift.operators.match import as_text, unique_lookup
+from shopshift.operators.quarantine import errors_from_checks, to_quarantine
 from shopshift.operators.ordering import with_position
 from shopshift.plans.orders import strip_sql
-from shopshift.sources import tables
+from shopshift.sources import sinks, tables
 
 # Domain selected by default by the domain filter.
 DEFAULT_DOMAIN = "example.com"
@@ -233,6 +234,21 @@ def customer_split(spark: SparkSession, base: str) -> DataFrame:
     return split_customers(_customers(spark, base)).select(F.col("id").alias("source_id"), "route", "errors")
 
 
+def write_customer_split(spark: SparkSession, base: str, out: str, batch_id: str) -> DataFrame:
+    """Write the valid customers, mapped, onward to ``out/customers/valid``,
+    and append the quarantined ones, with their failed checks, entity type,
+    batch id and time, to ``out/quarantine``.  The routed rows are written
+    once and both outputs read from them.  Returns the routed rows."""
+    routed = sinks.write_parquet(split_customers(_customers(spark, base)), f"{out}/customers/routed", ["route"])
+    sinks.write_parquet(map_customers(routed.filter(F.col("route") == "valid")), f"{out}/customers/valid")
+    held = routed.filter(F.col("route") == "quarantine")
+    errors = errors_from_checks(F.split(F.col("errors"), ","))
+    record = [c for c in held.columns if c not in ("route", "errors")]
+    sinks.append_parquet(to_quarantine(held, "customer", errors, batch_id, operation="validate",
+                                       record_cols=record), f"{out}/quarantine", ["entity_type"])
+    return routed
+
+
 CUSTOMER_SPLIT_SQL = f"""
 WITH {_CUSTOMER_CHECKS_SQL},
 e AS (SELECT id, list_sort(list("check")) AS l FROM checks GROUP BY id)

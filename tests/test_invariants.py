@@ -233,3 +233,14 @@ def test_quarantine_export_parses_records(spark, sf001):
                THEN json_extract_string(source_data, '$.id') END
         FROM dead_letters""")
     assert not diff(rows_of_spark(got), want)
+
+
+def test_customer_split_written_parts_add_up(spark, sf0001, tmp_path):
+    out = str(tmp_path / "split")
+    routed = customers.write_customer_split(spark, sf0001, out, "batch-1")
+    valid = spark.read.parquet(f"{out}/customers/valid")
+    held = spark.read.parquet(f"{out}/quarantine")
+    skipped = routed.filter("route = 'skipped'").count()
+    assert valid.count() + held.count() + skipped == tables.customers(spark, sf0001, ["id"]).count()
+    assert held.filter(F.size("errors") == 0).count() == 0
+    assert {r[0] for r in held.select("batch_id").distinct().collect()} == {"batch-1"}
