@@ -153,3 +153,22 @@ def to_boolean(c: Column) -> Column:
     v = F.lower(strip(c))
     num = v.try_cast("double")
     return F.coalesce(v.isin("true", "yes", "1", "y", "on") | (num != 0), F.lit(False))
+
+
+# Tags clean_html keeps: basic formatting.
+ALLOWED_TAGS = ("p", "br", "b", "strong", "i", "em", "ul", "ol", "li", "h1", "h2", "h3", "h4")
+
+
+def clean_html(c: Column) -> Column:
+    """Keep the basic formatting tags and unwrap every other tag (its text
+    stays); null or empty gives ''."""
+    alt = "|".join(ALLOWED_TAGS)
+    out = F.regexp_replace(c, rf"(?is)<(?!/?(?:{alt})\b)/?[A-Za-z!][^>]*>", "")
+    return F.coalesce(F.when(c != "", out), F.lit(""))
+
+
+def truncate(c: Column, max_len: int, suffix: str = "...") -> Column:
+    """Cut text longer than ``max_len`` to ``max_len`` characters, the last
+    ones being ``suffix``."""
+    return F.when(F.char_length(c) > max_len,
+                  F.concat(F.substring(c, 1, max_len - len(suffix)), F.lit(suffix))).otherwise(c)

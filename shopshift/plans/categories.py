@@ -13,6 +13,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from shopshift.functions.mapping import Field, Spec, if_empty, map_fields
 from shopshift.functions.text import (html_to_flat_text, html_to_lines, is_blank, slugify, squeeze_ws, strip,
                                      truncate_words)
 from shopshift.operators import ids
@@ -435,3 +436,30 @@ def build_category_documents(plan: DataFrame, seo: DataFrame) -> DataFrame:
     cols = [c for c in docs.columns if c != "id"]
     return (docs.groupBy("id").agg(F.max_by(F.struct(*cols), "source_id").alias("d"))
             .select("id", *[F.col(f"d.{c}").alias(c) for c in cols]))
+
+
+# ---------------------------------------------------------------- mapping spec
+
+# Source category field -> target category field.
+CATEGORY_SPEC: Spec = {
+    "name": Field("name", transform="strip"),
+    "description": Field("description", transform="html_to_text"),
+    "is_active": Field("is_active", default=True),
+    "include_in_menu": Field("is_internal", transform="invert_boolean"),
+    "parent_id": Field("metadata.source_parent_id"),
+    "level": Field(None),
+    "position": Field("metadata.position"),
+    "meta_title": Field("metadata.meta_title"),
+    "meta_description": Field("metadata.meta_description"),
+    "meta_keywords": Field("metadata.keywords"),
+    "url_key": Field("handle", transform="slugify"),
+}
+
+
+def categories_by_spec(spark: SparkSession, base: str) -> DataFrame:
+    """Source categories mapped by ``CATEGORY_SPEC`` in one projection; an
+    empty handle falls back to the slug of the name."""
+    c = _categories(spark, base, ["parent_id", "name", "description", "is_active", "include_in_menu", "level",
+                                  "position", "meta_title", "meta_description", "meta_keywords", "url_key"])
+    mapped = map_fields(c, CATEGORY_SPEC, keep=[F.col("id").alias("source_id")])
+    return mapped.withColumn("handle", if_empty(F.col("handle"), slugify(F.col("name"))))

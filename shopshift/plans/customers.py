@@ -13,11 +13,12 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from shopshift.functions import contact
+from shopshift.functions.mapping import Field, Spec, map_fields
 from shopshift.functions.text import is_blank, strip, title_case, to_boolean
 from shopshift.operators import ids
 from shopshift.operators.match import as_text, unique_lookup
-from shopshift.operators.quarantine import errors_from_checks, to_quarantine
 from shopshift.operators.ordering import with_position
+from shopshift.operators.quarantine import errors_from_checks, to_quarantine
 from shopshift.plans.orders import strip_sql
 from shopshift.sources import sinks, tables
 
@@ -602,3 +603,49 @@ SELECT owner_id, count(*) AS total, count(*) FILTER (WHERE action = 'create') AS
   count(*) FILTER (WHERE action = 'update') AS updated, count(*) FILTER (WHERE action = 'failed') AS failed
 FROM aplan GROUP BY ROLLUP (owner_id)
 """
+
+
+# ---------------------------------------------------------------- mapping specs
+
+# Source customer field -> target customer field.
+CUSTOMER_SPEC: Spec = {
+    "id": Field("metadata.source_id"),
+    "email": Field("email", transform="clean_email"),
+    "firstname": Field("first_name", transform="strip"),
+    "lastname": Field("last_name", transform="strip"),
+    "company": Field("company_name", transform="strip"),
+    "telephone": Field("phone", source=("telephone", "phone"), transform="clean_phone"),
+    "group_id": Field("metadata.customer_group"),
+    "store_id": Field("metadata.store_id"),
+    "website_id": Field("metadata.website_id"),
+    "gender": Field("metadata.gender"),
+    "taxvat": Field("metadata.tax_number"),
+    "created_at": Field("metadata.created_at"),
+    "updated_at": Field("metadata.updated_at"),
+}
+
+# Source address field -> target address field.
+ADDRESS_SPEC: Spec = {
+    "firstname": Field("first_name", transform="strip"),
+    "lastname": Field("last_name", transform="strip"),
+    "company": Field("company", transform="strip"),
+    "street": Field(("address_1", "address_2"), transform="split_street"),
+    "city": Field("city", transform="strip"),
+    "postcode": Field("postal_code", transform="strip"),
+    "country_id": Field("country_code", transform="map_country_code"),
+    "telephone": Field("phone", transform="clean_phone"),
+    "id": Field("metadata.source_address_id"),
+    "customer_id": Field("metadata.source_customer_id"),
+}
+
+
+def customers_by_spec(spark: SparkSession, base: str) -> DataFrame:
+    """Source customers mapped by ``CUSTOMER_SPEC``, one projection."""
+    return map_fields(tables.customers(spark, base), CUSTOMER_SPEC, keep=[F.col("id").alias("source_id")])
+
+
+def addresses_by_spec(spark: SparkSession, base: str) -> DataFrame:
+    """Source addresses mapped by ``ADDRESS_SPEC``, one projection after the
+    explode."""
+    a = addresses(spark, base).select("address_id", "owner_id", "a.*")
+    return map_fields(a, ADDRESS_SPEC, keep=["address_id", "owner_id"])
