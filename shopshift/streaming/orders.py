@@ -40,11 +40,9 @@ DEDUP_COLUMNS = ["entity_id", "updated_at", "status", "grand_total", "extracted_
 MARK_SCHEMA = "batch_id bigint, mark timestamp, rows bigint"
 
 
-def _is_directory(spark: SparkSession, path: str) -> bool:
-    jvm = spark.sparkContext._jvm
-    hpath = jvm.org.apache.hadoop.fs.Path(path)
-    fs = hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
-    return fs.getFileStatus(hpath).isDirectory()
+def _is_single_file(spark: SparkSession, path: str) -> bool:
+    files = spark.read.parquet(path).inputFiles()
+    return len(files) == 1 and files[0].rstrip("/").endswith(path.rstrip("/"))
 
 
 def order_source(spark: SparkSession, path: str, max_files_per_trigger: int | None = None) -> DataFrame:
@@ -54,7 +52,7 @@ def order_source(spark: SparkSession, path: str, max_files_per_trigger: int | No
     reader = spark.readStream.schema(schema)
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
-    if _is_directory(spark, path):
+    if not _is_single_file(spark, path):
         return reader.parquet(path)
     folder, name = path.rstrip("/").rsplit("/", 1)
     return reader.option("pathGlobFilter", name).parquet(folder)

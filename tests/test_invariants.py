@@ -244,3 +244,15 @@ def test_customer_split_written_parts_add_up(spark, sf0001, tmp_path):
     assert valid.count() + held.count() + skipped == tables.customers(spark, sf0001, ["id"]).count()
     assert held.filter(F.size("errors") == 0).count() == 0
     assert {r[0] for r in held.select("batch_id").distinct().collect()} == {"batch-1"}
+
+
+def test_load_id_map_reads_a_run_or_nothing(spark, sf0001, tmp_path):
+    from shopshift.operators.ids import load_id_map
+
+    assert load_id_map(spark, str(tmp_path / "nothing-here")).count() == 0
+    out = str(tmp_path / "run")
+    run.migrate_all(spark, sf0001, out=out).collect()
+    maps = load_id_map(spark, f"{out}/id_maps")
+    orders_only = load_id_map(spark, f"{out}/id_maps", "order")
+    assert maps.count() > orders_only.count() > 0
+    assert {r[0] for r in orders_only.select("entity").distinct().collect()} == {"order"}
