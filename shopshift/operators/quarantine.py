@@ -59,3 +59,13 @@ def record_map(source_data: Column) -> Column:
     """A stored JSON object record as ``map<string,string>`` (nested values
     kept as JSON text); null when it does not parse."""
     return F.from_json(source_data, "map<string,string>", {"mode": "PERMISSIVE"})
+
+
+def union_quarantine(frames: list[DataFrame]) -> DataFrame:
+    """Dead-letter rows from several sources (earlier files, the current
+    run) whose column sets differ: columns are matched by name and missing
+    ones are null."""
+    out = frames[0]
+    for f in frames[1:]:
+        out = out.unionByName(f, allowMissingColumns=True)
+    return out

@@ -302,6 +302,14 @@ def customer_plan(spark: SparkSession, base: str) -> DataFrame:
     return plan_customers(_customers(spark, base), target_customers_by_email(spark, base))
 
 
+def customer_subset_sync(spark: SparkSession, base: str, customer_ids: list[int]) -> DataFrame:
+    """The customer plan for the given source customer ids only; the id
+    filter reaches the scan, so only those customers are read."""
+    c = _customers(spark, base).filter(F.col("id").isin(*customer_ids))
+    return plan_customers(c, target_customers_by_email(spark, base)).select(
+        "source_id", "email", "action", "target_id")
+
+
 def customer_sync(spark: SparkSession, base: str) -> DataFrame:
     """Customer plan: skipped, failed, update or create."""
     return customer_plan(spark, base).select("source_id", "email", "action", "target_id")

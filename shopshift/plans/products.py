@@ -620,6 +620,28 @@ def product_documents(spark: SparkSession, base: str, prefix: str = DEFAULT_META
     )
 
 
+# Options given to a product that has none, when the fallback is on: title and
+# values; variants take each option's first value.
+FALLBACK_OPTIONS = (("color", ("50", "51", "52", "53")), ("size", ("S", "M", "L", "XL")))
+
+
+def with_option_fallback(docs: DataFrame, fallback=FALLBACK_OPTIONS, enabled: bool = True) -> DataFrame:
+    """Give documents without options the fallback option list (one
+    'Default' option when the list is empty; 'Default' for an option without
+    values) and set every variant's options to the first values."""
+    if not enabled:
+        return docs
+    options = [(title, tuple(values) or ("Default",)) for title, values in (fallback or (("Default", ()),))]
+    listed = F.array(*[F.struct(F.lit(t).alias("title"), F.array(*[F.lit(v) for v in vals]).alias("values"))
+                       for t, vals in options])
+    firsts = F.create_map(*[x for t, vals in options for x in (F.lit(t), F.lit(vals[0]))])
+    none = F.coalesce(F.size("options"), F.lit(0)) <= 0
+    return (docs.withColumn("variants", F.when(none, F.transform("variants", lambda v: v.withField("options", firsts)))
+                            .otherwise(F.col("variants")))
+            .withColumn("options", F.when(none, listed).otherwise(F.col("options"))))
+
+
 def product_full_mapping(spark: SparkSession, base: str) -> DataFrame:
-    """Each source product as its complete nested target document."""
-    return product_documents(spark, base)
+    """Each source product as its complete nested target document, with
+    fallback options for products that have none."""
+    return with_option_fallback(product_documents(spark, base))

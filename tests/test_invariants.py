@@ -256,3 +256,38 @@ def test_load_id_map_reads_a_run_or_nothing(spark, sf0001, tmp_path):
     orders_only = load_id_map(spark, f"{out}/id_maps", "order")
     assert maps.count() > orders_only.count() > 0
     assert {r[0] for r in orders_only.select("entity").distinct().collect()} == {"order"}
+
+
+def test_option_fallback(spark, sf001):
+    from shopshift.plans import products
+
+    docs = products.product_full_mapping(spark, sf001)
+    assert docs.filter(F.size("options") == 0).count() == 0
+    plain = products.product_documents(spark, sf001)
+    without = plain.filter(F.size("options") == 0).select("source_id")
+    filled = docs.join(without, "source_id")
+    assert filled.count() > 0
+    row = filled.first()
+    assert [(o["title"], list(o["values"])) for o in row["options"]] == [
+        ("color", ["50", "51", "52", "53"]), ("size", ["S", "M", "L", "XL"])]
+    assert all(v["options"] == {"color": "50", "size": "S"} for v in row["variants"])
+    # With an empty fallback list a single Default option is used.
+    one = products.with_option_fallback(plain.join(without, "source_id"), fallback=()).first()
+    assert [(o["title"], list(o["values"])) for o in one["options"]] == [("Default", ["Default"])]
+
+
+def test_customer_subset_equals_the_full_plan_rows(spark, sf001):
+    full = customers.customer_sync(spark, sf001)
+    some = [r[0] for r in full.orderBy("source_id").select("source_id").take(3)] + [77]
+    subset = customers.customer_subset_sync(spark, sf001, some)
+    want = full.filter(F.col("source_id").isin(*some))
+    assert not diff(rows_of_spark(subset), rows_of_spark(want))
+
+
+def test_union_quarantine_matches_columns_by_name(spark):
+    from shopshift.operators.quarantine import union_quarantine
+
+    a = spark.createDataFrame([("order", "x")], "entity_type string, batch_id string")
+    b = spark.createDataFrame([("k", "product")], "source_data string, entity_type string")
+    rows = {tuple(r) for r in union_quarantine([a, b]).select("entity_type", "batch_id", "source_data").collect()}
+    assert rows == {("order", "x", None), ("product", None, "k")}
