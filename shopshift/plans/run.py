@@ -446,3 +446,18 @@ MAPPED_COUNT_SQL = "\nUNION ALL\n".join(
     f"SELECT '{e}' AS entity, count(*) AS mapped FROM ({_PLAN_SQL[e]}) p WHERE action IN ('create', 'update', 'skip') "
     f"HAVING count(*) > 0"
     for e in ENTITY_ORDER)
+
+
+def latest_reports(spark: SparkSession, runs_root: str) -> DataFrame:
+    """The newest run report per kind of run under ``runs_root``, whose run
+    folders are named ``<kind>-<UTC stamp>-<id>`` (as run folders are made):
+    every report row of the newest run of each kind, with ``kind`` and
+    ``run``."""
+    r = spark.read.json(f"{runs_root.rstrip('/')}/*/report")
+    folder = F.regexp_extract(F.col("_metadata.file_path"), r"/([^/]+)/report/[^/]*$", 1)
+    tagged = (r.select("*", folder.alias("run"))
+              .withColumn("kind", F.regexp_extract("run", r"^(.*)-(\d{8}T\d{6})-[0-9a-f]+$", 1))
+              .withColumn("_stamp", F.regexp_extract("run", r"^(.*)-(\d{8}T\d{6})-[0-9a-f]+$", 2)))
+    newest = tagged.groupBy("kind").agg(F.max(F.struct("_stamp", "run")).alias("_n")).select(
+        "kind", F.col("_n.run").alias("_newest"))
+    return tagged.join(newest, "kind").filter(F.col("run") == F.col("_newest")).drop("_newest", "_stamp")

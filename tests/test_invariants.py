@@ -291,3 +291,20 @@ def test_union_quarantine_matches_columns_by_name(spark):
     b = spark.createDataFrame([("k", "product")], "source_data string, entity_type string")
     rows = {tuple(r) for r in union_quarantine([a, b]).select("entity_type", "batch_id", "source_data").collect()}
     assert rows == {("order", "x", None), ("product", None, "k")}
+
+
+def test_latest_reports_pick_the_newest_run_per_kind(spark, tmp_path):
+    import json
+
+    # Made-up run reports of two kinds, two runs each.
+    root = tmp_path / "runs"
+    reports = {"migrate-all-20250101T000000-aaaa0001": [{"entity": "order", "processed": 1}],
+               "migrate-all-20250102T000000-aaaa0002": [{"entity": "order", "processed": 2}],
+               "order-migration-20250103T000000-bbbb0001": [{"entity": "order", "processed": 3}],
+               "order-migration-20241231T235959-bbbb0002": [{"entity": "order", "processed": 4}]}
+    for run_name, rows in reports.items():
+        d = root / run_name / "report"
+        d.mkdir(parents=True)
+        (d / "part-00000.json").write_text("\n".join(json.dumps(r) for r in rows))
+    got = {(r["kind"], r["processed"]) for r in run.latest_reports(spark, str(root)).collect()}
+    assert got == {("migrate-all", 2), ("order-migration", 3)}
