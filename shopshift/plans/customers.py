@@ -613,6 +613,58 @@ FROM aplan GROUP BY ROLLUP (owner_id)
 """
 
 
+# ---------------------------------------------------------------- custom attributes
+
+# Customer attribute codes with a fixed target: code -> (target column, metadata key).
+KNOWN_ATTRIBUTES = {
+    "gender": (None, "gender"),
+    "dob": ("date_of_birth", None),
+    "taxvat": ("tax_number", None),
+    "newsletter": (None, "subscribed_to_newsletter"),
+    "created_at": (None, "source_created_at"),
+    "updated_at": (None, "source_updated_at"),
+}
+# Metadata key prefix of the other attribute codes.
+CUSTOM_PREFIX = "custom_"
+
+
+def last_attributes(attrs: Column) -> Column:
+    """Attribute entries with a code and a value, the last entry of a
+    repeated code only."""
+    kept = F.filter(F.coalesce(attrs, F.array().cast("array<struct<attribute_code:string,value:string>>")),
+                    lambda a: a["attribute_code"].isNotNull() & (a["attribute_code"] != "") & a["value"].isNotNull())
+    return F.filter(kept, lambda a, i: ~F.exists(F.slice(kept, i + 2, F.greatest(F.size(kept) - i - 1, F.lit(0))),
+                                                 lambda b: b["attribute_code"] == a["attribute_code"]))
+
+
+def customer_attributes(spark: SparkSession, base: str) -> DataFrame:
+    """Each customer's custom attributes pivoted to target fields: date of
+    birth and tax number as columns, gender, newsletter and the source
+    timestamps as named metadata entries, every other code as
+    ``custom_<code>`` metadata."""
+    c = _customers(spark, base, ["custom_attributes"])
+    attrs = last_attributes(F.col("custom_attributes"))
+
+    def value_of(code: str) -> Column:
+        return F.get(F.filter(attrs, lambda a: a["attribute_code"] == code), 0)["value"]
+
+    def meta_key(a: Column) -> Column:
+        key = F.lit(None).cast("string")
+        for code, (_, meta) in KNOWN_ATTRIBUTES.items():
+            if meta is not None:
+                key = F.when(a["attribute_code"] == code, F.lit(meta)).otherwise(key)
+        columns = [code for code, (col, _) in KNOWN_ATTRIBUTES.items() if col is not None]
+        return F.when(a["attribute_code"].isin(*columns), F.lit(None)).otherwise(
+            F.coalesce(key, F.concat(F.lit(CUSTOM_PREFIX), a["attribute_code"])))
+
+    entries = F.filter(F.transform(attrs, lambda a: F.struct(meta_key(a).alias("k"), a["value"].alias("v"))),
+                       lambda e: e["k"].isNotNull())
+    return c.select(F.col("id").alias("source_id"),
+                    value_of("dob").alias("date_of_birth"),
+                    value_of("taxvat").alias("tax_number"),
+                    F.map_from_entries(entries).alias("metadata"))
+
+
 # ---------------------------------------------------------------- mapping specs
 
 # Source customer field -> target customer field.

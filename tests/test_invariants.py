@@ -308,3 +308,26 @@ def test_latest_reports_pick_the_newest_run_per_kind(spark, tmp_path):
         (d / "part-00000.json").write_text("\n".join(json.dumps(r) for r in rows))
     got = {(r["kind"], r["processed"]) for r in run.latest_reports(spark, str(root)).collect()}
     assert got == {("migrate-all", 2), ("order-migration", 3)}
+
+
+def test_customer_attribute_pivot_against_sql(spark, sf001, odd):
+    for base in (sf001, odd):
+        got = customers.customer_attributes(spark, base).select(
+            "source_id", "date_of_birth", "tax_number",
+            F.array_join(F.array_sort(F.transform(F.map_entries("metadata"),
+                                                  lambda e: F.concat(e["key"], F.lit("="), e["value"]))), ";"))
+        want = rows_of_sql(duck(base), """
+            WITH c AS (SELECT DISTINCT ON (id) id, custom_attributes FROM shop_customers),
+            a AS (SELECT id, generate_subscripts(custom_attributes, 1) AS i, unnest(custom_attributes) AS a FROM c),
+            k AS (SELECT id, i, a.attribute_code AS code, a.value AS v FROM a
+                  WHERE a.attribute_code IS NOT NULL AND a.attribute_code <> '' AND a.value IS NOT NULL),
+            l AS (SELECT * FROM k QUALIFY row_number() OVER (PARTITION BY id, code ORDER BY i DESC) = 1),
+            m AS (SELECT id, CASE code WHEN 'gender' THEN 'gender' WHEN 'newsletter' THEN 'subscribed_to_newsletter'
+                    WHEN 'created_at' THEN 'source_created_at' WHEN 'updated_at' THEN 'source_updated_at'
+                    ELSE 'custom_' || code END AS mk, v FROM l WHERE code NOT IN ('dob', 'taxvat'))
+            SELECT c.id,
+              (SELECT v FROM l WHERE l.id = c.id AND code = 'dob'),
+              (SELECT v FROM l WHERE l.id = c.id AND code = 'taxvat'),
+              COALESCE((SELECT string_agg(mk || '=' || v, ';' ORDER BY mk || '=' || v) FROM m WHERE m.id = c.id), '')
+            FROM c""")
+        assert not diff(rows_of_spark(got), want)
