@@ -454,6 +454,43 @@ def address_mapping(spark: SparkSession, base: str) -> DataFrame:
         "province")
 
 
+ADDRESS_MAPPING_SQL = f"""
+WITH cu AS (SELECT DISTINCT ON (id) * FROM shop_customers),
+a AS (SELECT unnest(addresses) AS a FROM cu),
+f AS (
+  SELECT a.id AS address_id,
+    COALESCE(a.is_default_shipping, false) OR COALESCE(a.default_shipping, false) AS sh,
+    COALESCE(a.is_default_billing, false) OR COALESCE(a.default_billing, false) AS bi,
+    a.city AS city,
+    CASE WHEN list_contains(list_transform(COALESCE(a.street, []), lambda l: l IS NULL), true) THEN NULL
+         ELSE flatten(list_transform(COALESCE(a.street, []), lambda l: string_split(l, chr(10)))) END AS lines,
+    lower(a.country_id) AS cc,
+    COALESCE(CASE WHEN a.region.region_code <> '' THEN a.region.region_code END, a.region.region) AS src
+  FROM a
+),
+t AS (
+  SELECT *, CASE WHEN sh AND bi THEN 'both' WHEN sh THEN 'shipping' WHEN bi THEN 'billing' ELSE 'general' END AS ty,
+    sh OR bi AS pr,
+    trim(regexp_replace(regexp_replace(lower(list_last(string_split(src, '-'))), '[^a-z0-9-]', '', 'g'), '-+', '-', 'g'),
+         '-') AS part
+  FROM f
+),
+n AS (
+  SELECT *, CASE WHEN pr AND ty = 'both' THEN 'Default Address' WHEN pr AND ty = 'shipping' THEN 'Default Shipping Address'
+                 WHEN pr AND ty = 'billing' THEN 'Default Billing Address' WHEN pr THEN 'Primary Address'
+                 WHEN ty = 'shipping' THEN 'Shipping Address' WHEN ty = 'billing' THEN 'Billing Address'
+                 ELSE 'Address' END AS base_name
+  FROM t
+)
+SELECT address_id, ty AS address_type, pr AS is_primary,
+  CASE WHEN city IS NOT NULL AND city <> '' THEN base_name || ' - ' || city ELSE base_name END AS address_name,
+  COALESCE(lines[1], '') AS address_1, COALESCE(lines[2], '') AS address_2, cc AS country_code,
+  CASE WHEN src IS NULL THEN NULL
+       ELSE concat_ws('-', cc, CASE WHEN part = '' THEN 'unknown' ELSE part END) END AS province
+FROM n
+"""
+
+
 def address_check_list() -> Column:
     street = F.col("a.street")
     has_street = F.coalesce(F.exists(street, lambda line: ~is_blank(line)), F.lit(False))
