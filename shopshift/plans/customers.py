@@ -361,6 +361,22 @@ def customer_upsert_apply(spark: SparkSession, base: str) -> DataFrame:
     return apply_customer_plan(plan, target).select("id", "email", "first_name", "last_name", "phone")
 
 
+CUSTOMER_UPSERT_APPLY_SQL = f"""
+WITH {CUSTOMER_PLAN_SQL},
+mapped AS (SELECT * FROM ({CUSTOMER_MAPPING_SQL})),
+upd AS (
+  SELECT p.tid, arg_max({{'first_name': m.first_name, 'last_name': m.last_name, 'phone': m.phone}}, p.source_id) AS u
+  FROM plan p JOIN mapped m ON m.source_id = p.source_id WHERE p.action = 'update' GROUP BY p.tid
+)
+SELECT d.id, d.email, COALESCE(upd.u.first_name, d.first_name) AS first_name,
+  COALESCE(upd.u.last_name, d.last_name) AS last_name, COALESCE(upd.u.phone, d.phone) AS phone
+FROM dest_customers d LEFT JOIN upd ON upd.tid = d.id
+UNION ALL
+SELECT 'cus_' || sha256('customer:' || CAST(p.source_id AS VARCHAR)), m.email, m.first_name, m.last_name, m.phone
+FROM plan p JOIN mapped m ON m.source_id = p.source_id WHERE p.action = 'create'
+"""
+
+
 def write_customer_table(result: DataFrame, path: str) -> None:
     """Write the new target customer table to a new location (the previous
     version is never overwritten in place)."""
