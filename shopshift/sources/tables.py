@@ -20,6 +20,7 @@ from collections.abc import Iterable
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 SOURCE_TABLES = (
     "catalog_categories", "attribute_options", "catalog_products", "shop_customers",
@@ -33,10 +34,27 @@ def table_path(base: str, name: str) -> str:
     return f"{base.rstrip('/')}/{name}.parquet"
 
 
+# Schema of each extract read in this process, by path: a job reads the same
+# extracts many times, and a known schema spares a footer read (or a schema
+# job over many files) on every read.
+_SCHEMAS: dict[str, StructType] = {}
+
+
+def forget_schemas() -> None:
+    """Drop the remembered schemas (after an extract was replaced by one
+    with a different schema)."""
+    _SCHEMAS.clear()
+
+
 def read_table(spark: SparkSession, base: str, name: str,
                columns: Iterable[str | Column] | None = None) -> DataFrame:
     """Read one extract; ``columns`` prunes the scan to what the job uses."""
-    df = spark.read.parquet(table_path(base, name))
+    path = table_path(base, name)
+    if path in _SCHEMAS:
+        df = spark.read.schema(_SCHEMAS[path]).parquet(path)
+    else:
+        df = spark.read.parquet(path)
+        _SCHEMAS[path] = df.schema
     if columns is not None:
         df = df.select(*columns)
     return df
