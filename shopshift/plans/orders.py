@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 
 from shopshift.functions import enums, money
 from shopshift.functions.text import strip
-from shopshift.operators.match import as_text, id_map_by_metadata, keyset_by_metadata, unique_lookup
+from shopshift.operators.match import as_text, keyset_by_metadata, unique_lookup
 from shopshift.operators.ordering import with_position
 from shopshift.sources import tables
 

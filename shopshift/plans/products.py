@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 from shopshift.functions import money
 from shopshift.functions.text import (capitalize, clean_sku, html_to_flat_text, html_to_lines, is_blank,
                                       remove_sales_phrases, slugify, strip)
-from shopshift.operators.match import as_text, unique_lookup
+from shopshift.operators.match import as_text
 from shopshift.plans.categories import target_category_map
 from shopshift.plans.orders import strip_sql
 from shopshift.sources import tables
