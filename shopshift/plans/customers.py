@@ -9,7 +9,7 @@ many-to-one equi-joins against lookup sides reduced to one row per key.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from shopshift.functions import contact
@@ -415,11 +415,16 @@ def read_allowlist(spark: SparkSession, path: str) -> DataFrame:
 
 
 def addresses(spark: SparkSession, base: str) -> DataFrame:
-    """One row per address of the distinct source customers, with its owner."""
+    """One row per distinct address id in the addresses of the distinct
+    source customers, with the customer holding it as owner; an address id
+    found under several customers is kept once, under the smallest owner id
+    (a map-side limit keeps one row per id and task before the shuffle)."""
     c = _customers(spark, base, ["email", "addresses"])
     a = c.select(F.col("id").alias("owner_id"), F.col("email").alias("owner_email"),
                  F.explode("addresses").alias("a"))
-    return a.withColumn("address_id", F.col("a.id"))
+    a = a.withColumn("address_id", F.col("a.id"))
+    first = F.row_number().over(Window.partitionBy("address_id").orderBy("owner_id"))
+    return a.withColumn("_first", first).filter(F.col("_first") == 1).drop("_first")
 
 
 def street_lines(street: Column) -> Column:
@@ -472,7 +477,7 @@ def address_mapping(spark: SparkSession, base: str) -> DataFrame:
 
 ADDRESS_MAPPING_SQL = f"""
 WITH cu AS (SELECT DISTINCT ON (id) * FROM shop_customers),
-a AS (SELECT unnest(addresses) AS a FROM cu),
+a AS (SELECT DISTINCT ON (a.id) a FROM (SELECT id AS owner_id, unnest(addresses) AS a FROM cu) ORDER BY a.id, owner_id),
 f AS (
   SELECT a.id AS address_id,
     COALESCE(a.is_default_shipping, false) OR COALESCE(a.default_shipping, false) AS sh,
@@ -540,7 +545,8 @@ def _postcode_case_sql(pc: str, cu: str) -> str:
 
 _ADDRESSES_SQL = f"""
 cu AS (SELECT DISTINCT ON (id) * FROM shop_customers),
-a AS (SELECT id AS owner_id, email AS owner_email, unnest(addresses) AS a FROM cu),
+a AS (SELECT DISTINCT ON (a.id) * FROM (SELECT id AS owner_id, email AS owner_email, unnest(addresses) AS a FROM cu)
+       ORDER BY a.id, owner_id),
 av AS (SELECT a.id AS address_id, owner_id, owner_email, a, upper(a.country_id) AS cc FROM a),
 achecks AS (
   SELECT address_id, 'missing_street' AS "check" FROM av

@@ -331,3 +331,20 @@ def test_customer_attribute_pivot_against_sql(spark, sf001, odd):
               COALESCE((SELECT string_agg(mk || '=' || v, ';' ORDER BY mk || '=' || v) FROM m WHERE m.id = c.id), '')
             FROM c""")
         assert not diff(rows_of_spark(got), want)
+
+
+def test_address_held_by_two_customers_is_planned_once(spark, sf0001, tmp_path):
+    # Made-up customers: address 900 appears under the two customers with the smallest ids.
+    base = str(tmp_path / "tables")
+    cust = spark.read.parquet(tables.table_path(sf0001, "shop_customers"))
+    low, high = [r[0] for r in cust.select("id").distinct().orderBy("id").take(2)]
+    addr = F.struct(*[F.lit(None).cast(f.dataType).alias(f.name)
+                      for f in cust.schema["addresses"].dataType.elementType.fields])
+    made = (cust.filter(F.col("id").isin(low, high)).dropDuplicates(["id"])
+            .withColumn("addresses", F.array(addr.withField("id", F.lit(900).cast("bigint"))
+                                             .withField("city", F.lit("Springfield")))))
+    made.write.parquet(tables.table_path(base, "shop_customers"))
+    spark.read.parquet(tables.table_path(sf0001, "dest_customers")).write.parquet(
+        tables.table_path(base, "dest_customers"))
+    plan = customers.address_sync(spark, base).collect()
+    assert [(r["address_id"], r["owner_id"]) for r in plan] == [(900, low)]
