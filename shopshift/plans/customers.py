@@ -465,6 +465,7 @@ def map_addresses(a: DataFrame) -> DataFrame:
         contact.province_code(F.when(region_code != "", region_code), F.col("a.region.region"), country)
         .alias("province"),
         F.col("a.city").alias("city"), F.col("a.postcode").alias("postcode"),
+        strip(F.col("a.firstname")).alias("first_name"), strip(F.col("a.lastname")).alias("last_name"),
     )
 
 
@@ -573,15 +574,21 @@ SELECT address_id, "check" FROM achecks
 def address_plan(spark: SparkSession, base: str) -> DataFrame:
     """Address plan: failed, no_customer (owner not on the target), update
     (address found on the owner's target customer) or create."""
-    a = addresses(spark, base)
+    return plan_addresses(addresses(spark, base), target_customers_by_email(spark, base),
+                          tables.target(spark, base, "dest_customers", ["id", "addresses"]))
+
+
+def plan_addresses(a: DataFrame, by_email: DataFrame, t: DataFrame) -> DataFrame:
+    """The address plan of the source addresses ``a`` against target
+    customers found by e-mail (``by_email``) and their addresses (``t``:
+    ``id, addresses``)."""
     hard_fail = F.exists(address_check_list(), lambda x: x.isin(
         "missing_street", "missing_city", "missing_country", "missing_postcode", "invalid_country"))
     mapped = map_addresses(a.withColumn("_fail", hard_fail)).join(
         a.select("address_id", "owner_email", hard_fail.alias("_fail")), "address_id")
-    by_email = target_customers_by_email(spark, base).withColumnRenamed("target_id", "target_customer_id")
+    by_email = by_email.withColumnRenamed("target_id", "target_customer_id")
     m = mapped.join(by_email, contact.clean_email(F.col("owner_email")) == by_email.match_email, "left")
 
-    t = tables.target(spark, base, "dest_customers", ["id", "addresses"])
     ta = t.select(F.col("id").alias("t_cust"), F.explode("addresses").alias("ta"))
     by_src = (ta.select("t_cust", F.col("ta.metadata").getItem("source_address_id").alias("src_key"),
                         F.col("ta.id").alias("t_addr"))
@@ -610,6 +617,55 @@ def address_plan(spark: SparkSession, base: str) -> DataFrame:
         "target_id", F.when(F.col("action") == "update", match))
 
 
+ADDRESS_FIELDS = ("first_name", "last_name", "address_1", "address_2", "city", "postal_code", "country_code")
+
+
+def apply_address_plan(plan: DataFrame, t: DataFrame) -> DataFrame:
+    """Target customers after applying the address plan, every other
+    column unchanged.  Updated addresses keep their id and take the non-null
+    mapped fields (when several source addresses update one target address,
+    the largest source address id wins); created addresses are appended to
+    their customer's list with their deterministic id.  Both record the
+    source address id in their metadata, so a rerun finds them."""
+    src = (plan.withColumnRenamed("postcode", "postal_code")
+           .withColumn("src", F.col("address_id").cast("string")))
+    upd = (src.filter(F.col("action") == "update").groupBy("target_id")
+           .agg(F.max_by(F.struct(*ADDRESS_FIELDS, "src"), "address_id").alias("u")))
+    ta = t.select(F.col("id").alias("customer_id"), F.posexplode("addresses").alias("pos", "ta"))
+    j = ta.join(upd, F.col("ta.id") == upd.target_id, "left")
+    meta = F.when(F.col("u").isNull(), F.col("ta.metadata")).otherwise(F.map_concat(
+        F.map_filter(F.coalesce(F.col("ta.metadata"), F.create_map().cast("map<string,string>")),
+                     lambda k, v: k != "source_address_id"),
+        F.create_map(F.lit("source_address_id"), F.col("u.src"))))
+    kept = j.select("customer_id", F.col("pos").cast("bigint").alias("pos"), F.struct(
+        F.col("ta.id").alias("id"),
+        *[F.coalesce(F.col(f"u.{f}"), F.col(f"ta.{f}")).alias(f) for f in ADDRESS_FIELDS],
+        meta.alias("metadata")).alias("addr"))
+    created = src.filter(F.col("action") == "create").select(
+        F.col("target_customer_id").alias("customer_id"),
+        (F.lit(1 << 40) + F.col("address_id")).alias("pos"),
+        F.struct(ids.target_id("address", F.col("address_id")).alias("id"),
+                 *[F.col(f).cast("string").alias(f) for f in ADDRESS_FIELDS],
+                 F.create_map(F.lit("source_address_id"), F.col("src")).alias("metadata")).alias("addr"))
+    folded = (kept.unionByName(created).groupBy("customer_id")
+              .agg(F.array_sort(F.collect_list(F.struct("pos", "addr")),
+                                lambda x, y: F.signum(x["pos"] - y["pos"]).cast("int")).alias("_a"))
+              .select("customer_id", F.transform("_a", lambda x: x["addr"]).alias("_new")))
+    out = t.join(folded, t.id == folded.customer_id, "left")
+    empty = F.array().cast(t.schema["addresses"].dataType)
+    return out.withColumn("addresses", F.coalesce(F.col("_new"), empty)).drop("customer_id", "_new")
+
+
+def address_upsert_apply(spark: SparkSession, base: str) -> DataFrame:
+    """Every target address after applying the address plan, one row per
+    address with its customer."""
+    t = tables.target(spark, base, "dest_customers")
+    after = apply_address_plan(address_plan(spark, base), t)
+    return after.select(F.col("id").alias("customer_id"), F.explode("addresses").alias("a")).select(
+        "customer_id", F.col("a.id").alias("address_id"), "a.address_1", "a.city", "a.postal_code",
+        "a.country_code", F.col("a.metadata").getItem("source_address_id").alias("source_address_id"))
+
+
 def address_sync(spark: SparkSession, base: str) -> DataFrame:
     """Address plan rows."""
     return address_plan(spark, base).select("address_id", "owner_id", "action", "target_id")

@@ -348,3 +348,23 @@ def test_address_held_by_two_customers_is_planned_once(spark, sf0001, tmp_path):
         tables.table_path(base, "dest_customers"))
     plan = customers.address_sync(spark, base).collect()
     assert [(r["address_id"], r["owner_id"]) for r in plan] == [(900, low)]
+
+
+def test_address_rerun_creates_nothing(spark, sf001):
+    plan = customers.address_plan(spark, sf001)
+    target = tables.target(spark, sf001, "dest_customers")
+    after = customers.apply_address_plan(plan, target)
+    again = customers.plan_addresses(customers.addresses(spark, sf001),
+                                     customers.target_customers_by_email(spark, sf001),
+                                     after.select("id", "addresses"))
+    counts = {r["action"]: r["count"] for r in plan.groupBy("action").count().collect()}
+    later = {r["action"]: r["count"] for r in again.groupBy("action").count().collect()}
+    assert counts.get("create", 0) > 0
+    assert later.get("create", 0) == 0
+    assert later.get("update", 0) == counts.get("create", 0) + counts.get("update", 0)
+    before_n = target.select(F.explode("addresses")).count()
+    after_n = after.select(F.explode("addresses")).count()
+    assert after_n == before_n + counts["create"]
+    assert after.count() == target.count()
+    ids = after.select(F.explode("addresses.id").alias("i"))
+    assert ids.count() == ids.distinct().count()
