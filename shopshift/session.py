@@ -22,13 +22,22 @@ REQUIRED_CONF = {
 }
 
 
+# Defaults of sessions built here: no web UI, and the RocksDB state store for
+# the deduplication stream, whose state holds one entry per order version.
+SESSION_DEFAULTS = {
+    "spark.ui.enabled": "false",
+    "spark.sql.streaming.stateStore.providerClass":
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider",
+}
+
+
 def build_session(app_name: str = "shopshift", master: str | None = None,
                   extra: dict[str, str] | None = None) -> SparkSession:
     """Create (or reuse) a session with the settings the jobs expect."""
     builder = SparkSession.builder.appName(app_name)
     if master:
         builder = builder.master(master)
-    for key, value in {**REQUIRED_CONF, "spark.ui.enabled": "false", **(extra or {})}.items():
+    for key, value in {**REQUIRED_CONF, **SESSION_DEFAULTS, **(extra or {})}.items():
         builder = builder.config(key, value)
     spark = builder.getOrCreate()
     apply_required_conf(spark)
