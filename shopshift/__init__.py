@@ -10,9 +10,10 @@ maps, money reconciliation and run reports.
 Layout:
 
 * ``sources``    -- table readers, latest-version selection, sinks.
-* ``functions``  -- column functions (text, money, contact data, enum maps).
-* ``operators``  -- reusable set-shaped steps (matching, validation, trees,
-                    quarantine, deterministic ids, statistics).
+* ``functions``  -- column functions (text, money, contact data, enum maps),
+                    row checks and declarative mapping specs.
+* ``operators``  -- reusable set-shaped steps (lookups, deterministic ids,
+                    global positions, quarantine rows, statistics).
 * ``plans``      -- the per-entity migration jobs and run-level reports.
 * ``streaming``  -- incremental runs over the order extract read as a stream.
 """
