@@ -157,11 +157,11 @@ SINGLE_REASON = {
 
 def failure_checks(spark: SparkSession, base: str) -> dict[str, DataFrame]:
     """Per entity with a validation job: ``_key`` (source id as text) ->
-    ``_checks``, the sorted names of the checks the row fails (at most a
+    ``_failed``, the sorted names of the checks the row fails (at most a
     handful per row)."""
     def grouped(df: DataFrame, key: str) -> DataFrame:
         return df.groupBy(F.col(key).cast("string").alias("_key")).agg(
-            F.array_sort(F.collect_set("check")).alias("_checks"))
+            F.array_sort(F.collect_set("check")).alias("_failed"))
 
     return {
         "customer": grouped(customers.customer_validation(spark, base), "source_id"),
@@ -186,7 +186,7 @@ def write_failed(written: dict[str, DataFrame], out: str, batch_id: str,
         generic = F.array(error("validation", field, message))
         if checks and e in checks:
             failed = failed.join(checks[e], F.col(SOURCE_ID[e]).cast("string") == F.col("_key"), "left")
-            err = F.coalesce(F.when(F.size("_checks") > 0, errors_from_checks(F.col("_checks"))), generic)
+            err = F.coalesce(F.when(F.size("_failed") > 0, errors_from_checks(F.col("_failed"))), generic)
         else:
             err = generic
         frames.append(to_quarantine(failed, e, err, batch_id, operation="create", record_cols=record))
