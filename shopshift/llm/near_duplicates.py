@@ -30,7 +30,7 @@ from shopshift.llm.tables import read, written
 SHINGLE = 3
 SIMILARITY = 85  # per cent of the union
 BANDS, ROWS = 25, 5
-WINDOW = 32
+WINDOW = 16
 NEAREST = 3
 # A signature of 125 values strays from the similarity by 0.032 on average; this is over four times that.
 SLACK = 0.14
@@ -174,8 +174,9 @@ def near_duplicates(docs: DataFrame, shingle: int = SHINGLE, similarity: int = S
                            F.first("signature").alias("signature")), "classes")
 
     # Range partitions, so that a bucket with a large part of all rows spreads over many tasks.
-    buckets = (classes.select(F.col("class_id").alias("doc_id"), "bands", F.posexplode("bands").alias("nth", "band"))
-               .select("doc_id", "band", F.expr(f"bands[pmod(nth + 1, {BANDS})]").alias("rest"))
+    # Within a bucket the signature's next values decide, so that the most similar stand side by side.
+    buckets = (classes.select(F.col("class_id").alias("doc_id"), "signature", F.posexplode("bands").alias("nth", "band"))
+               .select("doc_id", "band", F.expr(f"substring(concat(signature, signature), {ROWS} * (nth + 1) + 1, {ROWS * 3})").alias("rest"))
                .repartitionByRange("band", "rest").sortWithinPartitions("band", "rest", "doc_id"))
     pairs = (buckets.mapInArrow(partial(_neighbours, window=WINDOW, nearest=NEAREST), "a long, b long")
              .where("a <> b").distinct())
@@ -184,7 +185,7 @@ def near_duplicates(docs: DataFrame, shingle: int = SHINGLE, similarity: int = S
              .mapInArrow(partial(_alike, least=similarity / 100 - SLACK), "a long, b long"))
     alike = written(alike, "candidates")
 
-    texts = docs.join(alike.select(F.explode(F.array("a", "b")).alias("doc_id")).distinct(), "doc_id", "left_semi")
+    texts = docs.join(alike.select(F.explode(F.array("a", "b")).alias("doc_id")).distinct().hint("merge"), "doc_id", "left_semi")
     links = (alike.join(texts.toDF("b", "b_text"), "b").join(texts.toDF("a", "a_text"), "a")
              .mapInArrow(partial(_confirmed, shingle=shingle, similarity=similarity), "a long, b long").distinct())
     links = written(links, "links")
