@@ -13,7 +13,7 @@ position of its own, so that every step is one array operation.
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Iterator, Sequence
 from functools import partial
 from typing import NamedTuple
 
@@ -21,6 +21,7 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from shopshift.llm import words
 from shopshift.llm.tables import read
@@ -121,7 +122,7 @@ def occurrences(content: np.ndarray, tables: list[Patterns]) -> tuple[np.ndarray
 RESULT = "n_words long, spans array<struct<start:long,end:long>>, items array<string>"
 
 
-def _scan(batches: Iterator[pa.RecordBatch], tables: list[Patterns]) -> Iterator[pa.RecordBatch]:
+def _scan(batches: Iterator[pa.RecordBatch], tables: list[Patterns], columns: list[str]) -> Iterator[pa.RecordBatch]:
     """Add what ``tables`` find to what earlier passes found."""
     spans_type = pa.list_(pa.struct([("start", pa.int64()), ("end", pa.int64())]))
     for batch in batches:
@@ -137,40 +138,36 @@ def _scan(batches: Iterator[pa.RecordBatch], tables: list[Patterns]) -> Iterator
             items.append(sorted(met.union(before)))
         found = {"n_words": pa.array(count, pa.int64()), "spans": pa.array(spans, spans_type),
                  "items": pa.array(items, pa.list_(pa.string()))}
-        kept = {c: batch.column(c) for c in batch.schema.names if c not in found}
-        yield pa.RecordBatch.from_pydict(kept | found)
+        yield pa.RecordBatch.from_pydict({c: found[c] if c in found else batch.column(c) for c in columns})
 
 
-def find_passages(docs: DataFrame, benchmark: DataFrame, window: int = WINDOW, pass_bytes: int = PASS_BYTES) -> DataFrame:
-    """Search the whole texts of ``docs`` (doc_id, text) for windows of ``benchmark`` (item_id, text).
+def find_passages(docs: DataFrame, benchmark: DataFrame, window: int = WINDOW, pass_bytes: int = PASS_BYTES,
+                  keep: Sequence[str] = ("doc_id",)) -> DataFrame:
+    """Search the whole texts of ``docs`` for windows of ``benchmark`` (item_id, text).
 
-    Returns one row per row of ``docs``: doc_id, n_words, spans (merged runs of covered
-    words, by word number) and items (sorted ids whose windows occur).  A null text has no
-    words.  Items without words, or with a null id, are never found.
+    Returns one row per row of ``docs``: the columns of ``keep``, n_words, spans (merged runs
+    of covered words, by word number) and items (sorted ids whose windows occur).  A null
+    text has no words.  Items without words, or with a null id, are never found.
 
     The driver and the tasks hold the patterns of one pass at a time.  A benchmark of more
     than ``pass_bytes`` is dealt over several passes, each adding to the spans of the last.
     """
-    items = benchmark.select(F.col("item_id").cast("string").alias("item_id"), "text").where("item_id is not null and text is not null")
+    items = (benchmark.select(F.col("item_id").cast("string").alias("item_id"), "text")
+             .where("item_id is not null and text is not null"))
     total = items.agg(F.sum(F.octet_length("text"))).first()[0] or 0
     passes = -(-total // pass_bytes) or 1
-    found = docs.select("doc_id", "text", F.lit(0).cast("long").alias("n_words"),
+    found = docs.select(*keep, *({"text"} - set(keep)), F.lit(0).cast("long").alias("n_words"),
                         F.expr("cast(array() as array<struct<start:long,end:long>>)").alias("spans"),
                         F.expr("cast(array() as array<string>)").alias("items"))
-    doc_type = dict(found.dtypes)["doc_id"]
+    result = T.StructType(docs.select(*keep).schema.fields + T.StructType.fromDDL(RESULT).fields)
     for k in range(passes):
         part = items.where(F.pmod(F.xxhash64("item_id"), F.lit(passes)) == k).collect()
         last = k == passes - 1
-        found = found.mapInArrow(partial(_last_scan if last else _scan, tables=build_patterns(part, window)),
-                                 f"doc_id {doc_type}, {'' if last else 'text string, '}{RESULT}")
+        found = found.mapInArrow(partial(_scan, tables=build_patterns(part, window), columns=result.names if last else found.columns),
+                                 result if last else found.schema)
     return found
 
 
-def _last_scan(batches: Iterator[pa.RecordBatch], tables: list[Patterns]) -> Iterator[pa.RecordBatch]:
-    for batch in _scan(batches, tables):
-        yield batch.select(["doc_id", "n_words", "spans", "items"])
-
-
 def contamination(docs: DataFrame, benchmark: DataFrame, window: int = WINDOW) -> DataFrame:
     """Per document: n_words, n_hit (covered words), n_items, a digest of the item ids, and contaminated."""
     return find_passages(docs, benchmark, window).select(
@@ -184,3 +181,8 @@ def contamination(docs: DataFrame, benchmark: DataFrame, window: int = WINDOW) -
 def contaminated_documents(spark: SparkSession, base: str) -> DataFrame:
     """Benchmark passages in the whole ``documents`` table."""
     return contamination(read(spark, base, "documents"), read(spark, base, "benchmark"))
+
+
+def drop_contaminated(docs: DataFrame, benchmark: DataFrame, window: int = WINDOW) -> DataFrame:
+    """Rows of ``docs``, with all their columns, whose texts hold no benchmark window."""
+    return find_passages(docs, benchmark, window, keep=docs.columns).where("size(spans) = 0").select(*docs.columns)

@@ -9,7 +9,7 @@ from __future__ import annotations
 
 import re
 from collections import Counter
-from collections.abc import Iterator
+from collections.abc import Iterator, Sequence
 from functools import partial
 
 import numpy as np
@@ -17,6 +17,7 @@ import pyarrow as pa
 import zstandard
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from shopshift.llm import words
 from shopshift.llm.tables import in_training, read
@@ -31,7 +32,7 @@ SHORT_BYTES = 600
 SHORT_LEVEL = 19
 PADDING = b" " * 256
 # Relative saving over the runner-up below which the answer is too uncertain to use.
-MARGIN = 0.01
+MARGIN = 0.002
 UNKNOWN = "und"
 
 NO_LETTERS = re.compile(r"[\W\d_]+")
@@ -70,7 +71,7 @@ def _encoder(dictionary: bytes, level: int) -> zstandard.ZstdCompressor:
     return zstandard.ZstdCompressor(level=level, dict_data=content, write_content_size=False, write_dict_id=False)
 
 
-def _classify(batches: Iterator[pa.RecordBatch], dictionaries: dict[str, bytes], level: int) -> Iterator[pa.RecordBatch]:
+def _classify(batches: Iterator[pa.RecordBatch], dictionaries: dict[str, bytes], level: int, keep: list[str]) -> Iterator[pa.RecordBatch]:
     names = [*dictionaries, UNKNOWN]
     quick, thorough = ([_encoder(x, at) for x in dictionaries.values()] for at in (level, SHORT_LEVEL))
     for batch in batches:
@@ -89,24 +90,30 @@ def _classify(batches: Iterator[pa.RecordBatch], dictionaries: dict[str, bytes],
             found.append(names[best])
             scores.append(float(score))
             margins.append(float(margin))
-        yield pa.RecordBatch.from_arrays([batch.column("doc_id"), pa.array(found, pa.string()), pa.array(scores, pa.float64()),
-                                          pa.array(margins, pa.float64())], names=["doc_id", "lang_pred", "score", "margin"])
+        result = {"lang_pred": pa.array(found, pa.string()), "score": pa.array(scores, pa.float64()), "margin": pa.array(margins, pa.float64())}
+        yield pa.RecordBatch.from_pydict({c: batch.column(c) for c in keep} | result)
 
 
-def identify(docs: DataFrame, dictionaries: dict[str, bytes], margin: float = MARGIN, level: int = LEVEL) -> DataFrame:
-    """Predict the language of every whole text of ``docs`` (doc_id, text).
+def identify(docs: DataFrame, dictionaries: dict[str, bytes], margin: float = MARGIN, level: int = LEVEL,
+             keep: Sequence[str] = ("doc_id",)) -> DataFrame:
+    """Predict the language of every whole text of ``docs``.
 
-    Returns one row per row of ``docs``: doc_id, lang_pred (``und`` for a null text or one
-    without letters), score (0 to 1, the winner's share of the odds), margin (relative
-    saving over the runner-up) and rejected (no language, or a margin below ``margin``).
+    Returns one row per row of ``docs``: the columns of ``keep``, lang_pred (``und`` for a null
+    text or one without letters), score (0 to 1, the winner's share of the odds), margin
+    (relative saving over the runner-up) and rejected (no language, or a margin below ``margin``).
     """
-    doc_type = dict(docs.dtypes)["doc_id"]
-    return (docs.select("doc_id", "text")
-            .mapInArrow(partial(_classify, dictionaries=dictionaries, level=level),
-                        f"doc_id {doc_type}, lang_pred string, score double, margin double")
+    schema = T.StructType(docs.select(*keep).schema.fields + T.StructType.fromDDL("lang_pred string, score double, margin double").fields)
+    return (docs.select(*keep, *({"text"} - set(keep)))
+            .mapInArrow(partial(_classify, dictionaries=dictionaries, level=level, keep=list(keep)), schema)
             .withColumn("rejected", (F.col("lang_pred") == UNKNOWN) | (F.col("margin") < margin)))
 
 
+def drop_unidentified(docs: DataFrame) -> DataFrame:
+    """Rows of ``docs`` whose language is clear, learned from their own labels; a missing label is filled in."""
+    found = identify(docs, train_dictionaries(docs), keep=docs.columns).where("not rejected")
+    return found.withColumn("lang", F.coalesce("lang", "lang_pred")).select(*docs.columns)
+
+
 def document_languages(spark: SparkSession, base: str) -> DataFrame:
     """Languages of the whole ``documents`` table, learned from three quarters of its labelled rows."""
     docs = read(spark, base, "documents")

@@ -27,10 +27,10 @@ MAX_REPEATED = 30  # per cent of the words
 COUNTS = ("n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words")
 # Shares of a document, and how far above the usual range each may lie at least before a threshold applies.
 MEASURES = {
-    "chars_per_word": ("word_chars / n_words", 3.0),
+    "chars_per_word": ("word_chars / n_words", 5.0),
     "symbols_per_word": ("n_symbols / n_words", 0.1),
-    "repeated_lines": ("n_dup_lines / n_words", 0.02),
-    "repeated_words": ("n_repeat_words / n_words", 0.1),
+    "repeated_lines": ("n_dup_lines / n_words", 0.05),
+    "repeated_words": ("n_repeat_words / n_words", 0.25),
 }
 # A threshold lies this many times the distance from median to upper quartile above the upper quartile.
 REACH = 6.0
