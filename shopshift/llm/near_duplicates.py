@@ -34,6 +34,8 @@ WINDOW = 16
 NEAREST = 3
 # A signature of 125 values strays from the similarity by 0.032 on average; this is over four times that.
 SLACK = 0.14
+# Values of the signature that travel with a band, and how many of them neighbours must share to become a pair.
+REST, LEAST_SHARED = 15, 10
 
 
 def shingle_set(text: np.ndarray, size: int) -> np.ndarray:
@@ -101,14 +103,16 @@ def _signatures(batches: Iterator[pa.RecordBatch], shingle: int, bands: int, row
 
 
 def _neighbours(batches: Iterator[pa.RecordBatch], window: int, nearest: int) -> Iterator[pa.RecordBatch]:
-    """Candidate pairs of rows (band, doc_id) that arrive sorted by band, then by the rest of the signature."""
+    """Candidate pairs of rows (band, doc_id, rest) that arrive sorted by band, then by the rest of the signature."""
     band, ids, rank, head = (np.empty(0, np.int64) for _ in range(4))
+    rest = np.empty((0, REST), np.uint8)
     for batch in batches:
         if not batch.num_rows:
             continue
         old = len(band)  # rows of earlier batches that later ones may still meet
         band = np.concatenate([band, batch.column("band").to_numpy()])
         ids = np.concatenate([ids, batch.column("doc_id").to_numpy()])
+        rest = np.concatenate([rest, np.frombuffer(b"".join(batch.column("rest").to_pylist()), np.uint8).reshape(-1, REST)])
         starts = np.flatnonzero(np.concatenate([[True], band[1:] != band[:-1]]))
         lengths = np.diff(np.append(starts, len(band)))
         ranks, heads = np.arange(len(band)) - np.repeat(starts, lengths), np.repeat(ids[starts], lengths)
@@ -121,12 +125,13 @@ def _neighbours(batches: Iterator[pa.RecordBatch], window: int, nearest: int) ->
         for lag in range(1, window + 1):
             row = np.arange(max(lag, old), len(band))
             row = row[(band[row] == band[row - lag]) & ((rank[row] <= window) | (lag <= nearest))]
+            row = row[(rest[row] == rest[row - lag]).sum(axis=1) >= LEAST_SHARED]
             left.append(ids[row])
             right.append(ids[row - lag])
         left, right = np.concatenate(left), np.concatenate(right)
         yield pa.RecordBatch.from_arrays([pa.array(np.minimum(left, right)), pa.array(np.maximum(left, right))],
                                          names=["a", "b"])
-        band, ids, rank, head = (x[-window:] for x in (band, ids, rank, head))
+        band, ids, rank, head, rest = (x[-window:] for x in (band, ids, rank, head, rest))
 
 
 def _alike(batches: Iterator[pa.RecordBatch], least: float) -> Iterator[pa.RecordBatch]:
@@ -176,7 +181,7 @@ def near_duplicates(docs: DataFrame, shingle: int = SHINGLE, similarity: int = S
     # Range partitions, so that a bucket with a large part of all rows spreads over many tasks.
     # Within a bucket the signature's next values decide, so that the most similar stand side by side.
     buckets = (classes.select(F.col("class_id").alias("doc_id"), "signature", F.posexplode("bands").alias("nth", "band"))
-               .select("doc_id", "band", F.expr(f"substring(concat(signature, signature), {ROWS} * (nth + 1) + 1, {ROWS * 3})").alias("rest"))
+               .select("doc_id", "band", F.expr(f"substring(concat(signature, signature), {ROWS} * (nth + 1) + 1, {REST})").alias("rest"))
                .repartitionByRange("band", "rest").sortWithinPartitions("band", "rest", "doc_id"))
     pairs = (buckets.mapInArrow(partial(_neighbours, window=WINDOW, nearest=NEAREST), "a long, b long")
              .where("a <> b").distinct())
