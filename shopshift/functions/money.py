@@ -31,9 +31,14 @@ def or_zero(c: Column) -> Column:
     return F.coalesce(c.cast(MONEY), F.lit(0).cast(MONEY))
 
 
+# A decimal number; casts alone would also read "2d" and "0x1p3".
+NUMBER_PATTERN = r"^[+-]?(\d+\.?\d*|\.\d+)([eE][+-]?\d+)?$"
+
+
 def read_number(c: Column) -> Column:
     """Free text number after trimming, as double; null when unreadable."""
-    return strip(c).try_cast("double")
+    text = strip(c)
+    return F.when(text.rlike(NUMBER_PATTERN), text.try_cast("double"))
 
 
 def quantity(c: Column) -> Column:

@@ -151,7 +151,7 @@ def remove_sales_phrases(c: Column) -> Column:
 def to_boolean(c: Column) -> Column:
     """Free text flag: true/yes/1/y/on, or a number other than 0; else false."""
     v = F.lower(strip(c))
-    num = v.try_cast("double")
+    num = F.when(v.rlike(r"^[+-]?(\d+\.?\d*|\.\d+)(e[+-]?\d+)?$"), v.try_cast("double"))
     return F.coalesce(v.isin("true", "yes", "1", "y", "on") | (num != 0), F.lit(False))
 
 

@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 ID_PREFIX = {
     "category": "pcat",
     "product": "prod",
+    "variant": "variant",
     "customer": "cus",
     "address": "addr",
     "order": "order",

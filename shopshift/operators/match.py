@@ -12,6 +12,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from shopshift.operators.stats import union_all
+
 
 def unique_lookup(df: DataFrame, key: Column | str, value: Column | str,
                   key_name: str = "key", value_name: str = "value") -> DataFrame:
@@ -23,6 +25,15 @@ def unique_lookup(df: DataFrame, key: Column | str, value: Column | str,
             .groupBy(key_name).agg(F.min(value_name).alias(value_name)))
 
 
+def first_of(lookups: list[DataFrame], key: str) -> DataFrame:
+    """One lookup out of several with the same columns; for a key in more
+    than one of them, the earliest lookup holds."""
+    values = [c for c in lookups[0].columns if c != key]
+    ranked = union_all([t.select(key, F.lit(n).alias("_rank"), *values) for n, t in enumerate(lookups)])
+    return (ranked.groupBy(key).agg(F.min_by(F.struct(*values), "_rank").alias("_found"))
+            .select(key, *[F.col(f"_found.{c}").alias(c) for c in values]))
+
+
 def id_map_by_metadata(target: DataFrame, meta_key: str, key_name: str = "source_key",
                        value_name: str = "target_id") -> DataFrame:
     """Target rows indexed by a metadata entry (e.g. ``source_id``):

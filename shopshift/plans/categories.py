@@ -79,14 +79,13 @@ def descendants(edges: DataFrame, roots: DataFrame) -> DataFrame:
     ``UnionLoop``) instead of one driver-side job per level.  Edges leading
     into a root are dropped first: with one parent per node, a cycle that a
     root can reach must pass through that root, so the walk ends by itself
-    on any input, without a depth cap.  A tree deeper than
-    ``spark.sql.cteRecursionLevelLimit`` fails loudly instead of being cut.
+    on any input, however deep the tree is.
     """
     start = roots.select("id").distinct()
     walk = edges.select("id", "parent_id").join(start, "id", "left_anti")
     reached = edges.sparkSession.sql(
         """
-        WITH RECURSIVE r(id, depth) AS (
+        WITH RECURSIVE r(id, depth) MAX RECURSION LEVEL 1000000 AS (
           SELECT id, 0 FROM {start}
           UNION ALL
           SELECT e.id, r.depth + 1 FROM r JOIN {walk} e ON e.parent_id = r.id
@@ -409,6 +408,11 @@ def build_category_documents(plan: DataFrame, seo: DataFrame) -> DataFrame:
     """Documents for the create / update rows of a category plan; ``seo``
     holds ``id, meta_title, meta_description, meta_keywords``."""
     plan = plan.filter(F.col("action").isin("create", "update"))
+    # A parent that the plan itself creates is on the target under its planned id.
+    parents = plan.select(F.col("source_id").alias("_parent"),
+                          F.coalesce("target_id", ids.target_id("category", F.col("source_id"))).alias("_planned"))
+    plan = (plan.join(parents, F.col("parent_id") == F.col("_parent"), "left")
+            .withColumn("parent_target_id", F.coalesce("parent_target_id", "_planned")).drop("_parent", "_planned"))
     j = plan.join(seo, plan.source_id == seo.id).drop("id")
     entries = F.array(
         F.struct(F.lit("position").alias("k"), F.col("position").cast("string").alias("v")),

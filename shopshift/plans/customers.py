@@ -343,15 +343,17 @@ def apply_customer_plan(plan: DataFrame, target: DataFrame) -> DataFrame:
     """Target customers after applying the plan: untouched rows stay as they
     are, updated rows keep id and e-mail and take non-null mapped fields,
     created rows get their deterministic id.  When several source customers
-    update one target, the one with the largest source id wins."""
+    update one target, the one with the largest source id wins.  All columns
+    of ``target`` stay; created rows record their source id in the metadata."""
     upd = (plan.filter(F.col("action") == "update")
            .groupBy("target_id").agg(F.max_by(F.struct(*UPDATE_FIELDS), F.col("source_id")).alias("u")))
-    t = target.select("id", "email", *UPDATE_FIELDS)
-    j = t.join(upd, t.id == upd.target_id, "left")
-    updated = j.select("id", "email", *[F.coalesce(F.col(f"u.{f}"), F.col(f)).alias(f) for f in UPDATE_FIELDS])
+    j = target.join(upd, target.id == upd.target_id, "left")
+    updated = j.withColumns({f: F.coalesce(F.col(f"u.{f}"), F.col(f)) for f in UPDATE_FIELDS}).select(*target.columns)
     created = plan.filter(F.col("action") == "create").select(
-        ids.target_id("customer", F.col("source_id")).alias("id"), "email", *UPDATE_FIELDS)
-    return updated.unionByName(created)
+        ids.target_id("customer", F.col("source_id")).alias("id"), "email", *UPDATE_FIELDS,
+        *([F.create_map(F.lit("source_id"), F.col("source_id").cast("string")).alias("metadata")]
+          if "metadata" in target.columns else []))
+    return updated.unionByName(created, allowMissingColumns=True)
 
 
 def customer_upsert_apply(spark: SparkSession, base: str) -> DataFrame:
@@ -429,7 +431,7 @@ def addresses(spark: SparkSession, base: str) -> DataFrame:
 
 def street_lines(street: Column) -> Column:
     """Street lines, each split further at newlines."""
-    return F.flatten(F.transform(F.coalesce(street, F.array().cast("array<string>")),
+    return F.flatten(F.transform(F.array_compact(F.coalesce(street, F.array().cast("array<string>"))),
                                  lambda line: F.split(line, "\n", -1)))
 
 
@@ -484,8 +486,7 @@ f AS (
     COALESCE(a.is_default_shipping, false) OR COALESCE(a.default_shipping, false) AS sh,
     COALESCE(a.is_default_billing, false) OR COALESCE(a.default_billing, false) AS bi,
     a.city AS city,
-    CASE WHEN list_contains(list_transform(COALESCE(a.street, []), lambda l: l IS NULL), true) THEN NULL
-         ELSE flatten(list_transform(COALESCE(a.street, []), lambda l: string_split(l, chr(10)))) END AS lines,
+    flatten(list_transform(list_filter(COALESCE(a.street, []), lambda l: l IS NOT NULL), lambda l: string_split(l, chr(10)))) AS lines,
     lower(a.country_id) AS cc,
     COALESCE(CASE WHEN a.region.region_code <> '' THEN a.region.region_code END, a.region.region) AS src
   FROM a

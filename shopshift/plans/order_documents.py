@@ -119,7 +119,7 @@ def build_documents(plan: DataFrame, product_map: DataFrame, customer_map: DataF
     )
 
 
-def order_documents(spark: SparkSession, base: str, since=orders.DEFAULT_SINCE, batch_id: str = "") -> DataFrame:
+def order_documents(spark: SparkSession, base: str, since=None, batch_id: str = "") -> DataFrame:
     """Target order documents of the orders the order plan creates."""
     plan = orders.order_plan(spark, base, since)
     return build_documents(plan, orders.migrated_products(spark, base), target_customer_map(spark, base), batch_id)

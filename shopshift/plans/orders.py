@@ -591,6 +591,11 @@ FROM ids LEFT JOIN ia ON ids.entity_id = ia.order_id LEFT JOIN pa ON ids.entity_
 # ---------------------------------------------------------------- matching
 
 
+def utc_day(at):
+    """Calendar day in UTC, whatever the session's time zone is."""
+    return F.date_from_unix_date(F.floor(F.unix_seconds(at) / 86400).cast("int"))
+
+
 def match_orders(src: DataFrame, target: DataFrame) -> DataFrame:
     """``entity_id, target_id, rule`` for source orders already on the
     target.
@@ -608,7 +613,7 @@ def match_orders(src: DataFrame, target: DataFrame) -> DataFrame:
         "entity_id", F.col("inc_target").alias("target_id"), F.lit("increment_id").alias("rule"))
     rest = first.filter(F.col("inc_target").isNull()).select("entity_id", "customer_email", "created_at", "grand_total")
 
-    tgt = (target.select(F.lower(strip(F.col("email"))).alias("m_email"), F.to_date("created_at").alias("m_day"),
+    tgt = (target.select(F.lower(strip(F.col("email"))).alias("m_email"), utc_day(F.col("created_at")).alias("m_day"),
                          F.col("total").cast("decimal(18,2)").alias("m_total"), "id")
            .filter(F.col("m_email").isNotNull() & F.col("m_day").isNotNull() & F.col("m_total").isNotNull())
            .groupBy("m_email", "m_day", "m_total").agg(F.min("id").alias("fb_target")))
@@ -616,7 +621,7 @@ def match_orders(src: DataFrame, target: DataFrame) -> DataFrame:
     probes = (rest.filter(F.col("customer_email").isNotNull() & F.col("created_at").isNotNull()
                           & F.col("grand_total").isNotNull())
               .select("entity_id", F.lower(strip(F.col("customer_email"))).alias("m_email"),
-                      F.to_date("created_at").alias("m_day"),
+                      utc_day(F.col("created_at")).alias("m_day"),
                       F.explode(F.array((F.col("grand_total") - cent).cast("decimal(18,2)"),
                                         F.col("grand_total").cast("decimal(18,2)"),
                                         (F.col("grand_total") + cent).cast("decimal(18,2)"))).alias("m_total")))

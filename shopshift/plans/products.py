@@ -380,9 +380,9 @@ def source_category_ids() -> Column:
     return F.coalesce(F.col("category_ids"), links)
 
 
-def product_category_ids(spark: SparkSession, base: str, p: DataFrame) -> DataFrame:
+def product_category_ids(spark: SparkSession, base: str, p: DataFrame, category_map: DataFrame | None = None) -> DataFrame:
     """``product_id, target_category_id`` for mapped category references."""
-    tmap = target_category_map(spark, base)
+    tmap = target_category_map(spark, base) if category_map is None else category_map
     refs = p.select(F.col("id").alias("product_id"), F.explode(source_category_ids()).alias("cid"))
     return (refs.join(tmap, as_text(refs.cid) == tmap.source_key)
             .select("product_id", F.col("target_id").alias("target_category_id")).distinct())
@@ -565,11 +565,13 @@ WHERE len(list_filter(variants, lambda v: v.sku IN ({", ".join(repr(s) for s in
 # ---------------------------------------------------------------- full document
 
 
-def product_documents(spark: SparkSession, base: str, prefix: str = DEFAULT_META_PREFIX) -> DataFrame:
+def product_documents(spark: SparkSession, base: str, prefix: str = DEFAULT_META_PREFIX,
+                      category_map: DataFrame | None = None) -> DataFrame:
     """Complete nested target product documents: title, handle, status,
     text, images and thumbnail, categories, options, variants with prices,
     and metadata.  Configurable parents carry one variant per kept child;
-    other products one default variant."""
+    other products one default variant.  ``category_map`` says where
+    categories are on the target (default: as the target has them now)."""
     p = _products(spark, base, ["sku", "name", "type_id", "status", "price", "currency", "weight", "url_key",
                                 "description", "short_description", "custom_attributes", "media_gallery_entries",
                                 "category_ids", "extension_attributes", "created_at", "updated_at"])
@@ -584,7 +586,7 @@ def product_documents(spark: SparkSession, base: str, prefix: str = DEFAULT_META
         F.map_from_entries(F.transform("options", lambda o: F.struct(o["code"], o["label"]))).alias("options"))),
         lambda a, b: F.when(a["source_id"] < b["source_id"], -1).when(a["source_id"] > b["source_id"], 1).otherwise(0))
         .alias("child_variants"))
-    cats = product_category_ids(spark, base, p).groupBy("product_id").agg(
+    cats = product_category_ids(spark, base, p, category_map).groupBy("product_id").agg(
         F.array_sort(F.collect_list(F.struct(F.col("target_category_id").alias("id")))).alias("categories"))
     desc, short = description_sources(F.col("custom_attributes"))
     images = image_list(F.col("media_gallery_entries"))
@@ -599,7 +601,9 @@ def product_documents(spark: SparkSession, base: str, prefix: str = DEFAULT_META
     j = (kinds.join(child_variants, kinds.id == child_variants.parent_id, "left")
          .join(cats, kinds.id == cats.product_id, "left"))
     meta = F.map_concat(
-        F.map_from_entries(metadata_entries(F.col("custom_attributes"), prefix)),
+        # The product's own id and type take the place of attributes with those codes.
+        F.map_filter(F.map_from_entries(metadata_entries(F.col("custom_attributes"), prefix)),
+                     lambda k, _: ~k.isin(f"{prefix}id", f"{prefix}type")),
         F.create_map(F.lit(f"{prefix}id"), F.col("id").cast("string"), F.lit(f"{prefix}type"), F.col("type_id")))
     return j.select(
         F.col("id").alias("source_id"),
@@ -620,12 +624,7 @@ def product_documents(spark: SparkSession, base: str, prefix: str = DEFAULT_META
     )
 
 
-# Options given to a product that has none, when the fallback is on: title and
-# values; variants take each option's first value.
-FALLBACK_OPTIONS = (("color", ("50", "51", "52", "53")), ("size", ("S", "M", "L", "XL")))
-
-
-def with_option_fallback(docs: DataFrame, fallback=FALLBACK_OPTIONS, enabled: bool = True) -> DataFrame:
+def with_option_fallback(docs: DataFrame, fallback=(), enabled: bool = True) -> DataFrame:
     """Give documents without options the fallback option list (one
     'Default' option when the list is empty; 'Default' for an option without
     values) and set every variant's options to the first values."""

@@ -19,7 +19,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from shopshift.functions import money
-from shopshift.operators import ids
+from shopshift.operators import ids, match
 from shopshift.operators.broadcast import bounded_broadcast
 from shopshift.operators.quarantine import error, errors_from_checks, to_quarantine
 from shopshift.operators.stats import action_counts, union_all
@@ -88,7 +88,7 @@ def write_run(spark: SparkSession, base: str, plans: dict[str, DataFrame], out:
     written = {}
     for entity in ENTITY_ORDER:
         if entity == "order" and entity in plans:
-            written[entity] = write_order_outputs(spark, base, plans[entity], out, batch_id)
+            written[entity] = write_order_outputs(spark, base, plans[entity], out, batch_id, written)
         elif entity in plans:
             written[entity] = sinks.write_parquet(plans[entity], f"{out}/plans/{entity}", ["action"])
     return written
@@ -107,16 +107,49 @@ def order_failure_errors() -> Column:
     ))
 
 
-def write_order_outputs(spark: SparkSession, base: str, plan: DataFrame, out: str, batch_id: str) -> DataFrame:
+def planned_ids(plan: DataFrame, entity: str, key: str, value: str) -> DataFrame:
+    """Where a plan's rows are on the target once it is applied: source id as text -> target id."""
+    found = ids.id_map(plan.withColumn("source_id", F.col(SOURCE_ID[entity]).cast("string")), entity)
+    return match.unique_lookup(found, "source_id", "target_id", key, value)
+
+
+def product_map_after(spark: SparkSession, base: str, plan: DataFrame) -> DataFrame:
+    """``orders.migrated_products`` as it is after the product plan: planned
+    products, and the children that become variants of them."""
+    planned = planned_ids(plan, "product", "source_key", "target_product_id")
+    links = products.child_links(tables.products(spark, base, ["type_id", "extension_attributes"]))
+    children = (links.join(planned, F.col("parent_id").cast("string") == F.col("source_key"))
+                .groupBy(F.col("child_id").cast("string").alias("source_key"))
+                .agg(F.min("target_product_id").alias("target_product_id")))
+    later = [p.withColumn("variant_id", ids.target_id("variant", F.col("source_key"))) for p in (planned, children)]
+    return match.first_of([orders.migrated_products(spark, base), *later], "source_key")
+
+
+def customer_map_after(spark: SparkSession, base: str, plan: DataFrame) -> DataFrame:
+    """``order_documents.target_customer_map`` as it is after the customer plan."""
+    return match.first_of([order_documents.target_customer_map(spark, base),
+                           planned_ids(plan, "customer", "cust_key", "target_customer_id")], "cust_key")
+
+
+def write_order_outputs(spark: SparkSession, base: str, plan: DataFrame, out: str, batch_id: str,
+                        earlier: dict[str, DataFrame] | None = None) -> DataFrame:
     """Write the order plan, the target documents of created orders, their
     derived payments and invoices with a bundle row per order, and the
     failed orders to the quarantine with their reasons; return the written
-    plan."""
+    plan.  Order documents refer to the products and customers on the target
+    and to those that the ``earlier`` plans of the same run put there.  A
+    payment or invoice is derived only where the source has none."""
+    earlier = earlier or {}
+    product_map = (product_map_after(spark, base, earlier["product"]) if "product" in earlier
+                   else orders.migrated_products(spark, base))
+    customer_map = (customer_map_after(spark, base, earlier["customer"]) if "customer" in earlier
+                    else order_documents.target_customer_map(spark, base))
     written = sinks.write_parquet(plan, f"{out}/plans/order", ["action"])
-    docs = order_documents.build_documents(written, orders.migrated_products(spark, base),
-                                           order_documents.target_customer_map(spark, base), batch_id)
+    docs = order_documents.build_documents(written, product_map, customer_map, batch_id)
     sinks.write_parquet(docs, f"{out}/orders/documents")
     bundle, pay, inv = order_bundles(written)
+    real = [t(spark, base, ["order_id"]).select(F.col("order_id").alias("entity_id")) for t in (tables.payments, tables.invoices)]
+    pay, inv = (derived.join(known, "entity_id", "left_anti") for derived, known in zip((pay, inv), real))
     sinks.write_parquet(pay, f"{out}/orders/payments")
     sinks.write_parquet(inv, f"{out}/orders/invoices")
     sinks.write_parquet(bundle, f"{out}/orders/bundles")
@@ -202,7 +235,9 @@ def write_run_extras(spark: SparkSession, base: str, written: dict[str, DataFram
                         f"{out}/categories/documents")
     landed = (written["product"].filter(F.col("action").isin("create", "update"))
               .select(F.col("source_id").alias("_landed"), F.col("target_id").alias("_target")))
-    docs = products.product_documents(spark, base).join(landed, F.col("source_id") == F.col("_landed"))
+    category_map = match.first_of([categories.target_category_map(spark, base),
+                                   planned_ids(written["category"], "category", "source_key", "target_id")], "source_key")
+    docs = products.product_documents(spark, base, category_map=category_map).join(landed, F.col("source_id") == F.col("_landed"))
     docs = docs.withColumn("id", F.coalesce("_target", ids.target_id("product", F.col("source_id"))))
     sinks.write_parquet(docs.drop("_landed", "_target"), f"{out}/products/documents")
     sinks.write_parquet(customers.address_counts(written["address"]), f"{out}/reports/address_stats")
@@ -329,7 +364,7 @@ def order_bundles(order_plan: DataFrame) -> tuple[DataFrame, DataFrame, DataFram
         "target_order_id", ids.target_id("order", F.col("entity_id")))
     pay = created.filter(F.col("payment").isNotNull()).select(
         "entity_id", "target_order_id",
-        ids.target_id("payment", F.col("entity_id")).alias("payment_id"),
+        ids.target_id("payment", F.concat(F.lit("of-order:"), "entity_id")).alias("payment_id"),
         F.col("payment.method").alias("method"),
         orders.payment_status_from_order(F.col("status")).alias("status"),
         money.or_zero(F.col("grand_total")).alias("amount"),
@@ -337,7 +372,7 @@ def order_bundles(order_plan: DataFrame) -> tuple[DataFrame, DataFrame, DataFram
     invoiceable = F.col("status").isin("complete", "processing", "closed")
     inv = created.filter(invoiceable).select(
         "entity_id", "target_order_id",
-        ids.target_id("invoice", F.col("entity_id")).alias("invoice_id"),
+        ids.target_id("invoice", F.concat(F.lit("of-order:"), "entity_id")).alias("invoice_id"),
         F.concat(F.lit("INV-"), F.col("increment_id")).alias("invoice_number"),
         F.lit("posted").alias("status"),
         money.or_zero(F.col("grand_total")).alias("amount"),
@@ -351,7 +386,7 @@ def order_bundles(order_plan: DataFrame) -> tuple[DataFrame, DataFrame, DataFram
     return bundle, pay, inv
 
 
-def order_bundle(spark: SparkSession, base: str, since=orders.DEFAULT_SINCE, out: str | None = None) -> DataFrame:
+def order_bundle(spark: SparkSession, base: str, since=None, out: str | None = None) -> DataFrame:
     """Write every created order with its derived payment and invoice; return
     one bundle row per created order with the outcome of each part."""
     out = out or run_folder(spark, "order-bundle")

@@ -195,7 +195,7 @@ def test_order_documents_carry_the_mapped_lines(spark, sf001):
     from shopshift.plans import order_documents, orders
 
     docs = order_documents.order_documents(spark, sf001)
-    plan = orders.order_sync(spark, sf001)
+    plan = orders.order_sync(spark, sf001, since=None)
     assert docs.count() == plan.filter("action = 'create'").count() == docs.select("id").distinct().count()
     doc_lines = docs.select("entity_id", F.explode("items").alias("l")).select(
         "entity_id", "l.variant_id", "l.quantity", "l.unit_price", "l.total")
@@ -268,12 +268,12 @@ def test_option_fallback(spark, sf001):
     filled = docs.join(without, "source_id")
     assert filled.count() > 0
     row = filled.first()
-    assert [(o["title"], list(o["values"])) for o in row["options"]] == [
-        ("color", ["50", "51", "52", "53"]), ("size", ["S", "M", "L", "XL"])]
-    assert all(v["options"] == {"color": "50", "size": "S"} for v in row["variants"])
-    # With an empty fallback list a single Default option is used.
-    one = products.with_option_fallback(plain.join(without, "source_id"), fallback=()).first()
-    assert [(o["title"], list(o["values"])) for o in one["options"]] == [("Default", ["Default"])]
+    assert [(o["title"], list(o["values"])) for o in row["options"]] == [("Default", ["Default"])]
+    assert all(v["options"] == {"Default": "Default"} for v in row["variants"])
+    given = (("color", ("red", "blue")), ("size", ("S", "M")))
+    one = products.with_option_fallback(plain.join(without, "source_id"), fallback=given).first()
+    assert [(o["title"], list(o["values"])) for o in one["options"]] == [("color", ["red", "blue"]), ("size", ["S", "M"])]
+    assert all(v["options"] == {"color": "red", "size": "S"} for v in one["variants"])
 
 
 def test_customer_subset_equals_the_full_plan_rows(spark, sf001):
@@ -368,3 +368,49 @@ def test_address_rerun_creates_nothing(spark, sf001):
     assert after.count() == target.count()
     ids = after.select(F.explode("addresses.id").alias("i"))
     assert ids.count() == ids.distinct().count()
+
+
+def test_descendants_of_a_deep_tree(spark):
+    edges = spark.range(150).selectExpr("id", "nullif(id - 1, -1) as parent_id")
+    found = categories.descendants(edges, spark.createDataFrame([(0,)], "id bigint"))
+    assert found.agg(F.count("*"), F.max("depth")).first()[:] == (150, 149)
+
+
+def test_numbers_streets_and_days_by_hand(spark):
+    from shopshift.functions import money, text
+    from shopshift.plans import orders
+
+    df = spark.createDataFrame([("2d",), ("0x1p3",), (" 2 ",), ("1.5000",), ("-3.",), ("abc",), (None,)], "t string")
+    got = [r[:] for r in df.select(money.quantity(F.col("t")), text.to_boolean(F.col("t"))).collect()]
+    assert got == [(0, False), (0, False), (2, True), (1, True), (-3, True), (0, False), (0, False)]
+    street = spark.createDataFrame([(["Mill Lane 1", None, "Floor 2\nDoor 3"],)], "s array<string>")
+    assert street.select(customers.street_lines(F.col("s"))).first()[0] == ["Mill Lane 1", "Floor 2", "Door 3"]
+    zone = spark.conf.get("spark.sql.session.timeZone")
+    try:
+        spark.conf.set("spark.sql.session.timeZone", "Asia/Tokyo")
+        day = spark.sql("select timestamp'2024-03-01 23:30:00+00:00' as t").select(orders.utc_day(F.col("t")).cast("string")).first()[0]
+    finally:
+        spark.conf.set("spark.sql.session.timeZone", zone)
+    assert day == "2024-03-01"
+
+
+def test_run_documents_refer_to_what_the_run_creates(spark, sf0001, tmp_path):
+    out = str(tmp_path / "run")
+    run.migrate_all(spark, sf0001, out=out)
+    read = lambda name: spark.read.parquet(f"{out}/{name}")
+    maps = read("id_maps")
+    placed = maps.where("entity = 'product'").select(F.col("source_id").cast("bigint").alias("product_id"))
+    created = read("plans/order").where("action = 'create'")
+    lines = created.select("entity_id", F.explode("items").alias("i")).select("entity_id", "i.product_id")
+    wanted = lines.join(placed.distinct(), "product_id", "left_semi").count()
+    docs = read("orders/documents")
+    assert docs.select(F.sum(F.size("items"))).first()[0] >= wanted > 0
+    known = maps.where("entity = 'customer'").select(F.col("source_id").cast("bigint").alias("customer_id")).distinct()
+    of_known = created.join(known, "customer_id", "left_semi").select("entity_id")
+    assert docs.join(of_known, "entity_id").where("customer_id is null").count() == 0
+    nested = read("plans/category").where("action in ('create', 'update')").select("source_id", "parent_id")
+    nested = nested.join(nested.select(F.col("source_id").alias("parent_id")), "parent_id", "left_semi").select("source_id")
+    assert read("categories/documents").join(nested, "source_id").where("parent_category_id is null").count() == 0
+    for derived, table in (("payments", tables.payments), ("invoices", tables.invoices)):
+        real = table(spark, sf0001, ["order_id"]).select(F.col("order_id").alias("entity_id"))
+        assert read(f"orders/{derived}").join(real, "entity_id", "left_semi").count() == 0
