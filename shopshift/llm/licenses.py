@@ -61,12 +61,12 @@ def template_vectors(templates: DataFrame) -> tuple[DataFrame, DataFrame]:
 def marker_terms(vectors: DataFrame, similarity: float) -> list[str]:
     """Terms of which every text that comes close to a template has at least one.
 
-    From each template, the heaviest terms are taken until the rest of its unit vector is
-    shorter than ``similarity``.  A text with none of them can only meet that rest, so its
-    cosine stays below.
+    From each template, terms are taken until the rest of its unit vector is shorter than
+    ``similarity``.  A text with none of them can only meet that rest, so its cosine stays
+    below.  Long terms go first: few other texts have them.
     """
-    rest = vectors.withColumn("rest", F.expr("sqrt(greatest(1 - sum(weight * weight) over (partition by template order by weight desc, term), 0))"))
-    taken = rest.withColumn("before", F.expr("lag(rest, 1, 1.0) over (partition by template order by weight desc, term)"))
+    rest = vectors.withColumn("rest", F.expr("sqrt(greatest(1 - sum(weight * weight) over (partition by template order by length(term) desc, weight desc, term desc), 0))"))
+    taken = rest.withColumn("before", F.expr("lag(rest, 1, 1.0) over (partition by template order by length(term) desc, weight desc, term desc)"))
     return sorted(r.term for r in taken.where(F.col("before") >= similarity * 0.999).select("term").distinct().collect())
 
 
