@@ -7,7 +7,7 @@ that has a licence file.  All of it runs as DataFrame and SQL functions.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from shopshift.llm.tables import written
@@ -70,6 +70,21 @@ def marker_terms(vectors: DataFrame, similarity: float) -> list[str]:
     return sorted(r.term for r in taken.where(F.col("before") >= similarity * 0.999).select("term").distinct().collect())
 
 
+def _may_match(text: str, idf: DataFrame, similarity: float) -> Column:
+    """False for texts that no template can come close to, told without comparing them.
+
+    The cosine is at most the share of a text's vector that lies in terms of the templates.
+    The few terms that templates have are bounded, so they fit into the expression.
+    """
+    known = {r.term: r.idf for r in idf.collect()}
+    weights = F.create_map(*(F.lit(x) for pair in known.items() for x in pair))
+    terms, vocabulary = _terms(text), F.array(*map(F.lit, known))
+    inside = F.aggregate(F.array_intersect(terms, vocabulary), F.lit(0.0), lambda total, t: total + F.pow(
+        F.size(F.filter(terms, lambda x: x == t)) * weights[t], F.lit(2.0)))
+    outside = F.size(F.array_except(terms, vocabulary)) * max(known.values(), default=1.0) ** 2
+    return inside >= (similarity * 0.999) ** 2 * (inside + outside)
+
+
 def own_licenses(files: DataFrame, templates: DataFrame, similarity: float = SIMILARITY) -> DataFrame:
     """Licence that a file's own text states: (path, license, similarity), for files that state one.
 
@@ -81,7 +96,7 @@ def own_licenses(files: DataFrame, templates: DataFrame, similarity: float = SIM
     lines = F.split("text", "\n")
     parts = files.where("path is not null").where(F.regexp_like("text", markers)).select(
         "path", F.explode(F.when(F.col("path").rlike(LICENCE_FILE), F.concat(F.array("text"), lines)).otherwise(lines)).alias("part"))
-    parts = parts.where(F.regexp_like("part", markers)).distinct()
+    parts = parts.where(F.regexp_like("part", markers)).where(_may_match("part", idf, similarity)).distinct()
     # Equal lines are compared once, however many files have them.
     each = parts.select("part").distinct().select("part", F.explode(_terms("part")).alias("term")).groupBy("part", "term").agg(F.count("*").alias("n"))
     rarest = idf.agg(F.max("idf").alias("rarest"))  # weight of terms that no template has
