@@ -97,6 +97,7 @@ def own_licenses(files: DataFrame, templates: DataFrame, similarity: float = SIM
     parts = files.where("path is not null").where(F.regexp_like("text", markers)).select(
         "path", F.explode(F.when(F.col("path").rlike(LICENCE_FILE), F.concat(F.array("text"), lines)).otherwise(lines)).alias("part"))
     parts = parts.where(F.regexp_like("part", markers)).where(_may_match("part", idf, similarity)).distinct()
+    parts = written(parts, "notices")  # read twice below
     # Equal lines are compared once, however many files have them.
     each = parts.select("part").distinct().select("part", F.explode(_terms("part")).alias("term")).groupBy("part", "term").agg(F.count("*").alias("n"))
     rarest = idf.agg(F.max("idf").alias("rarest"))  # weight of terms that no template has
