@@ -11,26 +11,22 @@ from shopshift.llm.tables import written
 def connected_components(links: DataFrame) -> DataFrame:
     """Label every node of ``links`` (a, b) with the smallest node that it reaches.
 
-    Union-find as joins: every node hooks onto the smallest root next to it, then
-    chains of parents are shortened.  A chain of n links needs about log n turns.
+    Union-find as joins.  In each turn every node joins the neighbour that comes first in an
+    order drawn anew for the turn, and links within what has been joined are dropped.  So the
+    links shrink by a constant factor a turn, for long chains as for crowded groups.
     Returns (node, component).  An empty link table gives an empty result; links of
     a node with itself are allowed.
     """
-    both = links.select("a", "b").union(links.select(F.col("b").alias("a"), F.col("a").alias("b")))
-    edges = written(both.where("a is not null and b is not null").distinct(), "links")
-    parents = written(edges.groupBy(F.col("a").alias("node")).agg(F.min("b").alias("low"))
-                      .select("node", F.least("node", "low").alias("component")), "parents")
-    while True:
-        # What each neighbour belongs to, offered to the node and to the node's own root.
-        offers = (edges.join(parents.select(F.col("node").alias("b"), F.col("component").alias("offer")), "b")
-                  .groupBy(F.col("a").alias("node")).agg(F.min("offer").alias("offer")))
-        offered = parents.join(offers, "node").select("node", "component", F.least("component", "offer").alias("offer"))
-        roots = offered.groupBy(F.col("component").alias("node")).agg(F.min("offer").alias("root_offer"))
-        hooked = (offered.join(roots, "node", "left")
-                  .select("node", F.col("component").alias("old"), F.least("offer", "root_offer").alias("component")))
-        hooked = written(hooked, "hooked")
-        above = hooked.select(F.col("node").alias("component"), F.col("component").alias("above"))
-        parents = written(hooked.join(above, "component")
-                          .select("node", "old", F.col("above").alias("component")), "parents")
-        if parents.where("old <> component").isEmpty():
-            return parents.select("node", "component")
+    links = links.select("a", "b").where("a is not null and b is not null")
+    edges = written(links.union(links.select(F.col("b").alias("a"), F.col("a").alias("b"))).distinct(), "links")
+    labels, turn = edges.select(F.col("a").alias("node"), F.col("a").alias("label")).distinct(), 0
+    while not edges.isEmpty():
+        place = lambda node: F.struct(F.xxhash64(node, F.lit(turn)).alias("order"), F.col(node).alias("id"))
+        joined = written(edges.groupBy("a").agg(F.min(place("b")).alias("first"))
+                         .select(F.col("a").alias("label"), F.least(place("a"), "first")["id"].alias("into")), "joined")
+        labels = written(labels.join(joined, "label", "left").select("node", F.coalesce("into", "label").alias("label")), "labels")
+        edges = written(edges.join(joined.toDF("a", "new_a"), "a").join(joined.toDF("b", "new_b"), "b")
+                        .where("new_a <> new_b").select(F.col("new_a").alias("a"), F.col("new_b").alias("b")).distinct(), "links")
+        turn += 1
+    smallest = labels.groupBy("label").agg(F.min("node").alias("component"))
+    return labels.join(smallest, "label").select("node", "component")
