@@ -7,10 +7,10 @@
    candidate pairs; pairs whose signatures differ too much are put aside.
 4. Full sets confirm each candidate, and confirmed links are grouped by union-find.
 
-A bucket of up to ``WINDOW`` classes gives all of its pairs.  In a larger one, sorted by
-the rest of the signature, each class meets its next ``NEAREST`` neighbours and the
-bucket's first class, in every band anew, so the number of pairs stays in proportion to
-the rows.
+The first ``WINDOW`` classes of a bucket give all of their pairs.  In a larger one, sorted by
+the rest of the signature, each later class is compared with the ``REACH`` classes before it
+and paired with the ``NEAREST`` most similar, in every band anew, so the number of pairs stays
+in proportion to the rows.
 """
 
 from __future__ import annotations
@@ -30,8 +30,9 @@ from shopshift.llm.tables import read, written
 SHINGLE = 3
 SIMILARITY = 85  # per cent of the union
 BANDS, ROWS = 25, 5
-WINDOW = 16
-NEAREST = 3
+WINDOW = 32
+REACH = 64
+NEAREST = 4
 # A signature of 125 values strays from the similarity by 0.032 on average; this is over four times that.
 SLACK = 0.14
 # Values of the signature that travel with a band, and how many of them neighbours must share to become a pair.
@@ -102,9 +103,9 @@ def _signatures(batches: Iterator[pa.RecordBatch], shingle: int, bands: int, row
             names=["doc_id", "n_shingles", "low", "high", "bands", "signature"])
 
 
-def _neighbours(batches: Iterator[pa.RecordBatch], window: int, nearest: int) -> Iterator[pa.RecordBatch]:
+def _neighbours(batches: Iterator[pa.RecordBatch], window: int, reach: int, nearest: int) -> Iterator[pa.RecordBatch]:
     """Candidate pairs of rows (band, doc_id, rest) that arrive sorted by band, then by the rest of the signature."""
-    band, ids, rank, head = (np.empty(0, np.int64) for _ in range(4))
+    band, ids, rank = (np.empty(0, np.int64) for _ in range(3))
     rest = np.empty((0, REST), np.uint8)
     for batch in batches:
         if not batch.num_rows:
@@ -115,23 +116,30 @@ def _neighbours(batches: Iterator[pa.RecordBatch], window: int, nearest: int) ->
         rest = np.concatenate([rest, np.frombuffer(b"".join(batch.column("rest").to_pylist()), np.uint8).reshape(-1, REST)])
         starts = np.flatnonzero(np.concatenate([[True], band[1:] != band[:-1]]))
         lengths = np.diff(np.append(starts, len(band)))
-        ranks, heads = np.arange(len(band)) - np.repeat(starts, lengths), np.repeat(ids[starts], lengths)
+        ranks = np.arange(len(band)) - np.repeat(starts, lengths)
         if old:  # the first bucket may have begun before the rows at hand
             ranks[:lengths[0]] += rank[0]
-            heads[:lengths[0]] = head[0]
-        rank, head = ranks, heads
-        late = np.arange(old, len(band))[rank[old:] > window]
-        left, right = [ids[late]], [head[late]]
-        for lag in range(1, window + 1):
-            row = np.arange(max(lag, old), len(band))
-            row = row[(band[row] == band[row - lag]) & ((rank[row] <= window) | (lag <= nearest))]
-            row = row[(rest[row] == rest[row - lag]).sum(axis=1) >= LEAST_SHARED]
-            left.append(ids[row])
-            right.append(ids[row - lag])
-        left, right = np.concatenate(left), np.concatenate(right)
+        rank = ranks
+        left, lags, shared = [], [], []
+        row = np.arange(old, len(band))
+        for lag in range(1, reach + 1):
+            row = row[rank[row] >= lag]
+            row = row[row >= lag]
+            same = (rest[row] == rest[row - lag]).sum(axis=1)
+            near = same >= LEAST_SHARED
+            left.append(row[near])
+            lags.append(np.full(near.sum(), lag))
+            shared.append(same[near])
+        left, lags, shared = map(np.concatenate, (left, lags, shared))
+        # Per row, the most similar first and the closer one on a tie.
+        order = np.lexsort([lags, -shared, left])
+        left, right = left[order], (left - lags)[order]
+        nth = np.arange(len(left)) - np.searchsorted(left, left)
+        chosen = (rank[left] < window) | (nth < nearest)
+        left, right = ids[left[chosen]], ids[right[chosen]]
         yield pa.RecordBatch.from_arrays([pa.array(np.minimum(left, right)), pa.array(np.maximum(left, right))],
                                          names=["a", "b"])
-        band, ids, rank, head, rest = (x[-window:] for x in (band, ids, rank, head, rest))
+        band, ids, rank, rest = (x[-reach:] for x in (band, ids, rank, rest))
 
 
 def _alike(batches: Iterator[pa.RecordBatch], least: float) -> Iterator[pa.RecordBatch]:
@@ -183,7 +191,7 @@ def near_duplicates(docs: DataFrame, shingle: int = SHINGLE, similarity: int = S
     buckets = (classes.select(F.col("class_id").alias("doc_id"), "signature", F.posexplode("bands").alias("nth", "band"))
                .select("doc_id", "band", F.expr(f"substring(concat(signature, signature), {ROWS} * (nth + 1) + 1, {REST})").alias("rest"))
                .repartitionByRange("band", "rest").sortWithinPartitions("band", "rest", "doc_id"))
-    pairs = (buckets.mapInArrow(partial(_neighbours, window=WINDOW, nearest=NEAREST), "a long, b long")
+    pairs = (buckets.mapInArrow(partial(_neighbours, window=WINDOW, reach=REACH, nearest=NEAREST), "a long, b long")
              .where("a <> b").distinct())
     signature = classes.select("class_id", "signature")
     alike = (pairs.join(signature.toDF("a", "a_signature"), "a").join(signature.toDF("b", "b_signature"), "b")
