@@ -91,6 +91,16 @@ def fit_chain(x: np.ndarray, y: np.ndarray) -> list[np.ndarray]:
     return weights
 
 
+def labelled_texts(docs: DataFrame, labels: DataFrame, sample_rows: int = SAMPLE_ROWS) -> DataFrame:
+    """Texts of ``docs`` (doc_id, text) with their ``labels`` (doc_id and label columns).
+
+    Up to ``sample_rows`` labels are picked by hash before the join, so the texts stay where
+    they are and only the picked labels travel.
+    """
+    picked = written(labels.where("doc_id is not null").orderBy(F.xxhash64("doc_id"), *labels.columns).limit(sample_rows), "picked-labels")
+    return docs.select("doc_id", "text").join(F.broadcast(picked), "doc_id")
+
+
 def train(labelled: DataFrame, categories: Sequence[str], sample_rows: int = SAMPLE_ROWS) -> Chain:
     """Learn a chain from ``labelled`` (text and a 0/1 column per category, in the order of the chain).
 
@@ -145,6 +155,6 @@ def classify(docs: DataFrame, chain: Chain) -> DataFrame:
 def toxic_documents(spark: SparkSession, base: str) -> DataFrame:
     """Low quality, then toxicity, of the whole ``documents`` table, learned from ``labels``."""
     docs = read(spark, base, "documents")
-    labelled = docs.join(read(spark, base, "labels").withColumn("low_quality", 1 - F.col("quality")), "doc_id")
-    found = classify(docs, train(labelled, ["low_quality", "toxic"]))
+    labels = read(spark, base, "labels").select("doc_id", "toxic", (1 - F.col("quality")).alias("low_quality"))
+    found = classify(docs, train(labelled_texts(docs, labels), ["low_quality", "toxic"]))
     return found.select("doc_id", (F.col("p_toxic") >= THRESHOLD).alias("toxic"), "p_toxic", "p_low_quality")

@@ -187,7 +187,9 @@ def test_toxicity(spark, empty):
     made = [(k, f"{sentence(rng, 80)} {rng.choice(rude).title()}, {sentence(rng, 20)}" if k % 4 == 0 else sentence(rng, 100), int(k % 4 == 0), int(k % 8 == 0))
             for k in range(400)]
     labelled = spark.createDataFrame(made, "doc_id long, text string, toxic int, severe int")
-    chain = toxicity.train(labelled.where("doc_id < 300"), ["toxic", "severe"])
+    texts, labels = labelled.select("doc_id", "text"), labelled.select("doc_id", "toxic", "severe").where("doc_id < 300")
+    assert toxicity.labelled_texts(texts, labels, 50).count() == 50
+    chain = toxicity.train(toxicity.labelled_texts(texts, labels), ["toxic", "severe"])
     found = toxicity.classify(labelled.where("doc_id >= 300"), chain).collect()
     assert all((r.p_toxic > toxicity.THRESHOLD) == (r.doc_id % 4 == 0) for r in found)
     assert toxicity.classify(empty, chain).count() == 0
