@@ -565,12 +565,28 @@ WHERE len(list_filter(variants, lambda v: v.sku IN ({", ".join(repr(s) for s in
 # ---------------------------------------------------------------- full document
 
 
+def options_by_title(options: Column) -> Column:
+    """Variant options (code, label) as a map from option title to label; the first of equal titles holds."""
+    titled = F.transform(options, lambda o: F.struct(capitalize(o["code"]).alias("title"), o["label"].alias("label")))
+    return F.map_from_entries(F.filter(titled, lambda o, i: ~F.exists(
+        F.slice(titled, F.lit(1), i), lambda before: before["title"] == o["title"])))
+
+
+def options_of_variants(variants: Column) -> Column:
+    """Array of (title, values) holding every option value that the variants have."""
+    entries = F.flatten(F.transform(variants, lambda v: F.map_entries(v["options"])))
+    titles = F.array_distinct(F.transform(entries, lambda e: e["key"]))
+    return F.transform(titles, lambda t: F.struct(t.alias("title"), F.array_distinct(
+        F.transform(F.filter(entries, lambda e: e["key"] == t), lambda e: e["value"])).alias("values")))
+
+
 def product_documents(spark: SparkSession, base: str, prefix: str = DEFAULT_META_PREFIX,
                       category_map: DataFrame | None = None) -> DataFrame:
     """Complete nested target product documents: title, handle, status,
     text, images and thumbnail, categories, options, variants with prices,
-    and metadata.  Configurable parents carry one variant per kept child;
-    other products one default variant.  ``category_map`` says where
+    and metadata.  Configurable parents carry one variant per kept child, and
+    their options hold the variants' labels; other products, and parents
+    without a usable child, carry one default variant.  ``category_map`` says where
     categories are on the target (default: as the target has them now)."""
     p = _products(spark, base, ["sku", "name", "type_id", "status", "price", "currency", "weight", "url_key",
                                 "description", "short_description", "custom_attributes", "media_gallery_entries",
@@ -583,7 +599,7 @@ def product_documents(spark: SparkSession, base: str, prefix: str = DEFAULT_META
     v = variants(spark, base, p).join(prices, F.col("child_id") == F.col("pid"))
     child_variants = v.groupBy("parent_id").agg(F.array_sort(F.collect_list(F.struct(
         F.col("child_id").alias("source_id"), F.col("sku").alias("sku"), F.col("prices"), F.col("weight"),
-        F.map_from_entries(F.transform("options", lambda o: F.struct(o["code"], o["label"]))).alias("options"))),
+        options_by_title(F.col("options")).alias("options"))),
         lambda a, b: F.when(a["source_id"] < b["source_id"], -1).when(a["source_id"] > b["source_id"], 1).otherwise(0))
         .alias("child_variants"))
     cats = product_category_ids(spark, base, p, category_map).groupBy("product_id").agg(
@@ -615,10 +631,10 @@ def product_documents(spark: SparkSession, base: str, prefix: str = DEFAULT_META
         F.get(images, 0)["url"].alias("thumbnail"),
         F.transform(images, lambda i: F.struct(i["url"], i["alt"], i["position"])).alias("images"),
         F.coalesce("categories", F.array()).alias("categories"),
-        F.transform(option_lists(F.col("custom_attributes")), lambda o: F.struct(o["title"], o["values"]))
+        F.when(F.col("child_variants").isNotNull(), options_of_variants(F.col("child_variants")))
+        .otherwise(F.transform(option_lists(F.col("custom_attributes")), lambda o: F.struct(o["title"], o["values"])))
         .alias("options"),
-        F.when(F.col("kind") == "configurable", F.coalesce("child_variants", F.array()))
-        .otherwise(default_variant).alias("variants"),
+        F.coalesce("child_variants", default_variant).alias("variants"),
         F.col("kind").isin("bundle", "grouped").alias("needs_review"),
         meta.alias("metadata"),
     )

@@ -276,6 +276,19 @@ def test_option_fallback(spark, sf001):
     assert all(v["options"] == {"color": "red", "size": "S"} for v in one["variants"])
 
 
+def test_variants_fit_the_options_of_their_product(spark, sf001):
+    from shopshift.plans import products
+
+    docs = products.product_full_mapping(spark, sf001).select("source_id", "options", "variants").collect()
+    assert sum(len(d["variants"]) > 1 for d in docs) > 0
+    for d in docs:
+        offered = {o["title"]: o["values"] for o in d["options"]}
+        assert d["variants"] and len(offered) == len(d["options"])
+        for v in d["variants"]:
+            assert set(v["options"]) == set(offered)
+            assert all(label in offered[title] for title, label in v["options"].items())
+
+
 def test_customer_subset_equals_the_full_plan_rows(spark, sf001):
     full = customers.customer_sync(spark, sf001)
     some = [r[0] for r in full.orderBy("source_id").select("source_id").take(3)] + [77]
