@@ -4,7 +4,7 @@
 2. Documents with one and the same set form a class; from here on one document
    stands for the class, so thousands of exact copies cost as much as one.
 3. Bands of the signature bring similar classes next to each other.  Neighbours become
-   candidate pairs; pairs whose signatures differ too much are put aside.
+   candidate pairs if they share enough of the signature values that travel with the band.
 4. Full sets confirm each candidate, and confirmed links are grouped by union-find.
 
 The first ``WINDOW`` classes of a bucket give all of their pairs.  In a larger one, sorted by
@@ -33,8 +33,6 @@ BANDS, ROWS = 25, 5
 WINDOW = 32
 REACH = 64
 NEAREST = 4
-# A signature of 125 values strays from the similarity by 0.032 on average; this is over four times that.
-SLACK = 0.14
 # Values of the signature that travel with a band, and how many of them neighbours must share to become a pair.
 REST, LEAST_SHARED = 15, 10
 
@@ -142,16 +140,6 @@ def _neighbours(batches: Iterator[pa.RecordBatch], window: int, reach: int, near
         band, ids, rank, rest = (x[-reach:] for x in (band, ids, rank, rest))
 
 
-def _alike(batches: Iterator[pa.RecordBatch], least: float) -> Iterator[pa.RecordBatch]:
-    """Keep pairs whose signatures agree often enough."""
-    for batch in batches:
-        if batch.num_rows:
-            one, other = (np.frombuffer(b"".join(batch.column(c).to_pylist()), np.uint8).reshape(batch.num_rows, -1)
-                          for c in ("a_signature", "b_signature"))
-            batch = batch.filter(pa.array((one == other).mean(axis=1) >= least))
-        yield batch.select(["a", "b"])
-
-
 def _confirmed(batches: Iterator[pa.RecordBatch], shingle: int, similarity: int) -> Iterator[pa.RecordBatch]:
     """Keep pairs whose full shingle sets are similar enough."""
     last, own = None, np.empty(0, np.uint64)
@@ -191,15 +179,11 @@ def near_duplicates(docs: DataFrame, shingle: int = SHINGLE, similarity: int = S
     buckets = (classes.select(F.col("class_id").alias("doc_id"), "signature", F.posexplode("bands").alias("nth", "band"))
                .select("doc_id", "band", F.expr(f"substring(concat(signature, signature), {ROWS} * (nth + 1) + 1, {REST})").alias("rest"))
                .repartitionByRange("band", "rest").sortWithinPartitions("band", "rest", "doc_id"))
-    pairs = (buckets.mapInArrow(partial(_neighbours, window=WINDOW, reach=REACH, nearest=NEAREST), "a long, b long")
-             .where("a <> b").distinct())
-    signature = classes.select("class_id", "signature")
-    alike = (pairs.join(signature.toDF("a", "a_signature"), "a").join(signature.toDF("b", "b_signature"), "b")
-             .mapInArrow(partial(_alike, least=similarity / 100 - SLACK), "a long, b long"))
-    alike = written(alike, "candidates")
-
-    texts = docs.join(alike.select(F.explode(F.array("a", "b")).alias("doc_id")).distinct().hint("merge"), "doc_id", "left_semi")
-    links = (alike.join(texts.toDF("b", "b_text"), "b").join(texts.toDF("a", "a_text"), "a")
+    pairs = written(buckets.mapInArrow(partial(_neighbours, window=WINDOW, reach=REACH, nearest=NEAREST), "a long, b long")
+                    .where("a <> b").distinct(), "candidates")
+
+    texts = docs.join(pairs.select(F.explode(F.array("a", "b")).alias("doc_id")).distinct().hint("merge"), "doc_id", "left_semi")
+    links = (pairs.join(texts.toDF("b", "b_text"), "b").join(texts.toDF("a", "a_text"), "a")
              .mapInArrow(partial(_confirmed, shingle=shingle, similarity=similarity), "a long, b long").distinct())
     links = written(links, "links")
     return _grouped(signed, classes, links)
