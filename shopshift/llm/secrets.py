@@ -1,6 +1,7 @@
 """Secret scans: credential-like strings, sorted from false alarms by a random forest.
 
-A broad pattern finds candidates.  The forest judges each by its length, how often letters,
+Broad patterns find candidates: long mixed strings anywhere, and whatever is assigned to a
+credential's name.  The forest judges each by its length, how often letters,
 digits and cases change, how much of it dictionary words cover, the path it stands in and
 the words before it.  All of it runs as DataFrame and SQL functions.
 """
@@ -14,8 +15,12 @@ from pyspark.sql import functions as F
 
 from shopshift.llm.tables import read, written
 
-# At least 16 characters as keys and tokens have them, a digit among them.
-CANDIDATE = r"(?<![A-Za-z0-9+/_=-])(?=[A-Za-z+/_=-]*[0-9])[A-Za-z0-9+/_=-]{16,}"
+# At least 16 characters as keys and tokens have them, a digit among them.  "=" only pads the end, so NAME=value gives the value.
+CANDIDATE = r"(?<![A-Za-z0-9+/_-])(?=[A-Za-z+/_-]*[0-9])[A-Za-z0-9+/_-]{16,}(?:={1,2}(?![A-Za-z0-9+/_=-]))?"
+# Six characters or more that are assigned to a credential's name: all between quotes, or else up to a blank or closing sign.
+ASSIGNED = (r"(?i)(?:secrets?|tokens?|passw[a-z]*|pwd|(?:api|private|access).?keys?|auth(?!ors?\b)|authori[sz]ation|credentials?)"
+            r"(?-i:[A-Z0-9_.-][A-Za-z0-9_.-]*)?[\"']?\s*+(?::=|=>|[=:])\s*+[\"']?+(?:(?:bearer|basic)\s++)?+"
+            r"((?<=\")[^\"\s]{6,}(?=\")|(?<=')[^'\s]{6,}(?=')|[^\s\"'`,;&|<>(){}\[\]]{5,}[^\s\"'`,;&|<>(){}\[\].:!?])")
 BEFORE = 40  # characters in front of a candidate that count as its neighbourhood
 CREDENTIAL_WORDS = r"(?i)(secret|token|passw|api.?key|private.?key|auth|credential|bearer)"
 TRIAL_PATHS = r"(?i)(test|example|sample|fixture|mock|doc)"
@@ -42,10 +47,11 @@ def find_candidates(docs: DataFrame, known_words: DataFrame) -> DataFrame:
     Returns one row per document and distinct candidate: doc_id, path, secret, place (first
     position) and the columns of ``FEATURES``.
     """
-    found = docs.select("doc_id", F.coalesce("path", F.lit("")).alias("path"), "text",
-                        F.array_distinct(F.regexp_extract_all("text", F.lit(CANDIDATE), 0)).alias("secrets")).where("size(secrets) > 0")
-    found = found.select("doc_id", "path", "text", F.explode("secrets").alias("secret")).withColumn("place", F.expr("instr(text, secret)"))
-    found = found.select("doc_id", "path", "secret", "place",
+    found = docs.select("doc_id", F.coalesce("path", F.lit("")).alias("path"), "text", F.regexp_extract_all("text", F.lit(ASSIGNED), 1).alias("named"),
+                        F.regexp_extract_all("text", F.lit(CANDIDATE), 0).alias("others")).where("size(named) + size(others) > 0")
+    found = found.select("doc_id", "path", "text", "named", F.explode(F.array_union("named", "others")).alias("secret"))
+    found = found.withColumn("place", F.expr("instr(text, secret)"))
+    found = found.select("doc_id", "path", "secret", "place", F.array_contains("named", F.col("secret")).alias("named"),
                          F.expr(f"substring(text, greatest(place - {BEFORE}, 1), least({BEFORE}, place - 1))").alias("before"))
     found = written(found.distinct(), "candidates")
     # Letters of each distinct candidate that dictionary words make up.
@@ -62,8 +68,8 @@ def find_candidates(docs: DataFrame, known_words: DataFrame) -> DataFrame:
         (F.size(F.array_distinct(F.split("secret", ""))) / F.least(size, F.lit(32))).alias("variety"),
         (F.coalesce("letters", F.lit(0)) / size).alias("covered"),
         flag(F.col("path").rlike(TRIAL_PATHS)).alias("trial_path"),
-        flag(F.col("before").rlike(CREDENTIAL_WORDS)).alias("credential_word"),
-        flag(F.col("before").rlike("[=:]\\s*[\"']?$")).alias("assigned")))
+        flag(F.col("named") | F.col("before").rlike(CREDENTIAL_WORDS)).alias("credential_word"),
+        flag(F.col("named") | F.col("before").rlike("[=:]\\s*[\"']?$")).alias("assigned")))
 
 
 def presumed_labels(candidates: DataFrame) -> DataFrame:
@@ -88,9 +94,9 @@ def train(findings: DataFrame, labelled_rows: int = LABELLED_ROWS) -> RandomFore
 
 
 def judge(candidates: DataFrame, model: RandomForestClassificationModel | None) -> DataFrame:
-    """Add probability and is_secret.  Without a model, a candidate assigned to a credential's name counts as a secret."""
+    """Add probability and is_secret.  Without a model, a candidate assigned to a credential's name counts as a secret, unless words make it up."""
     if model is None:
-        return candidates.withColumn("probability", F.least("credential_word", "assigned")).withColumn("is_secret", F.col("probability") >= THRESHOLD)
+        return candidates.withColumn("probability", F.when(F.col("covered") > 0.5, 0.0).otherwise(F.least("credential_word", "assigned"))).withColumn("is_secret", F.col("probability") >= THRESHOLD)
     judged = model.transform(candidates.withColumn("features", array_to_vector(F.array(*FEATURES))))
     return (judged.withColumn("probability", vector_to_array("probability")[1]).withColumn("is_secret", F.col("probability") >= THRESHOLD)
             .drop("features", "rawPrediction", "prediction"))

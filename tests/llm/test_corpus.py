@@ -211,6 +211,22 @@ def test_secrets(spark, empty):
     assert secrets.scan(empty.withColumn("path", F.col("source"))).count() == 0
 
 
+@pytest.mark.parametrize("form", ["token={}", "API_TOKEN={}", "AWS_SECRET_ACCESS_KEY={}", "password={}", 'password = "{}"', '{{"apiKey": "{}"}}',
+                                  "Authorization: Bearer {}", "https://example.com/?token={}&page=2"])
+@pytest.mark.parametrize("size", [12, 40])
+def test_secrets_by_form(spark, form, size):
+    rng = random.Random(size)
+    # Made up for the test, no real credentials.
+    keys = ["".join(rng.choices("0123456789abcdefABCDEFGHIJKLMNOPQRSTUVWXYZ", k=size - 2)) + "7x" for _ in range(30)]
+    made = [(k, f"{sentence(rng, 20)} {form.format(key)} {sentence(rng, 5)}") for k, key in enumerate(keys)]
+    made += [(100 + k, f"{sentence(rng, 20)} {10**15 + k} author: the token: {sentence(rng, 5)}") for k in range(30)]
+    files = spark.createDataFrame(made, "doc_id long, text string").withColumn("path", F.lit("a/b.txt"))
+    found = secrets.scan(files)
+    assert {(r.doc_id, r.secret) for r in found.where("is_secret and doc_id < 100").collect()} == set(enumerate(keys))
+    assert {r.text for r in secrets.redact(files, found).where("doc_id < 100").collect()} == {
+        text.replace(key, "[secret]") for (_, text), key in zip(made, keys)}
+
+
 def test_licenses(spark, empty):
     files = spark.createDataFrame([
         ("a/LICENSE", licenses.NOTICES[3][1]), ("a/x.py", "print()"), ("a/b/c/y.py", None), ("a/b/LICENSE.txt", "Licensed under CC BY-NC 4.0."),
