@@ -19,6 +19,8 @@ MAX_LOOKS = 8
 TOLERANCE = 1e-3
 # Targets are the natural shares to this power: below 1, small groups gain.
 EVENNESS = 0.7
+# Share of all tokens that a mixture keeps.
+BUDGET = 0.5
 
 WORDS = r"[^\x20\x09-\x0D]+"
 
@@ -62,12 +64,31 @@ def rake(cells: DataFrame, targets: Mapping[str, DataFrame]) -> DataFrame:
     return fitted.drop(*(f"_{margin}" for margin in targets))
 
 
-def mix(docs: DataFrame, targets: Mapping[str, DataFrame] | None = None, budget: float | None = None, seed: int = 17) -> DataFrame:
+def sampling_rates(raked: DataFrame, budget: float = BUDGET) -> DataFrame:
+    """Add to ``raked`` cells (tokens, weight) the probability with which their documents are sampled.
+
+    Together the cells give ``budget`` of all tokens.  Cells that would need more than they
+    have are taken whole, and the others share the remainder by weight.
+    """
+    rated = raked.withColumn("rate", F.col("weight") / F.col("tokens"))
+    everything, order = Window.partitionBy(), Window.orderBy(F.desc("rate"), "tokens")
+    before, onwards = order.rowsBetween(Window.unboundedPreceding, -1), order.rowsBetween(0, Window.unboundedFollowing)
+    # Tokens of the mixture in which this cell is just used up: those before it are whole, those after it follow their weights.
+    used_up = F.coalesce(F.sum("tokens").over(before), F.lit(0)) + F.try_divide(F.sum("weight").over(onwards), F.col("rate"))
+    wanted = F.sum("tokens").over(everything) * budget
+    rated = rated.withColumn("_wanted", wanted).withColumn("_whole", F.coalesce(used_up <= F.col("_wanted"), F.lit(False)))
+    left = F.col("_wanted") - F.coalesce(F.sum(F.when(F.col("_whole"), F.col("tokens"))).over(everything), F.lit(0))
+    rest = F.sum(F.when(~F.col("_whole"), F.col("weight"))).over(everything)
+    share = F.coalesce(F.try_divide(F.col("rate") * left, rest), F.lit(0.0))
+    return rated.withColumn("probability", F.when(F.col("_whole"), 1.0).otherwise(F.least(share, F.lit(1.0)))).drop("rate", "_wanted", "_whole")
+
+
+def mix(docs: DataFrame, targets: Mapping[str, DataFrame] | None = None, budget: float = BUDGET, seed: int = 17) -> DataFrame:
     """Sample ``docs`` (doc_id, text, source, lang) so that tokens follow the target shares.
 
     ``targets`` maps source, lang and topic to tables (value, share); a margin without one
-    gets its natural shares made more even.  ``budget`` is the wanted share of all tokens; by
-    default it is as much as can be had without repeating a document.  Returns the sampled
+    gets its natural shares made more even.  ``budget`` is the wanted share of all tokens.
+    No document is repeated, so groups too small for their target come whole.  Returns the sampled
     rows with their columns, and tokens, topic, probability and sampled_weight (1 /
     probability).  Whether a row is sampled depends on its doc_id and text alone.  Rows
     without words are never sampled.
@@ -76,11 +97,7 @@ def mix(docs: DataFrame, targets: Mapping[str, DataFrame] | None = None, budget:
     sized = docs.withColumns({"tokens": F.coalesce(F.regexp_count("text", F.lit(WORDS)), F.lit(0)), "topic": topic()}).where("tokens > 0")
     cells = written(sized.groupBy(*margins).agg(F.sum("tokens").alias("tokens")), "cells")
     targets = {m: (targets or {}).get(m) or even_targets(cells, m) for m in margins}
-    raked = rake(cells, targets).withColumn("rate", F.col("weight") / F.col("tokens"))
-    # The cell that gains most is taken whole; a budget may scale all of them.
-    top = F.max("rate").over(Window.partitionBy())
-    rate = F.col("rate") / top if budget is None else F.col("rate") * F.sum("tokens").over(Window.partitionBy()) * budget
-    rates = raked.select(*(F.col(m).alias(f"_{m}") for m in margins), F.least(rate, F.lit(1.0)).alias("probability"))
+    rates = sampling_rates(rake(cells, targets), budget).select(*(F.col(m).alias(f"_{m}") for m in margins), "probability")
     chance = F.shiftrightunsigned(F.xxhash64("doc_id", "text", F.lit(seed)), 11) / F.lit(float(1 << 53))
     same = [F.col(m).eqNullSafe(F.col(f"_{m}")) for m in margins]
     return (sized.withColumn("_chance", chance).join(rates, same).where("_chance < probability")

@@ -245,6 +245,10 @@ def test_mixing(spark, docs, empty):
     raked = mixing.rake(cells, {"source": target(("a", 0.5), ("b", 0.5)), "lang": target(("x", 0.4), ("y", 0.6))}).collect()
     share = lambda column, value: sum(r.weight for r in raked if r[column] == value)
     assert abs(share("source", "a") - 0.5) < 0.002 and abs(share("lang", "x") - 0.4) < 0.002
+    for tiny in (0, 1):  # one small cell changes little
+        uneven = spark.createDataFrame([(8000, 0.5), (1000, 0.3), (20, 0.2)] + [(1, 0.1)] * tiny, "tokens long, weight double")
+        rates = {r.tokens: r.probability for r in mixing.sampling_rates(uneven, 0.5).collect()}
+        assert rates[20] == 1 and rates[1000] == 1 and abs(sum(n * p for n, p in rates.items()) - (9020 + tiny) / 2) < 1e-6
     sampled = mixing.mix(docs.drop("score"))
     assert 0 < sampled.count() <= docs.count() and sampled.where("probability <= 0 or probability > 1").count() == 0
     assert mixing.mix(empty).count() == 0
