@@ -22,8 +22,8 @@ def identify_languages(spark: SparkSession, docs: DataFrame, base: str) -> DataF
 
 
 def remove_near_duplicates(spark: SparkSession, docs: DataFrame, base: str) -> DataFrame:
-    """One document of each group of near duplicates."""
-    return near_duplicates.drop_near_duplicates(docs)
+    """One document of each group whose runs of five words are 80 per cent the same."""
+    return near_duplicates.drop_near_duplicates(docs, shingle=5, similarity=80)
 
 
 def remove_benchmark_passages(spark: SparkSession, docs: DataFrame, base: str) -> DataFrame:

@@ -207,11 +207,11 @@ def near_duplicate_documents(spark: SparkSession, base: str) -> DataFrame:
     return near_duplicates(read(spark, base, "documents"))
 
 
-def drop_near_duplicates(docs: DataFrame) -> DataFrame:
+def drop_near_duplicates(docs: DataFrame, shingle: int = SHINGLE, similarity: int = SIMILARITY) -> DataFrame:
     """``docs`` with one document of each group of near duplicates, the one with the smallest doc_id.
 
     A repeated doc_id is kept once; rows with a null doc_id go.
     """
-    surplus = near_duplicates(docs).where("not kept").select("doc_id").distinct()
+    surplus = near_duplicates(docs, shingle, similarity).where("not kept").select("doc_id").distinct()
     return (docs.where("doc_id is not null").join(surplus.hint("merge"), "doc_id", "left_anti")
             .dropDuplicates(["doc_id"]).select(*docs.columns))

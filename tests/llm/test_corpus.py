@@ -9,6 +9,7 @@ from itertools import combinations
 import pytest
 from pyspark.sql import functions as F
 
+import corpus_pipeline
 from shopshift.llm import (decontamination, language, licenses, mixing, near_duplicates, quality, repeated_passages, secrets, sequence_model,
                            toxicity)
 from shopshift.llm.components import connected_components
@@ -83,6 +84,14 @@ def test_near_duplicates(docs, rows, empty):
     assert sorted(r.doc_id for r in kept.select("doc_id").collect()) == sorted(k for k in root if root[k] == k)
 
 
+def test_pipeline_drops_copies_with_new_endings(spark):
+    rng = random.Random(8)
+    text = sentence(rng, 200)
+    made = [(1, text), (2, f"{text} {sentence(rng, 40)}")]  # 0.83 similar by runs of five words
+    docs = spark.createDataFrame(made, "doc_id long, text string")
+    assert {r.doc_id for r in corpus_pipeline.remove_near_duplicates(spark, docs, "").collect()} == {1}
+
+
 def test_super_min_hash_estimates_similarity():
     import numpy as np
 
