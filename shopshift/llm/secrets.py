@@ -25,7 +25,6 @@ BEFORE = 40  # characters in front of a candidate that count as its neighbourhoo
 CREDENTIAL_WORDS = r"(?i)(secret|token|passw|api.?key|private.?key|auth|credential|bearer)"
 TRIAL_PATHS = r"(?i)(test|example|sample|fixture|mock|doc)"
 
-DICTIONARY_DOCS = 2_000  # documents whose words make up the dictionary
 LABELLED_ROWS = 20_000  # labelled findings to learn from
 TREES, DEPTH = 20, 6
 THRESHOLD = 0.5
@@ -34,11 +33,13 @@ REPLACEMENT = "[secret]"
 FEATURES = ("size", "changes", "case_changes", "variety", "covered", "trial_path", "credential_word", "assigned")
 
 
-def dictionary(docs: DataFrame, n_docs: int = DICTIONARY_DOCS) -> DataFrame:
-    """Words of three letters or more that occur in at least two of ``n_docs`` documents picked by hash."""
-    picked = docs.select("text").where("text is not null").orderBy(F.xxhash64("text")).limit(n_docs).distinct()
-    found = picked.select(F.explode(F.array_distinct(F.regexp_extract_all(F.lower("text"), F.lit(r"\b([a-z]{3,})\b"), 1))).alias("word"))
-    return found.groupBy("word").agg(F.count("*").alias("n")).where("n > 1").select("word")
+def dictionary(docs: DataFrame) -> DataFrame:
+    """Words of three letters or more that occur in at least two different texts of ``docs``, outside of candidates."""
+    prose = F.regexp_replace(F.regexp_replace("text", F.lit(ASSIGNED), F.lit(" ")), F.lit(CANDIDATE), F.lit(" "))
+    found = docs.where("text is not null").select(
+        F.xxhash64("text").alias("of"), F.explode(F.array_distinct(F.regexp_extract_all(F.lower(prose), F.lit(r"\b([a-z]{3,})\b"), 1))).alias("word"))
+    # Copies have equal hashes, so two different ones mean two different texts.
+    return found.groupBy("word").agg(F.min("of").alias("least"), F.max("of").alias("most")).where("least < most").select("word")
 
 
 def find_candidates(docs: DataFrame, known_words: DataFrame) -> DataFrame:

@@ -236,6 +236,13 @@ def test_secrets_by_form(spark, form, size):
         text.replace(key, "[secret]") for (_, text), key in zip(made, keys)}
 
 
+def test_dictionary_comes_from_all_texts(spark):
+    texts = [f"common word{chr(97 + k // 26)}{chr(97 + k % 26)}" for k in range(300)]
+    made = [(text,) for text in texts + [f"{text} again" for text in texts]] + [(f"copied {k % 2 or 'only'}",) for k in range(0, 6000, 2)]
+    known = {r.word for r in secrets.dictionary(spark.createDataFrame(made, "text string")).collect()}
+    assert known == {"common", "again"} | {text.split()[1] for text in texts}
+
+
 def test_licenses(spark, empty):
     files = spark.createDataFrame([
         ("a/LICENSE", licenses.NOTICES[3][1]), ("a/x.py", "print()"), ("a/b/c/y.py", None), ("a/b/LICENSE.txt", "Licensed under CC BY-NC 4.0."),
