@@ -31,6 +31,8 @@ LEVEL = 6
 SHORT_BYTES = 600
 SHORT_LEVEL = 19
 PADDING = b" " * 256
+# A dictionary helps near the start only, so long texts are encoded in blocks that each begin with it.
+BLOCK_BYTES = 1 << 13
 # Relative saving over the runner-up below which the answer is too uncertain to use.
 MARGIN = 0.002
 UNKNOWN = "und"
@@ -54,7 +56,7 @@ def train_dictionaries(labelled: DataFrame, sample_docs: int = SAMPLE_DOCS, samp
                 .select("lang", F.struct(F.xxhash64("text").alias("hash"), "text").alias("excerpt")))
     # One excerpt for each remainder of the hash: partial aggregation leaves few rows to gather.
     rows = (excerpts.groupBy("lang", F.pmod("excerpt.hash", F.lit(sample_docs)).alias("part"))
-            .agg(F.min("excerpt.text").alias("text"), F.count("*").alias("n")).collect())
+            .agg(F.min("excerpt")["text"].alias("text"), F.count("*").alias("n")).collect())
     samples: dict[str, list[tuple[int, str]]] = {}
     sizes: Counter[str] = Counter()
     for lang, part, text, n in rows:
@@ -81,8 +83,8 @@ def _classify(batches: Iterator[pa.RecordBatch], dictionaries: dict[str, bytes],
             best, score, margin = len(dictionaries), 0.0, 0.0
             if quick and content.strip():
                 # Blanks at the end keep the encoder from storing a short text as it is.
-                padded = content + PADDING
-                sizes = np.array([len(x.compress(padded)) for x in (quick if len(content) > SHORT_BYTES else thorough)], float)
+                blocks = [content[k:k + BLOCK_BYTES] + PADDING for k in range(0, len(content), BLOCK_BYTES)]
+                sizes = np.array([sum(len(x.compress(block)) for block in blocks) for x in (quick if len(content) > SHORT_BYTES else thorough)], float)
                 best = int(sizes.argmin())
                 # Sizes are code lengths, so differences between them are log odds.
                 score = 1 / np.exp2(np.maximum(sizes[best] - sizes, -50)).sum()

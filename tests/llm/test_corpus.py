@@ -166,6 +166,20 @@ def test_language(docs, rows, empty):
     assert language.identify(empty, language.train_dictionaries(empty)).count() == 0
 
 
+def test_language_of_very_long_texts(spark, docs):
+    dictionaries = language.train_dictionaries(docs)
+    long = sentence(random.Random(9), 100_000)
+    texts = spark.createDataFrame([(1, long[:30_000]), (2, long)], "doc_id long, text string")
+    margins = {r.doc_id: r.margin for r in language.identify(texts, dictionaries).where("lang_pred = 'en'").collect()}
+    assert margins[2] > margins[1] / 2
+
+
+def test_language_samples_are_picked_by_hash(spark):
+    texts = spark.createDataFrame([(f"{chr(97 + k)} sample", "en") for k in range(20)], "text string, lang string")
+    first = texts.orderBy(F.xxhash64("text")).first().text
+    assert language.train_dictionaries(texts, sample_docs=1) == {"en": language.letters(first)}
+
+
 def test_sequence_model(docs, rows, empty):
     found = sequence_model.score(docs, F.col("doc_id") % 5 != 0).where("n_tokens > 20").collect()
     counts = Counter(t for k, text, *_ in rows if k % 5 for t in [*words(lower(text)), None])
