@@ -31,8 +31,7 @@ OWN_CLASS = 4000  # most frequent tokens
 ENDINGS = 1024  # classes by the last two bytes
 KNOWN_WORDS = 1 << 20
 ALPHA = 0.1
-# Passes over a part of the texts settle the states; the last ones go over all texts.
-EARLY_PASSES, EARLY_PART, FULL_PASSES = 8, 16, 2
+PASSES = 10  # of Baum-Welch, each over all training texts
 SEGMENT, LANES = 128, 2048
 END = np.uint64(0x5EED0FE0D)
 
@@ -184,11 +183,12 @@ def train(encoded: DataFrame, shares: np.ndarray, states: int = STATES) -> Model
     noise = np.random.default_rng(11).gamma(2.0, 0.5, (n_classes, states))
     emits = shares[:, None] * noise
     model = Model(np.full(states, 1 / states), np.full((states, states), 0.1 / states) + 0.9 * np.eye(states), emits / emits.sum(axis=0))
-    for turn in range(EARLY_PASSES + FULL_PASSES):
-        part = encoded if turn >= EARLY_PASSES else encoded.where(F.pmod(F.xxhash64("classes"), F.lit(EARLY_PART)) == 0)
+    for _ in range(PASSES):
         found = [np.full((1, states), 1.0), np.full((states, states), 1.0), shares[:, None] * np.full(states, 50.0)]
-        rows = (part.select("classes").mapInArrow(partial(_expected, model=model), "kind int, place int, state int, n double")
+        rows = (encoded.select("classes").mapInArrow(partial(_expected, model=model), "kind int, place int, state int, n double")
                 .groupBy("kind", "place", "state").agg(F.sum("n").alias("n")).toArrow())
+        if not len(rows):  # nothing to learn from: the states keep their differences
+            break
         kind, place, state, n = (rows.column(c).to_numpy() for c in ("kind", "place", "state", "n"))
         for k, into in enumerate(found):
             into[place[kind == k], state[kind == k]] += n[kind == k]

@@ -191,6 +191,16 @@ def test_sequence_model(docs, rows, empty):
     assert sequence_model.score(empty, F.col("doc_id") > 0).count() == 0
 
 
+def test_sequence_model_learns_from_few_texts(spark):
+    import numpy as np
+
+    # Two kinds of texts that share no class: states must come to prefer one of them.
+    texts = [(np.array([k % 2 * 2, k % 2 * 2 + 1] * 200, np.int16).tobytes(),) for k in range(2)]
+    encoded = spark.createDataFrame(texts, "classes binary")
+    assert np.ptp(sequence_model.train(encoded, np.full(4, 0.25)).emits, axis=1).max() > 0.1
+    assert np.ptp(sequence_model.train(encoded.limit(0), np.full(4, 0.25)).emits, axis=1).max() > 0.1
+
+
 def test_scaled_recursion_is_exact():
     import numpy as np
 
