@@ -15,6 +15,8 @@ from shopshift.llm.tables import written
 LICENCE_FILE = r"(?i)(^|/)(licen[sc]e|copying)[^/]*$"
 TERMS = r"[a-z0-9]+(?:\.[0-9]+)*"
 SIMILARITY = 0.7
+# Lines over which a notice may be wrapped: the longest, of 240 characters, at 30 characters a line.
+WRAPPED = 8
 
 # Notices as the licences' authors word them for file headers, and as people shorten them.
 NOTICES = [
@@ -85,17 +87,31 @@ def _may_match(text: str, idf: DataFrame, similarity: float) -> Column:
     return inside >= (similarity * 0.999) ** 2 * (inside + outside)
 
 
+def _joined_lines(lines: Column, markers: Column, idf: DataFrame) -> Column:
+    """Runs of two to ``WRAPPED`` consecutive lines, each run as one text.
+
+    A run that begins or ends with a line without any term of the templates is left out: it
+    is closer to a template without that line.
+    """
+    known = F.lit(rf"(?i)\b({'|'.join(sorted(r.term.replace('.', r'\.') for r in idf.collect()))})\b")
+    run = lambda start, n: F.array_join(F.slice(lines, start, n), " ")
+    starts = F.filter(F.sequence(F.lit(1), F.greatest(F.size(lines), F.lit(1))),
+                      lambda k: F.regexp_like(run(k, F.lit(WRAPPED)), markers) & F.regexp_like(F.get(lines, k - 1), known))
+    ends = lambda k: F.filter(F.array(*map(F.lit, range(2, WRAPPED + 1))), lambda n: F.regexp_like(F.get(lines, k + n - 2), known))
+    return F.flatten(F.transform(starts, lambda k: F.transform(ends(k), lambda n: run(k, n))))
+
+
 def own_licenses(files: DataFrame, templates: DataFrame, similarity: float = SIMILARITY) -> DataFrame:
     """Licence that a file's own text states: (path, license, similarity), for files that state one.
 
     Licence files are compared as a whole and line by line, others line by line, over their
-    whole length.  The best match wins; on a tie, the first licence by name.
+    whole length.  Consecutive lines are also compared together, as notices are often wrapped.  The best match wins; on a tie, the first licence by name.
     """
     vectors, idf = template_vectors(templates)
     markers = F.lit(rf"(?i)\b({'|'.join(m.replace('.', r'\.') for m in marker_terms(vectors, similarity))})\b")
-    lines = F.split("text", "\n")
-    parts = files.where("path is not null").where(F.regexp_like("text", markers)).select(
-        "path", F.explode(F.when(F.col("path").rlike(LICENCE_FILE), F.concat(F.array("text"), lines)).otherwise(lines)).alias("part"))
+    marked = files.where("path is not null").where(F.regexp_like("text", markers)).select("path", "text", F.split("text", "\n").alias("lines"))
+    pieces = F.concat("lines", _joined_lines(F.col("lines"), markers, idf))
+    parts = marked.select("path", F.explode(F.when(F.col("path").rlike(LICENCE_FILE), F.concat(F.array("text"), pieces)).otherwise(pieces)).alias("part"))
     parts = parts.where(F.regexp_like("part", markers)).where(_may_match("part", idf, similarity)).distinct()
     parts = written(parts, "notices")  # read twice below
     # Equal lines are compared once, however many files have them.

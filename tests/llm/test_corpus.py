@@ -3,6 +3,7 @@
 import hashlib
 import random
 import re
+import textwrap
 from collections import Counter
 from itertools import combinations
 
@@ -279,6 +280,18 @@ def test_licenses(spark, empty):
     assert licenses.scan(files.limit(0)).count() == 0
 
 
+@pytest.mark.parametrize("width", [40, 72])
+def test_wrapped_license_headers(spark, width):
+    headers = {
+        "GPL-3.0": licenses.NOTICES[5][1] + " This program is distributed in the hope that it will be useful, but WITHOUT ANY WARRANTY.",
+        "BSD-3-Clause": licenses.NOTICES[6][1].replace("met.", "met:") + " 1. Redistributions of source code must retain the above copyright notice.",
+        "MPL-2.0": licenses.NOTICES[7][1] + " If a copy of the MPL was not distributed with this file, You can obtain one at https://mozilla.org/MPL/2.0/."}
+    made = [(f"{name}.py", "\n".join(["# Copyright of the authors", "#", *(f"# {line}" for line in textwrap.wrap(text, width)), "", "print()"]))
+            for name, text in headers.items()]
+    found = licenses.scan(spark.createDataFrame(made, "path string, text string")).collect()
+    assert {r.path: r.license for r in found} == {f"{name}.py": name for name in headers}
+
+
 def test_mixing(spark, docs, empty):
     cells = spark.createDataFrame([("a", "x", 80), ("a", "y", 10), ("b", "x", 5), ("b", "y", 5)], "source string, lang string, tokens long")
     target = lambda *shares: spark.createDataFrame(list(shares), "value string, share double")
