@@ -32,6 +32,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from shopshift.llm.tables import written
 from shopshift.llm.vocabularies import BYTE_VOCABULARY, byte_tokenizer
 
 START, END = "<|im_start|>", "<|im_end|>"
@@ -226,13 +227,14 @@ def read_conversations(sequences: DataFrame, vocabulary: str) -> DataFrame:
 
 
 def conversation_digests(conversations: DataFrame, tokenizers: str | None = None) -> DataFrame:
-    """Format ``conversations`` and sum up what each reads like afterwards.
+    """Write ``conversations`` as sequences to a new folder, read them back and sum up what each reads like afterwards.
 
     Returns conv_id, n_turns, turns_sha256 (of role, line end, text, line end for each turn), loss_chars,
     loss_sha256 and formatted_chars.  ``tokenizers`` is a folder, by default the one TOKENIZER_DIR names.
     """
     vocabulary = os.path.join(tokenizers or os.environ["TOKENIZER_DIR"], BYTE_VOCABULARY)
-    found = read_conversations(format_conversations(conversations, vocabulary), vocabulary)
+    sequences = written(format_conversations(conversations, vocabulary), "chat-sequences")
+    found = read_conversations(sequences, vocabulary)
     said = F.array_join(F.transform(F.arrays_zip("roles", "texts"), lambda t: F.concat(t["roles"], F.lit("\n"), t["texts"], F.lit("\n"))), "")
     return found.select("conv_id", F.size("roles").cast("long").alias("n_turns"), F.sha2(said, 256).alias("turns_sha256"),
                         F.char_length("loss").cast("long").alias("loss_chars"), F.sha2("loss", 256).alias("loss_sha256"), "formatted_chars")
