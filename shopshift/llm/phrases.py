@@ -7,8 +7,9 @@ its first word are.  So frequent phrases are found in three steps:
 2. One pass over all texts counts the proposed phrases and their negative border exactly.
    The border is every phrase that was not proposed although both its parts were.
 3. A frequent phrase on the border is a failure: longer phrases that hold it were not
-   counted.  Further passes count those, until no frequent phrase is new.  The result is
-   exact whatever the sample holds.
+   counted.  A further pass counts those, and at once all that they in turn could make
+   frequent, up to the longest.  That closes the search, so the result is exact whatever
+   the sample holds.
 
 Texts travel as 64-bit fingerprints.  The phrases to extend reach the tasks as one bit each,
 in a filter of fixed size.  A wrong bit lets some rare phrases be counted in vain, and
@@ -18,6 +19,7 @@ million frequent phrases and ten thousand million others that happens once in 2,
 
 from __future__ import annotations
 
+import zlib
 from collections.abc import Iterator
 from functools import partial
 
@@ -39,9 +41,7 @@ SAMPLE_PARTS = 16
 # The filter has 2**FILTER_BITS bits (16 MB).
 FILTER_BITS = 27
 # Texts of one language are handled together, up to so many bytes.
-BLOCK_BYTES = 4 << 20
-# A task forgets which phrases it has written out once it remembers so many.
-REMEMBERED = 4_000_000
+BLOCK_BYTES = 3 << 19
 
 # Words are what stands between blanks and tabs inside a piece: [^\x20\x09]+ between [.,;:!?\x0A-\x0D]
 PIECE_ENDS = np.zeros(256, bool)
@@ -65,14 +65,31 @@ def _blocks(batch: pa.RecordBatch) -> Iterator[tuple[str, np.ndarray]]:
             yield name, np.concatenate(held)
 
 
-def _has(bits: np.ndarray, marks: np.ndarray) -> np.ndarray:
-    """Which marks the filter holds."""
-    slot = (marks >> np.uint64(64 - (len(bits) - 1).bit_length())).astype(np.intp)
-    return (bits[slot] >> ((marks >> np.uint64(3)) & np.uint64(63)) & np.uint64(1)).astype(bool)
+class Filter:
+    """One bit for each mark put in; others share the bit of one of them now and then."""
+
+    def __init__(self, bits: np.ndarray):
+        self.bits = bits
+
+    def __getstate__(self) -> bytes:  # mostly noughts, so it travels packed
+        return zlib.compress(self.bits.tobytes(), 1)
+
+    def __setstate__(self, packed: bytes) -> None:
+        self.bits = np.frombuffer(zlib.decompress(packed), np.uint64)
+
+    def __or__(self, other: Filter) -> Filter:
+        return Filter(self.bits | other.bits)
+
+    def __eq__(self, other: Filter) -> bool:
+        return np.array_equal(self.bits, other.bits)
+
+    def has(self, marks: np.ndarray) -> np.ndarray:
+        slot = (marks >> np.uint64(64 - (len(self.bits) - 1).bit_length())).astype(np.intp)
+        return (self.bits[slot] >> ((marks >> np.uint64(3)) & np.uint64(63)) & np.uint64(1)).astype(bool)
 
 
 class Phrases:
-    """All phrases of a block: for each size, a mark at each word and whether a phrase starts there.
+    """All phrases of a block of texts, by the word that they start with.
 
     A mark is the fingerprint of language and words, with the size in its last three bits.
     """
@@ -80,75 +97,82 @@ class Phrases:
     def __init__(self, lang: str, text: np.ndarray):
         self.text = words.LOWER[text]
         self.starts, self.ends = words.word_spans(text, INSIDE)
-        prints = words.word_prints(text, self.starts, self.ends, words.LOWER_VALUES)
-        piece = np.cumsum(PIECE_ENDS[text], dtype=np.int64)[self.starts]
+        self._prints = words.word_prints(text, self.starts, self.ends, words.LOWER_VALUES)
+        self._piece = np.cumsum(PIECE_ENDS[text], dtype=np.int32)[self.starts]
         name = np.frombuffer(lang.encode() + b" ", np.uint8)
-        own = words.word_prints(name, np.array([0]), np.array([len(name)]))[0]
-        size_bits = np.uint64(7)
-        self.whole = own & ~size_bits  # the empty phrase, which every word counts for
-        self.marks, self.inside = [], []
-        for size in range(1, LONGEST + 1):
-            count = max(0, len(prints) - size + 1)
-            self.marks.append(((words.window_prints(prints, size) ^ own) & ~size_bits) | np.uint64(size))
-            self.inside.append(piece[:count] == piece[size - 1:])
+        self._own = words.word_prints(name, np.array([0]), np.array([len(name)]))[0]
+        self.whole = self._own & ~np.uint64(7)  # the empty phrase, which every word counts for
+        self._marks: dict[int, np.ndarray] = {}
 
-    def extending(self, bits: np.ndarray, size: int) -> np.ndarray:
-        """Whether both parts of each phrase of ``size`` words are in the filter."""
-        known = _has(bits, self.marks[size - 2]) & self.inside[size - 2]
-        return known[:-1] & known[1:] & self.inside[size - 1]
+    def marks(self, size: int) -> np.ndarray:
+        """A mark for each phrase of ``size`` words."""
+        if size not in self._marks:
+            prints = words.window_prints(self._prints, size) ^ self._own
+            self._marks[size] = (prints & ~np.uint64(7)) | np.uint64(size)
+        return self._marks[size]
 
+    def inside(self, size: int) -> np.ndarray:
+        """Whether the ``size`` words from each on are in one piece."""
+        count = max(0, len(self._piece) - size + 1)
+        return self._piece[:count] == self._piece[size - 1:]
 
-def _count(batches: Iterator[pa.RecordBatch], extend: np.ndarray | None, counted: np.ndarray | None) -> Iterator[pa.RecordBatch]:
-    """Count phrases whose parts are in ``extend`` and not both in ``counted``.
+    def extending(self, known: Filter, size: int, more: np.ndarray | bool = False) -> np.ndarray:
+        """Whether both parts of each phrase of ``size`` words are in the filter, or among ``more``."""
+        part = known.has(self.marks(size - 1)) & self.inside(size - 1) | more
+        return part[:-1] & part[1:] & self.inside(size)
 
-    Without ``extend`` every phrase counts; without ``counted`` single words count too.
-    """
+    def spelled(self, at: int, size: int) -> bytes:
+        return b" ".join(self.text[a:b].tobytes() for a, b in zip(self.starts[at:at + size], self.ends[at:at + size]))
+
+
+def _count(batches: Iterator[pa.RecordBatch], extend: Filter | None) -> Iterator[pa.RecordBatch]:
+    """Count words and the phrases whose parts are in ``extend``, or all phrases."""
     for batch in batches:
         for lang, text in _blocks(batch):
             found = Phrases(lang, text)
-            picked = [found.marks[0]] if counted is None else []
+            picked = [found.marks(1)]
             for size in range(2, LONGEST + 1):
                 if len(found.starts) < size:
                     break
-                fits = found.inside[size - 1] if extend is None else found.extending(extend, size)
-                if counted is not None:
-                    fits = fits & ~found.extending(counted, size)
-                picked.append(found.marks[size - 1][fits])
-            marks, times = np.unique(np.concatenate([*picked, np.empty(0, np.uint64)]), return_counts=True)
-            if counted is None:
-                marks, times = np.append(marks, found.whole), np.append(times, len(found.starts))
+                picked.append(found.marks(size)[found.inside(size) if extend is None else found.extending(extend, size)])
+            marks, times = np.unique(np.concatenate(picked), return_counts=True)
+            marks, times = np.append(marks, found.whole), np.append(times, len(found.starts))
             yield pa.RecordBatch.from_arrays([pa.array(marks.view(np.int64)), pa.array(times, pa.int64())], names=["mark", "n"])
 
 
-def _spell(batches: Iterator[pa.RecordBatch], wanted: np.ndarray) -> Iterator[pa.RecordBatch]:
-    """The words of the phrases in the filter ``wanted``; a task gives each at least once."""
-    seen = np.empty(0, np.uint64)
+SPELLED = "mark long, lang string, phrase string, n long"
+
+
+def _spell(batches: Iterator[pa.RecordBatch], wanted: Filter, extend: Filter | None = None, counted: Filter | None = None) -> Iterator[pa.RecordBatch]:
+    """Count the phrases in ``wanted``, and give their words.
+
+    With ``extend``, do so too for all phrases whose parts are in it or are themselves picked
+    here, but for those whose parts are both in ``counted``.
+    """
     for batch in batches:
         for lang, text in _blocks(batch):
             found = Phrases(lang, text)
-            content, rows = found.text.tobytes(), [(found.whole, b"")]
-            for size in range(1, LONGEST + 1):
-                if len(found.starts) < size:
-                    break
-                at = np.flatnonzero(found.inside[size - 1] & _has(wanted, found.marks[size - 1]))
-                marks, first = np.unique(found.marks[size - 1][at], return_index=True)
-                new = ~np.isin(marks, seen, assume_unique=True)
-                seen = np.concatenate([seen, marks[new]]) if len(seen) < REMEMBERED else marks[new]
-                rows += [(mark, b" ".join(content[a:b] for a, b in zip(found.starts[k:k + size], found.ends[k:k + size])))
-                         for mark, k in zip(marks[new], at[first[new]])]
-            marks, shown = zip(*rows)
-            yield pa.RecordBatch.from_arrays([pa.array(np.array(marks, np.uint64).view(np.int64)), pa.array([lang] * len(rows)),
-                                              pa.array(shown, pa.binary()).cast(pa.string())], names=["mark", "lang", "phrase"])
-
-
-def _filter(marks: DataFrame, bits: int) -> np.ndarray:
+            rows, new = [(found.whole, b"", len(found.starts))], False
+            for size in range(1, min(LONGEST, len(found.starts)) + 1):
+                if extend is not None and size > 1:
+                    new = found.extending(extend, size, new) & ~found.extending(counted, size)
+                at = np.flatnonzero(found.inside(size) & wanted.has(found.marks(size)) | new)
+                marks, first, times = np.unique(found.marks(size)[at], return_index=True, return_counts=True)
+                rows += [(mark, found.spelled(k, size), n) for mark, k, n in zip(marks, at[first].tolist(), times)]
+            marks, shown, times = zip(*rows)
+            yield pa.RecordBatch.from_arrays(
+                [pa.array(np.array(marks, np.uint64).view(np.int64)), pa.array([lang] * len(rows)), pa.array(shown, pa.binary()).cast(pa.string()),
+                 pa.array(times, pa.int64())], names=["mark", "lang", "phrase", "n"])
+
+
+def _filter(marks: DataFrame, bits: int) -> Filter:
     """A filter of ``2**bits`` bits that holds every mark."""
     slots = (marks.select(F.shiftrightunsigned("mark", 70 - bits).alias("slot"),
                           F.expr("shiftleft(1L, cast(shiftrightunsigned(mark, 3) & 63 as int))").alias("bit"))
              .groupBy("slot").agg(F.bit_or("bit").alias("word"))).toArrow()
     found = np.zeros(1 << (bits - 6), np.int64)
     found[slots.column("slot").to_numpy()] = slots.column("word").to_numpy()
-    return found.view(np.uint64)
+    return Filter(found.view(np.uint64))
 
 
 def frequent_phrases(docs: DataFrame, min_count: int = MIN_COUNT, sample_parts: int = SAMPLE_PARTS,
@@ -158,37 +182,30 @@ def frequent_phrases(docs: DataFrame, min_count: int = MIN_COUNT, sample_parts:
     ``docs`` has doc_id, text and lang.  Returns lang, phrase (its words, A-Z in lower case,
     joined by spaces), size (number of words) and n (occurrences, overlapping ones included).
     Row of size 0: all words of the language.  A null lang is ``und``, a null text is empty.
-    Only the number of passes depends on the sample.
+    The sample only decides how much is left to the last pass.
     """
     docs = docs.select("doc_id", "text", "lang")
     sample = docs.where(F.pmod(F.xxhash64("doc_id"), F.lit(sample_parts)) == 0)
 
-    def counts(rows: DataFrame, extend=None, counted=None) -> DataFrame:
-        return (rows.mapInArrow(partial(_count, extend=extend, counted=counted), "mark long, n long")
-                .groupBy("mark").agg(F.sum("n").alias("n")))
+    def counts(rows: DataFrame, extend: Filter | None = None) -> DataFrame:
+        return rows.mapInArrow(partial(_count, extend=extend), "mark long, n long").groupBy("mark").agg(F.sum("n").alias("n"))
+
+    def spelled(rows: DataFrame, **filters: Filter) -> DataFrame:
+        return (rows.mapInArrow(partial(_spell, **filters), SPELLED).groupBy("mark")
+                .agg(F.min(F.struct("lang", "phrase")).alias("shown"), F.sum("n").alias("n")))
 
     # Half of what a phrase of just min_count should have in the sample.
     bar = max(2, min_count // sample_parts // 2)
     extendable = F.col("mark").bitwiseAND(7) < LONGEST
-    extend = _filter(counts(sample).where((F.col("n") >= bar) & extendable), filter_bits)
-    found = written(counts(docs, extend).where(F.col("n") >= min_count), "frequent")
-    while True:
-        wider = extend | _filter(found.where(extendable), filter_bits)
-        if np.array_equal(wider, extend):
-            break
-        more = written(counts(docs, wider, extend).where(F.col("n") >= min_count), "frequent")
-        found, extend = found.unionByName(more), wider
-
-    # Most frequent phrases stand in the sample too; only for the others are all texts read again.
-    def spelled(rows: DataFrame, marks: DataFrame) -> DataFrame:
-        shown = (rows.mapInArrow(partial(_spell, wanted=_filter(marks, filter_bits)), "mark long, lang string, phrase string")
-                 .groupBy("mark").agg(F.min_by(F.struct("lang", "phrase"), "phrase").alias("shown")))
-        return written(marks.join(shown, "mark"), "spelled")
-
-    known = spelled(sample, found)
-    rest = found.join(known.select("mark"), "mark", "left_anti")
-    if not rest.isEmpty():
-        known = known.unionByName(spelled(docs, rest))
+    proposed = _filter(counts(sample).where((F.col("n") >= bar) & extendable), filter_bits)
+    found = written(counts(docs, proposed).where(F.col("n") >= min_count), "frequent")
+    # Most frequent phrases stand in the sample too, which is the cheaper place to read their words.
+    known = written(found.join(spelled(sample, wanted=_filter(found, filter_bits)).drop("n"), "mark"), "spelled")
+    rest = _filter(found.join(known, "mark", "left_anti"), filter_bits)
+    wider = proposed | _filter(found.where(extendable), filter_bits)
+    if wider != proposed or rest.bits.any():
+        more = spelled(docs, wanted=rest, extend=wider, counted=proposed).where(F.col("n") >= min_count)
+        known = known.unionByName(written(more.join(known, "mark", "left_anti"), "spelled"))
     return known.select("shown.lang", "shown.phrase", F.col("mark").bitwiseAND(7).cast("int").alias("size"), "n")
 
 
