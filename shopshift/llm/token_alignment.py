@@ -16,7 +16,6 @@ import hashlib
 import os
 from collections.abc import Iterator
 from functools import cache, partial
-from itertools import accumulate
 
 import numpy as np
 import pyarrow as pa
@@ -45,13 +44,18 @@ def _digits(size: int) -> np.ndarray:
     return shown
 
 
-def common_ends(a: list[int], b: list[int], sizes_a: list[int], sizes_b: list[int]) -> tuple[np.ndarray, np.ndarray]:
-    """Slice two id lists at the ends they share: where each group stops in ``a`` and in ``b``."""
-    index_a = dict(zip(accumulate(map(sizes_a.__getitem__, a)), range(1, len(a) + 1)))
-    index_b = dict(zip(accumulate(map(sizes_b.__getitem__, b)), range(1, len(b) + 1)))
-    shared = sorted(index_a.keys() & index_b.keys())
-    n = len(shared)
-    return (np.fromiter(map(index_a.__getitem__, shared), np.int64, n), np.fromiter(map(index_b.__getitem__, shared), np.int64, n))
+def common_ends(a: np.ndarray, b: np.ndarray, sizes_a: np.ndarray, sizes_b: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Slice two id lists at the ends they share: where each group stops in ``a`` and in ``b``.
+
+    Ends are small whole numbers, so each dictionary from end to index is a table with a place
+    for every end that may occur, and nought where none does.
+    """
+    ends_a, ends_b = np.cumsum(sizes_a[a]), np.cumsum(sizes_b[b])
+    index_a, index_b = np.zeros(ends_a[-1] + 1, np.int32), np.zeros(ends_a[-1] + 1, np.int32)
+    index_a[ends_a] = np.arange(1, len(a) + 1)
+    index_b[ends_b] = np.arange(1, len(b) + 1)
+    shared = np.flatnonzero((index_a > 0) & (index_b > 0))
+    return index_a[shared].astype(np.int64), index_b[shared].astype(np.int64)
 
 
 def links(a: np.ndarray, b: np.ndarray, stops_a: np.ndarray, stops_b: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
@@ -101,7 +105,7 @@ ALIGNED = ("doc_id {id}, n_a long, n_b long, n_groups long, n_links long, groups
 
 def _align(batches: Iterator[pa.RecordBatch], byte_path: str, piece_path: str) -> Iterator[pa.RecordBatch]:
     left, right = byte_tokenizer(byte_path), piece_tokenizer(piece_path)
-    sizes_a, sizes_b = [*map(len, left.tokens)], [*map(len, right.tokens)]
+    sizes_a, sizes_b = (np.array([*map(len, side.tokens)]) for side in (left, right))
     digits = _digits(max(len(sizes_a), len(sizes_b)))
 
     def one(text: str, a: list[int], b: list[int]) -> tuple:
@@ -109,8 +113,8 @@ def _align(batches: Iterator[pa.RecordBatch], byte_path: str, piece_path: str) -
         if (not text or b"".join(map(left.tokens.__getitem__, a)) != content
                 or b"".join(map(right.tokens.__getitem__, b)) != content):
             return 0, 0, 0, 0, "", np.empty(0, np.int64), np.empty(0, np.int64)
-        stops_a, stops_b = common_ends(a, b, sizes_a, sizes_b)
         ids_a, ids_b = np.array(a, np.int64), np.array(b, np.int64)
+        stops_a, stops_b = common_ends(ids_a, ids_b, sizes_a, sizes_b)
         pairs, times = links(ids_a, ids_b, stops_a, stops_b)
         shown = shown_groups(ids_a, ids_b, stops_a, stops_b, digits)
         return len(a), len(b), len(stops_a), int(times.sum()), hashlib.sha256(shown).hexdigest(), pairs, times
