@@ -53,8 +53,7 @@ def as_text(c: Column | str) -> Column:
     return col.cast("string")
 
 
-def suffixes(c: Column) -> Column:
-    """All suffixes of a string, the empty one included (bounded by its
-    length); lets ``x endswith y`` run as an equi-join on ``y``."""
-    n = F.char_length(c)
-    return F.when(c.isNotNull(), F.transform(F.sequence(F.lit(1), n + 1), lambda i: F.substring(c, i, n)))
+def text_map(entries: dict[str, Column]) -> Column:
+    """The entries that are not null, as a map of texts."""
+    pairs = F.array(*[F.struct(F.lit(k).alias("k"), v.cast("string").alias("v")) for k, v in entries.items()])
+    return F.map_from_entries(F.filter(pairs, lambda e: e["v"].isNotNull()))

@@ -4,12 +4,18 @@ from __future__ import annotations
 
 from functools import reduce
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 SKIPPED_ACTIONS = ("skip", "skipped", "duplicate", "no_customer")
 
 
+def success_rate() -> Column:
+    """(created + updated) / processed * 100, 0 when nothing was processed."""
+    done = (F.col("created") + F.col("updated")) / F.col("processed") * 100.0
+    return F.when(F.col("processed") > 0, done).otherwise(F.lit(0.0)).cast("double")
+
+
 def action_counts(plan: DataFrame, entity: str) -> DataFrame:
     """One row: processed / created / updated / skipped / failed and the
     success rate ((created + updated) / processed * 100, 0 when empty)."""
@@ -21,10 +27,8 @@ def action_counts(plan: DataFrame, entity: str) -> DataFrame:
         F.count_if(a.isin(*SKIPPED_ACTIONS)).alias("skipped"),
         F.count_if(a == "failed").alias("failed"),
     )
-    rate = F.when(F.col("processed") > 0,
-                  (F.col("created") + F.col("updated")) / F.col("processed") * 100.0).otherwise(F.lit(0.0))
     return agg.select(F.lit(entity).alias("entity"), "processed", "created", "updated", "skipped", "failed",
-                      rate.cast("double").alias("success_rate"))
+                      success_rate().alias("success_rate"))
 
 
 def union_all(frames: list[DataFrame]) -> DataFrame:

@@ -2,35 +2,36 @@
 
 An order counts as migrated when a target order carries its id in metadata
 ``source_order_id``.  Invoices and payments of migrated orders are matched to
-the rows already on that target order with equi-joins only: the "invoice
-number ends with the increment id" rule joins on the suffixes of each target
-invoice number (bounded by the number's length), never on pairs.
+the rows already on that target order inside the order's row: one equi-join
+brings each to its order, whose own few invoices or payments are searched.
 """
 
 from __future__ import annotations
 
 from decimal import Decimal
 
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from shopshift.functions import enums, money
-from shopshift.operators.broadcast import bounded_broadcast
-from shopshift.operators.match import as_text, suffixes, unique_lookup
-from shopshift.operators.ordering import with_position
+from shopshift.operators.match import as_text, text_map, unique_lookup
 from shopshift.plans.orders import LATEST_ORDERS_SQL, _method_case_sql
 from shopshift.sources import tables
 
 # Largest drift of an invoice total from its order total that is corrected.
 AUTO_CORRECT_LIMIT = Decimal("1.00")
-# Sample bounds of the checksum estimate: a tenth, at least 10, at most 50.
-CHECKSUM_SAMPLE_MIN, CHECKSUM_SAMPLE_MAX = 10, 50
-# A checksum estimate is accepted from this pass rate on.
+# A migration is accepted from this pass rate on.
 CHECKSUM_PASS_THRESHOLD = 95.0
 
 CENT = Decimal("0.01")
 
 
+# Source columns that only the written documents need.
+INVOICE_DETAILS = ("tax_amount", "shipping_amount", "subtotal", "transaction_id")
+PAYMENT_DETAILS = ("cc_last4", "cc_type", "parent_id")
+LINE_TYPE = "struct<product_id:string,title:string,quantity:bigint,unit_price:decimal(18,2),total:decimal(18,2)>"
+
+
 # ---------------------------------------------------------------- lookups
 
 
@@ -40,25 +41,15 @@ def migrated_orders(target_orders: DataFrame) -> DataFrame:
                          "order_key", "target_order_id")
 
 
-def target_invoice_keys(target_orders: DataFrame) -> DataFrame:
-    """``(target_order_id, match_key) -> target_invoice_id`` where the key is
-    the invoice's metadata source_increment_id or any suffix of its number."""
-    inv = target_orders.select(F.col("id").alias("target_order_id"), F.explode("invoices").alias("ti"))
-    by_meta = inv.select("target_order_id", F.col("ti.metadata").getItem("source_increment_id").alias("match_key"),
-                         F.col("ti.id").alias("target_invoice_id"))
-    by_suffix = inv.select("target_order_id", F.explode(suffixes(F.col("ti.invoice_number"))).alias("match_key"),
-                           F.col("ti.id").alias("target_invoice_id"))
-    return (by_meta.unionByName(by_suffix).filter(F.col("match_key").isNotNull())
-            .groupBy("target_order_id", "match_key").agg(F.min("target_invoice_id").alias("target_invoice_id")))
+def of_invoice(increment_id: Column, ti: Column) -> Column:
+    """Whether the target invoice ``ti`` is the source invoice with this increment id."""
+    return F.coalesce((ti["metadata"].getItem("source_increment_id") == increment_id)
+                      | ti["invoice_number"].endswith(increment_id), F.lit(False))
 
 
-def target_payment_keys(target_orders: DataFrame) -> DataFrame:
-    """``(target_order_id, transaction_id) -> target_payment_id``."""
-    pay = target_orders.select(F.col("id").alias("target_order_id"), F.explode("payments").alias("tp"))
-    return (pay.select("target_order_id", F.col("tp.transaction_id").alias("transaction_id"),
-                       F.col("tp.id").alias("target_payment_id"))
-            .filter(F.col("transaction_id").isNotNull())
-            .groupBy("target_order_id", "transaction_id").agg(F.min("target_payment_id").alias("target_payment_id")))
+def of_payment(transaction_id: Column, tp: Column) -> Column:
+    """Whether the target payment ``tp`` has this transaction."""
+    return F.coalesce(tp["transaction_id"] == transaction_id, F.lit(False))
 
 
 def _dest_orders(spark: SparkSession, base: str, cols: list[str]) -> DataFrame:
@@ -73,19 +64,32 @@ def with_target_order(df: DataFrame, order_map: DataFrame) -> DataFrame:
     return df.join(order_map, as_text(F.col("order_id")) == order_map.order_key, "inner").drop("order_key")
 
 
+def matched(rows: DataFrame, target_orders: DataFrame, name: str, same, name_id: str) -> DataFrame:
+    """Adds ``name_id``, the smallest id in the list ``name`` of each row's target
+    order for which ``same`` holds, and ``matches``, the places of all of them.
+    The list is searched inside the order's row, so one join finds everything."""
+    t = target_orders.select(F.col("id").alias("_order"), F.col(name).alias("_list"))
+    j = rows.join(t, rows.target_order_id == F.col("_order"), "left")
+    places = F.filter(F.transform("_list", lambda x, k: F.when(same(x), F.struct(x["id"].alias("id"), k.alias("place")))), lambda x: x.isNotNull())
+    return j.withColumn("matches", places).withColumn(name_id, F.array_min("matches")["id"]).drop("_order", "_list")
+
+
 def match_invoices(inv: DataFrame, target_orders: DataFrame) -> DataFrame:
     """Adds ``target_invoice_id`` (null when no match) to invoices that carry
     ``target_order_id`` and ``increment_id``."""
-    keys = target_invoice_keys(target_orders)
-    return inv.join(keys, (inv.target_order_id == keys.target_order_id) & (inv.increment_id == keys.match_key),
-                    "left").drop(keys.target_order_id).drop("match_key")
+    return matched(inv, target_orders, "invoices", lambda x: of_invoice(F.col("increment_id"), x), "target_invoice_id")
+
+
+def match_payments(pay: DataFrame, target_orders: DataFrame) -> DataFrame:
+    """Adds ``target_payment_id`` to payments that carry ``target_order_id`` and ``last_trans_id``."""
+    return matched(pay, target_orders, "payments", lambda x: of_payment(F.col("last_trans_id"), x), "target_payment_id")
 
 
 def invoice_plan(spark: SparkSession, base: str, order_map: DataFrame | None = None) -> DataFrame:
     """Invoice plan rows: status, amount with small drifts corrected, action."""
     t = _dest_orders(spark, base, ["id", "metadata", "invoices"])
     omap = migrated_orders(t) if order_map is None else order_map
-    inv = tables.invoices(spark, base, ["increment_id", "order_id", "state", "grand_total", "items"])
+    inv = tables.invoices(spark, base, ["increment_id", "order_id", "state", "grand_total", "items", *INVOICE_DETAILS])
     inv = match_invoices(with_target_order(inv, omap), t)
     order_total = tables.orders(spark, base, ["grand_total"]).select(
         F.col("entity_id").alias("o_id"), F.col("grand_total").alias("order_total"))
@@ -101,7 +105,7 @@ def invoice_plan(spark: SparkSession, base: str, order_map: DataFrame | None = N
         corrected.alias("corrected"),
         action.alias("action"),
         F.col("grand_total").alias("original_amount"),
-        "increment_id", "order_id", "target_invoice_id", "items",
+        "increment_id", "order_id", "target_invoice_id", "items", *INVOICE_DETAILS,
     )
 
 
@@ -157,16 +161,18 @@ FROM minv JOIN inv i ON i.entity_id = minv.entity_id JOIN tmap ON CAST(i.order_i
 """
 
 
-def invoice_items_mapping(spark: SparkSession, base: str) -> DataFrame:
-    """Invoice lines mapped to target lines; lines whose product is not on the
-    target keep a null product."""
-    inv = tables.invoices(spark, base, ["items"])
-    lines = inv.select(F.col("entity_id").alias("invoice_id"), F.explode("items").alias("it"))
-    prods = unique_lookup(tables.target(spark, base, "dest_products", ["id", "metadata"]),
-                          F.col("metadata").getItem("source_id"), "id", "source_key", "product_id")
-    j = lines.join(prods, as_text(F.col("it.product_id")) == prods.source_key, "left")
+def target_product_ids(spark: SparkSession, base: str) -> DataFrame:
+    """``source_key`` (source product id as text) -> ``product_id`` on the target."""
+    return unique_lookup(tables.target(spark, base, "dest_products", ["id", "metadata"]),
+                         F.col("metadata").getItem("source_id"), "id", "source_key", "product_id")
+
+
+def map_invoice_lines(inv: DataFrame, product_ids: DataFrame) -> DataFrame:
+    """The lines of invoices as target lines, with their place (``pos``)."""
+    lines = inv.select(F.col("entity_id").alias("invoice_id"), F.posexplode("items").alias("pos", "it"))
+    j = lines.join(product_ids, as_text(F.col("it.product_id")) == product_ids.source_key, "left")
     return j.select(
-        "invoice_id",
+        "invoice_id", "pos",
         F.col("it.entity_id").alias("line_id"),
         "product_id",
         F.coalesce(F.col("it.name"), F.lit("Product")).alias("title"),
@@ -176,6 +182,42 @@ def invoice_items_mapping(spark: SparkSession, base: str) -> DataFrame:
     )
 
 
+def invoice_items_mapping(spark: SparkSession, base: str) -> DataFrame:
+    """Invoice lines mapped to target lines; lines whose product is not on the
+    target keep a null product."""
+    return map_invoice_lines(tables.invoices(spark, base, ["items"]), target_product_ids(spark, base)).drop("pos")
+
+
+def build_invoice_documents(plan: DataFrame, product_ids: DataFrame | None) -> DataFrame:
+    """Target invoices for the rows of an invoice plan that it creates: number,
+    amounts, all lines in source order, and where they come from.  Corrected
+    invoices keep their original amount in the metadata.  Without
+    ``product_ids`` the lines are left out."""
+    created = plan.filter(F.col("action") == "create")
+    line = ("product_id", "title", "quantity", "unit_price", "total")
+    none = F.array().cast(f"array<{LINE_TYPE}>")
+    if product_ids is None:
+        j = created.withColumn("lines", none)
+    else:
+        lines = (map_invoice_lines(created, product_ids).groupBy("invoice_id")
+                 .agg(F.array_sort(F.collect_list(F.struct("pos", F.struct(*line).alias("line")))).alias("lines"))
+                 .select("invoice_id", F.transform("lines", lambda x: x["line"]).alias("lines")))
+        j = created.join(lines, created.entity_id == lines.invoice_id, "left")
+    meta = text_map({
+        "source_invoice_id": F.col("entity_id"), "source_increment_id": F.col("increment_id"), "source_order_id": F.col("order_id"),
+        "amount_corrected": F.when(F.col("corrected"), F.lit("true")), "original_amount": F.when(F.col("corrected"), F.col("original_amount"))})
+    return j.select(
+        "entity_id", "target_order_id",
+        F.concat(F.lit("INV-"), F.coalesce("increment_id", as_text("entity_id"))).alias("invoice_number"),
+        "status", "amount", *[F.col(c).cast("decimal(18,2)").alias(c) for c in INVOICE_DETAILS[:3]], "transaction_id",
+        F.coalesce("lines", none).alias("items"), meta.alias("metadata"))
+
+
+def invoice_documents(spark: SparkSession, base: str) -> DataFrame:
+    """The complete target invoice for each invoice that the plan creates."""
+    return build_invoice_documents(invoice_plan(spark, base), target_product_ids(spark, base))
+
+
 def _strip_sql(e: str) -> str:
     from shopshift.plans.orders import strip_sql
     return strip_sql(e)
@@ -288,21 +330,34 @@ def payment_plan(spark: SparkSession, base: str, order_map: DataFrame | None = N
     t = _dest_orders(spark, base, ["id", "metadata", "payments"])
     omap = migrated_orders(t) if order_map is None else order_map
     pay = tables.payments(spark, base, ["entity_id", "order_id", "method", "amount_ordered", "amount_paid",
-                                        "currency_code", "last_trans_id"])
-    p = with_target_order(pay, omap)
-    keys = target_payment_keys(t)
-    p = p.join(keys, (p.target_order_id == keys.target_order_id) & (p.last_trans_id == keys.transaction_id),
-               "left").drop(keys.target_order_id).drop("transaction_id")
+                                        "currency_code", "last_trans_id", *PAYMENT_DETAILS])
+    p = match_payments(with_target_order(pay, omap), t)
     return p.select(
         "entity_id", "target_order_id",
         enums.payment_provider(F.col("method")).alias("provider"),
         payment_status(F.col("amount_paid"), F.col("amount_ordered")).alias("status"),
         enums.currency_upper(F.col("currency_code")).alias("currency"),
         F.when(F.col("target_payment_id").isNotNull(), F.lit("skip")).otherwise(F.lit("create")).alias("action"),
-        "target_payment_id", "order_id", "amount_paid", "amount_ordered", "last_trans_id", "method",
+        "target_payment_id", "order_id", "amount_paid", "amount_ordered", "last_trans_id", "method", *PAYMENT_DETAILS,
     )
 
 
+def build_payment_documents(plan: DataFrame) -> DataFrame:
+    """Target payments for the rows of a payment plan that it creates, with
+    their source details as text (absent where the source has none)."""
+    details = {"source_payment_id": "entity_id", "method": "method", **{c: c for c in PAYMENT_DETAILS}}
+    return plan.filter(F.col("action") == "create").select(
+        "entity_id", "target_order_id", F.col("provider").alias("provider_id"), "status",
+        F.col("amount_ordered").cast("decimal(18,2)").alias("amount"), F.col("currency").alias("currency_code"),
+        F.col("last_trans_id").alias("transaction_id"),
+        text_map({k: F.col(c) for k, c in details.items()}).alias("data"))
+
+
+def payment_documents(spark: SparkSession, base: str) -> DataFrame:
+    """The complete target payment for each payment that the plan creates."""
+    return build_payment_documents(payment_plan(spark, base))
+
+
 def payment_sync(spark: SparkSession, base: str) -> DataFrame:
     """Payments of migrated orders: skip when the transaction is already on
     the target order, else create."""
@@ -476,68 +531,47 @@ FROM r
 """
 
 
-def _with_row_count(df: DataFrame, counted: DataFrame, name: str = "n") -> DataFrame:
-    """Attach the row count of ``counted`` to every row of ``df`` through a
-    one-row broadcast side."""
-    n = counted.agg(F.count(F.lit(1)).alias(name)).withColumn("_one", F.lit(1))
-    return df.withColumn("_one", F.lit(1)).join(bounded_broadcast(n, 1), "_one").drop("_one")
-
-
 def checksum_pass_rate(spark: SparkSession, base: str) -> DataFrame:
-    """Pass rate of the total check over the first tenth of migrated orders
-    (at least 10, at most 50, in id order), accepted from 95 %."""
-    r = order_reconciliation(spark, base)
-    head = r.orderBy("entity_id", "target_id").limit(CHECKSUM_SAMPLE_MAX)
-    ranked = head.withColumn("_rank", F.row_number().over(Window.orderBy("entity_id", "target_id")))
-    ranked = _with_row_count(ranked, r)
-    size = F.least(F.greatest(F.lit(CHECKSUM_SAMPLE_MIN), F.floor(F.col("n") / 10)), F.lit(CHECKSUM_SAMPLE_MAX))
-    sample = ranked.filter(F.col("_rank") <= size)
-    agg = sample.agg(F.count(F.lit(1)).alias("sampled"), F.count_if(F.col("total_ok")).alias("passed"))
-    rate = F.when(F.col("sampled") > 0, F.col("passed") / F.col("sampled") * 100.0).otherwise(F.lit(100.0))
-    return agg.select("sampled", "passed", rate.cast("double").alias("pass_rate"),
+    """Pass rate of the total check over all migrated orders, accepted from 95 %."""
+    agg = order_reconciliation(spark, base).agg(F.count(F.lit(1)).alias("checked"), F.count_if("total_ok").alias("passed"))
+    rate = F.when(F.col("checked") > 0, F.col("passed") / F.col("checked") * 100.0).otherwise(F.lit(100.0))
+    return agg.select("checked", "passed", rate.cast("double").alias("pass_rate"),
                       (rate >= CHECKSUM_PASS_THRESHOLD).alias("accepted"))
 
 
 CHECKSUM_PASS_RATE_SQL = f"""
 WITH {RECONCILIATION_SQL},
-n AS (SELECT count(*) AS n FROM recon),
-s AS (SELECT * FROM recon QUALIFY row_number() OVER (ORDER BY entity_id, target_id)
-      <= (SELECT least(greatest(10, floor(n / 10)), 50) FROM n))
-SELECT count(*) AS sampled, count(*) FILTER (WHERE total_ok) AS passed,
-  CASE WHEN count(*) > 0 THEN count(*) FILTER (WHERE total_ok) * 100.0 / count(*) ELSE 100.0 END AS pass_rate,
-  (CASE WHEN count(*) > 0 THEN count(*) FILTER (WHERE total_ok) * 100.0 / count(*) ELSE 100.0 END) >= 95 AS accepted
+s AS (SELECT count(*) AS checked, count(*) FILTER (WHERE total_ok) AS passed FROM recon)
+SELECT checked, passed, CASE WHEN checked > 0 THEN passed * 100.0 / checked ELSE 100.0 END AS pass_rate,
+  checked = 0 OR passed * 100.0 >= 95 * checked AS accepted
 FROM s
 """
 
 
 def migration_validation(spark: SparkSession, base: str) -> DataFrame:
-    """The first tenth (at least one) of migrated orders in id order, checked
-    for total mismatch, invoice count and missing payments."""
+    """Every migrated order, checked for total mismatch, invoice count and
+    missing payments; an order with several target copies has a row for each."""
     r = order_reconciliation(spark, base)
-    positioned = _with_row_count(with_position(r, "entity_id", tiebreak=["target_id"]), r)
-    sample = positioned.filter(F.col("position") <= F.greatest(F.lit(1), F.floor(F.col("n") / 10)))
     paid_orders = tables.payments(spark, base, ["order_id"]).distinct().withColumn("has_payments", F.lit(True))
-    s = sample.join(paid_orders, sample.entity_id == paid_orders.order_id, "left")
+    s = r.join(paid_orders, r.entity_id == paid_orders.order_id, "left")
     issues = F.array_compact(F.array(
         F.when(F.col("source_invoices") != F.col("target_invoices"), F.lit("invoice_count")),
         F.when(F.col("has_payments").isNotNull() & (F.col("target_payments") == 0), F.lit("no_payment")),
         F.when(~F.col("total_ok"), F.lit("total_mismatch")),
     ))
     joined = F.array_join(issues, ",")
-    return s.select("entity_id", joined.alias("issues"), (joined == "").alias("validated"))
+    return s.select("entity_id", "target_id", joined.alias("issues"), (joined == "").alias("validated"))
 
 
 MIGRATION_VALIDATION_SQL = f"""
 WITH {RECONCILIATION_SQL},
-n AS (SELECT count(*) AS n FROM recon),
-s AS (SELECT * FROM recon QUALIFY row_number() OVER (ORDER BY entity_id, target_id) <= (SELECT greatest(1, floor(n / 10)) FROM n)),
 pay AS (SELECT DISTINCT order_id FROM shop_payments),
 i AS (
-  SELECT s.entity_id, concat_ws(',',
+  SELECT recon.entity_id, recon.target_id, concat_ws(',',
     CASE WHEN source_invoices <> target_invoices THEN 'invoice_count' END,
     CASE WHEN pay.order_id IS NOT NULL AND target_payments = 0 THEN 'no_payment' END,
     CASE WHEN NOT total_ok THEN 'total_mismatch' END) AS issues
-  FROM s LEFT JOIN pay ON pay.order_id = s.entity_id
+  FROM recon LEFT JOIN pay ON pay.order_id = recon.entity_id
 )
-SELECT entity_id, issues, issues = '' AS validated FROM i
+SELECT entity_id, target_id, issues, issues = '' AS validated FROM i
 """

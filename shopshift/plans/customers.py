@@ -9,6 +9,8 @@ many-to-one equi-joins against lookup sides reduced to one row per key.
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -16,7 +18,7 @@ from shopshift.functions import contact
 from shopshift.functions.mapping import Field, Spec, map_fields
 from shopshift.functions.text import is_blank, strip, title_case, to_boolean
 from shopshift.operators import ids
-from shopshift.operators.match import as_text, unique_lookup
+from shopshift.operators.match import as_text, first_of, unique_lookup
 from shopshift.operators.ordering import with_position
 from shopshift.operators.quarantine import errors_from_checks, to_quarantine
 from shopshift.plans.orders import strip_sql
@@ -26,8 +28,6 @@ from shopshift.sources import sinks, tables
 DEFAULT_DOMAIN = "example.com"
 # Page shown by default by the paging export.
 DEFAULT_PAGE, DEFAULT_PAGE_SIZE = 2, 100
-# At most this many allow-list entries are used.
-ALLOWLIST_LIMIT = 100
 # Substrings of e-mail addresses that look like test accounts.
 TEST_EMAIL_MARKERS = ("test.com", "example.com", "fake.com")
 # Customer group of business accounts, which need company and tax number.
@@ -285,6 +285,13 @@ def target_customers_by_email(spark: SparkSession, base: str) -> DataFrame:
     return unique_lookup(t, contact.clean_email(F.col("email")), "id", "match_email", "target_id")
 
 
+def customers_by_email_after(spark: SparkSession, base: str, plan: DataFrame) -> DataFrame:
+    """``target_customers_by_email`` as it is once the customer plan is applied."""
+    created = plan.filter(F.col("action") == "create").select("email", ids.target_id("customer", F.col("source_id")).alias("id"))
+    return first_of([target_customers_by_email(spark, base), unique_lookup(created, "email", "id", "match_email", "target_id")],
+                    "match_email")
+
+
 def plan_customers(c: DataFrame, by_email: DataFrame) -> DataFrame:
     """Customer plan: skipped, failed, update (e-mail known on the target) or
     create; mapped fields ride along for the load."""
@@ -388,13 +395,11 @@ def write_customer_table(result: DataFrame, path: str) -> None:
 # ---------------------------------------------------------------- allow list
 
 
-def allowlist_entries(lines: DataFrame, line_col: str = "line", order_col: str = "line_no") -> DataFrame:
+def allowlist_entries(lines: DataFrame, line_col: str = "line") -> DataFrame:
     """Allow-list entries: the first comma-separated field of each line,
-    trimmed and lower-cased, kept when it holds '@', distinct by first
-    occurrence, the first 100 in list order."""
-    e = lines.select(F.lower(strip(F.split(F.col(line_col), ",", 2)[0])).alias("email"), F.col(order_col))
-    first = e.filter(F.instr("email", "@") > 0).groupBy("email").agg(F.min(order_col).alias("_first"))
-    return first.orderBy("_first").limit(ALLOWLIST_LIMIT).select("email")
+    trimmed and lower-cased, kept when it holds '@', each once."""
+    e = lines.select(F.lower(strip(F.split(F.col(line_col), ",", 2)[0])).alias("email"))
+    return e.filter(F.instr("email", "@") > 0).distinct()
 
 
 def email_allowlist_sync(spark: SparkSession, base: str, lines: DataFrame) -> DataFrame:
@@ -408,9 +413,8 @@ def email_allowlist_sync(spark: SparkSession, base: str, lines: DataFrame) -> Da
 
 
 def read_allowlist(spark: SparkSession, path: str) -> DataFrame:
-    """Read an allow-list text file into ``line_no, line`` in file order."""
-    return spark.read.text(path).select(F.monotonically_increasing_id().alias("line_no"),
-                                        F.col("value").alias("line"))
+    """The lines of an allow-list text file."""
+    return spark.read.text(path).select(F.col("value").alias("line"))
 
 
 # ---------------------------------------------------------------- addresses
@@ -435,7 +439,8 @@ def street_lines(street: Column) -> Column:
                                  lambda line: F.split(line, "\n", -1)))
 
 
-def map_addresses(a: DataFrame) -> DataFrame:
+def map_addresses(a: DataFrame, keep: Sequence[Column] = ()) -> DataFrame:
+    """Source addresses (``addresses``) with target fields, and the columns of ``keep``."""
     def flag(name: str) -> Column:
         return F.coalesce(F.col(f"a.{name}"), F.lit(False))
 
@@ -468,6 +473,7 @@ def map_addresses(a: DataFrame) -> DataFrame:
         .alias("province"),
         F.col("a.city").alias("city"), F.col("a.postcode").alias("postcode"),
         strip(F.col("a.firstname")).alias("first_name"), strip(F.col("a.lastname")).alias("last_name"),
+        *keep,
     )
 
 
@@ -572,10 +578,11 @@ SELECT address_id, "check" FROM achecks
 """
 
 
-def address_plan(spark: SparkSession, base: str) -> DataFrame:
+def address_plan(spark: SparkSession, base: str, by_email: DataFrame | None = None) -> DataFrame:
     """Address plan: failed, no_customer (owner not on the target), update
-    (address found on the owner's target customer) or create."""
-    return plan_addresses(addresses(spark, base), target_customers_by_email(spark, base),
+    (address found on the owner's target customer) or create.  ``by_email``
+    says who is on the target (default: the target's customers)."""
+    return plan_addresses(addresses(spark, base), target_customers_by_email(spark, base) if by_email is None else by_email,
                           tables.target(spark, base, "dest_customers", ["id", "addresses"]))
 
 
@@ -585,8 +592,7 @@ def plan_addresses(a: DataFrame, by_email: DataFrame, t: DataFrame) -> DataFrame
     ``id, addresses``)."""
     hard_fail = F.exists(address_check_list(), lambda x: x.isin(
         "missing_street", "missing_city", "missing_country", "missing_postcode", "invalid_country"))
-    mapped = map_addresses(a.withColumn("_fail", hard_fail)).join(
-        a.select("address_id", "owner_email", hard_fail.alias("_fail")), "address_id")
+    mapped = map_addresses(a, keep=[F.col("owner_email"), hard_fail.alias("_fail")])
     by_email = by_email.withColumnRenamed("target_id", "target_customer_id")
     m = mapped.join(by_email, contact.clean_email(F.col("owner_email")) == by_email.match_email, "left")
 
@@ -672,9 +678,11 @@ def address_sync(spark: SparkSession, base: str) -> DataFrame:
     return address_plan(spark, base).select("address_id", "owner_id", "action", "target_id")
 
 
+TARGET_EMAILS_SQL = f"""
+tc AS (SELECT lower({strip_sql('email')}) AS k, min(id) AS tid FROM dest_customers WHERE email IS NOT NULL GROUP BY 1),"""
+
 ADDRESS_PLAN_SQL = f"""
-{_ADDRESSES_SQL},
-tc AS (SELECT lower({strip_sql('email')}) AS k, min(id) AS tid FROM dest_customers WHERE email IS NOT NULL GROUP BY 1),
+{_ADDRESSES_SQL},{TARGET_EMAILS_SQL}
 ta AS (SELECT id AS tcid, unnest(addresses) AS ta FROM dest_customers),
 bysrc AS (SELECT tcid, ta.metadata['source_address_id'] AS k, min(ta.id) AS aid FROM ta
           WHERE ta.metadata['source_address_id'] IS NOT NULL GROUP BY 1, 2),

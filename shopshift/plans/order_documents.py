@@ -82,12 +82,15 @@ def mapped_lines(order_rows: DataFrame, product_map: DataFrame) -> DataFrame:
     return folded.select("entity_id", F.transform("_lines", target_line).alias("items"))
 
 
-def build_documents(plan: DataFrame, product_map: DataFrame, customer_map: DataFrame, batch_id: str) -> DataFrame:
-    """Documents for the plan rows with action 'create'."""
+def build_documents(plan: DataFrame, product_map: DataFrame | None, customer_map: DataFrame, batch_id: str) -> DataFrame:
+    """Documents for the plan rows with action 'create', without lines where no product map is given."""
     created = plan.filter(F.col("action") == "create")
-    lines = mapped_lines(created.select("entity_id", "items"), product_map)
-    j = (created.join(lines.withColumnRenamed("items", "mapped_items"), "entity_id", "left")
-         .join(customer_map, as_text(F.col("customer_id")) == customer_map.cust_key, "left"))
+    if product_map is None:
+        j = created.withColumn("mapped_items", F.lit(None).cast(f"array<{LINE_TYPE}>"))
+    else:
+        lines = mapped_lines(created.select("entity_id", "items"), product_map)
+        j = created.join(lines.withColumnRenamed("items", "mapped_items"), "entity_id", "left")
+    j = (j.join(customer_map, as_text(F.col("customer_id")) == customer_map.cust_key, "left"))
     zero = money.or_zero
     rebuilt = money.half_up(zero(F.col("subtotal")) + zero(F.col("tax_amount")) + zero(F.col("shipping_amount"))
                             - zero(F.col("discount_amount")))

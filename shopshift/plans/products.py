@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 from shopshift.functions import money
 from shopshift.functions.text import (capitalize, clean_sku, html_to_flat_text, html_to_lines, is_blank,
                                       remove_sales_phrases, slugify, strip)
-from shopshift.operators.match import as_text
+from shopshift.operators.match import as_text, id_map_by_metadata
 from shopshift.plans.categories import target_category_map
 from shopshift.plans.orders import strip_sql
 from shopshift.sources import tables
@@ -486,24 +486,28 @@ UNION ALL SELECT id, 'name_too_long' FROM s WHERE length(name) > {NAME_MAX_LEN}
 def product_plan(spark: SparkSession, base: str) -> DataFrame:
     """Product plan: children become variants of their parent; one row per
     other product with its clean SKU; repeated SKUs after the first id are
-    'duplicate', empty SKUs 'failed', SKUs known on the target 'update',
-    the rest 'create'."""
+    'duplicate', empty SKUs 'failed'.  A product is on the target where its
+    source id is recorded, else where its SKU is a variant's, and gets
+    'update'; the rest get 'create'."""
     p = _products(spark, base, ["sku", "name", "type_id", "status", "price", "currency", "weight",
-                                "extension_attributes", "custom_attributes", "url_key"])
+                                "extension_attributes", "custom_attributes", "url_key", "created_at"])
     k = product_kinds(p).filter(F.col("kind") != "child").withColumn("clean_sku", clean_sku(F.col("sku")))
     firsts = (k.filter(F.col("clean_sku") != "").groupBy(F.col("clean_sku").alias("f_sku"))
               .agg(F.min("id").alias("first_id")))
-    idx = sku_index_of(tables.target(spark, base, "dest_products", ["id", "variants"])).select(
-        F.col("sku").alias("t_sku"), F.col("product_id").alias("t_product"))
+    target = tables.target(spark, base, "dest_products", ["id", "variants", "metadata"])
+    idx = sku_index_of(target).select(F.col("sku").alias("t_sku"), F.col("product_id").alias("by_sku"))
+    known = id_map_by_metadata(target, "source_id", "t_source", "by_id")
     j = (k.join(firsts, k.clean_sku == firsts.f_sku, "left")
-         .join(idx, k.clean_sku == idx.t_sku, "left"))
+         .join(known, as_text(k.id) == known.t_source, "left")
+         .join(idx, k.clean_sku == idx.t_sku, "left").withColumn("t_product", F.coalesce("by_id", "by_sku")))
     empty = F.col("clean_sku").isNull() | (F.col("clean_sku") == "")
     action = (F.when(empty, F.lit("failed")).when(F.col("id") != F.col("first_id"), F.lit("duplicate"))
               .when(F.col("t_product").isNotNull(), F.lit("update")).otherwise(F.lit("create")))
     vc = F.when(F.col("type_id") == "configurable", F.col("children")).otherwise(F.lit(1)).cast("int")
     return j.select(F.col("id").alias("source_id"), F.col("clean_sku").alias("sku"), "type_id",
                     vc.alias("variant_count"), action.alias("action"),
-                    F.when(action == "update", F.col("t_product")).alias("target_id"), "kind", "name", "status")
+                    F.when(action == "update", F.col("t_product")).alias("target_id"), "kind", "name", "status",
+                    "url_key", "created_at", "updated_at")
 
 
 def product_sync(spark: SparkSession, base: str) -> DataFrame:
@@ -516,13 +520,14 @@ WITH {_KINDS_SQL},
 k AS (SELECT *, regexp_replace(sku, '[^A-Za-z0-9_-]', '', 'g') AS csku FROM kinds WHERE kind <> 'child'),
 f AS (SELECT csku, min(id) AS fid FROM k WHERE csku <> '' GROUP BY csku),
 idx AS (SELECT sku, min(id) AS pid FROM (SELECT id, unnest(variants).sku AS sku FROM dest_products)
-        WHERE sku IS NOT NULL AND sku <> '' GROUP BY sku)
+        WHERE sku IS NOT NULL AND sku <> '' GROUP BY sku),
+known AS (SELECT metadata['source_id'] AS sid, min(id) AS pid FROM dest_products WHERE metadata['source_id'] IS NOT NULL GROUP BY 1)
 SELECT k.id AS source_id, k.csku AS sku, k.type_id,
   CAST(CASE WHEN k.type_id = 'configurable' THEN k.children ELSE 1 END AS INTEGER) AS variant_count,
   CASE WHEN k.csku IS NULL OR k.csku = '' THEN 'failed' WHEN k.id <> f.fid THEN 'duplicate'
-       WHEN idx.pid IS NOT NULL THEN 'update' ELSE 'create' END AS action,
-  CASE WHEN k.csku IS NULL OR k.csku = '' OR k.id <> f.fid THEN NULL ELSE idx.pid END AS target_id
-FROM k LEFT JOIN f ON f.csku = k.csku LEFT JOIN idx ON idx.sku = k.csku
+       WHEN COALESCE(known.pid, idx.pid) IS NOT NULL THEN 'update' ELSE 'create' END AS action,
+  CASE WHEN k.csku IS NULL OR k.csku = '' OR k.id <> f.fid THEN NULL ELSE COALESCE(known.pid, idx.pid) END AS target_id
+FROM k LEFT JOIN f ON f.csku = k.csku LEFT JOIN idx ON idx.sku = k.csku LEFT JOIN known ON known.sid = CAST(k.id AS VARCHAR)
 """
 
 

@@ -13,6 +13,7 @@ from __future__ import annotations
 
 import datetime as dt
 import uuid
+from collections.abc import Callable
 from decimal import Decimal
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -22,7 +23,7 @@ from shopshift.functions import money
 from shopshift.operators import ids, match
 from shopshift.operators.broadcast import bounded_broadcast
 from shopshift.operators.quarantine import error, errors_from_checks, to_quarantine
-from shopshift.operators.stats import action_counts, union_all
+from shopshift.operators.stats import action_counts, success_rate, union_all
 from shopshift.plans import billing, categories, customers, deadletters, order_documents, orders, products
 from shopshift.session import run_folder
 from shopshift.sources import sinks, tables
@@ -54,21 +55,31 @@ REPORT_COLUMNS = ["entity", "processed", "created", "updated", "skipped", "faile
 # ---------------------------------------------------------------- plans
 
 
-def entity_plans(spark: SparkSession, base: str, since=None) -> dict[str, DataFrame]:
+def entity_plans(spark: SparkSession, base: str, since=None, keep: Callable | None = None) -> dict[str, DataFrame]:
     """Every entity plan, keyed by entity, each with ``action`` and
     ``target_id`` (the matched target row, null when created).  Orders are
-    selected from ``since`` on (``None``: all orders)."""
-    inv = billing.invoice_plan(spark, base).withColumnRenamed("target_invoice_id", "target_id")
-    pay = billing.payment_plan(spark, base).withColumnRenamed("target_payment_id", "target_id")
-    return {
-        "category": categories.category_plan(spark, base),
-        "product": products.product_plan(spark, base),
-        "customer": customers.customer_plan(spark, base),
-        "address": customers.address_plan(spark, base),
-        "order": orders.order_plan(spark, base, since),
-        "invoice": inv,
-        "payment": pay,
-    }
+    selected from ``since`` on (``None``: all orders).
+
+    What one plan creates counts as present on the target for those after it:
+    addresses find customers, and invoices and payments find orders, that the
+    same run creates.  ``keep(entity, plan, earlier)`` is called with each plan
+    in turn, for example to write it, and returns the rows that the later
+    plans see."""
+    plans: dict[str, DataFrame] = {}
+
+    def add(entity: str, plan: DataFrame) -> DataFrame:
+        plans[entity] = keep(entity, plan, plans) if keep else plan
+        return plans[entity]
+
+    add("category", categories.category_plan(spark, base))
+    add("product", products.product_plan(spark, base))
+    customer_plan = add("customer", customers.customer_plan(spark, base))
+    add("address", customers.address_plan(spark, base, customers.customers_by_email_after(spark, base, customer_plan)))
+    order_plan = add("order", orders.order_plan(spark, base, since))
+    order_map = order_map_with_created(order_plan, tables.target(spark, base, "dest_orders", ["id", "metadata"]))
+    add("invoice", billing.invoice_plan(spark, base, order_map).withColumnRenamed("target_invoice_id", "target_id"))
+    add("payment", billing.payment_plan(spark, base, order_map).withColumnRenamed("target_payment_id", "target_id"))
+    return plans
 
 
 def plan_counts(plans: dict[str, DataFrame]) -> DataFrame:
@@ -81,17 +92,15 @@ def run_id() -> str:
     return dt.datetime.now(dt.timezone.utc).strftime("%Y%m%dT%H%M%S") + "-" + uuid.uuid4().hex[:8]
 
 
-def write_run(spark: SparkSession, base: str, plans: dict[str, DataFrame], out: str,
-              batch_id: str) -> dict[str, DataFrame]:
+def write_run(spark: SparkSession, base: str, since, out: str, batch_id: str) -> dict[str, DataFrame]:
     """Write every plan (in entity order) and return the written plans; the
     order plan comes with its documents, bundles and failure reasons."""
-    written = {}
-    for entity in ENTITY_ORDER:
-        if entity == "order" and entity in plans:
-            written[entity] = write_order_outputs(spark, base, plans[entity], out, batch_id, written)
-        elif entity in plans:
-            written[entity] = sinks.write_parquet(plans[entity], f"{out}/plans/{entity}", ["action"])
-    return written
+    def keep(entity: str, plan: DataFrame, earlier: dict[str, DataFrame]) -> DataFrame:
+        if entity == "order":
+            return write_order_outputs(spark, base, plan, out, batch_id, earlier)
+        return sinks.write_parquet(plan, f"{out}/plans/{entity}", ["action"])
+
+    return entity_plans(spark, base, since, keep)
 
 
 def order_failure_errors() -> Column:
@@ -115,20 +124,18 @@ def planned_ids(plan: DataFrame, entity: str, key: str, value: str) -> DataFrame
 
 def product_map_after(spark: SparkSession, base: str, plan: DataFrame) -> DataFrame:
     """``orders.migrated_products`` as it is after the product plan: planned
-    products, and the children that become variants of them."""
+    products, and the children that are variants of them."""
     planned = planned_ids(plan, "product", "source_key", "target_product_id")
-    links = products.child_links(tables.products(spark, base, ["type_id", "extension_attributes"]))
-    children = (links.join(planned, F.col("parent_id").cast("string") == F.col("source_key"))
+    children = (products.variants(spark, base).join(planned, F.col("parent_id").cast("string") == F.col("source_key"))
                 .groupBy(F.col("child_id").cast("string").alias("source_key"))
                 .agg(F.min("target_product_id").alias("target_product_id")))
     later = [p.withColumn("variant_id", ids.target_id("variant", F.col("source_key"))) for p in (planned, children)]
     return match.first_of([orders.migrated_products(spark, base), *later], "source_key")
 
 
-def customer_map_after(spark: SparkSession, base: str, plan: DataFrame) -> DataFrame:
-    """``order_documents.target_customer_map`` as it is after the customer plan."""
-    return match.first_of([order_documents.target_customer_map(spark, base),
-                           planned_ids(plan, "customer", "cust_key", "target_customer_id")], "cust_key")
+def customer_map_after(plan: DataFrame) -> DataFrame:
+    """``cust_key`` (source customer id as text) -> the customer that the plan matched or creates."""
+    return planned_ids(plan, "customer", "cust_key", "target_customer_id")
 
 
 def write_order_outputs(spark: SparkSession, base: str, plan: DataFrame, out: str, batch_id: str,
@@ -142,14 +149,12 @@ def write_order_outputs(spark: SparkSession, base: str, plan: DataFrame, out: st
     earlier = earlier or {}
     product_map = (product_map_after(spark, base, earlier["product"]) if "product" in earlier
                    else orders.migrated_products(spark, base))
-    customer_map = (customer_map_after(spark, base, earlier["customer"]) if "customer" in earlier
+    customer_map = (customer_map_after(earlier["customer"]) if "customer" in earlier
                     else order_documents.target_customer_map(spark, base))
     written = sinks.write_parquet(plan, f"{out}/plans/order", ["action"])
     docs = order_documents.build_documents(written, product_map, customer_map, batch_id)
     sinks.write_parquet(docs, f"{out}/orders/documents")
-    bundle, pay, inv = order_bundles(written)
-    real = [t(spark, base, ["order_id"]).select(F.col("order_id").alias("entity_id")) for t in (tables.payments, tables.invoices)]
-    pay, inv = (derived.join(known, "entity_id", "left_anti") for derived, known in zip((pay, inv), real))
+    bundle, pay, inv = order_bundles(with_source_billing(spark, base, written))
     sinks.write_parquet(pay, f"{out}/orders/payments")
     sinks.write_parquet(inv, f"{out}/orders/invoices")
     sinks.write_parquet(bundle, f"{out}/orders/bundles")
@@ -169,11 +174,15 @@ def write_retry_schedule(spark: SparkSession, out: str, batch_id: str) -> DataFr
         f"{out}/retry_schedule")
 
 
-def write_id_maps(written: dict[str, DataFrame], out: str) -> DataFrame:
+def write_id_maps(written: dict[str, DataFrame], out: str, product_map: DataFrame | None = None) -> DataFrame:
     """``entity, source_id, target_id`` for every planned row that ends on
-    the target (created rows get their deterministic id)."""
+    the target (created rows get their deterministic id).  With ``product_map``
+    (``product_map_after``), also the variant that an ordered product becomes."""
     maps = [ids.id_map(written[e].withColumn("source_id", F.col(SOURCE_ID[e]).cast("string")), e)
             for e in written]
+    if product_map is not None:
+        maps.append(product_map.select(F.lit("variant").alias("entity"), F.col("source_key").alias("source_id"),
+                                       F.col("variant_id").alias("target_id")))
     return sinks.write_parquet(union_all(maps), f"{out}/id_maps", ["entity"])
 
 
@@ -243,20 +252,28 @@ def write_run_extras(spark: SparkSession, base: str, written: dict[str, DataFram
     sinks.write_parquet(customers.address_counts(written["address"]), f"{out}/reports/address_stats")
     sinks.write_parquet(products.product_stats(spark, base), f"{out}/reports/product_stats")
     sinks.write_parquet(billing.payment_metadata(written["payment"]), f"{out}/orders/payment_metadata")
+    product_ids = product_map_after(spark, base, written["product"]).select("source_key", F.col("target_product_id").alias("product_id"))
+    sinks.write_parquet(billing.build_invoice_documents(written["invoice"], product_ids), f"{out}/invoices/documents")
+    sinks.write_parquet(billing.build_payment_documents(written["payment"]), f"{out}/payments/documents")
 
 
 def migrate_all(spark: SparkSession, base: str, out: str | None = None, since=None) -> DataFrame:
-    """Plan every entity in dependency order, write plans, id maps,
+    """Plan every entity in dependency order, write plans, documents, id maps,
     quarantine rows and the run report, and return the report's counts.
 
     ``out`` is a new folder for this run (default: a fresh folder under the
     session's checkpoint folder).  All orders are planned unless ``since``
     is given.
     """
-    out = out or run_folder(spark, "migrate-all")
+    return run_all(spark, base, out or run_folder(spark, "migrate-all"), since)[1].filter(F.col("entity") != TOTAL).select(*REPORT_COLUMNS)
+
+
+def run_all(spark: SparkSession, base: str, out: str, since=None) -> tuple[dict[str, DataFrame], DataFrame]:
+    """The written plans and the report of a whole run; the report's last row
+    sums up all entities."""
     batch = run_id()
-    written = write_run(spark, base, entity_plans(spark, base, since), out, batch)
-    write_id_maps(written, out)
+    written = write_run(spark, base, since, out, batch)
+    write_id_maps(written, out, product_map_after(spark, base, written["product"]))
     write_failed(written, out, batch, failure_checks(spark, base))
     write_retry_schedule(spark, out, batch)
     write_run_extras(spark, base, written, out)
@@ -264,10 +281,26 @@ def migrate_all(spark: SparkSession, base: str, out: str | None = None, since=No
     amount = (written["order"].filter(F.col("action") == "create")
               .agg(F.coalesce(F.sum(money.or_zero(F.col("grand_total"))), F.lit(0)).cast("decimal(38,2)")
                    .alias("amount_migrated")))
-    report = (counts.crossJoin(bounded_broadcast(amount, 1))
+    report = (counts.unionByName(total_counts(counts)).crossJoin(bounded_broadcast(amount, 1))
               .withColumn("amount_migrated", F.when(F.col("entity") == "order", F.col("amount_migrated")))
               .withColumn("batch_id", F.lit(batch)))
-    return sinks.write_json_report(report, f"{out}/report").select(*REPORT_COLUMNS)
+    return written, sinks.write_json_report(report, f"{out}/report")
+
+
+# Report row over all entities.
+TOTAL = "total"
+
+
+def total_counts(counts: DataFrame) -> DataFrame:
+    """One report row that sums up all others; its rate comes from the sums."""
+    sums = counts.agg(*[F.coalesce(F.sum(c), F.lit(0)).alias(c) for c in REPORT_COLUMNS[1:-1]])
+    return sums.select(F.lit(TOTAL).alias("entity"), *REPORT_COLUMNS[1:-1], success_rate().alias("success_rate"))
+
+
+def run_totals(spark: SparkSession, base: str, out: str | None = None) -> DataFrame:
+    """Run everything and return the last line of the report, the sums over all entities."""
+    report = run_all(spark, base, out or run_folder(spark, "migrate-all"))[1]
+    return report.filter(F.col("entity") == TOTAL).select(*REPORT_COLUMNS[1:])
 
 
 def dry_run(spark: SparkSession, base: str, since=None) -> DataFrame:
@@ -355,14 +388,23 @@ def full_order_migration(spark: SparkSession, base: str, since=orders.DEFAULT_SI
     return sinks.write_json_report(report, f"{out}/report").select("entity", "action", "rows", "amount")
 
 
-def order_bundles(order_plan: DataFrame) -> tuple[DataFrame, DataFrame, DataFrame]:
-    """Created orders with their derived payment and invoice, as three
-    frames keyed by the order: orders, payments and invoices.  A payment or
-    invoice that cannot be derived is recorded on the order's bundle row
-    with a reason; the order itself stays planned for creation."""
-    created = order_plan.filter(F.col("action") == "create").withColumn(
-        "target_order_id", ids.target_id("order", F.col("entity_id")))
-    pay = created.filter(F.col("payment").isNotNull()).select(
+def with_source_billing(spark: SparkSession, base: str, order_plan: DataFrame) -> DataFrame:
+    """The created orders of a plan, with whether the source has payments and invoices of each."""
+    created = order_plan.filter(F.col("action") == "create")
+    for name, table in (("has_payment", tables.payments), ("has_invoice", tables.invoices)):
+        known = table(spark, base, ["order_id"]).select(F.col("order_id").alias("entity_id")).distinct().withColumn(name, F.lit(True))
+        created = created.join(known, "entity_id", "left").withColumn(name, F.coalesce(name, F.lit(False)))
+    return created
+
+
+def order_bundles(created: DataFrame) -> tuple[DataFrame, DataFrame, DataFrame]:
+    """Created orders (``with_source_billing``) with their derived payment and
+    invoice, as three frames: orders, payments and invoices.  Each is derived
+    only where the source has none of its own.  A payment or invoice that
+    cannot be derived is recorded on the order's bundle row with a reason; the
+    order itself stays planned for creation."""
+    created = created.withColumn("target_order_id", ids.target_id("order", F.col("entity_id")))
+    pay = created.filter(~F.col("has_payment") & F.col("payment").isNotNull()).select(
         "entity_id", "target_order_id",
         ids.target_id("payment", F.concat(F.lit("of-order:"), "entity_id")).alias("payment_id"),
         F.col("payment.method").alias("method"),
@@ -370,17 +412,19 @@ def order_bundles(order_plan: DataFrame) -> tuple[DataFrame, DataFrame, DataFram
         money.or_zero(F.col("grand_total")).alias("amount"),
         F.col("payment.last_trans_id").alias("transaction_id"))
     invoiceable = F.col("status").isin("complete", "processing", "closed")
-    inv = created.filter(invoiceable).select(
+    inv = created.filter(~F.col("has_invoice") & invoiceable).select(
         "entity_id", "target_order_id",
         ids.target_id("invoice", F.concat(F.lit("of-order:"), "entity_id")).alias("invoice_id"),
         F.concat(F.lit("INV-"), F.col("increment_id")).alias("invoice_number"),
         F.lit("posted").alias("status"),
         money.or_zero(F.col("grand_total")).alias("amount"),
         F.size("items").alias("line_count"))
-    payment_outcome = (F.when(F.col("payment").isNull(), F.lit("failed: order has no payment"))
+    payment_outcome = (F.when(F.col("has_payment"), F.lit("from the source's payments"))
+                       .when(F.col("payment").isNull(), F.lit("failed: order has no payment"))
                        .when(F.col("payment.last_trans_id").isNull(), F.lit("created without transaction id"))
                        .otherwise(F.lit("created")))
-    invoice_outcome = F.when(invoiceable, F.lit("created")).otherwise(F.lit("not invoiceable: status"))
+    invoice_outcome = (F.when(F.col("has_invoice"), F.lit("from the source's invoices"))
+                       .when(invoiceable, F.lit("created")).otherwise(F.lit("not invoiceable: status")))
     bundle = created.select("entity_id", "increment_id", "target_order_id", F.lit("create").alias("order_action"),
                             payment_outcome.alias("payment_outcome"), invoice_outcome.alias("invoice_outcome"))
     return bundle, pay, inv
@@ -391,7 +435,7 @@ def order_bundle(spark: SparkSession, base: str, since=None, out: str | None = N
     one bundle row per created order with the outcome of each part."""
     out = out or run_folder(spark, "order-bundle")
     plan = sinks.write_parquet(orders.order_plan(spark, base, since), f"{out}/plans/order", ["action"])
-    bundle, pay, inv = order_bundles(plan)
+    bundle, pay, inv = order_bundles(with_source_billing(spark, base, plan))
     sinks.write_parquet(pay, f"{out}/payments")
     sinks.write_parquet(inv, f"{out}/invoices")
     return sinks.write_parquet(bundle, f"{out}/orders")
@@ -413,14 +457,41 @@ SELECT '{entity}' AS entity, count(*) AS processed,
 FROM ({plan_sql}) p"""
 
 
+_EXISTING_TMAP_SQL = """tmap AS (SELECT metadata['source_order_id'] AS k, min(id) AS tid FROM dest_orders
+         WHERE metadata['source_order_id'] IS NOT NULL GROUP BY 1),"""
+
+_TMAP_WITH_CREATED_SQL = """tmap AS (SELECT k, min(tid) AS tid FROM (
+  SELECT metadata['source_order_id'] AS k, id AS tid FROM dest_orders WHERE metadata['source_order_id'] IS NOT NULL
+  UNION ALL
+  SELECT CAST(entity_id AS VARCHAR), 'created-' || CAST(entity_id AS VARCHAR) FROM created_orders
+  WHERE CAST(entity_id AS VARCHAR) NOT IN
+        (SELECT metadata['source_order_id'] FROM dest_orders WHERE metadata['source_order_id'] IS NOT NULL)
+) GROUP BY k),"""
+
+
+def _with_created_orders(sql: str) -> str:
+    assert _EXISTING_TMAP_SQL in sql
+    return sql.replace(_EXISTING_TMAP_SQL, _TMAP_WITH_CREATED_SQL)
+
+
+# Orders that a run over all orders creates.
+_CREATED_ORDERS_SQL = f"SELECT entity_id FROM ({orders.order_sync_sql(None)}) WHERE action = 'create'"
+
+# The address plan, with the customers that the customer plan creates on the target.
+_ADDRESSES_WITH_CREATED_SQL = f"WITH {customers.CUSTOMER_PLAN_SQL}," + customers.ADDRESS_SYNC_SQL.strip()[4:].replace(
+    customers.TARGET_EMAILS_SQL, f"""
+tc AS (SELECT k, min(tid) AS tid FROM (
+  SELECT lower({orders.strip_sql('email')}) AS k, id AS tid FROM dest_customers WHERE email IS NOT NULL
+  UNION ALL SELECT email, 'created' FROM plan WHERE action = 'create') GROUP BY k),""")
+
 _PLAN_SQL = {
     "category": categories.CATEGORY_SYNC_SQL,
     "product": products.PRODUCT_SYNC_SQL,
     "customer": customers.CUSTOMER_SYNC_SQL,
-    "address": customers.ADDRESS_SYNC_SQL,
+    "address": _ADDRESSES_WITH_CREATED_SQL,
     "order": orders.order_sync_sql(None),
-    "invoice": billing.INVOICE_SYNC_SQL,
-    "payment": billing.PAYMENT_SYNC_SQL,
+    "invoice": f"WITH created_orders AS ({_CREATED_ORDERS_SQL}), {_with_created_orders(billing.INVOICE_SYNC_SQL).strip()[4:]}",
+    "payment": f"WITH created_orders AS ({_CREATED_ORDERS_SQL}), {_with_created_orders(billing.PAYMENT_SYNC_SQL).strip()[4:]}",
 }
 
 # Per-entity counts of a run over all orders.
@@ -428,6 +499,12 @@ MIGRATE_ALL_SQL = "\nUNION ALL\n".join(_counts_sql(e, _PLAN_SQL[e]) for e in ENT
 
 DRY_RUN_SQL = MIGRATE_ALL_SQL
 
+RUN_TOTALS_SQL = f"""
+SELECT sum(processed) AS processed, sum(created) AS created, sum(updated) AS updated, sum(skipped) AS skipped, sum(failed) AS failed,
+  CASE WHEN sum(processed) > 0 THEN (sum(created) + sum(updated)) * 100.0 / sum(processed) ELSE 0.0 END AS success_rate
+FROM ({MIGRATE_ALL_SQL})
+"""
+
 RUN_RECOMMENDATIONS_SQL = f"""
 WITH r AS ({MIGRATE_ALL_SQL})
 SELECT entity, 'low_success' AS advice FROM r WHERE processed > 0 AND success_rate < {LOW_SUCCESS_RATE}
@@ -437,23 +514,6 @@ UNION ALL SELECT entity, 'below_target' FROM r
   WHERE processed > 0 AND success_rate >= {LOW_SUCCESS_RATE} AND success_rate < {TARGET_SUCCESS_RATE}
 """
 
-_EXISTING_TMAP_SQL = """tmap AS (SELECT metadata['source_order_id'] AS k, min(id) AS tid FROM dest_orders
-         WHERE metadata['source_order_id'] IS NOT NULL GROUP BY 1),"""
-
-_TMAP_WITH_CREATED_SQL = """tmap AS (SELECT k, min(tid) AS tid FROM (
-  SELECT metadata['source_order_id'] AS k, id AS tid FROM dest_orders WHERE metadata['source_order_id'] IS NOT NULL
-  UNION ALL
-  SELECT CAST(entity_id AS VARCHAR), 'created-' || CAST(entity_id AS VARCHAR) FROM created_orders
-  WHERE CAST(entity_id AS VARCHAR) NOT IN
-        (SELECT metadata['source_order_id'] FROM dest_orders WHERE metadata['source_order_id'] IS NOT NULL)
-) GROUP BY k),"""
-
-
-def _with_created_orders(sql: str) -> str:
-    assert _EXISTING_TMAP_SQL in sql
-    return sql.replace(_EXISTING_TMAP_SQL, _TMAP_WITH_CREATED_SQL)
-
-
 # Rows and amounts per entity and action of an order run from the default
 # lower bound, invoices and payments of created orders included.
 FULL_ORDER_MIGRATION_SQL = f"""

@@ -30,8 +30,46 @@ TARGET_TABLES = ("dest_categories", "dest_products", "dest_customers", "dest_ord
 QUARANTINE_TABLE = "dead_letters"
 
 
+# Columns of the target tables, for a target that holds nothing yet.
+TARGET_SCHEMAS = {
+    "dest_categories": "id string, name string, handle string, description string, is_active boolean, is_internal boolean, "
+                       "parent_category_id string, metadata map<string,string>",
+    "dest_products": "id string, title string, handle string, status string, "
+                     "variants array<struct<id:string,title:string,sku:string>>, metadata map<string,string>",
+    "dest_customers": "id string, email string, first_name string, last_name string, company_name string, phone string, "
+                      "metadata map<string,string>, addresses array<struct<id:string,first_name:string,last_name:string,"
+                      "address_1:string,address_2:string,city:string,postal_code:string,country_code:string,"
+                      "metadata:map<string,string>>>",
+    "dest_orders": "id string, status string, customer_id string, email string, total decimal(18,2), created_at timestamp, "
+                   "metadata map<string,string>, invoices array<struct<id:string,invoice_number:string,status:string,"
+                   "amount:decimal(18,2),metadata:map<string,string>>>, "
+                   "payments array<struct<id:string,provider_id:string,amount:decimal(18,2),transaction_id:string>>",
+}
+
+
+class Shops(str):
+    """A base folder whose target tables lie in another folder: ``Shops(source, target)``
+    goes wherever a job takes a base folder."""
+
+    target: str
+
+    def __new__(cls, source: str, target: str) -> Shops:
+        both = super().__new__(cls, source)
+        both.target = target
+        return both
+
+
 def table_path(base: str, name: str) -> str:
-    return f"{base.rstrip('/')}/{name}.parquet"
+    folder = base.target if isinstance(base, Shops) and name in TARGET_TABLES else base
+    return f"{folder.rstrip('/')}/{name}.parquet"
+
+
+def with_empty_target(spark: SparkSession, base: str, folder: str) -> Shops:
+    """The source tables of ``base`` next to a target without rows, which is
+    written to the new folder ``folder``."""
+    for name, schema in TARGET_SCHEMAS.items():
+        spark.createDataFrame([], schema).write.mode("errorifexists").parquet(table_path(folder, name))
+    return Shops(base, folder)
 
 
 # Schema of each extract read in this process, by path: a job reads the same

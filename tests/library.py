@@ -6,12 +6,12 @@ from __future__ import annotations
 
 import inspect
 
-from shopshift.plans import (billing, categories, customers, deadletters, incremental, order_documents, orders, products,
-                             quality, run)
+from shopshift.plans import (billing, categories, consistency, customers, deadletters, first_load, incremental, order_documents, orders,
+                             products, quality, run, target_tables)
 from shopshift.streaming import orders as order_streams
 
 JOB_MODULES = (categories, products, customers, orders, order_documents, billing, deadletters, run, quality, incremental,
-               order_streams)
+               order_streams, target_tables, first_load, consistency)
 
 
 def _is_query(fn) -> bool:
