@@ -16,9 +16,10 @@ from pyspark.sql import functions as F
 from shopshift.functions import money
 from shopshift.functions.text import (capitalize, clean_sku, html_to_flat_text, html_to_lines, is_blank,
                                       remove_sales_phrases, slugify, strip)
-from shopshift.operators.match import as_text, id_map_by_metadata
+from shopshift.operators.match import as_text, id_map_by_metadata, text_map, unique_lookup
 from shopshift.plans.categories import target_category_map
 from shopshift.plans.orders import strip_sql
+from shopshift.session import run_folder
 from shopshift.sources import tables
 
 # Attribute codes that become plain option / metadata keys.
@@ -284,6 +285,54 @@ WHERE COALESCE(a.found, 0) = len(c.codes)
 """
 
 
+# ---------------------------------------------------------------- options of configurable products
+
+
+def choices(p: DataFrame, kept: DataFrame, labels: DataFrame) -> DataFrame:
+    """``product_id, code, title, values``: what a shopper chooses from on each
+    configurable product.  The values are those that the option lists and those
+    that the product's variants (``kept``) show, as labels, so that every
+    variant can be chosen."""
+    listed = (p.filter(F.col("type_id") == "configurable")
+              .select(F.col("id").alias("product_id"), F.explode("extension_attributes.configurable_product_options").alias("o"))
+              .filter(F.col("o.attribute_code").isNotNull())
+              .select("product_id", F.lower("o.attribute_code").alias("code"), F.coalesce("o.label", "o.attribute_code").alias("title"),
+                      F.explode_outer("o.values").alias("v")).withColumn("value", F.col("v.value_index").cast("string")))
+    shown = listed.join(labels, (listed.code == labels.o_code) & (listed.value == labels.o_value), "left").select(
+        "product_id", "code", "title", F.when(F.col("value").isNotNull(), resolve_label(
+            F.col("value"), F.col("o_label"), F.col("o_code").isNotNull())).alias("label"))
+    of_variants = kept.select(F.col("parent_id").alias("product_id"), F.explode("options").alias("o")).select(
+        "product_id", F.lower("o.code").alias("code"), F.lit(None).cast("string").alias("title"), F.col("o.label").alias("label"))
+    return (shown.unionByName(of_variants).groupBy("product_id", "code")
+            .agg(F.max("title").alias("title"), F.array_sort(F.collect_set("label")).alias("values"))
+            .filter(F.size("values") > 0))
+
+
+def configurable_options(spark: SparkSession, base: str) -> DataFrame:
+    """The options of each configurable product, with readable values that cover its variants."""
+    p = _products(spark, base, ["sku", "type_id", "custom_attributes", "extension_attributes"])
+    return choices(p, variants(spark, base, p), option_labels(spark, base)).select(
+        "product_id", F.col("code").alias("attribute_code"), "title", F.array_join("values", "|").alias("option_values"))
+
+
+CONFIGURABLE_OPTIONS_SQL = f"""
+WITH {LATEST_PRODUCTS_SQL}, {_LABELS_SQL},
+o AS (SELECT id, unnest(extension_attributes.configurable_product_options) AS o FROM lp WHERE type_id = 'configurable'),
+listed AS (SELECT id, lower(o.attribute_code) AS code, CAST(unnest(o.values).value_index AS VARCHAR) AS value FROM o),
+shown AS (
+  SELECT id, l.code, CASE WHEN ol.code IS NULL THEN l.value WHEN ol.label IS NULL THEN 'Option ' || l.value ELSE ol.label END AS label
+  FROM listed l LEFT JOIN ol ON ol.code = l.code AND ol.value = l.value WHERE l.value IS NOT NULL
+  UNION ALL
+  SELECT parent_id, lower(split_part(x, '=', 1)), substr(x, instr(x, '=') + 1)
+  FROM (SELECT parent_id, unnest(string_split(option_text, ';')) AS x FROM ({PRODUCT_VARIANTS_SQL}) WHERE option_text <> '')
+)
+SELECT s.id AS product_id, s.code AS attribute_code, t.title, string_agg(DISTINCT s.label, '|' ORDER BY s.label) AS option_values
+FROM shown s JOIN (SELECT id, lower(o.attribute_code) AS code, max(COALESCE(o.label, o.attribute_code)) AS title FROM o GROUP BY 1, 2) t
+  ON t.id = s.id AND t.code = s.code
+GROUP BY 1, 2, 3
+"""
+
+
 # ---------------------------------------------------------------- images, prices, text
 
 
@@ -480,6 +529,49 @@ UNION ALL SELECT id, 'name_too_long' FROM s WHERE length(name) > {NAME_MAX_LEN}
 """
 
 
+# ---------------------------------------------------------------- lookup by SKU
+
+# SKUs looked up by default.
+DEFAULT_LOOKUP_SKUS = (" GC-0050 ", "DUS-TOTE-00000002", "NO-SUCH-SKU", "GC-0050", "", None)
+# Distinct SKUs expected in one file of the lookup tables; sizes their Bloom filters.
+SKUS_PER_FILE = 1_000_000
+
+
+def write_sku_tables(spark: SparkSession, base: str, out: str) -> None:
+    """Write which products hold each trimmed SKU, in the source and on the target, with Bloom
+    filters, so that a lookup skips the parts of the tables without the SKUs it wants."""
+    source = _products(spark, base, ["sku", "type_id"]).select(strip("sku").alias("sku"), F.col("id").alias("source_id"), "type_id")
+    held = tables.target(spark, base, "dest_products", ["id", "variants"]).select("id", F.explode("variants.sku").alias("sku"))
+    for name, rows in (("source", source), ("target", unique_lookup(held, strip("sku"), "id", "sku", "target_id"))):
+        (rows.write.mode("errorifexists").option("parquet.bloom.filter.enabled#sku", "true")
+         .option("parquet.bloom.filter.expected.ndv#sku", str(SKUS_PER_FILE)).parquet(f"{out}/{name}"))
+
+
+def product_lookup(spark: SparkSession, base: str, skus=DEFAULT_LOOKUP_SKUS, sku_tables: str | None = None) -> DataFrame:
+    """The source products with each of ``skus`` and a target product that holds it.
+
+    SKUs are compared trimmed; null and blank ones are ignored.  A SKU without a source product
+    has one row.  ``sku_tables`` is a folder that ``write_sku_tables`` wrote; without one it is
+    written first.
+    """
+    if sku_tables is None:
+        sku_tables = run_folder(spark, "sku-tables")
+        write_sku_tables(spark, base, sku_tables)
+    given = spark.createDataFrame([(s,) for s in skus], "given string").select(strip("given").alias("sku")).filter("sku <> ''").distinct()
+    wanted = [s.strip() for s in skus if s and s.strip()]
+    source, held = (spark.read.parquet(f"{sku_tables}/{name}").filter(F.col("sku").isin(wanted)) for name in ("source", "target"))
+    return given.join(source, "sku", "left").join(held, "sku", "left").select("sku", "source_id", "type_id", "target_id")
+
+
+PRODUCT_LOOKUP_SQL = f"""
+WITH {LATEST_PRODUCTS_SQL},
+g AS (SELECT unnest({[s.strip() for s in dict.fromkeys(DEFAULT_LOOKUP_SKUS[:3])]}) AS sku),
+t AS (SELECT {strip_sql('sku')} AS sku, min(id) AS id FROM (SELECT id, unnest(variants).sku AS sku FROM dest_products) GROUP BY 1)
+SELECT g.sku, lp.id AS source_id, lp.type_id, t.id AS target_id
+FROM g LEFT JOIN lp ON {strip_sql('lp.sku')} = g.sku LEFT JOIN t ON t.sku = g.sku
+"""
+
+
 # ---------------------------------------------------------------- plan
 
 
@@ -570,29 +662,24 @@ WHERE len(list_filter(variants, lambda v: v.sku IN ({", ".join(repr(s) for s in
 # ---------------------------------------------------------------- full document
 
 
-def options_by_title(options: Column) -> Column:
-    """Variant options (code, label) as a map from option title to label; the first of equal titles holds."""
-    titled = F.transform(options, lambda o: F.struct(capitalize(o["code"]).alias("title"), o["label"].alias("label")))
+def options_by_title(options: Column, choices: Column) -> Column:
+    """Variant options (code, label) as a map from the title that the product
+    gives the option to the label; the first of equal titles holds."""
+    titled = F.transform(options, lambda o: F.struct(
+        F.get(F.filter(choices, lambda c: c["code"] == F.lower(o["code"])), 0)["title"].alias("title"), o["label"].alias("label")))
     return F.map_from_entries(F.filter(titled, lambda o, i: ~F.exists(
         F.slice(titled, F.lit(1), i), lambda before: before["title"] == o["title"])))
 
 
-def options_of_variants(variants: Column) -> Column:
-    """Array of (title, values) holding every option value that the variants have."""
-    entries = F.flatten(F.transform(variants, lambda v: F.map_entries(v["options"])))
-    titles = F.array_distinct(F.transform(entries, lambda e: e["key"]))
-    return F.transform(titles, lambda t: F.struct(t.alias("title"), F.array_distinct(
-        F.transform(F.filter(entries, lambda e: e["key"] == t), lambda e: e["value"])).alias("values")))
-
-
 def product_documents(spark: SparkSession, base: str, prefix: str = DEFAULT_META_PREFIX,
-                      category_map: DataFrame | None = None) -> DataFrame:
+                      category_map: DataFrame | None = None, run_time: str | None = None, batch_id: str | None = None) -> DataFrame:
     """Complete nested target product documents: title, handle, status,
     text, images and thumbnail, categories, options, variants with prices,
-    and metadata.  Configurable parents carry one variant per kept child, and
-    their options hold the variants' labels; other products, and parents
+    and metadata.  Configurable parents carry one variant per kept child and
+    the options of ``configurable_options``; other products, and parents
     without a usable child, carry one default variant.  ``category_map`` says where
-    categories are on the target (default: as the target has them now)."""
+    categories are on the target (default: as the target has them now).
+    ``run_time`` and ``batch_id`` are recorded in the metadata."""
     p = _products(spark, base, ["sku", "name", "type_id", "status", "price", "currency", "weight", "url_key",
                                 "description", "short_description", "custom_attributes", "media_gallery_entries",
                                 "category_ids", "extension_attributes", "created_at", "updated_at"])
@@ -600,11 +687,14 @@ def product_documents(spark: SparkSession, base: str, prefix: str = DEFAULT_META
     prices = p.select(F.col("id").alias("pid"), F.array(F.struct(
         currency_code(F.col("currency")).alias("currency_code"),
         money.price_to_minor_units(F.col("price"), currency_code(F.col("currency"))).alias("amount"))).alias("prices"),
-        "weight")
-    v = variants(spark, base, p).join(prices, F.col("child_id") == F.col("pid"))
+        "weight", F.coalesce(strip("name"), F.lit("Variant")).alias("variant_title"))
+    kept = variants(spark, base, p)
+    chosen = choices(p, kept, option_labels(spark, base)).groupBy(F.col("product_id").alias("chooser")).agg(
+        F.array_sort(F.collect_list(F.struct("code", "title", "values"))).alias("choices"))
+    v = kept.join(prices, F.col("child_id") == F.col("pid"))
     child_variants = v.groupBy("parent_id").agg(F.array_sort(F.collect_list(F.struct(
-        F.col("child_id").alias("source_id"), F.col("sku").alias("sku"), F.col("prices"), F.col("weight"),
-        options_by_title(F.col("options")).alias("options"))),
+        F.col("child_id").alias("source_id"), F.col("variant_title").alias("title"), F.col("sku").alias("sku"), F.col("prices"),
+        F.col("weight"), "options")),
         lambda a, b: F.when(a["source_id"] < b["source_id"], -1).when(a["source_id"] > b["source_id"], 1).otherwise(0))
         .alias("child_variants"))
     cats = product_category_ids(spark, base, p, category_map).groupBy("product_id").agg(
@@ -612,7 +702,8 @@ def product_documents(spark: SparkSession, base: str, prefix: str = DEFAULT_META
     desc, short = description_sources(F.col("custom_attributes"))
     images = image_list(F.col("media_gallery_entries"))
     default_variant = F.array(F.struct(
-        F.col("id").alias("source_id"), clean_sku(F.col("sku")).alias("sku"),
+        F.col("id").alias("source_id"), F.coalesce(strip("name"), F.lit("Default Variant")).alias("title"),
+        clean_sku(F.col("sku")).alias("sku"),
         F.array(F.struct(currency_code(F.col("currency")).alias("currency_code"),
                          money.price_to_minor_units(F.col("price"), currency_code(F.col("currency"))).alias("amount")))
         .alias("prices"),
@@ -620,12 +711,15 @@ def product_documents(spark: SparkSession, base: str, prefix: str = DEFAULT_META
         F.map_from_entries(F.transform(option_lists(F.col("custom_attributes")),
                                        lambda o: F.struct(o["title"], F.get(o["values"], 0)))).alias("options")))
     j = (kinds.join(child_variants, kinds.id == child_variants.parent_id, "left")
-         .join(cats, kinds.id == cats.product_id, "left"))
+         .join(cats, kinds.id == cats.product_id, "left").join(chosen, kinds.id == chosen.chooser, "left"))
+    none = F.array().cast(chosen.schema["choices"].dataType)
+    own_variants = F.transform("child_variants", lambda v: v.withField("options", options_by_title(v["options"], F.coalesce("choices", none))))
+    own = text_map({f"{prefix}{k}": c for k, c in {
+        "id": F.col("id"), "type": F.col("type_id"), "created_at": F.col("created_at"), "updated_at": F.col("updated_at")}.items()}
+        | {"migrated_at": F.lit(run_time), "migration_batch_id": F.lit(batch_id)})
     meta = F.map_concat(
-        # The product's own id and type take the place of attributes with those codes.
-        F.map_filter(F.map_from_entries(metadata_entries(F.col("custom_attributes"), prefix)),
-                     lambda k, _: ~k.isin(f"{prefix}id", f"{prefix}type")),
-        F.create_map(F.lit(f"{prefix}id"), F.col("id").cast("string"), F.lit(f"{prefix}type"), F.col("type_id")))
+        # The product's own id, type and times take the place of attributes with those codes.
+        F.map_filter(F.map_from_entries(metadata_entries(F.col("custom_attributes"), prefix)), lambda k, _: ~F.map_contains_key(own, k)), own)
     return j.select(
         F.col("id").alias("source_id"),
         F.col("name").alias("title"),
@@ -636,10 +730,10 @@ def product_documents(spark: SparkSession, base: str, prefix: str = DEFAULT_META
         F.get(images, 0)["url"].alias("thumbnail"),
         F.transform(images, lambda i: F.struct(i["url"], i["alt"], i["position"])).alias("images"),
         F.coalesce("categories", F.array()).alias("categories"),
-        F.when(F.col("child_variants").isNotNull(), options_of_variants(F.col("child_variants")))
+        F.when(F.col("child_variants").isNotNull(), F.transform(F.coalesce("choices", none), lambda c: F.struct(c["title"], c["values"])))
         .otherwise(F.transform(option_lists(F.col("custom_attributes")), lambda o: F.struct(o["title"], o["values"])))
         .alias("options"),
-        F.coalesce("child_variants", default_variant).alias("variants"),
+        F.coalesce(own_variants, default_variant).alias("variants"),
         F.col("kind").isin("bundle", "grouped").alias("needs_review"),
         meta.alias("metadata"),
     )

@@ -235,7 +235,7 @@ def write_failed(written: dict[str, DataFrame], out: str, batch_id: str,
     sinks.append_parquet(union_all(frames), f"{out}/quarantine", ["entity_type"])
 
 
-def write_run_extras(spark: SparkSession, base: str, written: dict[str, DataFrame], out: str) -> None:
+def write_run_extras(spark: SparkSession, base: str, written: dict[str, DataFrame], out: str, batch_id: str) -> None:
     """Target documents of created and updated categories and products,
     address counts per customer, product counts by kind, and compact
     payment metadata per order."""
@@ -246,7 +246,8 @@ def write_run_extras(spark: SparkSession, base: str, written: dict[str, DataFram
               .select(F.col("source_id").alias("_landed"), F.col("target_id").alias("_target")))
     category_map = match.first_of([categories.target_category_map(spark, base),
                                    planned_ids(written["category"], "category", "source_key", "target_id")], "source_key")
-    docs = products.product_documents(spark, base, category_map=category_map).join(landed, F.col("source_id") == F.col("_landed"))
+    docs = products.product_documents(spark, base, category_map=category_map, run_time=dt.datetime.now(dt.timezone.utc).isoformat(timespec="seconds"),
+                                      batch_id=batch_id).join(landed, F.col("source_id") == F.col("_landed"))
     docs = docs.withColumn("id", F.coalesce("_target", ids.target_id("product", F.col("source_id"))))
     sinks.write_parquet(docs.drop("_landed", "_target"), f"{out}/products/documents")
     sinks.write_parquet(customers.address_counts(written["address"]), f"{out}/reports/address_stats")
@@ -276,7 +277,7 @@ def run_all(spark: SparkSession, base: str, out: str, since=None) -> tuple[dict[
     write_id_maps(written, out, product_map_after(spark, base, written["product"]))
     write_failed(written, out, batch, failure_checks(spark, base))
     write_retry_schedule(spark, out, batch)
-    write_run_extras(spark, base, written, out)
+    write_run_extras(spark, base, written, out, batch)
     counts = plan_counts(written)
     amount = (written["order"].filter(F.col("action") == "create")
               .agg(F.coalesce(F.sum(money.or_zero(F.col("grand_total"))), F.lit(0)).cast("decimal(38,2)")
