@@ -7,7 +7,7 @@ Rows are appended partitioned by entity type; nothing is overwritten.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 QUARANTINE_SCHEMA = ("entity_type string, operation string, "
@@ -42,9 +42,9 @@ def to_quarantine(rows: DataFrame, entity_type: str, errors: Column, batch_id: s
     )
 
 
-def append_quarantine(df: DataFrame, path: str) -> None:
-    """Append quarantine rows, partitioned by entity type."""
-    df.write.mode("append").partitionBy("entity_type").parquet(path)
+def read_quarantine(spark: SparkSession, path: str) -> DataFrame:
+    """Quarantine rows written so far, none if nothing failed."""
+    return spark.read.schema(QUARANTINE_SCHEMA).parquet(path)
 
 
 def record_id(source_data: Column) -> Column:

@@ -109,12 +109,6 @@ def invoice_plan(spark: SparkSession, base: str, order_map: DataFrame | None = N
     )
 
 
-def invoice_sync(spark: SparkSession, base: str) -> DataFrame:
-    """Invoices of migrated orders: failed, skip (already on the target
-    order) or create, with small total drifts corrected."""
-    return invoice_plan(spark, base).select("entity_id", "target_order_id", "status", "amount", "corrected", "action")
-
-
 def _invoice_state_case_sql(col: str) -> str:
     whens = " ".join(f"WHEN {col} = '{k}' THEN '{v}'" for k, v in enums.INVOICE_STATE.items())
     return f"CASE {whens} ELSE '{enums.INVOICE_STATE_DEFAULT}' END"
@@ -358,12 +352,6 @@ def payment_documents(spark: SparkSession, base: str) -> DataFrame:
     return build_payment_documents(payment_plan(spark, base))
 
 
-def payment_sync(spark: SparkSession, base: str) -> DataFrame:
-    """Payments of migrated orders: skip when the transaction is already on
-    the target order, else create."""
-    return payment_plan(spark, base).select("entity_id", "target_order_id", "provider", "status", "currency", "action")
-
-
 _TARGET_PAYMENTS_SQL = """
 tmap AS (SELECT metadata['source_order_id'] AS k, min(id) AS tid FROM dest_orders
          WHERE metadata['source_order_id'] IS NOT NULL GROUP BY 1),

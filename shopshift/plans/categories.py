@@ -263,11 +263,6 @@ def category_plan(spark: SparkSession, base: str) -> DataFrame:
     )
 
 
-def category_sync(spark: SparkSession, base: str) -> DataFrame:
-    """Category plan rows."""
-    return category_plan(spark, base).select("source_id", "depth", "handle", "action", "target_id")
-
-
 CATEGORY_SYNC_SQL = f"""
 WITH RECURSIVE c AS (SELECT DISTINCT ON (id) * FROM catalog_categories),
 r(id, depth) AS (

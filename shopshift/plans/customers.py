@@ -20,8 +20,9 @@ from shopshift.functions.text import is_blank, strip, title_case, to_boolean
 from shopshift.operators import ids
 from shopshift.operators.match import as_text, first_of, unique_lookup
 from shopshift.operators.ordering import with_position
-from shopshift.operators.quarantine import errors_from_checks, to_quarantine
+from shopshift.operators.quarantine import errors_from_checks, read_quarantine, to_quarantine
 from shopshift.plans.orders import strip_sql
+from shopshift.session import run_folder
 from shopshift.sources import sinks, tables
 
 # Domain selected by default by the domain filter.
@@ -110,10 +111,12 @@ SELECT id AS source_id, COALESCE(v IN ('true', 'yes', '1', 'y', 'on') OR TRY_CAS
 """
 
 
-def deterministic_target_ids(spark: SparkSession, base: str) -> DataFrame:
-    """The id each source customer gets on the target, the same on every run."""
-    c = tables.read_table(spark, base, "shop_customers", ["id"]).distinct()
-    return c.select(F.col("id").alias("source_id"), ids.target_id("customer", F.col("id")).alias("target_id"))
+def deterministic_target_ids(spark: SparkSession, base: str, out: str | None = None) -> DataFrame:
+    """The id each source customer gets on the target, the same on every run,
+    written as an id map to ``out/id_maps``."""
+    c = tables.read_table(spark, base, "shop_customers", [F.col("id").alias("source_id")]).distinct()
+    id_map = c.select(F.lit("customer").alias("entity"), "source_id", ids.target_id("customer", F.col("source_id")).alias("target_id"))
+    return sinks.write_parquet(id_map, f"{out or run_folder(spark, 'customer-ids')}/id_maps").select("source_id", "target_id")
 
 
 DETERMINISTIC_TARGET_IDS_SQL = """
@@ -169,12 +172,35 @@ def customer_check_list(c: DataFrame) -> Column:
     ))
 
 
-def customer_validation(spark: SparkSession, base: str) -> DataFrame:
+def customer_checks(spark: SparkSession, base: str) -> DataFrame:
     """One row per customer and failed check."""
     c = _customers(spark, base)
     return c.select(F.col("id").alias("source_id"), F.explode(customer_check_list(c)).alias("check"))
 
 
+def quarantine_by_checks(rows: DataFrame, entity: str, checks: Column, out: str) -> DataFrame:
+    """Append the rows that fail a check to ``out/quarantine`` with their
+    failed checks, and return those quarantined rows."""
+    failed = rows.withColumn("_checks", checks).filter(F.size("_checks") > 0)
+    held = to_quarantine(failed, entity, errors_from_checks(F.col("_checks")), out.rsplit("/", 1)[-1], operation="validate",
+                         record_cols=rows.columns)
+    sinks.append_parquet(held, f"{out}/quarantine", ["entity_type"])
+    return read_quarantine(rows.sparkSession, f"{out}/quarantine")
+
+
+def failed_checks(held: DataFrame, key: str, name: str) -> DataFrame:
+    """One row per quarantined record and failed check."""
+    return held.select(F.get_json_object("source_data", f"$.{key}").cast("bigint").alias(name), F.explode("errors.field").alias("check"))
+
+
+def customer_validation(spark: SparkSession, base: str, out: str | None = None) -> DataFrame:
+    """Quarantine the customers with a failed check, and return one row per
+    customer and failed check."""
+    c = _customers(spark, base)
+    held = quarantine_by_checks(c, "customer", customer_check_list(c), out or run_folder(spark, "customer-validation"))
+    return failed_checks(held, "id", "source_id")
+
+
 _CUSTOMER_CHECKS_SQL = f"""
 c AS (SELECT DISTINCT ON (id) * FROM shop_customers),
 ph AS (SELECT *, CASE WHEN telephone <> '' THEN telephone ELSE phone END AS p FROM c),
@@ -230,9 +256,11 @@ def split_customers(c: DataFrame) -> DataFrame:
     return c.withColumn("route", route).withColumn("errors", F.array_join(F.array_sort(checks), ","))
 
 
-def customer_split(spark: SparkSession, base: str) -> DataFrame:
-    """Each customer either on to mapping or to quarantine, with reasons."""
-    return split_customers(_customers(spark, base)).select(F.col("id").alias("source_id"), "route", "errors")
+def customer_split(spark: SparkSession, base: str, out: str | None = None) -> DataFrame:
+    """Each customer either on to mapping or to quarantine, with reasons;
+    both parts are written (``write_customer_split``)."""
+    out = out or run_folder(spark, "customer-split")
+    return write_customer_split(spark, base, out, out.rsplit("/", 1)[-1]).select(F.col("id").alias("source_id"), "route", "errors")
 
 
 def write_customer_split(spark: SparkSession, base: str, out: str, batch_id: str) -> DataFrame:
@@ -317,11 +345,6 @@ def customer_subset_sync(spark: SparkSession, base: str, customer_ids: list[int]
         "source_id", "email", "action", "target_id")
 
 
-def customer_sync(spark: SparkSession, base: str) -> DataFrame:
-    """Customer plan: skipped, failed, update or create."""
-    return customer_plan(spark, base).select("source_id", "email", "action", "target_id")
-
-
 CUSTOMER_PLAN_SQL = f"""
 c AS (SELECT DISTINCT ON (id) id, lower({strip_sql('email')}) AS email, {strip_sql('firstname')} AS fn,
         {strip_sql('lastname')} AS ln FROM shop_customers),
@@ -363,11 +386,12 @@ def apply_customer_plan(plan: DataFrame, target: DataFrame) -> DataFrame:
     return updated.unionByName(created, allowMissingColumns=True)
 
 
-def customer_upsert_apply(spark: SparkSession, base: str) -> DataFrame:
-    """The target customer table after applying the customer plan."""
-    plan = customer_plan(spark, base)
-    target = tables.target(spark, base, "dest_customers", ["id", "email", *UPDATE_FIELDS])
-    return apply_customer_plan(plan, target).select("id", "email", "first_name", "last_name", "phone")
+def customer_upsert_apply(spark: SparkSession, base: str, out: str | None = None) -> DataFrame:
+    """Write the target customers as they are after the customer plan to a new
+    table, and return them."""
+    after = apply_customer_plan(customer_plan(spark, base), tables.target(spark, base, "dest_customers"))
+    path = tables.table_path(out or run_folder(spark, "customers"), "dest_customers")
+    return sinks.write_parquet(after, path).select("id", "email", "first_name", "last_name", "phone")
 
 
 CUSTOMER_UPSERT_APPLY_SQL = f"""
@@ -386,12 +410,6 @@ FROM plan p JOIN mapped m ON m.source_id = p.source_id WHERE p.action = 'create'
 """
 
 
-def write_customer_table(result: DataFrame, path: str) -> None:
-    """Write the new target customer table to a new location (the previous
-    version is never overwritten in place)."""
-    result.write.mode("errorifexists").parquet(path)
-
-
 # ---------------------------------------------------------------- allow list
 
 
@@ -539,10 +557,16 @@ def address_check_list() -> Column:
     ))
 
 
-def address_validation(spark: SparkSession, base: str) -> DataFrame:
+def address_checks(spark: SparkSession, base: str) -> DataFrame:
     """One row per address and failed check."""
-    a = addresses(spark, base)
-    return a.select("address_id", F.explode(address_check_list()).alias("check"))
+    return addresses(spark, base).select("address_id", F.explode(address_check_list()).alias("check"))
+
+
+def address_validation(spark: SparkSession, base: str, out: str | None = None) -> DataFrame:
+    """Quarantine the addresses with a failed check, and return one row per
+    address and failed check."""
+    held = quarantine_by_checks(addresses(spark, base), "address", address_check_list(), out or run_folder(spark, "address-validation"))
+    return failed_checks(held, "address_id", "address_id")
 
 
 def _postcode_case_sql(pc: str, cu: str) -> str:
@@ -673,11 +697,6 @@ def address_upsert_apply(spark: SparkSession, base: str) -> DataFrame:
         "a.country_code", F.col("a.metadata").getItem("source_address_id").alias("source_address_id"))
 
 
-def address_sync(spark: SparkSession, base: str) -> DataFrame:
-    """Address plan rows."""
-    return address_plan(spark, base).select("address_id", "owner_id", "action", "target_id")
-
-
 TARGET_EMAILS_SQL = f"""
 tc AS (SELECT lower({strip_sql('email')}) AS k, min(id) AS tid FROM dest_customers WHERE email IS NOT NULL GROUP BY 1),"""
 
@@ -716,7 +735,7 @@ SELECT address_id, owner_id, action, CASE WHEN action = 'update' THEN match END
 
 def address_stats(spark: SparkSession, base: str) -> DataFrame:
     """Planned address actions per owner plus a total row (owner null)."""
-    return address_counts(address_sync(spark, base))
+    return address_counts(address_plan(spark, base))
 
 
 def address_counts(plan: DataFrame) -> DataFrame:

@@ -3,12 +3,15 @@
 from __future__ import annotations
 
 import datetime as dt
+import uuid
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from shopshift.operators.quarantine import append_quarantine, record_id, record_map
-from shopshift.sources import tables
+from shopshift.operators.quarantine import record_id, record_map
+from shopshift.session import run_folder
+from shopshift.sources import sinks, tables
 
 # Attempts after which a dead-letter row becomes a final failure.
 MAX_ATTEMPTS = 3
@@ -60,9 +63,50 @@ def replay(dl: DataFrame) -> DataFrame:
             .withColumn("succeeded", record_id(F.col("source_data")).isNotNull()))
 
 
-def quarantine_replay(spark: SparkSession, base: str) -> DataFrame:
-    """Per entity type: retryable rows, how many now parse, and the rest."""
-    r = replay(_dead_letters(spark, base, ["entity_type", "source_data", "final_failure"]))
+# One line per replay that is complete; what is not named here does not count.
+REPLAY_LOG = "batch_id string, at timestamp, quarantine string, archive string"
+
+
+def replay_log(spark: SparkSession, store: str) -> DataFrame:
+    """The complete replays of a store, none if it has none yet."""
+    try:
+        return spark.read.schema(REPLAY_LOG).json(f"{store}/replays")
+    except AnalysisException:
+        return spark.createDataFrame([], REPLAY_LOG)
+
+
+def quarantined(spark: SparkSession, base: str, store: str) -> DataFrame:
+    """The dead-letter rows after all replays of ``store``."""
+    newest = replay_log(spark, store).agg(F.max_by("quarantine", "at").alias("path")).first()["path"]
+    return spark.read.parquet(newest) if newest else _dead_letters(spark, base)
+
+
+def run_replay(spark: SparkSession, base: str, store: str, batch_id: str) -> DataFrame:
+    """Move the retryable rows of the quarantine to the archive, and put those
+    that fail again back with one more attempt; return the archived rows.
+
+    Archive and new quarantine are written to new folders, and count only once
+    a line in the log names both.  So a replay that stops halfway changes
+    nothing and can be started again, and a ``batch_id`` is replayed only once.
+    """
+    done = replay_log(spark, store).filter(F.col("batch_id") == batch_id).select("archive").first()
+    if done:
+        return spark.read.parquet(done["archive"])
+    folder = f"{store}/tables/{uuid.uuid4().hex}"
+    held = quarantined(spark, base, store)
+    archive = sinks.write_parquet(replay(held), f"{folder}/archive")
+    again = (archive.filter(~F.col("succeeded")).drop("succeeded").withColumn("attempts", F.col("attempts") + 1)
+             .withColumn("final_failure", F.col("attempts") >= MAX_ATTEMPTS))
+    sinks.write_parquet(held.filter("final_failure").unionByName(again), f"{folder}/quarantine")
+    line = spark.createDataFrame([(batch_id, dt.datetime.now(), f"{folder}/quarantine", f"{folder}/archive")], REPLAY_LOG)
+    sinks.append_json(line, f"{store}/replays")
+    return archive
+
+
+def quarantine_replay(spark: SparkSession, base: str, store: str | None = None, batch_id: str = "first") -> DataFrame:
+    """Replay the retryable rows, and return per entity type how many there
+    were, how many now parse, and the rest."""
+    r = run_replay(spark, base, store or run_folder(spark, "quarantine"), batch_id)
     return r.groupBy("entity_type").agg(
         F.count(F.lit(1)).alias("processed"),
         F.count_if("succeeded").alias("succeeded"),
@@ -82,25 +126,13 @@ FROM r GROUP BY entity_type
 """
 
 
-def run_replay(spark: SparkSession, base: str, archive_path: str, quarantine_path: str) -> DataFrame:
-    """Replay retryable rows: append every processed row to the archive and
-    the rows that fail again, with one more attempt, to the quarantine."""
-    dl = _dead_letters(spark, base)
-    r = replay(dl).cache()
-    r.drop("succeeded").write.mode("append").partitionBy("entity_type").parquet(archive_path)
-    again = (r.filter(~F.col("succeeded")).drop("succeeded")
-             .withColumn("attempts", F.col("attempts") + 1)
-             .withColumn("final_failure", F.col("attempts") >= MAX_ATTEMPTS))
-    append_quarantine(again, quarantine_path)
-    return r.groupBy("entity_type").agg(F.count(F.lit(1)).alias("processed"),
-                                        F.count_if("succeeded").alias("succeeded"))
-
-
 def retention_purge(spark: SparkSession, base: str, days: int = DEFAULT_RETENTION_DAYS,
-                    now: dt.datetime = DEFAULT_NOW) -> DataFrame:
-    """Kept and purged dead-letter rows per entity type."""
-    dl = _dead_letters(spark, base, ["entity_type", "dlq_timestamp"])
+                    now: dt.datetime = DEFAULT_NOW, out: str | None = None) -> DataFrame:
+    """Write the rows inside the retention window to ``out/dead_letters``, and
+    return kept and purged rows per entity type."""
+    dl = _dead_letters(spark, base)
     keep = F.col("dlq_timestamp") >= F.lit(now) - F.make_dt_interval(days=F.lit(days))
+    sinks.write_parquet(dl.filter(keep), f"{out or run_folder(spark, 'retention')}/dead_letters", ["entity_type"])
     return dl.groupBy("entity_type").agg(F.count_if(keep).alias("kept"), F.count_if(~keep).alias("purged"))
 
 
@@ -112,14 +144,6 @@ FROM dead_letters GROUP BY entity_type
 """
 
 
-def write_retained(spark: SparkSession, base: str, out_path: str, days: int = DEFAULT_RETENTION_DAYS,
-                   now: dt.datetime = DEFAULT_NOW) -> None:
-    """Write the rows inside the retention window to a new location."""
-    dl = _dead_letters(spark, base)
-    keep = F.col("dlq_timestamp") >= F.lit(now) - F.make_dt_interval(days=F.lit(days))
-    dl.filter(keep).write.mode("errorifexists").partitionBy("entity_type").parquet(out_path)
-
-
 def quarantine_flat(dl: DataFrame, keys: list[str]) -> DataFrame:
     """Fixed columns plus ``src_<key>`` per stored record key."""
     rec = record_map(F.col("source_data"))
@@ -140,15 +164,20 @@ def record_keys(dl: DataFrame) -> list[str]:
     return [r["k"] for r in keys.collect()]
 
 
-def quarantine_csv_export(spark: SparkSession, base: str) -> DataFrame:
-    """Dead-letter rows flattened to fixed columns plus one column per key of
-    the stored source records (the union of keys over all rows)."""
-    dl = _dead_letters(spark, base)
-    return quarantine_flat(dl, record_keys(dl))
+# Quotes inside a value are doubled; times keep their microseconds and texts their outer white space.
+CSV_FORMAT = {"header": True, "escape": '"', "timestampFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX",
+              "ignoreLeadingWhiteSpace": False, "ignoreTrailingWhiteSpace": False}
 
 
-def write_quarantine_csv(df: DataFrame, path: str) -> None:
-    df.write.mode("errorifexists").option("header", True).csv(path)
+def quarantine_csv_export(spark: SparkSession, base: str, out: str | None = None) -> DataFrame:
+    """Dead-letter rows as CSV files with a header in ``out/csv``: fixed
+    columns plus one column per key of the stored source records (the union of
+    keys over all rows).  Returns the rows as the files hold them."""
+    dl = _dead_letters(spark, base)
+    path = f"{out or run_folder(spark, 'quarantine-export')}/csv"
+    flat = quarantine_flat(dl, record_keys(dl))
+    flat.write.mode("errorifexists").options(**CSV_FORMAT).csv(path)
+    return spark.read.schema(flat.schema).options(multiLine=True, **CSV_FORMAT).csv(path)
 
 
 def first_errors(spark: SparkSession, base: str) -> DataFrame:
@@ -205,12 +234,11 @@ def quarantine_records(dl: DataFrame, entity_type: str | None = None) -> DataFra
     )
 
 
-def quarantine_json_export(spark: SparkSession, base: str, entity_type: str | None = None) -> DataFrame:
-    """Every dead-letter row (or those of one entity type) as an export
-    record; ``write_quarantine_json`` writes them as JSON per entity type."""
-    return quarantine_records(_dead_letters(spark, base), entity_type)
-
-
-def write_quarantine_json(records: DataFrame, path: str) -> None:
+def quarantine_json_export(spark: SparkSession, base: str, entity_type: str | None = None, out: str | None = None) -> DataFrame:
+    """Every dead-letter row (or those of one entity type) as an export record,
+    written as JSON lines per entity type to ``out/json``.  Returns the records
+    as the files hold them."""
+    records = quarantine_records(_dead_letters(spark, base), entity_type)
+    path = f"{out or run_folder(spark, 'quarantine-export')}/json"
     records.write.mode("errorifexists").partitionBy("entity_type").json(path)
-
+    return spark.read.schema(records.schema).json(path).select(*records.columns)

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from shopshift.operators import ids
 from shopshift.operators.match import as_text, unique_lookup
 from shopshift.operators.stats import union_all
-from shopshift.plans import customers, order_documents, orders, products, run
+from shopshift.plans import categories, customers, order_documents, orders, products, run
 from shopshift.plans.categories import CATALOG_ROOT
 from shopshift.session import run_folder
 from shopshift.sources import sinks, tables
@@ -83,3 +83,39 @@ def resumed_order_load(spark: SparkSession, base: str, out: str | None = None) -
     shops = tables.with_empty_target(spark, base, f"{out}/empty")
     save_id_maps(spark, shops, f"{out}/first")
     return order_load(spark, shops, f"{out}/first/id_maps", f"{out}/second")
+
+
+_EMPTY_SQL = ", ".join(f"{t} AS (SELECT * FROM main.{t} WHERE false)" for t in tables.TARGET_TABLES)
+
+# What the customer, product and order plans create on an empty target.
+_CREATED_SQL = f"""
+{_EMPTY_SQL},
+cu AS (SELECT source_id AS id FROM ({customers.CUSTOMER_SYNC_SQL}) WHERE action = 'create'),
+new_products AS (SELECT source_id AS id FROM ({products.PRODUCT_SYNC_SQL}) WHERE action = 'create'),
+pr AS (SELECT id FROM new_products UNION SELECT child_id FROM ({products.PRODUCT_VARIANTS_SQL}) WHERE parent_id IN (SELECT id FROM new_products)),
+{orders.LATEST_ORDERS_SQL},
+o AS (SELECT * FROM latest_orders WHERE entity_id IN (SELECT entity_id FROM ({orders.order_sync_sql(None)}) WHERE action = 'create'))"""
+
+EMPTY_TARGET_LOAD_SQL = f"""
+WITH {_CREATED_SQL}, {products.LATEST_PRODUCTS_SQL},
+ca AS (SELECT source_id AS id FROM ({categories.CATEGORY_SYNC_SQL}) WHERE action = 'create'),
+refs AS (
+  SELECT 'category_parent' AS link, parent_id IN (SELECT id FROM ca) AS there FROM (SELECT DISTINCT id, parent_id FROM catalog_categories)
+    WHERE id IN (SELECT id FROM ca) AND parent_id <> {CATALOG_ROOT}
+  UNION ALL SELECT 'product_category', c IN (SELECT id FROM ca) FROM (
+    SELECT DISTINCT id, unnest(COALESCE(category_ids, list_transform(extension_attributes.category_links, lambda l: l.category_id))) AS c FROM lp
+    WHERE id IN (SELECT id FROM new_products)) WHERE c IS NOT NULL
+  UNION ALL SELECT 'order_customer', customer_id IN (SELECT id FROM cu) FROM o WHERE customer_id IS NOT NULL
+  UNION ALL SELECT 'order_line', p IN (SELECT id FROM pr) FROM (SELECT unnest(items).product_id AS p FROM o) WHERE p IS NOT NULL
+  UNION ALL SELECT 'invoice_order', order_id IN (SELECT entity_id FROM o) FROM (SELECT DISTINCT entity_id, order_id FROM shop_invoices)
+  UNION ALL SELECT 'payment_order', order_id IN (SELECT entity_id FROM o) FROM (SELECT DISTINCT entity_id, order_id FROM shop_payments)
+)
+SELECT link, count(*) AS "references", count(*) FILTER (WHERE there) AS linked, count(*) FILTER (WHERE NOT there) AS missing FROM refs GROUP BY link
+"""
+
+RESUMED_ORDER_LOAD_SQL = f"""
+WITH {_CREATED_SQL}
+SELECT entity_id, CASE WHEN customer_id IN (SELECT id FROM cu) THEN 'cus_' || sha256('customer:' || CAST(customer_id AS VARCHAR)) END AS customer_id,
+  len(items) AS lines, (SELECT count(*) FROM (SELECT unnest(o.items).product_id AS p) WHERE p IN (SELECT id FROM pr)) AS linked_lines
+FROM o
+"""

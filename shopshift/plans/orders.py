@@ -690,12 +690,6 @@ def order_plan(spark: SparkSession, base: str, since=DEFAULT_SINCE) -> DataFrame
     return plan_orders(o, target, since)
 
 
-def order_sync(spark: SparkSession, base: str, since=DEFAULT_SINCE) -> DataFrame:
-    """Changed orders since ``since``: failed, skip (already on the target)
-    or create, with the target status."""
-    return order_plan(spark, base, since).select("entity_id", "increment_id", "target_status", "action")
-
-
 def order_sync_sql(since: str | None = DEFAULT_SINCE) -> str:
     """Reference SQL of the order plan from ``since`` on (``None``: all orders)."""
     bound = "" if since is None else f"updated_at >= TIMESTAMPTZ '{since}+00' AND "

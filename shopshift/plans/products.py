@@ -602,9 +602,9 @@ def product_plan(spark: SparkSession, base: str) -> DataFrame:
                     "url_key", "created_at", "updated_at")
 
 
-def product_sync(spark: SparkSession, base: str) -> DataFrame:
-    """Product plan rows."""
-    return product_plan(spark, base).select("source_id", "sku", "type_id", "variant_count", "action", "target_id")
+def plan_stats(plan: DataFrame) -> DataFrame:
+    """Planned products per kind and action, with the variants that they bring."""
+    return plan.groupBy("kind", "action").agg(F.count(F.lit(1)).alias("products"), F.sum("variant_count").alias("variants"))
 
 
 PRODUCT_SYNC_SQL = f"""

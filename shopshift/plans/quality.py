@@ -35,7 +35,7 @@ def validation_summary(spark: SparkSession, base: str) -> DataFrame:
     failed (id, check) pairs, the check most ids fail, and whether any
     failed."""
     cust = summarise("customer", tables.customers(spark, base, ["id"]),
-                     customers.customer_validation(spark, base), "source_id")
+                     customers.customer_checks(spark, base), "source_id")
     prod = summarise("product", tables.products(spark, base, ["id"]),
                      products.product_validation(spark, base), "product_id")
     return union_all([cust, prod])

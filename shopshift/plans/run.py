@@ -13,7 +13,7 @@ from __future__ import annotations
 
 import datetime as dt
 import uuid
-from collections.abc import Callable
+from collections.abc import Callable, Iterable
 from decimal import Decimal
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -22,7 +22,7 @@ from pyspark.sql import functions as F
 from shopshift.functions import money
 from shopshift.operators import ids, match
 from shopshift.operators.broadcast import bounded_broadcast
-from shopshift.operators.quarantine import error, errors_from_checks, to_quarantine
+from shopshift.operators.quarantine import error, errors_from_checks, read_quarantine, to_quarantine
 from shopshift.operators.stats import action_counts, success_rate, union_all
 from shopshift.plans import billing, categories, customers, deadletters, order_documents, orders, products
 from shopshift.session import run_folder
@@ -167,7 +167,7 @@ def write_order_outputs(spark: SparkSession, base: str, plan: DataFrame, out: st
 
 def write_retry_schedule(spark: SparkSession, out: str, batch_id: str) -> DataFrame:
     """When each dead-letter row of this run is retried (or marked final)."""
-    q = spark.read.parquet(f"{out}/quarantine").filter(F.col("batch_id") == batch_id)
+    q = read_quarantine(spark, f"{out}/quarantine").filter(F.col("batch_id") == batch_id)
     return sinks.write_parquet(
         deadletters.schedule(q).select("entity_type", "batch_id", "attempts", "decision", "new_attempts", "retry_at",
                                        "source_data"),
@@ -197,19 +197,17 @@ SINGLE_REASON = {
 }
 
 
-def failure_checks(spark: SparkSession, base: str) -> dict[str, DataFrame]:
-    """Per entity with a validation job: ``_key`` (source id as text) ->
+def failure_checks(spark: SparkSession, base: str, entities: Iterable[str]) -> dict[str, DataFrame]:
+    """Per entity out of ``entities`` with a validation job: ``_key`` (source id as text) ->
     ``_failed``, the sorted names of the checks the row fails (at most a
     handful per row)."""
     def grouped(df: DataFrame, key: str) -> DataFrame:
         return df.groupBy(F.col(key).cast("string").alias("_key")).agg(
             F.array_sort(F.collect_set("check")).alias("_failed"))
 
-    return {
-        "customer": grouped(customers.customer_validation(spark, base), "source_id"),
-        "address": grouped(customers.address_validation(spark, base), "address_id"),
-        "product": grouped(products.product_validation(spark, base), "product_id"),
-    }
+    jobs = {"customer": (customers.customer_checks, "source_id"), "address": (customers.address_checks, "address_id"),
+            "product": (products.product_validation, "product_id")}
+    return {e: grouped(job(spark, base), key) for e, (job, key) in jobs.items() if e in entities}
 
 
 def write_failed(written: dict[str, DataFrame], out: str, batch_id: str,
@@ -232,30 +230,37 @@ def write_failed(written: dict[str, DataFrame], out: str, batch_id: str,
         else:
             err = generic
         frames.append(to_quarantine(failed, e, err, batch_id, operation="create", record_cols=record))
-    sinks.append_parquet(union_all(frames), f"{out}/quarantine", ["entity_type"])
-
-
-def write_run_extras(spark: SparkSession, base: str, written: dict[str, DataFrame], out: str, batch_id: str) -> None:
-    """Target documents of created and updated categories and products,
-    address counts per customer, product counts by kind, and compact
-    payment metadata per order."""
-    seo = tables.categories(spark, base, ["meta_title", "meta_description", "meta_keywords"])
-    sinks.write_parquet(categories.build_category_documents(written["category"], seo),
-                        f"{out}/categories/documents")
-    landed = (written["product"].filter(F.col("action").isin("create", "update"))
-              .select(F.col("source_id").alias("_landed"), F.col("target_id").alias("_target")))
-    category_map = match.first_of([categories.target_category_map(spark, base),
-                                   planned_ids(written["category"], "category", "source_key", "target_id")], "source_key")
-    docs = products.product_documents(spark, base, category_map=category_map, run_time=dt.datetime.now(dt.timezone.utc).isoformat(timespec="seconds"),
-                                      batch_id=batch_id).join(landed, F.col("source_id") == F.col("_landed"))
-    docs = docs.withColumn("id", F.coalesce("_target", ids.target_id("product", F.col("source_id"))))
-    sinks.write_parquet(docs.drop("_landed", "_target"), f"{out}/products/documents")
-    sinks.write_parquet(customers.address_counts(written["address"]), f"{out}/reports/address_stats")
-    sinks.write_parquet(products.product_stats(spark, base), f"{out}/reports/product_stats")
-    sinks.write_parquet(billing.payment_metadata(written["payment"]), f"{out}/orders/payment_metadata")
-    product_ids = product_map_after(spark, base, written["product"]).select("source_key", F.col("target_product_id").alias("product_id"))
-    sinks.write_parquet(billing.build_invoice_documents(written["invoice"], product_ids), f"{out}/invoices/documents")
-    sinks.write_parquet(billing.build_payment_documents(written["payment"]), f"{out}/payments/documents")
+    if frames:
+        sinks.append_parquet(union_all(frames), f"{out}/quarantine", ["entity_type"])
+
+
+def write_entity_outputs(spark: SparkSession, base: str, written: dict[str, DataFrame], out: str, batch_id: str) -> None:
+    """What belongs to each written plan besides its rows: target documents of
+    created and updated rows, counts of products by kind and of addresses per
+    customer, and compact payment metadata per order.  Documents refer to what
+    the target has and to what the other written plans put there."""
+    now = dt.datetime.now(dt.timezone.utc).isoformat(timespec="seconds")
+    if "category" in written:
+        seo = tables.categories(spark, base, ["meta_title", "meta_description", "meta_keywords"])
+        sinks.write_parquet(categories.build_category_documents(written["category"], seo), f"{out}/categories/documents")
+    if "product" in written:
+        category_map = categories.target_category_map(spark, base)
+        if "category" in written:
+            category_map = match.first_of([category_map, planned_ids(written["category"], "category", "source_key", "target_id")], "source_key")
+        landed = (written["product"].filter(F.col("action").isin("create", "update"))
+                  .select(F.col("source_id").alias("_landed"), F.coalesce("target_id", ids.target_id("product", F.col("source_id"))).alias("id")))
+        docs = products.product_documents(spark, base, category_map=category_map, run_time=now, batch_id=batch_id)
+        sinks.write_parquet(docs.join(landed, F.col("source_id") == F.col("_landed")).drop("_landed"), f"{out}/products/documents")
+        sinks.write_parquet(products.plan_stats(written["product"]), f"{out}/reports/product_stats")
+    if "address" in written:
+        sinks.write_parquet(customers.address_counts(written["address"]), f"{out}/reports/address_stats")
+    if "invoice" in written:
+        product_ids = (product_map_after(spark, base, written["product"]).select("source_key", F.col("target_product_id").alias("product_id"))
+                       if "product" in written else billing.target_product_ids(spark, base))
+        sinks.write_parquet(billing.build_invoice_documents(written["invoice"], product_ids), f"{out}/invoices/documents")
+    if "payment" in written:
+        sinks.write_parquet(billing.payment_metadata(written["payment"]), f"{out}/orders/payment_metadata")
+        sinks.write_parquet(billing.build_payment_documents(written["payment"]), f"{out}/payments/documents")
 
 
 def migrate_all(spark: SparkSession, base: str, out: str | None = None, since=None) -> DataFrame:
@@ -275,19 +280,22 @@ def run_all(spark: SparkSession, base: str, out: str, since=None) -> tuple[dict[
     batch = run_id()
     written = write_run(spark, base, since, out, batch)
     write_id_maps(written, out, product_map_after(spark, base, written["product"]))
-    write_failed(written, out, batch, failure_checks(spark, base))
+    write_failed(written, out, batch, failure_checks(spark, base, written))
     write_retry_schedule(spark, out, batch)
-    write_run_extras(spark, base, written, out, batch)
+    write_entity_outputs(spark, base, written, out, batch)
     counts = plan_counts(written)
-    amount = (written["order"].filter(F.col("action") == "create")
-              .agg(F.coalesce(F.sum(money.or_zero(F.col("grand_total"))), F.lit(0)).cast("decimal(38,2)")
-                   .alias("amount_migrated")))
-    report = (counts.unionByName(total_counts(counts)).crossJoin(bounded_broadcast(amount, 1))
+    report = (counts.unionByName(total_counts(counts)).crossJoin(amount_migrated(written["order"]))
               .withColumn("amount_migrated", F.when(F.col("entity") == "order", F.col("amount_migrated")))
               .withColumn("batch_id", F.lit(batch)))
     return written, sinks.write_json_report(report, f"{out}/report")
 
 
+def amount_migrated(order_plan: DataFrame) -> DataFrame:
+    """One row: the value of the orders that a plan creates."""
+    total = F.coalesce(F.sum(money.or_zero(F.col("grand_total"))), F.lit(0)).cast("decimal(38,2)")
+    return bounded_broadcast(order_plan.filter(F.col("action") == "create").agg(total.alias("amount_migrated")), 1)
+
+
 # Report row over all entities.
 TOTAL = "total"
 
@@ -485,7 +493,7 @@ tc AS (SELECT k, min(tid) AS tid FROM (
   SELECT lower({orders.strip_sql('email')}) AS k, id AS tid FROM dest_customers WHERE email IS NOT NULL
   UNION ALL SELECT email, 'created' FROM plan WHERE action = 'create') GROUP BY k),""")
 
-_PLAN_SQL = {
+PLAN_SQL = {
     "category": categories.CATEGORY_SYNC_SQL,
     "product": products.PRODUCT_SYNC_SQL,
     "customer": customers.CUSTOMER_SYNC_SQL,
@@ -496,7 +504,7 @@ _PLAN_SQL = {
 }
 
 # Per-entity counts of a run over all orders.
-MIGRATE_ALL_SQL = "\nUNION ALL\n".join(_counts_sql(e, _PLAN_SQL[e]) for e in ENTITY_ORDER)
+MIGRATE_ALL_SQL = "\nUNION ALL\n".join(_counts_sql(e, PLAN_SQL[e]) for e in ENTITY_ORDER)
 
 DRY_RUN_SQL = MIGRATE_ALL_SQL
 
@@ -539,7 +547,7 @@ WHERE EXISTS (SELECT 1 FROM oplan WHERE action IN ('create', 'skip'))
 
 
 MAPPED_COUNT_SQL = "\nUNION ALL\n".join(
-    f"SELECT '{e}' AS entity, count(*) AS mapped FROM ({_PLAN_SQL[e]}) p WHERE action IN ('create', 'update', 'skip') "
+    f"SELECT '{e}' AS entity, count(*) AS mapped FROM ({PLAN_SQL[e]}) p WHERE action IN ('create', 'update', 'skip') "
     f"HAVING count(*) > 0"
     for e in ENTITY_ORDER)
 

@@ -16,7 +16,7 @@ from shopshift.functions import enums
 from shopshift.functions.text import clean_sku, html_to_lines, is_blank, slugify, strip
 from shopshift.operators import ids
 from shopshift.operators.match import as_text, text_map
-from shopshift.plans import billing, categories, order_documents, products, run
+from shopshift.plans import billing, categories, customers, order_documents, orders, products, run
 from shopshift.plans.categories import CATALOG_ROOT, descendants, handle_source
 from shopshift.session import ensure_checkpoint_dir, run_folder
 from shopshift.sources import sinks, tables
@@ -220,3 +220,28 @@ def order_upsert_apply(spark: SparkSession, base: str, out: str | None = None, b
     return sinks.write_parquet(after, tables.table_path(out, "dest_orders")).select(
         "id", "status", "customer_id", "total", F.size("invoices").cast("bigint").alias("invoices"), F.size("payments").cast("bigint").alias("payments"),
         F.aggregate("invoices", zero, lambda total, i: (total + F.coalesce(i["amount"], zero)).cast("decimal(38,2)")).alias("invoiced"))
+
+
+# Orders of the target and those that a run over all orders creates, by the key that the invoice and payment plans give them.
+ORDER_UPSERT_APPLY_SQL = f"""
+WITH {orders.LATEST_ORDERS_SQL},
+cust AS (SELECT source_id, COALESCE(target_id, 'cus_' || sha256('customer:' || CAST(source_id AS VARCHAR))) AS id
+         FROM ({customers.CUSTOMER_SYNC_SQL}) WHERE action IN ('create', 'update')),
+made AS (SELECT entity_id, target_status FROM ({orders.order_sync_sql(None)}) WHERE action = 'create'),
+every AS (
+  SELECT id, id AS k, status, customer_id, total, len(invoices) AS ni, len(payments) AS np,
+    COALESCE(list_sum(list_transform(invoices, lambda i: COALESCE(i.amount, 0))), 0) AS amount FROM dest_orders
+  UNION ALL
+  SELECT 'order_' || sha256('order:' || CAST(m.entity_id AS VARCHAR)), 'created-' || CAST(m.entity_id AS VARCHAR), m.target_status, cust.id, t.total,
+    CAST(own_invoice AS INTEGER), CAST(o.payment IS NOT NULL AND m.entity_id NOT IN (SELECT order_id FROM shop_payments) AS INTEGER),
+    CASE WHEN own_invoice THEN COALESCE(o.grand_total, 0) ELSE 0 END
+  FROM made m JOIN (SELECT *, status IN ('complete', 'processing', 'closed') AND entity_id NOT IN (SELECT order_id FROM shop_invoices) AS own_invoice
+                    FROM latest_orders) o ON o.entity_id = m.entity_id
+  JOIN ({orders.ORDER_TOTAL_REBUILD_SQL}) t ON t.entity_id = m.entity_id LEFT JOIN cust ON cust.source_id = o.customer_id
+),
+i AS (SELECT target_order_id AS k, count(*) AS n, sum(COALESCE(amount, 0)) AS amount FROM ({run.PLAN_SQL['invoice']}) WHERE action = 'create' GROUP BY 1),
+p AS (SELECT target_order_id AS k, count(*) AS n FROM ({run.PLAN_SQL['payment']}) WHERE action = 'create' GROUP BY 1)
+SELECT e.id, e.status, e.customer_id, e.total, e.ni + COALESCE(i.n, 0) AS invoices, e.np + COALESCE(p.n, 0) AS payments,
+  CAST(e.amount + COALESCE(i.amount, 0) AS DECIMAL(38,2)) AS invoiced
+FROM every e LEFT JOIN i ON i.k = e.k LEFT JOIN p ON p.k = e.k
+"""

@@ -17,7 +17,8 @@ def write_parquet(df: DataFrame, path: str, partition_by: list[str] | None = Non
     if partition_by:
         writer = writer.partitionBy(*partition_by)
     writer.parquet(path)
-    return df.sparkSession.read.parquet(path)
+    # With its schema, since a partitioned table without rows has no file to tell it.
+    return df.sparkSession.read.schema(df.schema).parquet(path)
 
 
 def append_parquet(df: DataFrame, path: str, partition_by: list[str] | None = None) -> None:
@@ -35,5 +36,10 @@ def write_json_report(df: DataFrame, path: str) -> DataFrame:
     return df.sparkSession.read.schema(df.schema).json(path)
 
 
+def append_json(df: DataFrame, path: str) -> None:
+    """Append a few rows to a log of JSON lines, in one file that appears whole."""
+    df.coalesce(1).write.mode("append").json(path)
+
+
 def read_parquet(spark: SparkSession, path: str) -> DataFrame:
     return spark.read.parquet(path)

@@ -12,7 +12,7 @@ from shopshift.functions import contact
 from shopshift.operators.match import unique_lookup
 from shopshift.operators.ordering import with_position
 from shopshift.operators.quarantine import record_id
-from shopshift.plans import categories, customers, incremental, run
+from shopshift.plans import categories, customers, incremental, run, sync
 from shopshift.sources import tables
 from shopshift.streaming import orders as order_streams
 from oracle import diff, duck, rows_of_spark, rows_of_sql
@@ -195,7 +195,7 @@ def test_order_documents_carry_the_mapped_lines(spark, sf001):
     from shopshift.plans import order_documents, orders
 
     docs = order_documents.order_documents(spark, sf001)
-    plan = orders.order_sync(spark, sf001, since=None)
+    plan = sync.order_sync(spark, sf001, since=None)
     assert docs.count() == plan.filter("action = 'create'").count() == docs.select("id").distinct().count()
     doc_lines = docs.select("entity_id", F.explode("items").alias("l")).select(
         "entity_id", "l.variant_id", "l.quantity", "l.unit_price", "l.total")
@@ -209,7 +209,7 @@ def test_order_documents_carry_the_mapped_lines(spark, sf001):
 
 def test_category_documents_follow_the_plan(spark, sf001):
     docs = categories.category_documents(spark, sf001)
-    plan = categories.category_sync(spark, sf001)
+    plan = sync.category_sync(spark, sf001)
     landed = plan.filter(F.col("action").isin("create", "update"))
     targets = landed.select(F.coalesce("target_id", F.concat(F.lit("new:"), F.col("source_id"))).alias("t"))
     assert docs.count() == docs.select("id").distinct().count() == targets.distinct().count()
@@ -290,7 +290,7 @@ def test_variants_fit_the_options_of_their_product(spark, sf001):
 
 
 def test_customer_subset_equals_the_full_plan_rows(spark, sf001):
-    full = customers.customer_sync(spark, sf001)
+    full = sync.customer_sync(spark, sf001)
     some = [r[0] for r in full.orderBy("source_id").select("source_id").take(3)] + [77]
     subset = customers.customer_subset_sync(spark, sf001, some)
     want = full.filter(F.col("source_id").isin(*some))
@@ -359,7 +359,7 @@ def test_address_held_by_two_customers_is_planned_once(spark, sf0001, tmp_path):
     made.write.parquet(tables.table_path(base, "shop_customers"))
     spark.read.parquet(tables.table_path(sf0001, "dest_customers")).write.parquet(
         tables.table_path(base, "dest_customers"))
-    plan = customers.address_sync(spark, base).collect()
+    plan = sync.address_sync(spark, base).collect()
     assert [(r["address_id"], r["owner_id"]) for r in plan] == [(900, low)]
 
 
