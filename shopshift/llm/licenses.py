@@ -7,7 +7,7 @@ that has a licence file.  All of it runs as DataFrame and SQL functions.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from shopshift.llm.tables import written
@@ -15,8 +15,15 @@ from shopshift.llm.tables import written
 LICENCE_FILE = r"(?i)(^|/)(licen[sc]e|copying)[^/]*$"
 TERMS = r"[a-z0-9]+(?:\.[0-9]+)*"
 SIMILARITY = 0.7
-# Lines over which a notice may be wrapped: the longest, of 240 characters, at 30 characters a line.
-WRAPPED = 8
+# Characters that a line of a wrapped notice has on average, at least.
+SHORT_LINE = 20
+
+# What both BSD licences begin with.
+BSD_CONDITIONS = (
+    "Redistribution and use in source and binary forms, with or without modification, are permitted provided that the following"
+    " conditions are met: Redistributions of source code must retain the above copyright notice, this list of conditions and the"
+    " following disclaimer. Redistributions in binary form must reproduce the above copyright notice, this list of conditions and the"
+    " following disclaimer in the documentation and/or other materials provided with the distribution.")
 
 # Notices as the licences' authors word them for file headers, and as people shorten them.
 NOTICES = [
@@ -30,8 +37,20 @@ NOTICES = [
     ("GPL-3.0", "This program is free software: you can redistribute it and/or modify it under the terms of the GNU General Public"
                 " License as published by the Free Software Foundation, either version 3 of the License, or (at your option) any"
                 " later version."),
+    ("GPL-2.0", "This program is free software; you can redistribute it and/or modify it under the terms of the GNU General Public"
+                " License as published by the Free Software Foundation; either version 2 of the License, or (at your option) any"
+                " later version."),
+    ("AGPL-3.0", "This program is free software: you can redistribute it and/or modify it under the terms of the GNU Affero General"
+                 " Public License as published by the Free Software Foundation, either version 3 of the License, or (at your option)"
+                 " any later version."),
+    ("LGPL-3.0", "This program is free software: you can redistribute it and/or modify it under the terms of the GNU Lesser General"
+                 " Public License as published by the Free Software Foundation, either version 3 of the License, or (at your option)"
+                 " any later version."),
     ("BSD-3-Clause", "Redistribution and use in source and binary forms, with or without modification, are permitted provided that"
                      " the following conditions are met."),
+    ("BSD-2-Clause", BSD_CONDITIONS),
+    ("BSD-3-Clause", f"{BSD_CONDITIONS} Neither the name of the copyright holder nor the names of its contributors may be used to endorse or"
+                     " promote products derived from this software without specific prior written permission."),
     ("MPL-2.0", "This Source Code Form is subject to the terms of the Mozilla Public License, v. 2.0."),
     ("CC-BY-4.0", "Licensed under CC BY 4.0."),
     ("CC-BY-SA-4.0", "Licensed under CC BY-SA 4.0."),
@@ -72,58 +91,67 @@ def marker_terms(vectors: DataFrame, similarity: float) -> list[str]:
     return sorted(r.term for r in taken.where(F.col("before") >= similarity * 0.999).select("term").distinct().collect())
 
 
-def _may_match(text: str, idf: DataFrame, similarity: float) -> Column:
-    """False for texts that no template can come close to, told without comparing them.
+def _near_lines(files: DataFrame, markers: Column, reach: int) -> DataFrame:
+    """The lines from which a notice may start or go on, ``reach`` lines from a marker at most: (file, path, k, line)."""
+    lines = files.where("path is not null").where(F.regexp_like("text", markers)).select(
+        F.xxhash64("path", "text").alias("file"), "path", F.split("text", "\n").alias("lines"))
+    marked = lines.withColumn("at", F.filter(F.transform("lines", lambda x, k: F.when(F.regexp_like(x, markers), k)), lambda k: k.isNotNull()))
+    near = F.filter(F.transform("lines", lambda x, k: F.when(F.exists("at", lambda m: F.abs(m - k) < reach), F.struct(k.alias("k"), x.alias("line")))),
+                    lambda x: x.isNotNull())
+    return marked.select("file", "path", F.explode(near).alias("x")).select("file", "path", "x.k", "x.line").distinct()
 
-    The cosine is at most the share of a text's vector that lies in terms of the templates.
-    The few terms that templates have are bounded, so they fit into the expression.
-    """
-    known = {r.term: r.idf for r in idf.collect()}
-    weights = F.create_map(*(F.lit(x) for pair in known.items() for x in pair))
-    terms, vocabulary = _terms(text), F.array(*map(F.lit, known))
-    inside = F.aggregate(F.array_intersect(terms, vocabulary), F.lit(0.0), lambda total, t: total + F.pow(
-        F.size(F.filter(terms, lambda x: x == t)) * weights[t], F.lit(2.0)))
-    outside = F.size(F.array_except(terms, vocabulary)) * max(known.values(), default=1.0) ** 2
-    return inside >= (similarity * 0.999) ** 2 * (inside + outside)
+
+def _sizes(terms: DataFrame, idf: DataFrame) -> DataFrame:
+    """Adds the size of each counted term (``term``, ``n``) in its text's TF-IDF vector."""
+    rarest = idf.agg(F.max("idf").alias("rarest"))  # weight of terms that no template has
+    return (terms.join(idf, "term", "left").crossJoin(F.broadcast(rarest))
+            .withColumn("size", F.col("n") * F.coalesce("idf", "rarest")).drop("idf", "rarest", "n"))
 
 
-def _joined_lines(lines: Column, markers: Column, idf: DataFrame) -> Column:
-    """Runs of two to ``WRAPPED`` consecutive lines, each run as one text.
+def _runs(near: DataFrame, vectors: DataFrame, idf: DataFrame, reach: int, similarity: float) -> DataFrame:
+    """Runs of consecutive lines that may come close to a template, each as one text: (path, part).
 
-    A run that begins or ends with a line without any term of the templates is left out: it
-    is closer to a template without that line.
+    Each line's terms are extracted once.  The dot products of a run's lines with a template add
+    up to the run's own, and the squares of their lengths to no more than the run's.  So sums over
+    neighbouring lines tell which runs may reach ``similarity``, and only those are put together.
     """
-    known = F.lit(rf"(?i)\b({'|'.join(sorted(r.term.replace('.', r'\.') for r in idf.collect()))})\b")
-    run = lambda start, n: F.array_join(F.slice(lines, start, n), " ")
-    starts = F.filter(F.sequence(F.lit(1), F.greatest(F.size(lines), F.lit(1))),
-                      lambda k: F.regexp_like(run(k, F.lit(WRAPPED)), markers) & F.regexp_like(F.get(lines, k - 1), known))
-    ends = lambda k: F.filter(F.array(*map(F.lit, range(2, WRAPPED + 1))), lambda n: F.regexp_like(F.get(lines, k + n - 2), known))
-    return F.flatten(F.transform(starts, lambda k: F.transform(ends(k), lambda n: run(k, n))))
+    terms = near.select("file", "k", F.explode(_terms("line")).alias("term")).groupBy("file", "k", "term").agg(F.count("*").alias("n"))
+    sizes = written(_sizes(terms, idf), "line-terms")
+    squares = sizes.groupBy("file", "k").agg(F.sum(F.col("size") * F.col("size")).alias("square"))
+    squares = squares.withColumn("upto", F.sum("square").over(Window.partitionBy("file").orderBy("k")))
+    dots = sizes.join(vectors, "term").groupBy("file", "template", "k").agg(F.sum(F.col("size") * F.col("weight")).alias("dot"))
+    ahead = Window.partitionBy("file", "template").orderBy("k").rangeBetween(0, reach - 1)
+    starts = dots.join(squares, ["file", "k"]).withColumn("ahead", F.collect_list(F.struct("k", "dot", "upto")).over(ahead))
+    dot = lambda n: F.aggregate(F.slice("ahead", 1, n), F.lit(0.0), lambda total, x: total + x["dot"])
+    square = lambda n: F.get("ahead", n - 1)["upto"] - F.col("upto") + F.col("square")
+    ends = F.filter(F.sequence(F.lit(1), F.size("ahead")), lambda n: F.pow(dot(n), F.lit(2)) >= (similarity * 0.999) ** 2 * square(n))
+    runs = (starts.select("file", F.col("k").alias("first"), F.explode(F.transform(ends, lambda n: F.get("ahead", n - 1)["k"])).alias("last")).distinct())
+    lines = runs.withColumn("k", F.explode(F.sequence("first", "last"))).join(near, ["file", "k"])
+    return (lines.groupBy("file", "path", "first", "last").agg(F.array_sort(F.collect_list(F.struct("k", "line"))).alias("run"))
+            .select("path", F.array_join(F.transform("run", lambda x: x["line"]), " ").alias("part")))
 
 
 def own_licenses(files: DataFrame, templates: DataFrame, similarity: float = SIMILARITY) -> DataFrame:
     """Licence that a file's own text states: (path, license, similarity), for files that state one.
 
-    Licence files are compared as a whole and line by line, others line by line, over their
-    whole length.  Consecutive lines are also compared together, as notices are often wrapped.  The best match wins; on a tie, the first licence by name.
+    All files are compared line by line and by runs of consecutive lines, as notices are often wrapped; licence files
+    also as a whole.  Of the templates that a text comes close to, the one holds whose length in the text's vector, times the
+    cosine, is greatest: close licences differ in few words, and one may hold the other's whole notice.  On a tie, the first licence by name holds.
     """
     vectors, idf = template_vectors(templates)
     markers = F.lit(rf"(?i)\b({'|'.join(m.replace('.', r'\.') for m in marker_terms(vectors, similarity))})\b")
-    marked = files.where("path is not null").where(F.regexp_like("text", markers)).select("path", "text", F.split("text", "\n").alias("lines"))
-    pieces = F.concat("lines", _joined_lines(F.col("lines"), markers, idf))
-    parts = marked.select("path", F.explode(F.when(F.col("path").rlike(LICENCE_FILE), F.concat(F.array("text"), pieces)).otherwise(pieces)).alias("part"))
-    parts = parts.where(F.regexp_like("part", markers)).where(_may_match("part", idf, similarity)).distinct()
-    parts = written(parts, "notices")  # read twice below
-    # Equal lines are compared once, however many files have them.
-    each = parts.select("part").distinct().select("part", F.explode(_terms("part")).alias("term")).groupBy("part", "term").agg(F.count("*").alias("n"))
-    rarest = idf.agg(F.max("idf").alias("rarest"))  # weight of terms that no template has
-    each = (each.join(idf, "term", "left").crossJoin(F.broadcast(rarest))
-            .select("part", "term", (F.col("n") * F.coalesce("idf", "rarest")).alias("size")))
+    longest = templates.agg(F.max(F.length("text"))).first()[0] or 0
+    reach = -(-longest // SHORT_LINE) + 1
+    near = written(_near_lines(files, markers, reach), "near-lines")
+    whole = files.where(F.col("path").rlike(LICENCE_FILE) & F.regexp_like("text", markers)).select("path", F.col("text").alias("part"))
+    parts = written(_runs(near, vectors, idf, reach, similarity).unionByName(whole).distinct(), "notices")  # read twice below
+    # Equal texts are compared once, however many files have them.
+    each = _sizes(parts.select("part").distinct().select("part", F.explode(_terms("part")).alias("term")).groupBy("part", "term").agg(F.count("*").alias("n")), idf)
     norms = each.groupBy("part").agg(F.sqrt(F.sum(F.col("size") * F.col("size"))).alias("norm"))
     close = (each.join(vectors, "term").groupBy("part", "template", "license").agg(F.sum(F.col("size") * F.col("weight")).alias("dot"))
-             .join(norms, "part").select("part", "license", (F.col("dot") / F.col("norm")).alias("similarity"))
+             .join(norms, "part").select("part", "license", "dot", (F.col("dot") / F.col("norm")).alias("similarity"))
              .where(F.col("similarity") >= similarity))
-    best = F.struct((-F.round("similarity", 9)).alias("order"), "license", "similarity")
+    best = F.struct((-F.round(F.col("dot") * F.col("similarity"), 6)).alias("order"), "license", "similarity")
     best_of_part = close.groupBy("part").agg(F.min(best).alias("best"))
     return (parts.join(best_of_part, "part").groupBy("path").agg(F.min("best").alias("best"))
             .select("path", "best.license", "best.similarity"))

@@ -284,8 +284,8 @@ def test_licenses(spark, empty):
 def test_wrapped_license_headers(spark, width):
     headers = {
         "GPL-3.0": licenses.NOTICES[5][1] + " This program is distributed in the hope that it will be useful, but WITHOUT ANY WARRANTY.",
-        "BSD-3-Clause": licenses.NOTICES[6][1].replace("met.", "met:") + " 1. Redistributions of source code must retain the above copyright notice.",
-        "MPL-2.0": licenses.NOTICES[7][1] + " If a copy of the MPL was not distributed with this file, You can obtain one at https://mozilla.org/MPL/2.0/."}
+        "BSD-3-Clause": dict(reversed(licenses.NOTICES))["BSD-3-Clause"].replace("met.", "met:") + " 1. Redistributions of source code must retain the above copyright notice.",
+        "MPL-2.0": dict(licenses.NOTICES)["MPL-2.0"] + " If a copy of the MPL was not distributed with this file, You can obtain one at https://mozilla.org/MPL/2.0/."}
     made = [(f"{name}.py", "\n".join(["# Copyright of the authors", "#", *(f"# {line}" for line in textwrap.wrap(text, width)), "", "print()"]))
             for name, text in headers.items()]
     found = licenses.scan(spark.createDataFrame(made, "path string, text string")).collect()
