@@ -135,8 +135,8 @@ def own_licenses(files: DataFrame, templates: DataFrame, similarity: float = SIM
     """Licence that a file's own text states: (path, license, similarity), for files that state one.
 
     All files are compared line by line and by runs of consecutive lines, as notices are often wrapped; licence files
-    also as a whole.  Of the templates that a text comes close to, the one holds whose length in the text's vector, times the
-    cosine, is greatest: close licences differ in few words, and one may hold the other's whole notice.  On a tie, the first licence by name holds.
+    also as a whole.  Close licences differ in few words, and one may hold the other's whole notice.  So a match counts by its
+    cosine to the fourth power times the length of its text's vector: the closer, and among those as close the longer.  On a tie, the first licence by name holds.
     """
     vectors, idf = template_vectors(templates)
     markers = F.lit(rf"(?i)\b({'|'.join(m.replace('.', r'\.') for m in marker_terms(vectors, similarity))})\b")
@@ -151,7 +151,7 @@ def own_licenses(files: DataFrame, templates: DataFrame, similarity: float = SIM
     close = (each.join(vectors, "term").groupBy("part", "template", "license").agg(F.sum(F.col("size") * F.col("weight")).alias("dot"))
              .join(norms, "part").select("part", "license", "dot", (F.col("dot") / F.col("norm")).alias("similarity"))
              .where(F.col("similarity") >= similarity))
-    best = F.struct((-F.round(F.col("dot") * F.col("similarity"), 6)).alias("order"), "license", "similarity")
+    best = F.struct((-F.round(F.col("dot") * F.pow("similarity", F.lit(3)), 6)).alias("order"), "license", "similarity")
     best_of_part = close.groupBy("part").agg(F.min(best).alias("best"))
     return (parts.join(best_of_part, "part").groupBy("path").agg(F.min("best").alias("best"))
             .select("path", "best.license", "best.similarity"))
