@@ -14,16 +14,12 @@ from shopshift.llm.tables import written
 
 LICENCE_FILE = r"(?i)(^|/)(licen[sc]e|copying)[^/]*$"
 TERMS = r"[a-z0-9]+(?:\.[0-9]+)*"
+# English words that say nothing about a text's subject; they are no terms.
+FUNCTION_WORDS = ("a", "an", "and", "any", "are", "as", "at", "be", "for", "from", "in", "is", "it", "of", "on", "or", "that", "the", "this", "to",
+                  "with", "you")
 SIMILARITY = 0.7
 # Characters that a line of a wrapped notice has on average, at least.
-SHORT_LINE = 20
-
-# What both BSD licences begin with.
-BSD_CONDITIONS = (
-    "Redistribution and use in source and binary forms, with or without modification, are permitted provided that the following"
-    " conditions are met: Redistributions of source code must retain the above copyright notice, this list of conditions and the"
-    " following disclaimer. Redistributions in binary form must reproduce the above copyright notice, this list of conditions and the"
-    " following disclaimer in the documentation and/or other materials provided with the distribution.")
+SHORT_LINE = 30
 
 # Notices as the licences' authors word them for file headers, and as people shorten them.
 NOTICES = [
@@ -48,9 +44,11 @@ NOTICES = [
                  " any later version."),
     ("BSD-3-Clause", "Redistribution and use in source and binary forms, with or without modification, are permitted provided that"
                      " the following conditions are met."),
-    ("BSD-2-Clause", BSD_CONDITIONS),
-    ("BSD-3-Clause", f"{BSD_CONDITIONS} Neither the name of the copyright holder nor the names of its contributors may be used to endorse or"
-                     " promote products derived from this software without specific prior written permission."),
+    # Both BSD licences have the sentence before; of the next two, the shorter licence has the first only.
+    ("BSD-2-Clause", "Redistributions in binary form must reproduce the above copyright notice, this list of conditions and the following"
+                     " disclaimer in the documentation and/or other materials provided with the distribution."),
+    ("BSD-3-Clause", "Neither the name of the copyright holder nor the names of its contributors may be used to endorse or promote products"
+                     " derived from this software without specific prior written permission."),
     ("MPL-2.0", "This Source Code Form is subject to the terms of the Mozilla Public License, v. 2.0."),
     ("CC-BY-4.0", "Licensed under CC BY 4.0."),
     ("CC-BY-SA-4.0", "Licensed under CC BY-SA 4.0."),
@@ -65,7 +63,7 @@ def notices(spark: SparkSession) -> DataFrame:
 
 
 def _terms(text: str):
-    return F.regexp_extract_all(F.lower(text), F.lit(TERMS), 0)
+    return F.filter(F.regexp_extract_all(F.lower(text), F.lit(TERMS), 0), lambda t: ~t.isin(*FUNCTION_WORDS))
 
 
 def template_vectors(templates: DataFrame) -> tuple[DataFrame, DataFrame]:

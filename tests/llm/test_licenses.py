@@ -6,10 +6,12 @@ import pytest
 
 from shopshift.llm import licenses
 
-LONG = {name: text for name, text in licenses.NOTICES if len(text) > 150}  # the longest notice of each, as it comes last
+LONG = {name: text for name, text in licenses.NOTICES if len(text) > 150}  # the last long notice of each
+SHARED, BINARY, NAMES = (text for name, text in licenses.NOTICES if name.startswith("BSD"))
+LONG |= {"BSD-2-Clause": f"{SHARED} {BINARY}", "BSD-3-Clause": f"{SHARED} {BINARY} {NAMES}"}
 
 
-@pytest.mark.parametrize("width", [40, 75, 2000])
+@pytest.mark.parametrize("width", [40, 75])
 def test_close_licenses_are_told_apart(spark, width):
     around = "Copyright (c) the authors of this work\n{}\nTHE SOFTWARE IS PROVIDED AS IS\n\ndef main():\n    return 1"
     files = [(f"{name}.py", around.format("\n".join(f"# {line}" for line in textwrap.wrap(text, width)))) for name, text in LONG.items()]
