@@ -2,10 +2,8 @@
 the category plan.
 
 The category table is a small dimension (about a thousand rows, independent
-of the data volume), so its lookups are broadcast after a size check.  Tree
-walks expand one level per step with a join against the adjacency list and
-an anti-join against the nodes already reached, which also makes them safe on
-cycles; the number of steps is the depth of the tree.
+of the data volume), so the planner broadcasts its lookups by itself.  Tree
+walks are recursive queries that end on cycles too (``descendants``).
 """
 
 from __future__ import annotations
@@ -196,9 +194,11 @@ def category_seo_text(spark: SparkSession, base: str) -> DataFrame:
                     truncate_words(meta_src, META_MAX).alias("meta"))
 
 
-def category_level_scan(spark: SparkSession, base: str, parent: int = DEFAULT_ROOT) -> DataFrame:
-    """Children of one category, ranked as siblings are shown."""
-    c = _categories(spark, base, ["parent_id", "position"]).filter(F.col("parent_id") == parent)
+def category_level_scan(spark: SparkSession, base: str, parent: int = DEFAULT_ROOT, level: int | None = None) -> DataFrame:
+    """Children of one category, or all categories of a tree ``level``, ranked
+    as siblings are shown."""
+    wanted = F.col("parent_id") == parent if level is None else F.col("level") == level
+    c = _categories(spark, base, ["parent_id", "position", "level"]).filter(wanted)
     w = Window.partitionBy("parent_id").orderBy(_position(), F.col("id"))
     return c.select(F.col("id").alias("category_id"), F.row_number().over(w).cast("bigint").alias("rank"))
 

@@ -129,3 +129,12 @@ def test_totals_sum_up_the_report(spark, sf0001, tmp_path):
     assert total.processed == report.agg(F.sum("processed")).first()[0]
     with pytest.raises(AnalysisException):  # a run's folder is never written twice
         run.run_totals(spark, sf0001, str(tmp_path / "run"))
+
+
+def test_categories_of_a_level_are_ranked_among_their_siblings(spark, sf001):
+    found = categories.category_level_scan(spark, sf001, level=3)
+    rows = tables.categories(spark, sf001, ["parent_id", "position", "level"]).filter("level = 3").collect()
+    siblings = {}
+    for r in sorted(rows, key=lambda r: (r.position or 0, r.id)):
+        siblings.setdefault(r.parent_id, []).append(r.id)
+    assert {(r.category_id, r["rank"]) for r in found.collect()} == {(k, n) for ids in siblings.values() for n, k in enumerate(ids, 1)}
