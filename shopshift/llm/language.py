@@ -24,7 +24,7 @@ from shopshift.llm.tables import in_training, read
 
 # Sample per language: so many documents, and so many characters of each, fit one dictionary.
 SAMPLE_DOCS = 400
-SAMPLE_CHARS = 600
+SAMPLE_CHARS = 280
 DICTIONARY_BYTES = 112 << 10
 LEVEL = 6
 # Short texts get the slowest search, which also finds matches of three bytes.
@@ -48,11 +48,12 @@ def letters(text: str) -> bytes:
 def train_dictionaries(labelled: DataFrame, sample_docs: int = SAMPLE_DOCS, sample_chars: int = SAMPLE_CHARS) -> dict[str, bytes]:
     """Sample text of each language of ``labelled`` (doc_id, text, lang).
 
-    A sample has up to ``sample_docs`` excerpts, picked by hash, of the first
-    ``sample_chars`` characters of a text: bounded, and the same on every run.
+    A sample has up to ``sample_docs`` excerpts of ``sample_chars`` characters.  Texts and the
+    places in them are picked by hash: bounded, from all parts of texts, and the same on every run.
     """
+    place = F.pmod(F.xxhash64("text"), F.greatest(F.char_length("text") - sample_chars, F.lit(0)) + 1).cast("int") + 1
     excerpts = (labelled.where("lang is not null and text rlike '\\\\p{L}'")
-                .select("lang", F.substring("text", 1, sample_chars).alias("text"))
+                .select("lang", F.substring("text", place, F.lit(sample_chars)).alias("text"))
                 .select("lang", F.struct(F.xxhash64("text").alias("hash"), "text").alias("excerpt")))
     # One excerpt for each remainder of the hash: partial aggregation leaves few rows to gather.
     rows = (excerpts.groupBy("lang", F.pmod("excerpt.hash", F.lit(sample_docs)).alias("part"))
@@ -79,9 +80,10 @@ def _classify(batches: Iterator[pa.RecordBatch], dictionaries: dict[str, bytes],
     for batch in batches:
         found, scores, margins = [], [], []
         for text in words.texts(batch.column("text")):
-            content = letters(text.tobytes().decode("utf-8", "replace"))
+            shown = text.tobytes().decode("utf-8", "replace")
+            content = letters(shown)
             best, score, margin = len(dictionaries), 0.0, 0.0
-            if quick and content.strip():
+            if quick and any(map(str.isalpha, shown)):
                 # Blanks at the end keep the encoder from storing a short text as it is.
                 blocks = [content[k:k + BLOCK_BYTES] + PADDING for k in range(0, len(content), BLOCK_BYTES)]
                 sizes = np.array([sum(len(x.compress(block)) for block in blocks) for x in (quick if len(content) > SHORT_BYTES else thorough)], float)

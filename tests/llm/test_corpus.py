@@ -305,3 +305,9 @@ def test_mixing(spark, docs, empty):
     sampled = mixing.mix(docs.drop("score"))
     assert 0 < sampled.count() <= docs.count() and sampled.where("probability <= 0 or probability > 1").count() == 0
     assert mixing.mix(empty).count() == 0
+
+
+def test_texts_without_letters_have_no_language(spark, docs):
+    rows = spark.createDataFrame([(1, "½ ² 5"), (2, "٣ Ⅷ ①"), (3, "the thing and the thing")], "doc_id long, text string")
+    found = {r.doc_id: r.lang_pred for r in language.identify(rows, language.train_dictionaries(docs)).collect()}
+    assert found == {1: "und", 2: "und", 3: "en"}
