@@ -10,7 +10,9 @@
 The first ``WINDOW`` classes of a bucket give all of their pairs.  In a larger one, sorted by
 the rest of the signature, each later class is compared with the ``REACH`` classes before it
 and paired with the ``NEAREST`` most similar, in every band anew, so the number of pairs stays
-in proportion to the rows.
+in proportion to the rows.  Links that this misses could only join groups that are still apart.
+They are found exactly: two similar sets share one of their rarest shingles, so classes of
+crowded buckets are joined on those, across groups only.
 """
 
 from __future__ import annotations
@@ -20,6 +22,7 @@ from functools import partial
 
 import numpy as np
 import pyarrow as pa
+from pyspark import Broadcast
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -35,6 +38,8 @@ REACH = 64
 NEAREST = 4
 # Values of the signature that travel with a band, and how many of them neighbours must share to become a pair.
 REST, LEAST_SHARED = 15, 10
+# Shingles are counted in this many cells (a power of two), which orders them by rarity in bounded memory.
+CELL_BITS = 22
 
 
 def shingle_set(text: np.ndarray, size: int) -> np.ndarray:
@@ -157,12 +162,74 @@ def _confirmed(batches: Iterator[pa.RecordBatch], shingle: int, similarity: int)
         yield batch.select(["a", "b"]).filter(pa.array(keep, pa.bool_()))
 
 
+def _cells(prints: np.ndarray) -> np.ndarray:
+    return (prints >> np.uint64(64 - CELL_BITS)).astype(np.int32)
+
+
+def _cell_counts(batches: Iterator[pa.RecordBatch], shingle: int) -> Iterator[pa.RecordBatch]:
+    for batch in batches:
+        found = [_cells(shingle_set(text, shingle)) for text in words.texts(batch.column("text"))]
+        if found:
+            cells, counts = np.unique(np.concatenate(found), return_counts=True)
+            yield pa.RecordBatch.from_arrays([pa.array(cells), pa.array(counts, pa.int64())], names=["cell", "n"])
+
+
+def _rarest(batches: Iterator[pa.RecordBatch], shingle: int, similarity: int, counts: Broadcast) -> Iterator[pa.RecordBatch]:
+    """The rarest shingles of each set, as many as a similar set cannot avoid.
+
+    A partner at least as large shares so much that one of the first few (``narrow``) is common to both, a
+    smaller one at least one of all those given.  ``widest`` is the largest partner that can be similar if this is the first
+    shingle in common.  Shingles that no other set has are left out.
+    """
+    for batch in batches:
+        columns: list[list[np.ndarray]] = [[] for _ in range(6)]
+        for doc, group, text in zip(batch.column("doc_id").to_pylist(), batch.column("component").to_pylist(), words.texts(batch.column("text"))):
+            found = shingle_set(text, shingle)
+            size, often = len(found), counts.value[_cells(found)]
+            order = np.lexsort([found, often])[:size + 1 + -size * similarity // 100 if size else 0]
+            narrow = size + 1 + -2 * size * similarity // (100 + similarity)
+            nth = np.arange(len(order))
+            shared = often[order] > 1
+            order, nth = order[shared], nth[shared]
+            for column, values in zip(columns, (found[order].view(np.int64), np.full(len(nth), doc), np.full(len(nth), group), np.full(len(nth), size),
+                                                (size - nth) * (100 + similarity) // similarity - size, nth < narrow)):
+                column.append(values)
+        if batch.num_rows:
+            yield pa.RecordBatch.from_arrays([pa.array(np.concatenate(c)) for c in columns],
+                                             names=["shingle", "doc_id", "component", "size", "widest", "narrow"])
+
+
+def _links(docs: DataFrame, pairs: DataFrame, shingle: int, similarity: int) -> DataFrame:
+    """The ``pairs`` (a, b) of ``docs`` whose full sets are similar enough."""
+    texts = docs.join(pairs.select(F.explode(F.array("a", "b")).alias("doc_id")).distinct().hint("merge"), "doc_id", "left_semi")
+    return written(pairs.join(texts.toDF("b", "b_text"), "b").join(texts.toDF("a", "a_text"), "a")
+                   .mapInArrow(partial(_confirmed, shingle=shingle, similarity=similarity), "a long, b long").distinct(), "links")
+
+
+def _links_between_groups(docs: DataFrame, crowded: DataFrame, shingle: int, similarity: int) -> DataFrame:
+    """All links between classes of ``crowded`` (doc_id, component) whose components differ."""
+    texts = written(docs.join(crowded.hint("merge"), "doc_id").dropDuplicates(["doc_id"]).select("doc_id", "component", "text"), "crowded")
+    cells = (texts.select("text").mapInArrow(partial(_cell_counts, shingle=shingle), "cell int, n long")
+             .groupBy("cell").agg(F.least(F.sum("n"), F.lit(65535)).cast("int").alias("n")).toArrow())
+    counts = np.zeros(1 << CELL_BITS, np.uint16)
+    counts[cells["cell"].to_numpy()] = cells["n"].to_numpy()
+    rare = written(texts.mapInArrow(partial(_rarest, shingle=shingle, similarity=similarity, counts=docs.sparkSession.sparkContext.broadcast(counts)),
+                                    "shingle long, doc_id long, component long, size long, widest long, narrow boolean"), "rarest")
+    # Shingles found in one group only have nothing to add.
+    between = rare.groupBy("shingle").agg(F.min("component").alias("least"), F.max("component").alias("most")).where("least < most").select("shingle")
+    rare = rare.join(between.hint("merge"), "shingle", "left_semi")
+    pairs = rare.where("narrow").alias("x").join(rare.alias("y").hint("merge"), F.expr(f"""
+        x.shingle = y.shingle and x.component <> y.component and (x.size < y.size or x.size = y.size and x.doc_id < y.doc_id)
+        and 100 * x.size >= {similarity} * y.size and x.widest >= y.size and y.widest >= x.size"""))
+    pairs = written(pairs.select(F.expr("least(x.doc_id, y.doc_id)").alias("a"), F.expr("greatest(x.doc_id, y.doc_id)").alias("b")).distinct(), "candidates")
+    return _links(docs, pairs, shingle, similarity)
+
+
 def near_duplicates(docs: DataFrame, shingle: int = SHINGLE, similarity: int = SIMILARITY) -> DataFrame:
     """Group documents (doc_id, text) whose shingle sets share ``similarity`` per cent of their union.
 
     Returns one row per row of ``docs``: doc_id, n_shingles, component_id (the smallest
-    doc_id reachable over links), kept (doc_id = component_id), n_links (confirmed links
-    of the document's class to other classes).  Null, empty and blank texts have no
+    doc_id reachable over links), kept (doc_id = component_id).  Null, empty and blank texts have no
     shingles and are linked with nothing; rows with a null doc_id are left out, since
     nothing could refer to them.  Repeated rows are returned as often as they come.
     """
@@ -176,30 +243,32 @@ def near_duplicates(docs: DataFrame, shingle: int = SHINGLE, similarity: int = S
 
     # Range partitions, so that a bucket with a large part of all rows spreads over many tasks.
     # Within a bucket the signature's next values decide, so that the most similar stand side by side.
-    buckets = (classes.select(F.col("class_id").alias("doc_id"), "signature", F.posexplode("bands").alias("nth", "band"))
-               .select("doc_id", "band", F.expr(f"substring(concat(signature, signature), {ROWS} * (nth + 1) + 1, {REST})").alias("rest"))
+    members = classes.select(F.col("class_id").alias("doc_id"), "signature", F.posexplode("bands").alias("nth", "band"))
+    buckets = (members.select("doc_id", "band", F.expr(f"substring(concat(signature, signature), {ROWS} * (nth + 1) + 1, {REST})").alias("rest"))
                .repartitionByRange("band", "rest").sortWithinPartitions("band", "rest", "doc_id"))
     pairs = written(buckets.mapInArrow(partial(_neighbours, window=WINDOW, reach=REACH, nearest=NEAREST), "a long, b long")
                     .where("a <> b").distinct(), "candidates")
+    groups = written(connected_components(_links(docs, pairs, shingle, similarity)), "groups")
 
-    texts = docs.join(pairs.select(F.explode(F.array("a", "b")).alias("doc_id")).distinct().hint("merge"), "doc_id", "left_semi")
-    links = (pairs.join(texts.toDF("b", "b_text"), "b").join(texts.toDF("a", "a_text"), "a")
-             .mapInArrow(partial(_confirmed, shingle=shingle, similarity=similarity), "a long, b long").distinct())
-    links = written(links, "links")
-    return _grouped(signed, classes, links)
-
-
-def _grouped(signed: DataFrame, classes: DataFrame, links: DataFrame) -> DataFrame:
-    degree = (links.select(F.explode(F.array("a", "b")).alias("class_id")).groupBy("class_id")
-              .agg(F.count("*").alias("n_links")))
-    groups = connected_components(links).select(F.col("node").alias("class_id"), "component")
-    found = (classes.select("n_shingles", "low", "high", "class_id").join(groups, "class_id", "left")
-             .join(degree, "class_id", "left")
-             .select("n_shingles", "low", "high", F.coalesce("component", "class_id").alias("component"), "n_links"))
+    large = members.groupBy("band").count().where(f"count > {WINDOW}").select("band")
+    crowded = (members.select("doc_id", "band").join(large, "band", "left_semi").select("doc_id").distinct()
+               .join(groups.withColumnRenamed("node", "doc_id"), "doc_id", "left")
+               .select("doc_id", F.coalesce("component", "doc_id").alias("component")))
+    missed = _links_between_groups(docs, crowded, shingle, similarity)
+    joined = connected_components(missed.join(groups.alias("of_a"), F.col("a") == F.col("of_a.node"), "left")
+                                  .join(groups.alias("of_b"), F.col("b") == F.col("of_b.node"), "left")
+                                  .select(F.coalesce("of_a.component", "a").alias("a"), F.coalesce("of_b.component", "b").alias("b")))
+    return _grouped(signed, classes, groups, joined)
+
+
+def _grouped(signed: DataFrame, classes: DataFrame, groups: DataFrame, joined: DataFrame) -> DataFrame:
+    """Every document with its group; ``joined`` (node, component) says which ``groups`` belong together."""
+    found = (classes.select("n_shingles", "low", "high", "class_id").join(groups.toDF("class_id", "first"), "class_id", "left")
+             .withColumn("first", F.coalesce("first", "class_id")).join(joined.toDF("first", "component"), "first", "left")
+             .select("n_shingles", "low", "high", F.coalesce("component", "first").alias("component")))
     return (signed.select("doc_id", "n_shingles", "low", "high").join(found, ["n_shingles", "low", "high"], "left")
             .select("doc_id", "n_shingles", F.coalesce("component", "doc_id").alias("component_id"),
-                    F.expr("doc_id = coalesce(component, doc_id)").alias("kept"),
-                    F.coalesce("n_links", F.lit(0)).alias("n_links")))
+                    F.expr("doc_id = coalesce(component, doc_id)").alias("kept")))
 
 
 def near_duplicate_documents(spark: SparkSession, base: str) -> DataFrame:

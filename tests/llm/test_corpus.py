@@ -85,6 +85,19 @@ def test_near_duplicates(docs, rows, empty):
     assert sorted(r.doc_id for r in kept.select("doc_id").collect()) == sorted(k for k in root if root[k] == k)
 
 
+def test_links_among_thousands_of_texts_with_one_template(spark):
+    """Texts are 0.79 similar through their template; every tenth also shares words with the next, and is 0.87 similar to it."""
+    rng = random.Random(12)
+    template, made, expected = sentence(rng, 200), [], {}
+    for k in range(3000):
+        partner = k % 10 == 1
+        common = " ".join(made[-1][1].split()[200:210]) if partner else sentence(rng, 10)
+        made.append((k, f"{template} {common} {' '.join(f'own{k}x{n}' for n in range(16))}"))
+        expected[k] = k - 1 if partner else k
+    found = near_duplicates.near_duplicates(spark.createDataFrame(made, "doc_id long, text string").repartition(6))
+    assert {r.doc_id: r.component_id for r in found.collect()} == expected
+
+
 def test_pipeline_drops_copies_with_new_endings(spark):
     rng = random.Random(8)
     text = sentence(rng, 200)
