@@ -10,6 +10,7 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+from shopshift.functions.money import read_number
 from shopshift.functions.text import strip
 
 URL_SCHEMES = ("http", "https", "ftp", "ftps")
@@ -33,7 +34,7 @@ def type_mismatch(text: Column, expected: str, name: str = "type_mismatch") -> C
     ok = {
         "string": F.lit(True),
         "integer": v.rlike(r"^[+-]?\d+$"),
-        "float": v.try_cast("double").isNotNull(),
+        "float": read_number(v).isNotNull(),
         "boolean": F.lower(v).isin("true", "false"),
         "array": v.startswith("[") & F.from_json(v, "array<string>").isNotNull(),
         "object": v.startswith("{") & F.from_json(v, "map<string,string>").isNotNull(),
@@ -48,7 +49,7 @@ def too_long(c: Column, max_len: int, name: str = "length_exceeded") -> Column:
 def out_of_range(c: Column, low: float | None = None, high: float | None = None) -> Column:
     """'invalid_numeric' when the value does not read as a number (null
     included), 'below_minimum' / 'above_maximum' outside the bounds."""
-    v = strip(c.cast("string")).try_cast("double")
+    v = read_number(c.cast("string"))
     check = F.when(v.isNull(), F.lit("invalid_numeric"))
     if low is not None:
         check = check.when(v < low, F.lit("below_minimum"))

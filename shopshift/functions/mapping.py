@@ -33,6 +33,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from shopshift.functions import contact, enums, text
+from shopshift.functions.money import read_number
 
 
 @dataclass(frozen=True)
@@ -52,12 +53,12 @@ def _to_integer(c: Column, default: int | None = None) -> Column:
 
 
 def _to_float(c: Column, default: float | None = None) -> Column:
-    v = text.strip(c.cast("string")).try_cast("double")
+    v = read_number(c.cast("string"))
     return v if default is None else F.coalesce(v, F.lit(default).cast("double"))
 
 
 def _street_lines(c: Column) -> Column:
-    lines = F.flatten(F.transform(F.coalesce(c, F.array().cast("array<string>")),
+    lines = F.flatten(F.transform(F.array_compact(F.coalesce(c, F.array().cast("array<string>"))),
                                   lambda line: F.split(line, "\n", -1)))
     return F.transform(lines, lambda line: text.strip_or_empty(line))
 

@@ -719,3 +719,35 @@ FROM sel
 
 
 ORDER_SYNC_SQL = order_sync_sql(DEFAULT_SINCE)
+
+
+def order_value_by_month(spark: SparkSession, base: str) -> DataFrame:
+    """Order value of both shops per month and currency: what is not migrated yet, and what arrived with another total.
+
+    Target totals are summed per source order before they meet the orders, so an order that was migrated twice counts
+    once among the orders and twice in the target amount.
+    """
+    amount = lambda c: F.coalesce(F.sum(c), F.lit(0)).cast("decimal(38,2)")
+    source = tables.orders(spark, base, ["entity_id", "created_at", "order_currency_code", "grand_total"])
+    target = (tables.target(spark, base, "dest_orders", ["metadata", "total"])
+              .groupBy(F.col("metadata").getItem("source_order_id").alias("source_order_id")).agg(amount("total").alias("arrived")))
+    month = F.trunc(F.to_date(F.date_format("created_at", "yyyy-MM-dd")), "month")
+    joined = source.join(target, F.col("entity_id").cast("string") == F.col("source_order_id"), "left")
+    return (joined.groupBy(month.alias("month"), F.upper(F.coalesce("order_currency_code", F.lit("USD"))).alias("currency"))
+            .agg(F.count("*").alias("orders"), amount("grand_total").alias("source_amount"),
+                 F.count("source_order_id").alias("migrated"),
+                 amount(F.when(F.col("source_order_id").isNull(), F.col("grand_total"))).alias("open_amount"),
+                 amount("arrived").alias("target_amount"))
+            .withColumn("difference", (F.col("target_amount") + F.col("open_amount") - F.col("source_amount")).cast("decimal(38,2)")))
+
+
+ORDER_VALUE_BY_MONTH_SQL = """
+WITH o AS (SELECT entity_id::VARCHAR AS id, created_at, coalesce(upper(order_currency_code), 'USD') AS currency, coalesce(grand_total, 0) AS amount
+           FROM shop_orders QUALIFY row_number() OVER (PARTITION BY entity_id ORDER BY extracted_at DESC) = 1),
+t AS (SELECT o.*, (SELECT count(*) FROM dest_orders d WHERE d.metadata['source_order_id'] = o.id) AS copies,
+             (SELECT coalesce(sum(total), 0) FROM dest_orders d WHERE d.metadata['source_order_id'] = o.id) AS arrived FROM o)
+SELECT date_trunc('month', created_at)::DATE AS month, currency, count(*) AS orders, sum(amount) AS source_amount,
+       count(*) FILTER (copies > 0) AS migrated, coalesce(sum(amount) FILTER (copies = 0), 0) AS open_amount, sum(arrived) AS target_amount,
+       sum(arrived) + coalesce(sum(amount) FILTER (copies = 0), 0) - sum(amount) AS difference
+FROM t GROUP BY ALL
+"""

@@ -6,12 +6,12 @@ from __future__ import annotations
 
 import inspect
 
-from shopshift.plans import (billing, categories, consistency, customers, deadletters, first_load, incremental, order_documents, orders,
+from shopshift.plans import (billing, categories, consistency, custom, customers, deadletters, first_load, incremental, order_documents, orders,
                              products, quality, run, sync, target_tables)
 from shopshift.streaming import orders as order_streams
 
 JOB_MODULES = (categories, products, customers, orders, order_documents, billing, deadletters, run, quality, incremental,
-               order_streams, sync, target_tables, first_load, consistency)
+               order_streams, sync, target_tables, first_load, consistency, custom)
 
 
 def _is_query(fn) -> bool:
