@@ -35,7 +35,7 @@ SIMILARITY = 85  # per cent of the union
 BANDS, ROWS = 25, 5
 WINDOW = 32
 REACH = 64
-NEAREST = 4
+NEAREST = 2
 # Values of the signature that travel with a band, and how many of them neighbours must share to become a pair.
 REST, LEAST_SHARED = 15, 10
 # Shingles are counted in this many cells (a power of two), which orders them by rarity in bounded memory.
