@@ -24,7 +24,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from shopshift.llm import words
-from shopshift.llm.tables import read
+from shopshift.llm.tables import read, set_apart
 
 WINDOW = 10
 TABLE_BITS = 18
@@ -185,4 +185,5 @@ def contaminated_documents(spark: SparkSession, base: str) -> DataFrame:
 
 def drop_contaminated(docs: DataFrame, benchmark: DataFrame, window: int = WINDOW) -> DataFrame:
     """Rows of ``docs``, with all their columns, whose texts hold no benchmark window."""
-    return find_passages(docs, benchmark, window, keep=docs.columns).where("size(spans) = 0").select(*docs.columns)
+    rows = set_apart(docs, ("doc_id", "text"))
+    return find_passages(rows, benchmark, window, keep=rows.columns).where("size(spans) = 0").select(*rows.columns).toDF(*docs.columns)

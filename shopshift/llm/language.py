@@ -20,7 +20,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from shopshift.llm import words
-from shopshift.llm.tables import in_training, read
+from shopshift.llm.tables import in_training, read, set_apart
 
 # Sample per language: so many documents, and so many characters of each, fit one dictionary.
 SAMPLE_DOCS = 400
@@ -114,8 +114,9 @@ def identify(docs: DataFrame, dictionaries: dict[str, bytes], margin: float = MA
 
 def drop_unidentified(docs: DataFrame) -> DataFrame:
     """Rows of ``docs`` whose language is clear, learned from their own labels; a missing label is filled in."""
-    found = identify(docs, train_dictionaries(docs), keep=docs.columns).where("not rejected")
-    return found.withColumn("lang", F.coalesce("lang", "lang_pred")).select(*docs.columns)
+    rows = set_apart(docs, ("doc_id", "text", "lang"))
+    found = identify(rows, train_dictionaries(rows), keep=rows.columns).where("not rejected")
+    return found.withColumn("lang", F.coalesce("lang", "lang_pred")).select(*rows.columns).toDF(*docs.columns)
 
 
 def document_languages(spark: SparkSession, base: str) -> DataFrame:

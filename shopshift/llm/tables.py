@@ -24,3 +24,8 @@ def written(df: DataFrame, name: str) -> DataFrame:
 def in_training(doc_id: str, parts: int, held_out: int):
     """True for documents to learn from: all whose id hash does not leave ``held_out``."""
     return F.crc32(F.col(doc_id).cast("string").cast("binary")) % parts != held_out
+
+
+def set_apart(docs: DataFrame, used: tuple[str, ...]) -> DataFrame:
+    """``docs`` with columns other than those ``used`` renamed, so that no column of an operator clashes with them."""
+    return docs.withColumnsRenamed({c: f"_own_{c}" for c in docs.columns if c not in used})

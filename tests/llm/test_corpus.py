@@ -324,3 +324,13 @@ def test_texts_without_letters_have_no_language(spark, docs):
     rows = spark.createDataFrame([(1, "½ ² 5"), (2, "٣ Ⅷ ①"), (3, "the thing and the thing")], "doc_id long, text string")
     found = {r.doc_id: r.lang_pred for r in language.identify(rows, language.train_dictionaries(docs)).collect()}
     assert found == {1: "und", 2: "und", 3: "en"}
+
+
+def test_dropping_keeps_columns_with_clashing_names(spark, docs):
+    """Extra columns named like those that the operators add come back as they were."""
+    named = docs.withColumns({c: F.lit(c) for c in ("items", "spans", "score", "margin", "rejected", "lang_pred")})
+    benchmark = spark.createDataFrame([("b", "nowhere to be found in any text")], "item_id string, text string")
+    for kept in (decontamination.drop_contaminated(named, benchmark), language.drop_unidentified(named)):
+        assert kept.columns == named.columns
+        row = kept.first()
+        assert all(row[c] == c for c in ("items", "spans", "margin", "rejected", "lang_pred"))
