@@ -33,14 +33,17 @@ KNOWN_WORDS = 1 << 20
 ALPHA = 0.1
 PASSES = 10  # of Baum-Welch, each over all training texts
 SEGMENT, LANES = 128, 2048
+TOGETHER = 1 << 17  # tokens looked up at a time
 END = np.uint64(0x5EED0FE0D)
+# The class by ending, for each last byte times 256 plus the byte before it.
+ENDING_CLASSES = words.mix(np.arange(1 << 16, dtype=np.uint64)) % np.uint64(ENDINGS)
 
 
 class Vocabulary(NamedTuple):
-    """Counts of frequent tokens, sorted by fingerprint, and what classes need."""
+    """Frequent tokens, sorted by fingerprint, and what classes need."""
 
     prints: np.ndarray
-    counts: np.ndarray
+    logs: np.ndarray  # log10 of the counts, smoothed
     own: np.ndarray  # sorted fingerprints of tokens with a class of their own; the class is the position
     inside: np.ndarray  # per class: log10 of what the counts of its words are divided by; nought for own classes
     shares: np.ndarray  # per class: its share of all tokens
@@ -55,9 +58,9 @@ class Model(NamedTuple):
 def tokens(text: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """Fingerprints of the words, A-Z in lower case, and the end; and the class that each word's ending gives."""
     starts, ends = words.word_spans(text)
-    last = words.LOWER[text[ends - 1]].astype(np.uint64)
-    before = np.where(ends - starts > 1, words.LOWER[text[np.maximum(ends - 2, 0)]], 0).astype(np.uint64)
-    endings = words.mix(last * np.uint64(256) + before) % np.uint64(ENDINGS)
+    last = words.LOWER[text[ends - 1]].astype(np.uint16)
+    before = words.LOWER[text[np.maximum(ends - 2, 0)]] * (ends - starts > 1)
+    endings = ENDING_CLASSES[last * np.uint16(256) + before]
     return np.append(words.word_prints(text, starts, ends, words.LOWER_VALUES), END), np.append(endings, np.uint64(0))
 
 
@@ -91,7 +94,7 @@ def build_vocabulary(counts: DataFrame) -> Vocabulary:
     own = own[np.argsort(prints.view(np.uint64)[own])]
     order = np.argsort(prints.view(np.uint64))
     sizes = np.concatenate([n[own], np.zeros(OWN_CLASS - len(own)), totals]) + ALPHA
-    return Vocabulary(prints.view(np.uint64)[order], n[order], prints.view(np.uint64)[own],
+    return Vocabulary(prints.view(np.uint64)[order], np.log10(n[order] + ALPHA), prints.view(np.uint64)[own],
                       np.concatenate([np.zeros(OWN_CLASS), np.log10(totals + ALPHA * (distinct + 1))]), sizes / sizes.sum())
 
 
@@ -103,23 +106,48 @@ def _find(sorted_prints: np.ndarray, prints: np.ndarray) -> tuple[np.ndarray, np
     return at, sorted_prints[at] == prints
 
 
+def _token_groups(texts: Iterator[np.ndarray]) -> Iterator[list[tuple[np.ndarray, np.ndarray]]]:
+    """The ``tokens`` of each text, in lists of some ``TOGETHER`` tokens."""
+    group, size = [], 0
+    for text in texts:
+        group.append(tokens(text))
+        size += len(group[-1][0])
+        if size >= TOGETHER:
+            yield group
+            group, size = [], 0
+    if group:
+        yield group
+
+
 def _encode(batches: Iterator[pa.RecordBatch], vocabulary: Vocabulary) -> Iterator[pa.RecordBatch]:
     """Classes of each text's tokens; the logs of counts as far as they are at hand; the words whose counts are not."""
+    own_logs = vocabulary.logs[_find(vocabulary.prints, vocabulary.own)[0]] if len(vocabulary.own) else np.zeros(1)
     for batch in batches:
         columns: dict[str, list] = {c: [] for c in ("n_tokens", "n_known", "counted", "within", "rare", "classes")}
-        for text in words.texts(batch.column("text")):
-            prints, endings = tokens(text)
+        for group in _token_groups(words.texts(batch.column("text"))):
+            prints, endings = (np.concatenate(x) for x in zip(*group))
             at, own = _find(vocabulary.own, prints)
             classes = np.where(own, at, endings.astype(np.int64) + OWN_CLASS)
-            at, known = _find(vocabulary.prints, prints)
-            logs = np.log10(vocabulary.counts[at[known]] + ALPHA)
-            columns["n_tokens"].append(len(prints))
-            columns["n_known"].append(int(known.sum()))
-            columns["counted"].append(float(logs.sum()))
-            # Words with a class of their own are certain within it.
-            columns["within"].append(float(logs[~own[known]].sum() - vocabulary.inside[classes].sum()))
-            columns["rare"].append(prints[~known].view(np.int64))
-            columns["classes"].append(classes.astype(np.int16).tobytes())
+            # Most tokens have a class of their own.  The others are searched in order, which keeps to the same part of memory.
+            known, logs = own.copy(), own_logs[at]
+            others = np.flatnonzero(~own)
+            others = others[np.argsort(prints[others])]
+            at, there = _find(vocabulary.prints, prints[others])
+            known[others] = there
+            logs[others[there]] = vocabulary.logs[at[there]]
+            inside, short = vocabulary.inside[classes], classes.astype(np.int16)
+            first = 0
+            for found, _ in group:
+                part = slice(first, first + len(found))
+                first = part.stop
+                counted = logs[part][known[part]]
+                columns["n_tokens"].append(len(found))
+                columns["n_known"].append(len(counted))
+                columns["counted"].append(float(counted.sum()))
+                # Words with a class of their own are certain within it.
+                columns["within"].append(float(counted[~own[part][known[part]]].sum() - inside[part].sum()))
+                columns["rare"].append(found[~known[part]].view(np.int64))
+                columns["classes"].append(short[part].tobytes())
         types = (pa.int64(), pa.int64(), pa.float64(), pa.float64(), pa.list_(pa.int64()), pa.binary())
         yield pa.RecordBatch.from_arrays([batch.column("doc_id"), batch.column("held_out"),
                                           *(pa.array(x, t) for x, t in zip(columns.values(), types))],
@@ -130,6 +158,8 @@ def _expected(batches: Iterator[pa.RecordBatch], model: Model) -> Iterator[pa.Re
     """Baum-Welch counts of a partition: rows (kind, place, state, n)."""
     n_states, n_classes = len(model.start), len(model.emits)
     starts, moves, emits = np.zeros(n_states), np.zeros((n_states, n_states)), np.zeros((n_classes, n_states))
+    # One row per state and one column per lane, so that each step runs along whole rows.
+    chances, onward = np.ascontiguousarray(model.emits.T), np.ascontiguousarray(model.moves.T)
     usual = np.full(n_states, 1 / n_states)
     for _ in range(50):  # the states' usual shares, with which a later segment of a text begins
         usual = usual @ model.moves
@@ -144,32 +174,34 @@ def _expected(batches: Iterator[pa.RecordBatch], model: Model) -> Iterator[pa.Re
             lanes = [segments[k] for k in order[first:first + LANES]]
             opening = np.array([opens[k] for k in order[first:first + LANES]])
             length = np.array([len(x) for x in lanes])
-            classes = np.zeros((length[0], len(lanes)), np.int16)
+            classes = np.zeros((length[0], len(lanes)), np.intp)
             for k, x in enumerate(lanes):
                 classes[:len(x), k] = x
             active = [int(np.searchsorted(-length, -t, "left")) for t in range(length[0] + 1)]  # lanes longer than t
-            ahead = np.zeros((length[0], len(lanes), n_states))
-            scale = np.ones((length[0], len(lanes), 1))
-            now = np.where(opening[:, None], model.start, usual)
+            ahead = np.zeros((n_states, length[0], len(lanes)))
+            scale = np.ones((length[0], len(lanes)))
+            now = np.where(opening, model.start[:, None], usual[:, None])
             for t in range(length[0]):
                 n = active[t]
-                now = (now[:n] @ model.moves if t else now) * model.emits[classes[t, :n]]
-                scale[t, :n] = now.sum(axis=1, keepdims=True)
-                now = now / scale[t, :n]
-                ahead[t, :n] = now
-            back = np.ones((len(lanes), n_states))
+                now = (onward @ now[:, :n] if t else now) * chances.take(classes[t, :n], axis=1, mode="clip")
+                scale[t, :n] = now.sum(axis=0)
+                now /= scale[t, :n]
+                ahead[:, t, :n] = now
+            back = np.ones((n_states, len(lanes)))
             for t in range(length[0] - 1, -1, -1):
                 n = active[t]
                 if t + 1 < length[0] and active[t + 1]:
                     m = active[t + 1]
-                    seen = model.emits[classes[t + 1, :m]] * back[:m] / scale[t + 1, :m]
-                    moves += model.moves * (ahead[t, :m].T @ seen)
-                    back[:m] = seen @ model.moves.T
-                ahead[t, :n] *= back[:n]
-            starts += ahead[0][opening].sum(axis=0)
+                    seen = chances.take(classes[t + 1, :m], axis=1, mode="clip")
+                    seen *= back[:, :m]
+                    seen /= scale[t + 1, :m]
+                    moves += model.moves * (ahead[:, t, :m] @ seen.T)
+                    back[:, :m] = model.moves @ seen
+                ahead[:, t, :n] *= back[:, :n]
+            starts += ahead[:, 0, opening].sum(axis=1)
             flat = classes.ravel()
             for state in range(n_states):
-                emits[:, state] += np.bincount(flat, ahead[:, :, state].ravel(), n_classes)
+                emits[:, state] += np.bincount(flat, ahead[state].ravel(), n_classes)
     for kind, found in enumerate((starts[None, :], moves, emits)):
         place, state = np.nonzero(found)
         yield pa.RecordBatch.from_arrays([pa.array(np.full(len(place), kind, np.int32)), pa.array(place.astype(np.int32)),
