@@ -5,10 +5,10 @@ customer id (through the target customers' ``source_id``), money fields with
 a total rebuilt from its parts when the declared one is missing, mapped
 lines, mapped billing and shipping addresses, and tracking metadata.
 
-Lines are exploded once, joined many-to-one to the target product map, and
-folded back per order (an order has a bounded number of lines), so the only
-shuffles are the product join and the per-order fold; a product carrying a
-large share of all lines is split by the adaptive skew-join rule.
+Products and customers are looked up by id alone, apart from the orders, and
+what is found joins the orders by order id.  So the orders are shuffled once,
+and a product or customer (or the lack of one) that a large part of all orders
+shares does not bring those orders together in one task.
 """
 
 from __future__ import annotations
@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 
 from shopshift.functions import contact, enums, money
 from shopshift.operators import ids
-from shopshift.operators.match import as_text, unique_lookup
+from shopshift.operators.match import as_text, find_listed, unique_lookup
 from shopshift.plans import orders
 from shopshift.plans.categories import SOURCE_SYSTEM
 from shopshift.plans.customers import street_lines
@@ -49,37 +49,23 @@ def order_address(a: Column) -> Column:
     ))
 
 
-def mapped_lines(order_rows: DataFrame, product_map: DataFrame) -> DataFrame:
-    """``entity_id, items``: each order's lines whose product is on the
-    target, in source line order, as target lines."""
-    lines = order_rows.select("entity_id", F.posexplode("items").alias("pos", "it"))
-    joined = lines.join(product_map, as_text(F.col("it.product_id")) == product_map.source_key, "inner")
-    unit = money.half_up(money.or_zero(F.col("it.price")))
-    qty = money.quantity(F.col("it.qty_ordered"))
-    line = F.struct(
-        F.col("pos"),
-        F.col("variant_id"),
-        F.coalesce(F.col("it.name"), F.lit("Product")).alias("title"),
-        qty.alias("quantity"),
-        unit.alias("unit_price"),
-        (unit * qty).cast("decimal(18,2)").alias("total"),
-        F.col("it.item_id").cast("string").alias("item_id"),
-        F.col("it.sku").alias("sku"),
-        F.col("it.product_type").alias("product_type"),
-    )
-    folded = joined.groupBy("entity_id").agg(F.array_sort(F.collect_list(line)).alias("_lines"))
-
-    def target_line(x: Column) -> Column:
+def mapped_lines(items: Column, variants: Column) -> Column:
+    """An order's lines whose product is on the target, in source line order,
+    as target lines; ``variants`` maps those products to their variants."""
+    def target_line(it: Column) -> Column:
+        unit = money.half_up(money.or_zero(it["price"]))
+        qty = money.quantity(it["qty_ordered"])
         meta = F.map_from_entries(F.filter(F.array(
-            F.struct(F.lit("source_item_id").alias("k"), x["item_id"].alias("v")),
-            F.struct(F.lit("sku").alias("k"), x["sku"].alias("v")),
-            F.struct(F.lit("product_type").alias("k"), x["product_type"].alias("v")),
+            F.struct(F.lit("source_item_id").alias("k"), it["item_id"].cast("string").alias("v")),
+            F.struct(F.lit("sku").alias("k"), it["sku"].alias("v")),
+            F.struct(F.lit("product_type").alias("k"), it["product_type"].alias("v")),
         ), lambda e: e["v"].isNotNull()))
-        return F.struct(x["variant_id"].alias("variant_id"), x["title"].alias("title"),
-                        x["quantity"].alias("quantity"), x["unit_price"].alias("unit_price"),
-                        x["total"].alias("total"), meta.alias("metadata"))
+        return F.struct(F.try_element_at(variants, it["product_id"]).alias("variant_id"),
+                        F.coalesce(it["name"], F.lit("Product")).alias("title"),
+                        qty.alias("quantity"), unit.alias("unit_price"),
+                        (unit * qty).cast("decimal(18,2)").alias("total"), meta.alias("metadata"))
 
-    return folded.select("entity_id", F.transform("_lines", target_line).alias("items"))
+    return F.transform(F.filter(items, lambda it: F.map_contains_key(variants, it["product_id"])), target_line)
 
 
 def build_documents(plan: DataFrame, product_map: DataFrame | None, customer_map: DataFrame, batch_id: str) -> DataFrame:
@@ -88,9 +74,11 @@ def build_documents(plan: DataFrame, product_map: DataFrame | None, customer_map
     if product_map is None:
         j = created.withColumn("mapped_items", F.lit(None).cast(f"array<{LINE_TYPE}>"))
     else:
-        lines = mapped_lines(created.select("entity_id", "items"), product_map)
-        j = created.join(lines.withColumnRenamed("items", "mapped_items"), "entity_id", "left")
-    j = (j.join(customer_map, as_text(F.col("customer_id")) == customer_map.cust_key, "left"))
+        variants = find_listed(created, "entity_id", F.col("items.product_id"), product_map, "source_key", "variant_id")
+        j = created.join(variants, "entity_id", "left").withColumn("mapped_items", mapped_lines(F.col("items"), F.col("found")))
+    owners = (created.select("entity_id", as_text("customer_id").alias("cust_key")).join(customer_map, "cust_key")
+              .select("entity_id", "target_customer_id"))
+    j = j.join(owners, "entity_id", "left")
     zero = money.or_zero
     rebuilt = money.half_up(zero(F.col("subtotal")) + zero(F.col("tax_amount")) + zero(F.col("shipping_amount"))
                             - zero(F.col("discount_amount")))
