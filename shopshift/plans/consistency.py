@@ -31,7 +31,7 @@ def billing_pairs(spark: SparkSession, base: str, name: str) -> tuple[DataFrame,
         source, match = tables.invoices(spark, base, ["order_id", "increment_id"]), billing.match_invoices
     else:
         source, match = tables.payments(spark, base, ["entity_id", "order_id", "last_trans_id"]), billing.match_payments
-    found = match(billing.with_target_order(source, billing.migrated_orders(t)), t)
+    found = match(source, billing.migrated_orders(t), t)
     pairs = found.select(as_text("entity_id").alias("source_id"), "target_order_id", F.explode("matches").alias("m")).select(
         "source_id", F.concat_ws("/", "target_order_id", "m.place").alias("target_key"))
     rows = t.select("id", F.posexplode(name).alias("place", "row")).select(
