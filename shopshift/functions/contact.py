@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from shopshift.functions.text import strip
+from shopshift.functions.text import once, strip
 
 # E-mail shape the target shop accepts.
 EMAIL_PATTERN = r"^[a-zA-Z0-9._%+-]+@[a-zA-Z0-9.-]+\.[a-zA-Z]{2,}$"
@@ -59,15 +59,13 @@ def clean_phone(c: Column) -> Column:
     """Keep digits and '+'; without a leading '+' drop leading zeros, then
     10 digits get '+1' and 11 digits starting with 1 get '+'.  Empty or null
     gives null."""
-    kept = F.regexp_replace(c, r"[^\p{Nd}+]", "")
-    bare = F.regexp_replace(kept, "^0+", "")
-    national = (
-        F.when(F.char_length(bare) == 10, F.concat(F.lit("+1"), bare))
-        .when((F.char_length(bare) == 11) & bare.startswith("1"), F.concat(F.lit("+"), bare))
-        .otherwise(bare)
-    )
-    out = F.when(kept.startswith("+"), kept).otherwise(national)
-    return F.when(out != "", out)
+    def national(bare: Column) -> Column:
+        return (F.when(F.char_length(bare) == 10, F.concat(F.lit("+1"), bare))
+                .when((F.char_length(bare) == 11) & bare.startswith("1"), F.concat(F.lit("+"), bare))
+                .when(bare != "", bare))
+
+    return once(F.regexp_replace(c, r"[^\p{Nd}+]", ""), lambda kept: F.when(kept.startswith("+"), kept).otherwise(
+        once(F.regexp_replace(kept, "^0+", ""), national)))
 
 
 def phone_digit_count(c: Column) -> Column:
@@ -95,5 +93,5 @@ def province_code(region_code: Column, region_name: Column, country_code: Column
     part = F.lower(F.substring_index(src, "-", -1))
     part = F.regexp_replace(F.regexp_replace(part, "[^a-z0-9-]", ""), "-+", "-")
     part = F.regexp_replace(part, "^-+|-+$", "")
-    part = F.when(part == "", F.lit("unknown")).otherwise(part)
+    part = once(part, lambda p: F.when(p == "", F.lit("unknown")).otherwise(p))
     return F.when(src.isNotNull(), F.concat_ws("-", country_code, part))

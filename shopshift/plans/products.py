@@ -14,7 +14,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from shopshift.functions import money
-from shopshift.functions.text import (capitalize, clean_sku, html_to_flat_text, html_to_lines, is_blank,
+from shopshift.functions.text import (capitalize, clean_sku, html_to_flat_text, html_to_lines, is_blank, once,
                                       remove_sales_phrases, slugify, strip)
 from shopshift.operators.match import as_text, id_map_by_metadata, text_map, unique_lookup
 from shopshift.plans.categories import target_category_map
@@ -126,9 +126,9 @@ def metadata_entries(attrs: Column, prefix: str) -> Column:
     entry of a repeated code wins."""
     kept = F.filter(attrs, lambda a: a["attribute_code"].isNotNull() & a["value"].isNotNull()
                     & ~a["attribute_code"].isin(*TEXT_CODES))
-    last = F.filter(kept, lambda a, i: ~F.exists(
-        F.slice(kept, i + 2, F.greatest(F.size(kept) - i - 1, F.lit(0))),
-        lambda b: b["attribute_code"] == a["attribute_code"]))
+    last = once(kept, lambda all_kept: F.filter(all_kept, lambda a, i: ~F.exists(
+        F.slice(all_kept, i + 2, F.greatest(F.size(all_kept) - i - 1, F.lit(0))),
+        lambda b: b["attribute_code"] == a["attribute_code"])))
 
     def key(a: Column) -> Column:
         return F.when(a["attribute_code"].isin(*OPTION_CODES), a["attribute_code"]).otherwise(
@@ -667,8 +667,8 @@ def options_by_title(options: Column, choices: Column) -> Column:
     gives the option to the label; the first of equal titles holds."""
     titled = F.transform(options, lambda o: F.struct(
         F.get(F.filter(choices, lambda c: c["code"] == F.lower(o["code"])), 0)["title"].alias("title"), o["label"].alias("label")))
-    return F.map_from_entries(F.filter(titled, lambda o, i: ~F.exists(
-        F.slice(titled, F.lit(1), i), lambda before: before["title"] == o["title"])))
+    return F.map_from_entries(once(titled, lambda every: F.filter(every, lambda o, i: ~F.exists(
+        F.slice(every, F.lit(1), i), lambda before: before["title"] == o["title"]))))
 
 
 def product_documents(spark: SparkSession, base: str, prefix: str = DEFAULT_META_PREFIX,

@@ -92,15 +92,22 @@ def run_id() -> str:
     return dt.datetime.now(dt.timezone.utc).strftime("%Y%m%dT%H%M%S") + "-" + uuid.uuid4().hex[:8]
 
 
-def write_run(spark: SparkSession, base: str, since, out: str, batch_id: str) -> dict[str, DataFrame]:
-    """Write every plan (in entity order) and return the written plans; the
-    order plan comes with its documents, bundles and failure reasons."""
+def write_run(spark: SparkSession, base: str, since, out: str, batch_id: str) -> tuple[dict[str, DataFrame], DataFrame]:
+    """Write every plan (in entity order) and return the written plans and where
+    products are after them; the order plan comes with its documents, bundles
+    and failure reasons.  The product map is written too, as orders, invoices
+    and the id map all look products up."""
+    product_map: list[DataFrame] = []
+
     def keep(entity: str, plan: DataFrame, earlier: dict[str, DataFrame]) -> DataFrame:
         if entity == "order":
-            return write_order_outputs(spark, base, plan, out, batch_id, earlier)
-        return sinks.write_parquet(plan, f"{out}/plans/{entity}", ["action"])
+            return write_order_outputs(spark, base, plan, out, batch_id, earlier, *product_map)
+        written = sinks.write_parquet(plan, f"{out}/plans/{entity}", ["action"])
+        if entity == "product":
+            product_map.append(sinks.write_parquet(product_map_after(spark, base, written), f"{out}/product_map"))
+        return written
 
-    return entity_plans(spark, base, since, keep)
+    return entity_plans(spark, base, since, keep), product_map[0]
 
 
 def order_failure_errors() -> Column:
@@ -139,16 +146,16 @@ def customer_map_after(plan: DataFrame) -> DataFrame:
 
 
 def write_order_outputs(spark: SparkSession, base: str, plan: DataFrame, out: str, batch_id: str,
-                        earlier: dict[str, DataFrame] | None = None) -> DataFrame:
+                        earlier: dict[str, DataFrame] | None = None, product_map: DataFrame | None = None) -> DataFrame:
     """Write the order plan, the target documents of created orders, their
     derived payments and invoices with a bundle row per order, and the
     failed orders to the quarantine with their reasons; return the written
     plan.  Order documents refer to the products and customers on the target
-    and to those that the ``earlier`` plans of the same run put there.  A
+    and to those that the same run puts there (``product_map``, as of
+    ``product_map_after``, and the ``earlier`` customer plan).  A
     payment or invoice is derived only where the source has none."""
     earlier = earlier or {}
-    product_map = (product_map_after(spark, base, earlier["product"]) if "product" in earlier
-                   else orders.migrated_products(spark, base))
+    product_map = orders.migrated_products(spark, base) if product_map is None else product_map
     customer_map = (customer_map_after(earlier["customer"]) if "customer" in earlier
                     else order_documents.target_customer_map(spark, base))
     written = sinks.write_parquet(plan, f"{out}/plans/order", ["action"])
@@ -234,11 +241,13 @@ def write_failed(written: dict[str, DataFrame], out: str, batch_id: str,
         sinks.append_parquet(union_all(frames), f"{out}/quarantine", ["entity_type"])
 
 
-def write_entity_outputs(spark: SparkSession, base: str, written: dict[str, DataFrame], out: str, batch_id: str) -> None:
+def write_entity_outputs(spark: SparkSession, base: str, written: dict[str, DataFrame], out: str, batch_id: str,
+                         product_map: DataFrame | None = None) -> None:
     """What belongs to each written plan besides its rows: target documents of
     created and updated rows, counts of products by kind and of addresses per
     customer, and compact payment metadata per order.  Documents refer to what
-    the target has and to what the other written plans put there."""
+    the target has and to what the other written plans put there
+    (``product_map``, as of ``product_map_after``, for products)."""
     now = dt.datetime.now(dt.timezone.utc).isoformat(timespec="seconds")
     if "category" in written:
         seo = tables.categories(spark, base, ["meta_title", "meta_description", "meta_keywords"])
@@ -255,8 +264,8 @@ def write_entity_outputs(spark: SparkSession, base: str, written: dict[str, Data
     if "address" in written:
         sinks.write_parquet(customers.address_counts(written["address"]), f"{out}/reports/address_stats")
     if "invoice" in written:
-        product_ids = (product_map_after(spark, base, written["product"]).select("source_key", F.col("target_product_id").alias("product_id"))
-                       if "product" in written else billing.target_product_ids(spark, base))
+        product_ids = (billing.target_product_ids(spark, base) if product_map is None
+                       else product_map.select("source_key", F.col("target_product_id").alias("product_id")))
         sinks.write_parquet(billing.build_invoice_documents(written["invoice"], product_ids), f"{out}/invoices/documents")
     if "payment" in written:
         sinks.write_parquet(billing.payment_metadata(written["payment"]), f"{out}/orders/payment_metadata")
@@ -278,11 +287,11 @@ def run_all(spark: SparkSession, base: str, out: str, since=None) -> tuple[dict[
     """The written plans and the report of a whole run; the report's last row
     sums up all entities."""
     batch = run_id()
-    written = write_run(spark, base, since, out, batch)
-    write_id_maps(written, out, product_map_after(spark, base, written["product"]))
+    written, product_map = write_run(spark, base, since, out, batch)
+    write_id_maps(written, out, product_map)
     write_failed(written, out, batch, failure_checks(spark, base, written))
     write_retry_schedule(spark, out, batch)
-    write_entity_outputs(spark, base, written, out, batch)
+    write_entity_outputs(spark, base, written, out, batch, product_map)
     counts = plan_counts(written)
     report = (counts.unionByName(total_counts(counts)).crossJoin(amount_migrated(written["order"]))
               .withColumn("amount_migrated", F.when(F.col("entity") == "order", F.col("amount_migrated")))

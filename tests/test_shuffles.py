@@ -3,8 +3,10 @@
 import re
 
 import pytest
+from pyspark.sql import functions as F
 
-from shopshift.plans import billing, orders
+from shopshift.functions import contact
+from shopshift.plans import billing, orders, run
 
 
 @pytest.fixture
@@ -33,3 +35,15 @@ def test_invoices_and_payments_meet_their_orders_in_one_join(spark, sf0001, plan
 
 def test_orders_are_read_once_to_find_them_on_the_target(spark, sf0001, plan_of):
     assert len(re.findall(r"Location: .*shop_orders", plan_of(orders.order_matching(spark, sf0001)))) == 1
+
+
+def test_a_run_finds_out_once_where_products_are(spark, sf0001, tmp_path, monkeypatch):
+    calls, find = [], run.product_map_after
+    monkeypatch.setattr(run, "product_map_after", lambda *a: calls.append(a) or find(*a))
+    run.run_all(spark, sf0001, str(tmp_path / "run"))
+    assert len(calls) == 1
+
+
+def test_costly_texts_are_cleaned_once_per_row(spark, plan_of):
+    plan = plan_of(spark.createDataFrame([("0012025550100",)], "phone string").select(contact.clean_phone(F.col("phone"))))
+    assert plan.count("regexp_replace(") == 2
