@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 from shopshift.functions import contact, enums, money
 from shopshift.functions.text import once
 from shopshift.operators import ids
-from shopshift.operators.match import as_text, find_listed, unique_lookup
+from shopshift.operators.match import as_text, find_listed, text_map, unique_lookup
 from shopshift.plans import orders
 from shopshift.plans.categories import SOURCE_SYSTEM
 from shopshift.plans.customers import street_lines
@@ -54,17 +54,13 @@ def mapped_lines(items: Column, variants: Column) -> Column:
     """An order's lines whose product is on the target, in source line order,
     as target lines; ``variants`` maps those products to their variants."""
     def target_line(it: Column) -> Column:
-        meta = F.map_from_entries(F.filter(F.array(
-            F.struct(F.lit("source_item_id").alias("k"), it["item_id"].cast("string").alias("v")),
-            F.struct(F.lit("sku").alias("k"), it["sku"].alias("v")),
-            F.struct(F.lit("product_type").alias("k"), it["product_type"].alias("v")),
-        ), lambda e: e["v"].isNotNull()))
-        price = F.struct(money.quantity(it["qty_ordered"]).alias("qty"), money.half_up(money.or_zero(it["price"])).alias("unit"))
-        return once(price, lambda p: F.struct(
+        meta = text_map({"source_item_id": it["item_id"], "sku": it["sku"], "product_type": it["product_type"]})
+        unit = money.or_zero(it["price"])
+        return once(money.quantity(it["qty_ordered"]), lambda quantity: F.struct(
             F.try_element_at(variants, it["product_id"]).alias("variant_id"),
             F.coalesce(it["name"], F.lit("Product")).alias("title"),
-            p["qty"].alias("quantity"), p["unit"].alias("unit_price"),
-            (p["unit"] * p["qty"]).cast("decimal(18,2)").alias("total"), meta.alias("metadata")))
+            quantity.alias("quantity"), unit.alias("unit_price"),
+            (unit * quantity).cast("decimal(18,2)").alias("total"), meta.alias("metadata")))
 
     return F.transform(F.filter(items, lambda it: F.map_contains_key(variants, it["product_id"])), target_line)
 

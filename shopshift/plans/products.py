@@ -126,9 +126,8 @@ def metadata_entries(attrs: Column, prefix: str) -> Column:
     entry of a repeated code wins."""
     kept = F.filter(attrs, lambda a: a["attribute_code"].isNotNull() & a["value"].isNotNull()
                     & ~a["attribute_code"].isin(*TEXT_CODES))
-    last = once(kept, lambda all_kept: F.filter(all_kept, lambda a, i: ~F.exists(
-        F.slice(all_kept, i + 2, F.greatest(F.size(all_kept) - i - 1, F.lit(0))),
-        lambda b: b["attribute_code"] == a["attribute_code"])))
+    last = once(F.reverse(kept), lambda backwards: once(backwards["attribute_code"], lambda codes: F.reverse(F.filter(
+        backwards, lambda a, i: F.array_position(codes, a["attribute_code"]) == i + 1))))
 
     def key(a: Column) -> Column:
         return F.when(a["attribute_code"].isin(*OPTION_CODES), a["attribute_code"]).otherwise(
@@ -700,7 +699,7 @@ def product_documents(spark: SparkSession, base: str, prefix: str = DEFAULT_META
     cats = product_category_ids(spark, base, p, category_map).groupBy("product_id").agg(
         F.array_sort(F.collect_list(F.struct(F.col("target_category_id").alias("id")))).alias("categories"))
     desc, short = description_sources(F.col("custom_attributes"))
-    images = image_list(F.col("media_gallery_entries"))
+    images, options = F.col("image_list"), F.col("own_options")
     default_variant = F.array(F.struct(
         F.col("id").alias("source_id"), F.coalesce(strip("name"), F.lit("Default Variant")).alias("title"),
         clean_sku(F.col("sku")).alias("sku"),
@@ -708,18 +707,18 @@ def product_documents(spark: SparkSession, base: str, prefix: str = DEFAULT_META
                          money.price_to_minor_units(F.col("price"), currency_code(F.col("currency"))).alias("amount")))
         .alias("prices"),
         F.col("weight"),
-        F.map_from_entries(F.transform(option_lists(F.col("custom_attributes")),
-                                       lambda o: F.struct(o["title"], F.get(o["values"], 0)))).alias("options")))
+        F.map_from_entries(F.transform(options, lambda o: F.struct(o["title"], F.get(o["values"], 0)))).alias("options")))
     j = (kinds.join(child_variants, kinds.id == child_variants.parent_id, "left")
-         .join(cats, kinds.id == cats.product_id, "left").join(chosen, kinds.id == chosen.chooser, "left"))
+         .join(cats, kinds.id == cats.product_id, "left").join(chosen, kinds.id == chosen.chooser, "left")
+         .withColumns({"image_list": image_list(F.col("media_gallery_entries")), "own_options": option_lists(F.col("custom_attributes"))}))
     none = F.array().cast(chosen.schema["choices"].dataType)
     own_variants = F.transform("child_variants", lambda v: v.withField("options", options_by_title(v["options"], F.coalesce("choices", none))))
     own = text_map({f"{prefix}{k}": c for k, c in {
         "id": F.col("id"), "type": F.col("type_id"), "created_at": F.col("created_at"), "updated_at": F.col("updated_at")}.items()}
         | {"migrated_at": F.lit(run_time), "migration_batch_id": F.lit(batch_id)})
-    meta = F.map_concat(
-        # The product's own id, type and times take the place of attributes with those codes.
-        F.map_filter(F.map_from_entries(metadata_entries(F.col("custom_attributes"), prefix)), lambda k, _: ~F.map_contains_key(own, k)), own)
+    attributes = F.map_from_entries(metadata_entries(F.col("custom_attributes"), prefix))
+    # The product's own id, type and times take the place of attributes with those codes.
+    meta = once(own, lambda o: F.map_concat(F.map_filter(attributes, lambda k, _: ~F.map_contains_key(o, k)), o))
     return j.select(
         F.col("id").alias("source_id"),
         F.col("name").alias("title"),
@@ -731,7 +730,7 @@ def product_documents(spark: SparkSession, base: str, prefix: str = DEFAULT_META
         F.transform(images, lambda i: F.struct(i["url"], i["alt"], i["position"])).alias("images"),
         F.coalesce("categories", F.array()).alias("categories"),
         F.when(F.col("child_variants").isNotNull(), F.transform(F.coalesce("choices", none), lambda c: F.struct(c["title"], c["values"])))
-        .otherwise(F.transform(option_lists(F.col("custom_attributes")), lambda o: F.struct(o["title"], o["values"])))
+        .otherwise(F.transform(options, lambda o: F.struct(o["title"], o["values"])))
         .alias("options"),
         F.coalesce(own_variants, default_variant).alias("variants"),
         F.col("kind").isin("bundle", "grouped").alias("needs_review"),

@@ -15,6 +15,7 @@ import datetime as dt
 import uuid
 from collections.abc import Callable, Iterable
 from decimal import Decimal
+from functools import partial
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -160,15 +161,17 @@ def write_order_outputs(spark: SparkSession, base: str, plan: DataFrame, out: st
                     else order_documents.target_customer_map(spark, base))
     written = sinks.write_parquet(plan, f"{out}/plans/order", ["action"])
     docs = order_documents.build_documents(written, product_map, customer_map, batch_id)
-    sinks.write_parquet(docs, f"{out}/orders/documents")
     bundle, pay, inv = order_bundles(with_source_billing(spark, base, written))
-    sinks.write_parquet(pay, f"{out}/orders/payments")
-    sinks.write_parquet(inv, f"{out}/orders/invoices")
-    sinks.write_parquet(bundle, f"{out}/orders/bundles")
     failed = written.filter(F.col("action") == "failed")
     record = [c for c in failed.columns if c != "action"]
-    sinks.append_parquet(to_quarantine(failed, "order", order_failure_errors(), batch_id, operation="create",
-                                       record_cols=record), f"{out}/quarantine", ["entity_type"])
+    rejected = to_quarantine(failed, "order", order_failure_errors(), batch_id, operation="create", record_cols=record)
+    sinks.side_by_side(
+        spark,
+        lambda: sinks.write_parquet(docs, f"{out}/orders/documents"),
+        lambda: sinks.write_parquet(pay, f"{out}/orders/payments"),
+        lambda: sinks.write_parquet(inv, f"{out}/orders/invoices"),
+        lambda: sinks.write_parquet(bundle, f"{out}/orders/bundles"),
+        lambda: sinks.append_parquet(rejected, f"{out}/quarantine", ["entity_type"]))
     return written
 
 
@@ -248,10 +251,11 @@ def write_entity_outputs(spark: SparkSession, base: str, written: dict[str, Data
     customer, and compact payment metadata per order.  Documents refer to what
     the target has and to what the other written plans put there
     (``product_map``, as of ``product_map_after``, for products)."""
+    outputs: dict[str, DataFrame] = {}
     now = dt.datetime.now(dt.timezone.utc).isoformat(timespec="seconds")
     if "category" in written:
         seo = tables.categories(spark, base, ["meta_title", "meta_description", "meta_keywords"])
-        sinks.write_parquet(categories.build_category_documents(written["category"], seo), f"{out}/categories/documents")
+        outputs["categories/documents"] = categories.build_category_documents(written["category"], seo)
     if "product" in written:
         category_map = categories.target_category_map(spark, base)
         if "category" in written:
@@ -259,17 +263,18 @@ def write_entity_outputs(spark: SparkSession, base: str, written: dict[str, Data
         landed = (written["product"].filter(F.col("action").isin("create", "update"))
                   .select(F.col("source_id").alias("_landed"), F.coalesce("target_id", ids.target_id("product", F.col("source_id"))).alias("id")))
         docs = products.product_documents(spark, base, category_map=category_map, run_time=now, batch_id=batch_id)
-        sinks.write_parquet(docs.join(landed, F.col("source_id") == F.col("_landed")).drop("_landed"), f"{out}/products/documents")
-        sinks.write_parquet(products.plan_stats(written["product"]), f"{out}/reports/product_stats")
+        outputs["products/documents"] = docs.join(landed, F.col("source_id") == F.col("_landed")).drop("_landed")
+        outputs["reports/product_stats"] = products.plan_stats(written["product"])
     if "address" in written:
-        sinks.write_parquet(customers.address_counts(written["address"]), f"{out}/reports/address_stats")
+        outputs["reports/address_stats"] = customers.address_counts(written["address"])
     if "invoice" in written:
         product_ids = (billing.target_product_ids(spark, base) if product_map is None
                        else product_map.select("source_key", F.col("target_product_id").alias("product_id")))
-        sinks.write_parquet(billing.build_invoice_documents(written["invoice"], product_ids), f"{out}/invoices/documents")
+        outputs["invoices/documents"] = billing.build_invoice_documents(written["invoice"], product_ids)
     if "payment" in written:
-        sinks.write_parquet(billing.payment_metadata(written["payment"]), f"{out}/orders/payment_metadata")
-        sinks.write_parquet(billing.build_payment_documents(written["payment"]), f"{out}/payments/documents")
+        outputs["orders/payment_metadata"] = billing.payment_metadata(written["payment"])
+        outputs["payments/documents"] = billing.build_payment_documents(written["payment"])
+    sinks.side_by_side(spark, *[partial(sinks.write_parquet, df, f"{out}/{folder}") for folder, df in outputs.items()])
 
 
 def migrate_all(spark: SparkSession, base: str, out: str | None = None, since=None) -> DataFrame:
@@ -288,10 +293,13 @@ def run_all(spark: SparkSession, base: str, out: str, since=None) -> tuple[dict[
     sums up all entities."""
     batch = run_id()
     written, product_map = write_run(spark, base, since, out, batch)
-    write_id_maps(written, out, product_map)
-    write_failed(written, out, batch, failure_checks(spark, base, written))
-    write_retry_schedule(spark, out, batch)
-    write_entity_outputs(spark, base, written, out, batch, product_map)
+
+    def failures() -> None:
+        write_failed(written, out, batch, failure_checks(spark, base, written))
+        write_retry_schedule(spark, out, batch)
+
+    sinks.side_by_side(spark, lambda: write_entity_outputs(spark, base, written, out, batch, product_map), failures,
+                       lambda: write_id_maps(written, out, product_map))
     counts = plan_counts(written)
     report = (counts.unionByName(total_counts(counts)).crossJoin(amount_migrated(written["order"]))
               .withColumn("amount_migrated", F.when(F.col("entity") == "order", F.col("amount_migrated")))

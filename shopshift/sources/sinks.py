@@ -8,6 +8,10 @@ and the lineage of a long run is cut at every sink.
 
 from __future__ import annotations
 
+from collections.abc import Callable
+from concurrent.futures import ThreadPoolExecutor
+
+from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame, SparkSession
 
 
@@ -21,6 +25,14 @@ def write_parquet(df: DataFrame, path: str, partition_by: list[str] | None = Non
     return df.sparkSession.read.schema(df.schema).parquet(path)
 
 
+def side_by_side(spark: SparkSession, *writes: Callable[[], object]) -> None:
+    """Run writes that do not need each other, each to a folder of its own, at the same
+    time: cores that one leaves idle while it is planned or ends serve the others."""
+    with ThreadPoolExecutor(len(writes) or 1) as pool:
+        for done in [pool.submit(inheritable_thread_target(spark)(w)) for w in writes]:
+            done.result()
+
+
 def append_parquet(df: DataFrame, path: str, partition_by: list[str] | None = None) -> None:
     """Append ``df`` to a Parquet dataset (quarantine rows accumulate)."""
     writer = df.write.mode("append")

@@ -1,11 +1,12 @@
 """Runs over large tables: wide rows are shuffled once for each thing that needs it, and source tables are read once."""
 
 import re
+import threading
 
 import pytest
 from pyspark.sql import functions as F
 
-from shopshift.functions import contact
+from shopshift.functions import contact, money
 from shopshift.plans import billing, orders, run
 
 
@@ -46,3 +47,21 @@ def test_a_run_finds_out_once_where_products_are(spark, sf0001, tmp_path, monkey
 
 def test_phone_numbers_are_cleaned_once_per_row(spark):
     assert str(contact.clean_phone(F.col("phone"))).count("regexp_replace(") == 2
+
+
+def test_outputs_that_do_not_need_each_other_are_written_at_the_same_time(spark, sf0001, tmp_path, monkeypatch):
+    both = threading.Barrier(2, timeout=60)  # broken unless two writes have begun before one ends
+    monkeypatch.setattr(run.sinks, "write_parquet", lambda df, path: both.wait())
+    plan = billing.payment_plan(spark, sf0001).withColumnRenamed("target_payment_id", "target_id")
+    run.write_entity_outputs(spark, sf0001, {"payment": plan}, str(tmp_path), "batch")
+
+
+def test_a_write_that_fails_beside_others_fails_the_run(spark):
+    with pytest.raises(ZeroDivisionError):
+        run.sinks.side_by_side(spark, lambda: 1 / 0, lambda: None)
+
+
+def test_numbers_are_read_with_white_space_around_them(spark):
+    texts = [" 2 ", "\u00a01.5\n", "2d", "1 2", "", None, "-.5e1", "\t\r\n", "+3.\r\n"]
+    rows = spark.createDataFrame([(t,) for t in texts], "t string").select(money.read_number(F.col("t"))).collect()
+    assert [r[0] for r in rows] == [2.0, 1.5, None, None, None, None, -5.0, None, 3.0]
